@@ -116,6 +116,17 @@ def pages_to_refetch(landings: DataFrame) -> DataFrame:
     )
 
 
+def quarantined_landings(landings: DataFrame) -> DataFrame:
+    """Each broken landing with its defect, and when a sound one of that name landed, if ever."""
+    judged = materialize(
+        parse_pages(landings).select(
+            "source_file", "landed_at", "defect", F.octet_length("body").cast("bigint").alias("bytes")
+        )
+    )
+    pages = first_sound_landings(judged).selectExpr("source_file", "landed_at as archived_at")
+    return judged.where("defect is not null").distinct().join(pages, "source_file", "left")
+
+
 def run_to_run_changes(landings: DataFrame) -> DataFrame:
     """Per run, the launches that were added, returned, revised, skipped or gone since the last.
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from downrange.functions.outcomes import outcome_flags
 from downrange.functions.text import id_as_text, names_where
 from downrange.functions.times import parse_instant
-from downrange.layers.bronze import newest_rows, to_bronze
+from downrange.layers.bronze import current_rows, newest_rows, to_bronze
 from downrange.layers.pages import first_sound_landings, parse_pages
 from downrange.layers.scope import market_launches
-from downrange.layers.silver import classify_outcome, type_silver
+from downrange.layers.silver import to_silver, type_silver
 from downrange.layers.staging import explode_results, flatten_records, narrow_results
 from downrange.operators.dedupe import first_per_key
 from downrange.operators.ordered import ordered_slices, running, scan_slices
@@ -159,7 +159,7 @@ def provider_counts_as_of(staged: DataFrame, bronze: DataFrame, classes: DataFra
         **outcome_flags("successes", "pending"),
     }
     steps = (
-        market_launches(classify_outcome(type_silver(spans)), classes)
+        market_launches(to_silver(spans), classes)
         .selectExpr("*", "stack(2, since, 1, until, -1) as (download_no, sign)")
         .where("download_no is not null")
         .groupBy("provider_id", "download_no")
@@ -209,7 +209,7 @@ def trace_lineage(bronze: DataFrame, landings: DataFrame) -> DataFrame:
         .otherwise("differs")
     )
     return (
-        newest_rows(bronze)
+        current_rows(bronze)
         .select("launch_id", "source_file", values.alias("stored"))
         .join(candidates, ["launch_id", "source_file"], "left")
         .select("launch_id", "source_file", closest.alias("differing_columns"))

@@ -9,7 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from downrange.functions.outcomes import KNOWN_COUNTS, outcome_counts, outcome_of, outcome_rates
+from downrange.functions.outcomes import (
+    KNOWN_COUNTS,
+    outcome_counts,
+    outcome_flags,
+    outcome_of,
+    outcome_rates,
+)
 from downrange.functions.times import days_between, period_start, utc_date, utc_decade, utc_year
 from downrange.layers.scope import market_launches
 from downrange.layers.silver import classify_outcome, precision_gate, type_silver
@@ -88,6 +94,43 @@ def market_share(flights: DataFrame) -> DataFrame:
     )
 
 
+def market_concentration(flights: DataFrame) -> DataFrame:
+    """Per year, how far the flights of named providers are concentrated on a few of them.
+
+    `hhi` is the sum of squared shares. Its inverse is the number of equal providers that would
+    make a market as concentrated, and so shows whether there is room for a second or third.
+    """
+    providers = provider_years(flights.where("provider_id is not null"), F.count("*").alias("n"))
+    total = F.sum("n")
+    hhi = F.sum(F.pow("n", 2)) / F.pow(total, 2)
+    return providers.groupBy("launch_year").agg(
+        F.count("*").alias("providers"),
+        total.alias("flights"),
+        (F.max("n") / total).alias("leader_share"),
+        hhi.alias("hhi"),
+        (1 / hhi).alias("effective_providers"),
+    )
+
+
+def program_summary(flights: DataFrame, programs: DataFrame) -> DataFrame:
+    """Per program of the launch-program bridge, its flights, reliability and span of years.
+
+    `weighted_flights` splits a flight evenly among its programs, so that it adds up across them.
+    """
+    return (
+        flights.join(programs, "launch_id")
+        .groupBy("program_id")
+        .agg(
+            F.min("program_name").alias("program_name"),
+            F.count("*").alias("flights"),
+            F.sum(1 / F.col("program_count")).alias("weighted_flights"),
+            F.avg(outcome_flags("successes")["successes"]).alias("success_rate"),
+            utc_year(F.min("net")).alias("first_year"),
+            utc_year(F.max("net")).alias("last_year"),
+        )
+    )
+
+
 def with_details(flights: DataFrame, details: DataFrame) -> DataFrame:
     """Add `mass_kg` delivered and whether a booster was `reused`; null where the source is silent.
 

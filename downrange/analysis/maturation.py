@@ -21,6 +21,9 @@ from downrange.session import materialize
 FLIGHT_ORDER = ("net", "launch_id")
 YEAR_DAYS = 365
 
+# The customary lift classes, each with its least capacity to low Earth orbit in kg.
+LIFT_CLASSES = {"super_heavy": 50_000, "heavy": 20_000, "medium": 2_000, "small": 0}
+
 
 def number_flights(flights: DataFrame, *counts: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flights with their vehicle's `flight_no` and the named outcome counts up to that flight."""
@@ -279,3 +282,26 @@ def first_years(flights: DataFrame, classes: DataFrame, years: int) -> DataFrame
             F.try_divide("flights", "market_flights").alias("share"),
         )
     )
+
+
+def entry_benchmark(life_years: DataFrame) -> DataFrame:
+    """`first_years` pooled by lift class: what comparable vehicles reached in each early year.
+
+    A capacity that is missing or not positive says nothing, and gives the class `unknown`.
+    """
+    capacity = F.when(F.col("leo_capacity") > 0, F.col("leo_capacity"))
+    classes = (F.when(capacity >= least, name) for name, least in LIFT_CLASSES.items())
+    low, high = wilson_band(F.sum("successes"), F.nullif(F.sum("flights"), F.lit(0)))
+    has_flown = F.sum("flights") > 0
+    return life_years.groupBy(
+        F.coalesce(*classes, F.lit("unknown")).alias("lift_class"), "life_year"
+    ).agg(
+        F.count("*").alias("vehicles"),
+        F.count_if(F.col("flights") > 0).alias("active_vehicles"),
+        F.avg("flights").alias("mean_flights"),
+        F.max("flights").alias("best_flights"),
+        F.max("share").alias("best_share"),
+        F.try_divide(F.sum("successes"), F.sum("flights")).alias("success_rate"),
+        F.when(has_flown, low).alias("band_low"),
+        F.when(has_flown, high).alias("band_high"),
+    )

@@ -5,11 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from downrange.layers.bronze import newest_rows
+from downrange.layers.bronze import current_rows, newest_rows
 from downrange.layers.catalog import ORBIT_LOOKUP, STATUS_LOOKUP
 from downrange.layers.gold import DIMENSION_KEYS
 from downrange.layers.scope import VEHICLE_CLASSES
-from downrange.layers.silver import silver_launches
+from downrange.layers.silver import TYPED_COLUMNS, silver_launches, type_silver
 from downrange.operators.dedupe import row_changes
 from downrange.operators.joins import union_all
 from downrange.operators.profiling import sum_or_zero
@@ -81,6 +81,18 @@ def rule_summary(inspection: Inspection) -> DataFrame:
     )
 
 
+def malformed_values(bronze: DataFrame) -> DataFrame:
+    """Each text that silver could not type, per column, with its launches and one to look at."""
+    rows = current_rows(bronze)
+    as_written = F.create_map(*(part for name in TYPED_COLUMNS for part in (F.lit(name), name)))
+    return (
+        type_silver(rows.withColumn("as_written", as_written))
+        .withColumn("column_name", F.explode("cast_errors"))
+        .groupBy("column_name", F.col("as_written")[F.col("column_name")].alias("value"))
+        .agg(F.count("*").alias("launches"), F.min("launch_id").alias("example_launch_id"))
+    )
+
+
 def unmatched_keys(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """The non-null fact keys whose number of `dimension_rows` is not exactly one."""
     columns = [DIMENSION_KEYS[name] for name in dimensions]

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.analysis.vehicles import capacity_profile
-from downrange.functions.documents import is_missing, json_subtree, json_type, member_types
+from downrange.functions.documents import (
+    is_missing,
+    json_subtree,
+    json_type,
+    member_nulls,
+    member_types,
+)
 from downrange.functions.outcomes import is_outcome_known
 from downrange.functions.page_names import feed_of
 from downrange.layers.silver import type_silver
@@ -22,7 +28,7 @@ from downrange.session import materialize
 
 def record_null_profile(landings: DataFrame) -> DataFrame:
     """Per top-level key found in any record, how often it is null or absent."""
-    return _null_fields(archived_records(landings, {}, types=member_types))
+    return _null_fields(archived_records(landings, {}, nulls=member_nulls))
 
 
 def record_field_types(landings: DataFrame) -> DataFrame:
@@ -109,7 +115,7 @@ def source_audit_report(landings: DataFrame, configs: DataFrame, sample_size: in
     records = archived_records(
         landings.join(picks, "source_file", "semi"),
         paths_of("orbit_name"),
-        types=member_types,
+        nulls=member_nulls,
         gap=_mission_gap,
     )
     sample = with_totals(records.join(picks, list(ARRIVAL_ORDER), "semi"), total=F.count("*"))
@@ -144,11 +150,11 @@ def _mission_gap(record: Column) -> Column:
 
 def _null_fields(records: DataFrame) -> DataFrame:
     # Each record is counted at its first key, or at a null key if it has none.
-    members = records.select(F.posexplode_outer("types").alias("key_no", "field", "variant_type"))
+    members = records.select(F.posexplode_outer("nulls").alias("key_no", "field", "is_null"))
     fields = members.groupBy("field").agg(
         F.count_if(F.coalesce("key_no", F.lit(0)) == 0).alias("opens"),
         F.count("*").alias("present"),
-        F.count_if(F.col("variant_type") != "VOID").alias("filled"),
+        F.count_if(~F.col("is_null")).alias("filled"),
     )
     return (
         with_totals(fields, total=F.sum("opens"))

@@ -46,6 +46,12 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", conform(value, "bigint"))
 
 
+def member_nulls(document: Column) -> Column:
+    """A map from each top-level key of an object to whether its value is JSON null."""
+    members = conform(document, "map<string, variant>")
+    return F.transform_values(members, lambda _, value: F.is_variant_null(value))
+
+
 def member_types(document: Column) -> Column:
     """A map from each top-level key of an object to the variant type of its value."""
     members = conform(document, "map<string, variant>")

@@ -24,6 +24,6 @@ def normalize_name(name: Column) -> Column:
 
 def names_where(conditions: dict[str, Column]) -> Column:
     """The sorted array of the names whose condition is true."""
-    return F.array_compact(
-        F.array(*(F.when(conditions[name], name) for name in sorted(conditions)))
-    )
+    # Unlike array_compact, array_remove keeps the surrounding projection in generated code.
+    names = (F.when(conditions[name], name).otherwise("") for name in sorted(conditions))
+    return F.array_remove(F.array(*names), "")

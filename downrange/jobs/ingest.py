@@ -13,19 +13,15 @@ from downrange.operators.metrics import measure
 from downrange.schemas import FLAT_COLUMNS, RECORD_PATHS_WITH_BODY
 from downrange.sources import filesystem
 from downrange.sources.archive import Archive
-from downrange.sources.page_files import read_landings, scan_pages, whole_files
+from downrange.sources.inputs import open_landings
+from downrange.sources.page_files import scan_pages, whole_files
 from downrange.sources.tables import Table
 from downrange.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-
-def open_landings(spark: SparkSession, path: str) -> DataFrame:
-    """The landings in Parquet data named `*.parquet`, an archive, or a folder of JSON files."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path).select("source_file", "landed_at", "body")
-    archive = Archive(spark, path)
-    return archive.landings() if archive.exists() else read_landings(spark, path)
+# Spark would give each task some thirty small files, and so write as many tiny Parquet files.
+_PAGES_PER_TASK = 1000
 
 
 def archive_pages(landings: DataFrame, archive: Archive) -> dict:
@@ -45,7 +41,8 @@ def flatten_to_staging(spark: SparkSession, folder: str, staging: Table) -> dict
         pages, files = require_results(parse_pages(archive.pages())), archive.pages().count()
     else:
         files = filesystem.count_whole_files(whole_files(spark, folder, "*.json"))
-        pages = scan_pages(spark, folder)
+        tasks = max(files // _PAGES_PER_TASK, spark.sparkContext.defaultParallelism)
+        pages = scan_pages(spark, folder).coalesce(tasks)
     staging.replace(flatten_pages(pages).select(*FLAT_COLUMNS))
     counts = staging.read().agg(
         F.count("*").alias("rows"), F.count_distinct("launch_id").alias("distinct_launches")

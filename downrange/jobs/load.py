@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from downrange import schemas
 from downrange.layers.bronze import KEY, VERSION, newest_rows, to_bronze
-from downrange.operators.metrics import measure
 from downrange.operators.upsert import accepted_changes, apply_changes, upsert_metrics
-from downrange.session import materialize
 from downrange.sources.tables import read_table
 from downrange.sources.warehouse import Warehouse
 
@@ -40,11 +38,11 @@ def create_tables(warehouse: Warehouse) -> None:
     warehouse.audit.create(schemas.LOAD_AUDIT)
 
 
-def adopt_bronze(rows: DataFrame, warehouse: Warehouse) -> None:
+def adopt_bronze(rows: DataFrame, warehouse: Warehouse) -> dict:
     """Start a warehouse from a bronze table that was kept elsewhere, exactly as it is."""
     if warehouse.bronze.exists():
         raise FileExistsError(f"{warehouse.root} already has a bronze table")
-    warehouse.bronze.replace(to_bronze(rows))
+    return warehouse.bronze.replace(to_bronze(rows), metrics={"rows": F.count("*")})
 
 
 def audited_load(
@@ -109,15 +107,11 @@ def merge_into_bronze(
             warehouse.rejected.append(_rejects(rows, reason, run_id), run_id)
 
         offered = newest_rows(rows.dropna(subset=list(required)), version=version)
-        changes, readings = measure(
-            accepted_changes(bronze.read(touched), offered, KEY, version),
-            buckets=F.collect_set(bronze.bucket()),
-        )
-        changes = materialize(changes)
-        changed = readings()["buckets"]
+        changes = bronze.prepare(accepted_changes(bronze.read(touched), offered, KEY, version))
+        stored = bronze.read(changes.buckets)
         note = bronze.replace(
-            apply_changes(bronze.read(changed), changes, KEY, version),
-            partitions=changed,
+            apply_changes(stored, changes.rows, KEY, version, broadcast=changes.is_small),
+            partitions=changes.buckets,
             note={**dict.fromkeys(_COUNTS, 0), "rows_in_source": size, "run_id": run_id},
             metrics=upsert_metrics(),
         )

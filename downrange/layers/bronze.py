@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.functions.text import id_as_text
-from downrange.operators.dedupe import latest_per_key
+from downrange.operators.dedupe import latest_per_key, resolve_repeats
 from downrange.schemas import ID_COLUMNS
 
 KEY = "launch_id"
@@ -38,3 +38,8 @@ def newest_rows(
     values = [name for name in rows.columns if name not in (*keys, "source_file")]
     keyed = rows.where(F.col(KEY).isNotNull())
     return latest_per_key(keyed, keys, version, ["source_file", *values])
+
+
+def current_rows(bronze: DataFrame) -> DataFrame:
+    """`newest_rows` of the stored table, where nearly every launch has just one row."""
+    return resolve_repeats(bronze.where(F.col(KEY).isNotNull()), KEY, newest_rows)

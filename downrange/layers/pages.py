@@ -58,9 +58,3 @@ def first_sound_landings(parsed: DataFrame) -> DataFrame:
 def archived_pages(landings: DataFrame) -> DataFrame:
     """One row per archived page, with its run and number. Select only the columns you need."""
     return first_sound_landings(parse_pages(landings)).withColumns(name_parts())
-
-
-def broken_landings(landings: DataFrame) -> DataFrame:
-    """The landings that are not sound, with their `defect`. Identical ones count once."""
-    broken = parse_pages(landings).select(*landings.columns, "defect").where("defect is not null")
-    return broken.dropDuplicates(["source_file", "landed_at"])

@@ -1,12 +1,14 @@
 """Silver: one typed row per launch. A malformed value is flagged and never costs its row."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.functions.outcomes import is_outcome_known, outcome_of
 from downrange.functions.text import id_digits, names_where
 from downrange.functions.times import is_coarse, parse_compact_date, parse_instant
-from downrange.layers.bronze import newest_rows
+from downrange.layers.bronze import current_rows
 from downrange.schemas import ID_COLUMNS
 
 # Column -> its parser. The vehicle id stays text, as it is in the curated classification.
@@ -17,13 +19,13 @@ _PARSERS = {
     "last_updated": parse_instant,
     "ingest_date": parse_compact_date,
 }
+TYPED_COLUMNS = tuple(_PARSERS)
 
 
 def type_silver(rows: DataFrame) -> DataFrame:
     """Type the ids and times that flat rows have. `cast_errors` names those that became null."""
-    typed = {name: _PARSERS[name](F.col(name)) for name in rows.columns if name in _PARSERS}
-    lost = {name: F.col(name).isNotNull() & value.isNull() for name, value in typed.items()}
-    return rows.withColumns({**typed, "cast_errors": names_where(lost)})
+    present = tuple(name for name in TYPED_COLUMNS if name in rows.columns)
+    return rows.withColumns(_typed_columns(present))
 
 
 def classify_outcome(launches: DataFrame) -> DataFrame:
@@ -34,10 +36,15 @@ def classify_outcome(launches: DataFrame) -> DataFrame:
     )
 
 
+def to_silver(rows: DataFrame) -> DataFrame:
+    """Flat rows typed and with their outcome."""
+    launches = classify_outcome(type_silver(rows))
+    return launches.select(*rows.columns, "outcome", "is_outcome_known", "cast_errors")
+
+
 def silver_launches(bronze: DataFrame) -> DataFrame:
     """The newest bronze row of each launch, typed and with its outcome."""
-    launches = classify_outcome(type_silver(newest_rows(bronze)))
-    return launches.select(*bronze.columns, "outcome", "is_outcome_known", "cast_errors")
+    return to_silver(current_rows(bronze))
 
 
 def precision_gate(launches: DataFrame, grain: str, *, include_coarse: bool) -> DataFrame:
@@ -50,3 +57,10 @@ def precision_gate(launches: DataFrame, grain: str, *, include_coarse: bool) ->
         raise TypeError("include_coarse must be True or False")
     flagged = launches.withColumn("is_coarse", is_coarse(F.col("net_precision_name"), grain))
     return flagged if include_coarse else flagged.where("not is_coarse")
+
+
+@cache
+def _typed_columns(names: tuple[str, ...]) -> dict[str, Column]:
+    typed = {name: _PARSERS[name](F.col(name)) for name in names}
+    lost = {name: F.isnotnull(name) & F.isnull(value) for name, value in typed.items()}
+    return {**typed, "cast_errors": names_where(lost)}

@@ -1,10 +1,15 @@
 """Choosing one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from downrange.operators.metrics import materialize_measured
+
+# As 64-bit hashes, this many keys make a broadcast of roughly 150 MB.
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in the given order, taken whole.
@@ -23,6 +28,34 @@ def latest_per_key(
     return first_per_key(df, keys, [F.desc_nulls_last(version), *ties])
 
 
+def resolve_repeats(
+    df: DataFrame,
+    key: str,
+    resolve: Callable[[DataFrame], DataFrame],
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """`resolve(df)` for a table whose keys seldom repeat; `resolve` must leave lone rows alone.
+
+    A first pass shuffles nothing but hashes of the key. If few of them repeat, they are broadcast
+    and only their rows go to `resolve`. All other rows stay in their scan, where later filters
+    and column pruning reach them. With too many repeats, the whole table goes to `resolve`.
+    """
+    fingerprint = F.xxhash64(key)
+    counts = df.groupBy(fingerprint.alias("_repeated")).count()
+    repeated, found = materialize_measured(
+        counts.where(F.col("count") > 1).drop("count"), keys=F.count("*")
+    )
+    if found["keys"] == 0:
+        return df
+    if found["keys"] > max_broadcast_keys:
+        return resolve(df)
+    lone, contested = (
+        df.join(F.broadcast(repeated), fingerprint == F.col("_repeated"), how)
+        for how in ("anti", "semi")
+    )
+    return lone.unionByName(resolve(contested))
+
+
 def row_changes(before: DataFrame, after: DataFrame, count: str) -> DataFrame:
     """The distinct rows whose number of copies differs, with that difference in `count`.
 

@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation
 
+from downrange.session import materialize
+
 
 def measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Callable[[], dict]]:
     """Attach aggregates to `df`; the returned function gives their values after its first action.
@@ -15,3 +17,9 @@ def measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Callable[[], d
     observation = Observation()
     observed = df.observe(observation, *(value.alias(name) for name, value in metrics.items()))
     return observed, lambda: observation.get
+
+
+def materialize_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Materialize `df`, and return the values of the aggregates with it."""
+    observed, readings = measure(df, **metrics)
+    return materialize(observed), readings()

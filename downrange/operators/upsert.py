@@ -7,8 +7,6 @@ the version of the stored table. `apply_changes` can then be limited to the part
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downrange.operators.joins import union_all
-
 ACTION = "_action"
 
 
@@ -29,21 +27,25 @@ def accepted_changes(
     )
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, key: str, version: Column) -> DataFrame:
+def apply_changes(
+    stored: DataFrame, changes: DataFrame, key: str, version: Column, *, broadcast: bool = False
+) -> DataFrame:
     """The table after the changes, with `_action` null on the rows that stay as they were.
 
     Each stored row is judged alone and replaced whole, nulls included. The result has the
-    columns of both sides; a row has nulls in those that its own side lacks.
+    columns of both sides; a row has nulls in those that its own side lacks. Set `broadcast` only
+    for changes that were measured and found small.
     """
-    stored, changes = union_all(stored, changes.limit(0)), union_all(stored.limit(0), changes)
+    stored = _pad(stored, changes)
+    changes = _pad(changes, stored).select(*stored.columns)
     updates = changes.where(F.col(ACTION) == "update").select(
         key, version.alias("_offered"), F.struct("*").alias("_replacement")
     )
-    row = F.when(F.col("_offered") > version, F.col("_replacement")).otherwise(
-        F.struct(*stored.columns)
-    )
-    judged = stored.join(updates, key, "left").select(row.alias("_row")).select("_row.*")
-    return judged.unionByName(changes.where(F.col(ACTION) == "insert"))
+    is_outdated = F.col("_offered") > version
+    row = F.when(is_outdated, F.col("_replacement")).otherwise(F.struct(*stored.columns))
+    judged = stored.join(F.broadcast(updates) if broadcast else updates, key, "left")
+    inserts = changes.where(F.col(ACTION) == "insert")
+    return judged.select(row.alias("_row")).select("_row.*").union(inserts)
 
 
 def guarded_upsert(stored: DataFrame, offered: DataFrame, key: str, version: Column) -> DataFrame:
@@ -57,3 +59,8 @@ def upsert_metrics() -> dict[str, Column]:
         "rows_inserted": F.count_if(F.col(ACTION) == "insert"),
         "rows_updated": F.count_if(F.col(ACTION) == "update"),
     }
+
+
+def _pad(df: DataFrame, like: DataFrame) -> DataFrame:
+    lacking = [field for field in like.schema if field.name not in df.columns]
+    return df.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})

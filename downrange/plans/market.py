@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from downrange.analysis import coverage, market, models
+from downrange.layers.bronze import newest_rows
 from downrange.layers.scope import flown, market_launches
-from downrange.layers.silver import silver_launches
+from downrange.layers.silver import to_silver
 from downrange.layers.staging import archived_records
+from downrange.operators.bridge import bridge_table
 from downrange.plans.dataset import Dataset
 from downrange.schemas import FLAT_COLUMNS
 
@@ -13,7 +15,7 @@ from downrange.schemas import FLAT_COLUMNS
 def market_overview_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's yearly share and reliability, straight from raw pages through all layers."""
     data = Dataset(spark, data_dir)
-    launches = silver_launches(archived_records(data.landings).select(*FLAT_COLUMNS))
+    launches = to_silver(newest_rows(archived_records(data.landings).select(*FLAT_COLUMNS)))
     return market.market_overview(flown(market_launches(launches, data.classes)))
 
 
@@ -86,3 +88,20 @@ def market_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_cadence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's flights and place for the next three years, along its five-year trend."""
     return models.cadence_forecast(Dataset(spark, data_dir).flights, years_ahead=3)
+
+
+def provider_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's rates of success, partial failure and failure over all its vehicles."""
+    return market.reliability(Dataset(spark, data_dir).market, ["provider_id"])
+
+
+def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated each year's market was, and so how much room it had behind the leader."""
+    return market.market_concentration(Dataset(spark, data_dir).flights)
+
+
+def program_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each program's flights and reliability, without counting shared flights twice."""
+    data = Dataset(spark, data_dir)
+    programs = bridge_table(data.details, "launch_id", "program", "program")
+    return market.program_summary(data.flights, programs)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from downrange.analysis import maturation, models
+from downrange.analysis import identity, maturation, models
 from downrange.layers.catalog import family_bridge
 from downrange.plans.dataset import Dataset
 
@@ -74,3 +74,17 @@ def reliability_growth_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def maturity_hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether later vehicles and experienced providers reach a first success sooner."""
     return models.maturity_hazard(Dataset(spark, data_dir).flights)
+
+
+def lineage_maturation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability after each flight of a lineage, a unit in which every flight counts once."""
+    data = Dataset(spark, data_dir)
+    members = identity.lineage_groups(data.configs).selectExpr(
+        "string(id) as config_id", "group_id as lineage_id"
+    )
+    return maturation.unit_maturation_curve(data.flights, members, "lineage")
+
+
+def lift_class_entry_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cadence, share and reliability that new vehicles of each lift class reached early on."""
+    return maturation.entry_benchmark(new_vehicle_first_three_years(spark, data_dir))

@@ -2,13 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from downrange.analysis import coverage
+from downrange.analysis import coverage, quality
 from downrange.jobs import build, curation, load
 from downrange.layers import catalog, gold, scope
 from downrange.plans.dataset import Dataset
 from downrange.plans.source import SAMPLE_SIZE
 from downrange.session import materialize, run_together
 
+LAUNCHES_PER_STATUS = """
+    WITH statuses AS (
+        SELECT status_id, outcome, is_outcome_known, count(*) AS launches
+        FROM stg_launches
+        GROUP BY ALL
+    )
+    SELECT status_id, name AS status_name, outcome, is_outcome_known, launches
+    FROM statuses
+    LEFT JOIN stg_lookups ON lookup_name = 'launch_statuses' AND id = status_id
+"""
+
 
 def load_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the statuses and orbits that the downloaded lookup pages list."""
@@ -108,3 +119,21 @@ def missing_orbit_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_orbit_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each provider leaves out the orbit, against the rest of its decade."""
     return coverage.missing_by_provider(Dataset(spark, data_dir).launches)
+
+
+def malformed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts in bronze that silver cannot type, and how many launches each affects."""
+    return quality.malformed_values(Dataset(spark, data_dir).bronze)
+
+
+def gold_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the date dimension, with every day from the first launch to the last."""
+    data = Dataset(spark, data_dir)
+    return data.workspace.save("dim_date", gold.date_dimension(data.launches))
+
+
+def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches per status and the outcome that it counts as, in SQL over the staging views."""
+    data = Dataset(spark, data_dir)
+    build.staging_views(launches=data.launches, lookups=data.lookups)
+    return spark.sql(LAUNCHES_PER_STATUS)

@@ -72,3 +72,8 @@ def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_to_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The launches that each download added, revised, skipped or lost since the one before."""
     return downloads.run_to_run_changes(Dataset(spark, data_dir).landings)
+
+
+def quarantined_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broken landings, what is wrong with each, and whether its page was ever archived."""
+    return downloads.quarantined_landings(Dataset(spark, data_dir).landings)

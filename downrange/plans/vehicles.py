@@ -108,3 +108,11 @@ def vehicle_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame
     """Proposals to merge catalog records that seem to describe the same real vehicle."""
     data = Dataset(spark, data_dir)
     return identity.merge_proposals(data.configs, data.launches)
+
+
+def load_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the curated classification as a CSV seed, and load it back with declared types."""
+    data = Dataset(spark, data_dir)
+    write_worksheet(data.classes, data.workspace.path("seed"))
+    curation.seed_classes(data.workspace.path("seed"), data.workspace)
+    return data.workspace.read("vehicle_classes")

@@ -33,6 +33,9 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Recording the Python call site of every expression doubles the time to build a plan.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -45,7 +45,8 @@ def count_whole_files(files: DataFrame) -> int:
 
     Spark lists empty files but does not scan them. They are an error here.
     """
-    listed, scanned = files._jdf.inputFiles(), files.count()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    listed, scanned = files._jdf.inputFiles(), files.coalesce(cores).count()
     if scanned < len(listed):
         for uri in listed:
             filesystem, location = _locate(files.sparkSession, unquote(uri))

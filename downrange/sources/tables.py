@@ -8,15 +8,17 @@ is ever deleted or overwritten. Each table takes one writer at a time.
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from downrange.operators.metrics import measure
+from downrange.operators.metrics import materialize_measured, measure
 from downrange.sources import filesystem
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 _BUCKET = "key_bucket"
 _MARKER = "_snapshot.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -36,8 +38,7 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
-@dataclass(frozen=True)
-class Snapshot:
+class Snapshot(NamedTuple):
     """One state of a table: the folders that hold its rows, and what its writer noted."""
 
     id: str
@@ -46,6 +47,14 @@ class Snapshot:
     note: dict
 
 
+class Changes(NamedTuple):
+    """Rows for a `KeyedTable`, their buckets, and whether they are small enough to broadcast."""
+
+    rows: DataFrame
+    buckets: list[int]
+    is_small: bool
+
+
 class Table:
     """A table that is replaced whole, or in some values of an integer partition column."""
 
@@ -115,7 +124,7 @@ class Table:
             note.update(readings())
         snapshot = Snapshot(uuid.uuid4().hex, rows.drop(*helpers).schema.jsonValue(), folders, note)
         marker = f"{self.path}/{folder}/{_MARKER}"
-        filesystem.write_text(self.spark, marker, json.dumps(asdict(snapshot)))
+        filesystem.write_text(self.spark, marker, json.dumps(snapshot._asdict()))
         return note
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
@@ -148,6 +157,14 @@ class KeyedTable(Table):
         """The bucket that a row belongs in."""
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
+    def prepare(self, rows: DataFrame) -> Changes:
+        """Materialize all-text rows that are about to be merged in, and size them up."""
+        row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + 16 * len(rows.columns)
+        rows, found = materialize_measured(
+            rows, buckets=F.collect_set(self.bucket()), size=F.sum(row_bytes)
+        )
+        return Changes(rows, found["buckets"], (found["size"] or 0) <= MAX_BROADCAST_BYTES)
+
     def replace(self, rows: DataFrame, *, note: Mapping | None = None, **options) -> dict:
         note = {**(note or {}), "buckets": self.buckets}
         return super().replace(rows.withColumn(_BUCKET, self.bucket()), note=note, **options)

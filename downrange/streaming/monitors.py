@@ -14,11 +14,9 @@ from downrange.layers.bronze import newest_rows, to_bronze
 from downrange.layers.catalog import enrich_configs
 from downrange.layers.pages import parse_pages
 from downrange.layers.scope import market_launches
-from downrange.layers.silver import classify_outcome, type_silver
+from downrange.layers.silver import to_silver
 from downrange.operators.dedupe import first_per_key
-from downrange.operators.metrics import measure
 from downrange.operators.profiling import sum_or_zero
-from downrange.session import materialize
 from downrange.sources.warehouse import Warehouse
 from downrange.streaming.batches import for_each_batch, keep_table
 
@@ -125,21 +123,18 @@ def provider_scoreboard(
         winners = newest_rows(
             rivals.withColumn("is_new", F.lit(False)).union(rows.withColumn("is_new", F.lit(True)))
         )
-        revisions, readings = measure(
-            winners.where("is_new").drop("is_new"), buckets=F.collect_set(newest.bucket())
+        revisions, buckets, is_small = newest.prepare(winners.where("is_new").drop("is_new"))
+        displaced, kept = (
+            newest.read(buckets).join(
+                F.broadcast(revisions) if is_small else revisions, "launch_id", how
+            )
+            for how in ("semi", "anti")
         )
-        revisions = materialize(revisions)
-        changed = readings()["buckets"]
-        stored, note = newest.read(changed), {"batch": batch_key}
-
+        note = {"batch": batch_key}
         if board.note() != note:
-            displaced = stored.join(revisions, "launch_id", "semi")
             points = _points(revisions, displaced, classes)
-            points = points.union(board.read()) if board.exists() else points
-            totals = (F.sum(name).alias(name) for name in points.columns[1:])
-            board.replace(points.groupBy("provider_id").agg(*totals).where("launches > 0"), note=note)
-        kept = stored.join(revisions, "launch_id", "anti")
-        newest.replace(kept.union(revisions), partitions=changed, note=note)
+            board.replace(_add_up(points.union(board.read()) if board.exists() else points), note=note)
+        newest.replace(kept.union(revisions), partitions=buckets, note=note)
 
     return for_each_batch(staged, warehouse, "provider_scoreboard", revise)
 
@@ -148,6 +143,11 @@ def _points(added: DataFrame, removed: DataFrame, classes: DataFrame) -> DataFra
     """What each added or removed row does to its provider's counts."""
     signed = added.withColumn("sign", F.lit(1)).union(removed.withColumn("sign", F.lit(-1)))
     flags = {"launches": F.lit(1).cast("bigint"), **outcome_flags(*KNOWN_COUNTS, "pending")}
-    return market_launches(classify_outcome(type_silver(signed)), classes).select(
+    return market_launches(to_silver(signed), classes).select(
         "provider_id", *((flag * F.col("sign")).alias(name) for name, flag in flags.items())
     )
+
+
+def _add_up(points: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in points.columns if name != "provider_id")
+    return points.groupBy("provider_id").agg(*totals).where("launches > 0")
