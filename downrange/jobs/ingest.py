@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.jobs.load import audited_load
-from downrange.layers.pages import parse_pages, require_results
+from downrange.layers.pages import parse_sound_pages
 from downrange.layers.staging import flatten_pages, newest_of_records
 from downrange.operators.metrics import measure
 from downrange.schemas import FLAT_COLUMNS, RECORD_PATHS_WITH_BODY
@@ -38,7 +38,7 @@ def flatten_to_staging(spark: SparkSession, folder: str, staging: Table) -> dict
     """
     archive = Archive(spark, folder)
     if archive.exists():
-        pages, files = require_results(parse_pages(archive.pages())), archive.pages().count()
+        pages, files = parse_sound_pages(archive.pages()), archive.pages().count()
     else:
         files = filesystem.count_whole_files(whole_files(spark, folder, "*.json"))
         tasks = max(files // _PAGES_PER_TASK, spark.sparkContext.defaultParallelism)
@@ -58,7 +58,7 @@ def reflatten_earth_only(archive: Archive, table: Table) -> dict:
     This is a rebuild and not a merge, which would ignore rows whose version has not changed. The
     newest record is chosen first, so an outdated Earth version never stands in for it.
     """
-    records = flatten_pages(require_results(parse_pages(archive.pages())), RECORD_PATHS_WITH_BODY)
+    records = flatten_pages(parse_sound_pages(archive.pages()), RECORD_PATHS_WITH_BODY)
     body = F.col("celestial_body")
     launches, readings = measure(
         newest_of_records(records).select(*FLAT_COLUMNS, body),

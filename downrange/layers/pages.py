@@ -5,7 +5,7 @@ if the body is a JSON object with a `results` array. The archived page of a name
 sound landing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from downrange import schemas
@@ -14,35 +14,36 @@ from downrange.functions.page_names import name_parts
 from downrange.operators.dedupe import first_per_key
 
 
-def page_columns(page: Column) -> dict[str, Column]:
-    """The columns that describe a page, from its parsed envelope."""
-    return {
-        "declared_total": json_integer(page["count"]),
-        "next_url": page["next"],
-        "records": F.array_size(page["results"]).cast("bigint"),
-        "results": page["results"],
-    }
-
-
 def parse_pages(landings: DataFrame) -> DataFrame:
-    """Add the `page_columns` of each `body`, and `defect`: null, `not_json` or `no_results`."""
+    """Parse each `body` by the declared page schema.
+
+    Adds the page's `declared_total`, its `next_url`, its `results` and their number in `records`,
+    and `defect`: null for a sound body, else `not_json` or `no_results`.
+    """
     # Spark's parser stops after the first value. As an array element followed by one more, a
     # body must also end where its value does.
     enclosed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",null]")))
     is_json = F.array_size("_values").eqNullSafe(2)
     page = F.when(is_json, F.get("_values", 0))
-    defect = F.when(~is_json, "not_json").when(page["results"].isNull(), "no_results")
+    described = {
+        "declared_total": json_integer(page["count"]),
+        "next_url": page["next"],
+        "results": page["results"],
+        "records": F.array_size(page["results"]).cast("bigint"),
+        "defect": F.when(~is_json, "not_json").when(page["results"].isNull(), "no_results"),
+    }
     return (
         landings.withColumn("_values", conform(enclosed, f"array<struct<{schemas.PAGE}>>"))
-        .withColumns({**page_columns(page), "defect": defect})
+        .withColumns(described)
         .drop("_values")
     )
 
 
-def require_results(pages: DataFrame) -> DataFrame:
-    """Make a page without results stop the job, by name, instead of losing its launches."""
-    complaint = F.format_string("broken page %s: it has no results array", "source_file")
-    return pages.withColumn("results", F.coalesce("results", F.raise_error(complaint)))
+def parse_sound_pages(landings: DataFrame) -> DataFrame:
+    """`parse_pages` where a broken page stops the job, by name, instead of losing its launches."""
+    complaint = F.format_string("broken page %s: %s", "source_file", "defect")
+    results = F.coalesce("results", F.raise_error(complaint))
+    return parse_pages(landings).withColumn("results", results)
 
 
 def first_sound_landings(parsed: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downrange import schemas
 from downrange.functions.page_names import ingest_date_of
-from downrange.layers.pages import page_columns, require_results
+from downrange.layers.pages import parse_sound_pages
 from downrange.sources import filesystem
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -42,23 +41,12 @@ def read_landings(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 
 def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each `*.json` file under a folder as a parsed page.
+    """Each `*.json` file under a folder as a page of the declared schema.
 
-    A broken file stops the job with an error that names it. Spark's default would read it as
-    nulls, and its launches would go missing without a trace.
+    A broken file stops the job with an error that names it. Spark's JSON source is not strict
+    enough for that: even in FAILFAST mode, a blank file just gives no row.
     """
-    envelopes = spark.read.schema(schemas.PAGE).json(
-        folder,
-        multiLine=True,
-        mode="FAILFAST",
-        allowSingleQuotes=False,
-        allowNonNumericNumbers=False,
-        pathGlobFilter="*.json",
-        recursiveFileLookup=True,
-    )
-    page = page_columns(F.struct(*envelopes.columns))
-    described = (value.alias(column) for column, value in page.items())
-    return require_results(envelopes.select(file_name().alias("source_file"), *described))
+    return parse_sound_pages(read_landings(spark, folder))
 
 
 def write_page_files(pages: DataFrame, folder: str) -> int:
