@@ -12,7 +12,7 @@ from downrange.layers.scope import market_launches
 from downrange.layers.silver import to_silver, type_silver
 from downrange.layers.staging import explode_results, flatten_records, narrow_results
 from downrange.operators.dedupe import first_per_key
-from downrange.operators.ordered import ordered_slices, running, scan_slices
+from downrange.operators.ordered import Slices, running
 from downrange.operators.profiling import sum_or_zero
 from downrange.schemas import FLAT_COLUMNS, ID_COLUMNS, RECORD_PATHS
 from downrange.session import materialize
@@ -115,12 +115,12 @@ def launch_version_history(versions: DataFrame) -> DataFrame:
     timeline = first_per_key(
         typed.where("last_updated is not null"), keys + order, ["source_file", "net", "status_id"]
     ).select("launch_id", "last_updated", F.struct("net", "status_id").alias("state"))
-    sliced = ordered_slices(timeline, keys, order)
-    starts = scan_slices(sliced, keys, order, previous={"before": F.col("state")}).where(
-        ~F.col("state").eqNullSafe(F.col("before"))
-    )
-    periods = scan_slices(
-        starts, keys, order, number="period_no", following={"valid_to": F.col("last_updated")}
+    periods = (
+        Slices.cut(timeline, keys, order)
+        .scan(previous={"before": F.col("state")})
+        .where(~F.col("state").eqNullSafe(F.col("before")))
+        .scan(number="period_no", following={"valid_to": F.col("last_updated")})
+        .result()
     )
     return periods.selectExpr(
         "launch_id",
@@ -136,12 +136,12 @@ def provider_counts_as_of(staged: DataFrame, bronze: DataFrame, classes: DataFra
     """Per provider, its market figures as they were known on each staged ingest date.
 
     Instead of replaying all rows for each date, every version is given the span of dates in
-    which it was the newest. It is added at the start of that span and taken off at its end. All
-    windows see at most one row per ingest date.
+    which it was the newest. It is added at the start of that span and taken off at its end. The
+    broadcasts and the ordered windows hold at most one row per ingest date.
     """
     downloads = _download_numbers(staged, bronze)
     versions = pooled_versions(staged, bronze)
-    numbered = versions.join(downloads.select("ingest_date", "since"), "ingest_date")
+    numbered = versions.join(F.broadcast(downloads), "ingest_date")
     contenders = newest_rows(numbered.select(*FLAT_COLUMNS, "since"), within=["since"])
     better_versions = (
         Window.partitionBy("launch_id")
@@ -173,7 +173,7 @@ def provider_counts_as_of(staged: DataFrame, bronze: DataFrame, classes: DataFra
         .withColumn("holds_until", holds_until)
         .where("launches > 0")
         .withColumn("since", F.explode(F.sequence("download_no", "holds_until")))
-        .join(downloads.where("is_staged"), "since")
+        .join(F.broadcast(downloads.where("is_staged")), "since")
         .select(F.col("ingest_date").alias("as_of"), "provider_id", *figures)
     )
 

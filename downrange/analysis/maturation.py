@@ -62,7 +62,7 @@ def unit_maturation_curve(flights: DataFrame, members: DataFrame, unit: str) ->
     unit_id, unit_flight_no = f"{unit}_id", f"{unit}_flight_no"
     own = number_flights(flights, "successes").join(members.select("config_id", unit_id), "config_id")
     pooled = running(
-        materialize(own),
+        own,
         [unit_id],
         FLIGHT_ORDER,
         number=unit_flight_no,

@@ -114,6 +114,7 @@ def merge_into_bronze(
             partitions=changes.buckets,
             note={**dict.fromkeys(_COUNTS, 0), "rows_in_source": size, "run_id": run_id},
             metrics=upsert_metrics(),
+            regroup=changes.is_small or not bronze.lines_up_with_shuffles(),
         )
     return {name: note[name] for name in _COUNTS}
 

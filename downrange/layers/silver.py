@@ -25,7 +25,8 @@ TYPED_COLUMNS = tuple(_PARSERS)
 def type_silver(rows: DataFrame) -> DataFrame:
     """Type the ids and times that flat rows have. `cast_errors` names those that became null."""
     present = tuple(name for name in TYPED_COLUMNS if name in rows.columns)
-    return rows.withColumns(_typed_columns(present))
+    typed, cast_errors = _typing(present)
+    return rows.withColumns(typed).withColumn("cast_errors", cast_errors).drop("_texts")
 
 
 def classify_outcome(launches: DataFrame) -> DataFrame:
@@ -60,7 +61,8 @@ def precision_gate(launches: DataFrame, grain: str, *, include_coarse: bool) ->
 
 
 @cache
-def _typed_columns(names: tuple[str, ...]) -> dict[str, Column]:
+def _typing(names: tuple[str, ...]) -> tuple[dict[str, Column], Column]:
+    """The typed columns with their texts kept in `_texts`, and `cast_errors` in terms of both."""
     typed = {name: _PARSERS[name](F.col(name)) for name in names}
-    lost = {name: F.isnotnull(name) & F.isnull(value) for name, value in typed.items()}
-    return {**typed, "cast_errors": names_where(lost)}
+    lost = {name: F.isnotnull(f"_texts.{name}") & F.isnull(name) for name in names}
+    return {**typed, "_texts": F.struct(*names)}, names_where(lost)

@@ -33,8 +33,9 @@ def narrow_results(pages: DataFrame, paths: Mapping[str, str], **derived: Deriva
 
 def explode_results(pages: DataFrame) -> DataFrame:
     """One row per narrowed record, with its `pos` in the page from 0. Empty pages give none."""
-    elements = pages.select("source_file", F.posexplode("results").alias("pos", "element"))
-    return elements.select("element.*", "source_file", F.col("pos").cast("bigint"))
+    # For a plain explode, Spark infers a size filter, pushes it down, and parses each page thrice.
+    elements = pages.select("source_file", F.posexplode_outer("results").alias("pos", "element"))
+    return elements.where("pos is not null").selectExpr("element.*", "source_file", "bigint(pos)")
 
 
 def flatten_records(records: DataFrame, paths: Mapping[str, str]) -> DataFrame:

@@ -6,15 +6,19 @@ Windows run inside a slice, and a small table carries each key's state across th
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downrange.operators.joins import join_null_safe
+from downrange.operators.metrics import materialize_measured
 from downrange.session import materialize
 
 SLICE = "_slice"
 
+Values = Mapping[str, Column]
+
 
 def running(
     df: DataFrame,
@@ -22,9 +26,9 @@ def running(
     order: Sequence[Column | str],
     *,
     number: str | None = None,
-    sums: Mapping[str, Column] | None = None,
-    previous: Mapping[str, Column] | None = None,
-    following: Mapping[str, Column] | None = None,
+    sums: Values | None = None,
+    previous: Values | None = None,
+    following: Values | None = None,
 ) -> DataFrame:
     """Add columns that depend on a row's place among the rows of its key.
 
@@ -35,73 +39,91 @@ def running(
     sums: new column -> non-null value to sum up to and including the row.
     previous, following: new column -> value to take from the row before or after, else null.
     """
-    sliced = ordered_slices(df, keys, order)
-    return scan_slices(
-        sliced, keys, order, number=number, sums=sums, previous=previous, following=following
-    ).drop(SLICE)
-
-
-def ordered_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Label each row with its slice. The cuts come from a sample, so they are made only once."""
-    ranged = df.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
-
-
-def scan_slices(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    *,
-    number: str | None = None,
-    sums: Mapping[str, Column] | None = None,
-    previous: Mapping[str, Column] | None = None,
-    following: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """`running` over the result of `ordered_slices`. The slices stay, for another scan."""
-    sums = {**({number: F.lit(1)} if number else {}), **(sums or {})}
-    previous, following = previous or {}, following or {}
-    carried = _carried_over(sliced, keys, F.struct(*order), sums, previous, following)
-    # Only the first and the last key of a slice can go on in another: two rows per slice at most.
-    rows = join_null_safe(sliced, F.broadcast(carried), [SLICE, *keys], "left")
-
-    within = Window.partitionBy(SLICE, *keys).orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carry = F.col("_carried")
-    columns = {
-        name: F.sum(value).over(so_far) + F.coalesce(carry[name], F.lit(0))
-        for name, value in sums.items()
-    }
-    for neighbour, values in ((F.lag, previous), (F.lead, following)):
-        for name, value in values.items():
-            at_cut = neighbour(SLICE).over(within).isNull()
-            columns[name] = F.when(at_cut, carry[name]).otherwise(neighbour(value).over(within))
-    return rows.withColumns(columns).drop("_carried")
-
-
-def _carried_over(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    sums: Mapping[str, Column],
-    previous: Mapping[str, Column],
-    following: Mapping[str, Column],
-) -> DataFrame:
-    """For each slice of a key that covers several, what the key's other slices contribute."""
-    ends = sliced.groupBy(SLICE, *keys).agg(
-        *(F.sum(value).alias(name) for name, value in sums.items()),
-        *(F.max_by(value, position).alias(name) for name, value in previous.items()),
-        *(F.min_by(value, position).alias(name) for name, value in following.items()),
-    )
-    across = Window.partitionBy(*keys).orderBy(SLICE)
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(
-        *(F.sum(name).over(earlier).alias(name) for name in sums),
-        *(F.lag(name).over(across).alias(name) for name in previous),
-        *(F.lead(name).over(across).alias(name) for name in following),
-    )
-    slices = F.count("*").over(Window.partitionBy(*keys))
-    return (
-        ends.select(SLICE, *keys, carried.alias("_carried"), slices.alias("_slices"))
-        .where("_slices > 1")
-        .drop("_slices")
-    )
+    slices = Slices.cut(df, keys, order)
+    return slices.scan(number=number, sums=sums, previous=previous, following=following).result()
+
+
+@dataclass(frozen=True)
+class Slices:
+    """Rows that are labelled with their slice, for more than one scan in the same order."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+    count: int
+
+    @classmethod
+    def cut(cls, df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Slices":
+        """Cut `df` into slices.
+
+        The input is materialized because sampling for the cuts would compute it a second time,
+        and the result because another sample would give other cuts.
+        """
+        ranged = materialize(df).repartitionByRange(*keys, *order)
+        rows, found = materialize_measured(
+            ranged.withColumn(SLICE, F.spark_partition_id()), last=F.max(SLICE)
+        )
+        return cls(rows, keys, order, (found["last"] or 0) + 1)
+
+    def where(self, condition: Column) -> "Slices":
+        """Only the rows that meet a condition."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def result(self) -> DataFrame:
+        """The rows without their label."""
+        return self.rows.drop(SLICE)
+
+    def scan(
+        self,
+        *,
+        number: str | None = None,
+        sums: Values | None = None,
+        previous: Values | None = None,
+        following: Values | None = None,
+    ) -> "Slices":
+        """Add the columns that `running` describes."""
+        sums = {**({number: F.lit(1)} if number else {}), **(sums or {})}
+        previous, following = previous or {}, following or {}
+        # Only a slice's first and last key can go on in another: at most two rows per slice.
+        carried = F.broadcast(self._carried_over(sums, previous, following))
+        tasks = max(self.count, self.rows.sparkSession.sparkContext.defaultParallelism)
+        one_per_task = self.rows.repartitionById(tasks, SLICE)
+        rows = join_null_safe(one_per_task, carried, [SLICE, *self.keys], "left")
+
+        within = Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
+        so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        carry = F.col("_carried")
+        columns = {
+            name: F.sum(value).over(so_far) + F.coalesce(carry[name], F.lit(0))
+            for name, value in sums.items()
+        }
+        for neighbour, values in ((F.lag, previous), (F.lead, following)):
+            for name, value in values.items():
+                at_cut = neighbour(SLICE).over(within).isNull()
+                in_slice = neighbour(value).over(within)
+                columns[name] = F.when(at_cut, carry[name]).otherwise(in_slice)
+        return replace(self, rows=rows.withColumns(columns).drop("_carried"))
+
+    def _carried_over(self, sums: Values, previous: Values, following: Values) -> DataFrame:
+        """For each slice of a key that covers several, what the key's other slices contribute."""
+        position = F.struct(*self.order)
+        ends = self.rows.groupBy(SLICE, *self.keys).agg(
+            *(F.sum(value).alias(name) for name, value in sums.items()),
+            *(F.max_by(value, position).alias(name) for name, value in previous.items()),
+            *(F.min_by(value, position).alias(name) for name, value in following.items()),
+        )
+        all_slices = Window.partitionBy(*self.keys)
+        across = all_slices.orderBy(SLICE)
+        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.struct(
+            *(F.sum(name).over(earlier).alias(name) for name in sums),
+            *(F.lag(name).over(across).alias(name) for name in previous),
+            *(F.lead(name).over(across).alias(name) for name in following),
+        )
+        # With a single slice the filter is constant, and Spark drops all of this from the plan.
+        is_cut = F.count("*").over(all_slices) > 1 if self.count > 1 else F.lit(False)
+        return (
+            ends.select(SLICE, *self.keys, carried.alias("_carried"), is_cut.alias("_is_cut"))
+            .where("_is_cut")
+            .drop("_is_cut")
+        )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from downrange.operators.joins import join_null_safe
-from downrange.operators.ordered import SLICE, ordered_slices, scan_slices
+from downrange.operators.ordered import Slices
 
 
 def stratified_sample(
@@ -14,17 +14,18 @@ def stratified_sample(
 
     Rows are drawn in the order of a seeded hash of their unique `key`, so the same rows give the
     same sample however they are stored. Adds `draw_no`, `stratum_rows` and `weight`, the number
-    of rows that each drawn one stands for.
+    of rows that each drawn one stands for. The sizes of the strata are broadcast, so they must be
+    bounded in number, as calendar periods are.
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
     order = [F.xxhash64(F.lit(seed), key), key]
-    sliced = ordered_slices(df, [stratum], order)
-    sizes = sliced.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))
+    slices = Slices.cut(df, [stratum], order)
+    sizes = slices.rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))
     draws = F.ceil(F.col("stratum_rows") / one_in)
-    numbered = scan_slices(sliced, [stratum], order, number="draw_no").drop(SLICE)
+    numbered = slices.scan(number="draw_no").result()
     return (
-        join_null_safe(numbered, sizes, [stratum])
+        join_null_safe(numbered, F.broadcast(sizes), [stratum])
         .where(F.col("draw_no") <= draws)
         .withColumn("weight", F.col("stratum_rows") / draws)
     )

@@ -11,6 +11,7 @@ from downrange.layers.staging import archived_records, newest_records, paths_of
 from downrange.operators.profiling import column_cardinality, row_counts
 from downrange.plans.dataset import Dataset
 from downrange.schemas import FLAT_COLUMNS, RECORD_PATHS_WITH_BODY
+from downrange.session import run_together
 from downrange.sources.page_files import write_page_files
 
 
@@ -63,10 +64,13 @@ def widen_bronze_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of bronze after loading archived records that also carry the celestial body."""
     data = Dataset(spark, data_dir)
     records = newest_records(data.landings, RECORD_PATHS_WITH_BODY)
-    load.adopt_bronze(data.bronze, data.workspace)
-    load.audited_load(
-        records.select(*FLAT_COLUMNS, "celestial_body"), data.workspace, source_name="launch_pages"
+    staging = data.workspace.table("staged_launches")
+    run_together(
+        spark,
+        lambda: staging.replace(records.select(*FLAT_COLUMNS, "celestial_body")),
+        lambda: load.adopt_bronze(data.bronze, data.workspace),
     )
+    load.audited_load(staging.path, data.workspace)
     return data.workspace.bronze.read()
 
 

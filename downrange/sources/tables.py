@@ -103,12 +103,14 @@ class Table:
         partitions: Collection[int | None] | None = None,
         note: Mapping | None = None,
         metrics: Mapping[str, Column] | None = None,
+        regroup: bool = True,
     ) -> dict:
         """Make `rows` the content of the table, or of the listed partitions only.
 
         A listed partition that gets no rows is emptied. `metrics` are aggregates taken while the
         rows are written; they may use helper columns named `_...`, which are not stored. They are
-        saved with the note in the same atomic step as the rows, and both are returned.
+        saved with the note in the same atomic step as the rows, and both are returned. Turn off
+        `regroup` if each task already holds the rows of just a few partitions.
         """
         attempts = filesystem.find(self.spark, self.path, "snapshot=*")
         folder = f"snapshot={max(map(_snapshot_number, attempts), default=0) + 1}"
@@ -118,8 +120,9 @@ class Table:
         if partitions is not None and (previous := self.snapshot()):
             folders = sorted(set(previous.folders) - set(self._folders(previous, partitions)))
         if partitions is None or partitions:
-            arranged = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
-            measured, readings = measure(arranged, **(metrics or {}))
+            if self.partition_by and regroup:
+                rows = rows.hint("rebalance", self.partition_by)
+            measured, readings = measure(rows, **(metrics or {}))
             folders += self._write(measured.drop(*helpers), folder)
             note.update(readings())
         snapshot = Snapshot(uuid.uuid4().hex, rows.drop(*helpers).schema.jsonValue(), folders, note)
@@ -154,8 +157,12 @@ class KeyedTable(Table):
         )
 
     def bucket(self) -> Column:
-        """The bucket that a row belongs in."""
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        """The bucket that a row belongs in, by the hash that Spark also shuffles with."""
+        return F.pmod(F.hash(self.key), F.lit(self.buckets))
+
+    def lines_up_with_shuffles(self) -> bool:
+        """Whether each partition of a shuffle on the key falls into a single bucket."""
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions")) % self.buckets == 0
 
     def prepare(self, rows: DataFrame) -> Changes:
         """Materialize all-text rows that are about to be merged in, and size them up."""

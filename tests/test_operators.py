@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from downrange.operators.components import linked_groups
 from downrange.operators.dedupe import latest_per_key, resolve_repeats
-from downrange.operators.ordered import SLICE, ordered_slices, running
+from downrange.operators.ordered import SLICE, Slices, running
 from downrange.operators.profiling import column_cardinality
 from downrange.operators.sampling import stratified_sample
 from downrange.operators.summaries import summarize_histogram
@@ -51,7 +51,7 @@ def test_running_values_cross_the_cuts_between_slices(spark, like_a_cluster, key
 
 def test_slices_are_even_when_a_third_of_the_rows_share_key_and_time(spark, like_a_cluster):
     rows = spark.range(24_000).selectExpr("if(id % 3 = 0, -1, id) as key", "0 as time", "id")
-    sizes = dict(rows_of(ordered_slices(rows, ["key"], ["time", "id"]).groupBy(SLICE).count()))
+    sizes = dict(rows_of(Slices.cut(rows, ["key"], ["time", "id"]).rows.groupBy(SLICE).count()))
     assert max(sizes.values()) < 24_000 / 8 * 1.5
 
 

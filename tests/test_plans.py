@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from downrange.layers.bronze import newest_rows
+from downrange.layers.pages import parse_sound_pages
 from downrange.layers.scope import market_launches
+from downrange.layers.staging import flatten_pages
 from downrange.plans import market, source
 from downrange.plans.dataset import Dataset
 from tests.support import plan_of, session_settings
@@ -21,6 +23,11 @@ def test_each_page_is_parsed_once(spark, sample_dir, query):
         assert plan_of(query(spark, sample_dir)).count("parseJson") == 1
 
 
+def test_flattening_parses_once_and_does_not_shuffle(spark, sample_dir):
+    plan = plan_of(flatten_pages(parse_sound_pages(Dataset(spark, sample_dir).landings)))
+    assert plan.count("parseJson") == 1 and "Exchange" not in plan
+
+
 def test_copies_of_a_launch_are_thinned_before_the_shuffle(spark, sample_dir):
     plan = plan_of(newest_rows(Dataset(spark, sample_dir).bronze))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
