@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from downrange.layers.catalog import enrich_configs
 from downrange.layers.scope import VEHICLE_CLASSES, accepted_class, flew_suborbital, flew_to_orbit
+from downrange.operators.joins import join_lookup
 from downrange.operators.profiling import sum_or_zero
 from downrange.session import materialize
 
@@ -81,7 +82,7 @@ def suggest_classes(launches: DataFrame, configs: DataFrame, classes: DataFrame)
     )
     scored = (
         vehicles.select("config_id", "data_split", F.explode_outer("facts").alias("fact"))
-        .join(model, "fact", "left")
+        .transform(join_lookup, model, ["fact"], "left")
         .groupBy("config_id", "data_split")
         .agg(F.array(*odds).alias("odds"))
     )

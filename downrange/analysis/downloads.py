@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from downrange.functions.page_names import RUN, name_parts, page_label
 from downrange.layers.pages import archived_pages, first_sound_landings, parse_pages
 from downrange.layers.staging import narrow_results, paths_of
-from downrange.operators.joins import union_all
+from downrange.operators.joins import join_lookup, union_all
 from downrange.operators.profiling import sum_or_zero
 from downrange.session import materialize
 
@@ -123,8 +123,9 @@ def quarantined_landings(landings: DataFrame) -> DataFrame:
             "source_file", "landed_at", "defect", F.octet_length("body").cast("bigint").alias("bytes")
         )
     )
+    broken = judged.where("defect is not null").distinct()
     pages = first_sound_landings(judged).selectExpr("source_file", "landed_at as archived_at")
-    return judged.where("defect is not null").distinct().join(pages, "source_file", "left")
+    return join_lookup(broken, pages, ["source_file"], "left")
 
 
 def run_to_run_changes(landings: DataFrame) -> DataFrame:
@@ -173,7 +174,7 @@ def run_to_run_changes(landings: DataFrame) -> DataFrame:
     )
     changes = F.stack(F.lit(2), "ingest_date", on_arrival, "run_after", afterwards)
     return (
-        held.join(runs, list(RUN))
+        join_lookup(held, runs, RUN)
         .select("feed", "launch_id", changes.alias("changed_on", "change_type"))
         .where("change_type is not null")
         .selectExpr("feed", "changed_on as ingest_date", "launch_id", "change_type")

@@ -8,6 +8,7 @@ from downrange.functions.times import utc_date
 from downrange.layers.catalog import current_catalog
 from downrange.operators.components import linked_groups
 from downrange.operators.dedupe import first_per_key
+from downrange.operators.joins import join_lookup
 from downrange.session import materialize
 
 # Two figures agree within the first factor and conflict beyond the second.
@@ -29,7 +30,7 @@ def lineage_groups(configs: DataFrame) -> DataFrame:
     labels = F.array_append(_family_labels(), name)
     vehicles = _grouped(materialize(current_catalog(configs).select("id", labels.alias("labels"))))
     sizes = vehicles.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return vehicles.join(sizes, "group_id").select("id", "group_id", "group_size")
+    return join_lookup(vehicles, sizes, ["group_id"]).select("id", "group_id", "group_size")
 
 
 def merge_proposals(configs: DataFrame, launches: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def merge_proposals(configs: DataFrame, launches: DataFrame) -> DataFrame:
         .otherwise("review")
     )
     return (
-        vehicles.join(survivors, "group_id")
+        join_lookup(vehicles, survivors, ["group_id"])
         .where(F.col("id") != survivor["id"])
         .select(
             "config_id",

@@ -12,6 +12,7 @@ from downrange.layers.scope import market_launches
 from downrange.layers.silver import to_silver, type_silver
 from downrange.layers.staging import explode_results, flatten_records, narrow_results
 from downrange.operators.dedupe import first_per_key
+from downrange.operators.joins import join_lookup
 from downrange.operators.ordered import Slices, running
 from downrange.operators.profiling import sum_or_zero
 from downrange.schemas import FLAT_COLUMNS, ID_COLUMNS, RECORD_PATHS
@@ -51,10 +52,8 @@ def merge_preview(staged: DataFrame, bronze: DataFrame) -> DataFrame:
         .groupBy("launch_id")
         .agg(F.count("*").alias("staged_rows"), F.max("last_updated").alias("offered_version"))
     )
-    # An inner join lets Spark split a key that is stored very often; an outer join would not.
     stored = (
-        bronze.select("launch_id", "last_updated")
-        .join(offered, "launch_id")
+        join_lookup(bronze.select("launch_id", "last_updated"), offered, ["launch_id"])
         .groupBy("launch_id")
         .agg(
             F.count("*").alias("stored_rows"),
@@ -201,6 +200,7 @@ def trace_lineage(bronze: DataFrame, landings: DataFrame) -> DataFrame:
         )
         return F.struct(F.size(differing), candidate["pos"], differing.alias("differing"))
 
+    archived = pages.select("source_file", F.lit(True).alias("archived"))
     closest = F.array_min(F.transform("candidates", compare))["differing"]
     verdict = (
         F.when(F.col("archived").isNull(), "page_not_archived")
@@ -213,7 +213,7 @@ def trace_lineage(bronze: DataFrame, landings: DataFrame) -> DataFrame:
         .select("launch_id", "source_file", values.alias("stored"))
         .join(candidates, ["launch_id", "source_file"], "left")
         .select("launch_id", "source_file", closest.alias("differing_columns"))
-        .join(pages.select("source_file", F.lit(True).alias("archived")), "source_file", "left")
+        .transform(join_lookup, archived, ["source_file"], "left")
         .select("launch_id", "source_file", verdict.alias("verdict"), "differing_columns")
     )
 

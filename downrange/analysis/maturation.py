@@ -12,6 +12,7 @@ from downrange.functions.statistics import Z_95, wilson_band
 from downrange.functions.times import SECONDS_PER_DAY, utc_date, utc_decade
 from downrange.layers.scope import orbital_vehicles
 from downrange.layers.silver import precision_gate
+from downrange.operators.joins import join_lookup
 from downrange.operators.ordered import running
 from downrange.operators.profiling import sum_or_zero
 from downrange.operators.summaries import fill_idle_periods, summarize_histogram
@@ -60,9 +61,9 @@ def unit_maturation_curve(flights: DataFrame, members: DataFrame, unit: str) ->
     `members` links `config_id` to `<unit>_id`. A flight counts once in each unit of its vehicle.
     """
     unit_id, unit_flight_no = f"{unit}_id", f"{unit}_flight_no"
-    own = number_flights(flights, "successes").join(members.select("config_id", unit_id), "config_id")
+    own = number_flights(flights, "successes")
     pooled = running(
-        own,
+        join_lookup(own, members.select("config_id", unit_id), ["config_id"]),
         [unit_id],
         FLIGHT_ORDER,
         number=unit_flight_no,
@@ -112,7 +113,7 @@ def cadence_ramp(flights: DataFrame, *, include_coarse: bool) -> DataFrame:
             }
         )
     )
-    return numbered.join(days, ["config_id", "day"]).selectExpr(
+    return join_lookup(numbered, days, ["config_id", "day"]).selectExpr(
         "config_id",
         "flight_no",
         "launch_id",

@@ -10,6 +10,7 @@ from downrange.analysis.market import provider_years
 from downrange.analysis.maturation import FLIGHT_ORDER, flights_to_success, number_flights
 from downrange.functions.outcomes import outcome_counts
 from downrange.functions.times import utc_year
+from downrange.operators.joins import join_lookup
 from downrange.operators.likelihood import fit_beta_binomial, fit_cox, fit_logistic
 from downrange.operators.ordered import running
 from downrange.operators.profiling import sum_or_zero
@@ -47,7 +48,7 @@ def reliability_growth(flights: DataFrame) -> DataFrame:
     numbered = number_flights(flights)
     debuts = numbered.groupBy("config_id").agg(_era(F.min("net")).alias("debut_era"))
     cells = materialize(
-        numbered.join(debuts, "config_id")
+        join_lookup(numbered, debuts, ["config_id"])
         .groupBy("flight_no", "debut_era")
         .agg(F.count("*").alias("trials"), *outcome_counts("successes"))
     ).withColumns({"intercept": F.lit(1.0), "log_flight_no": F.log("flight_no")})
@@ -112,7 +113,7 @@ def cadence_forecast(flights: DataFrame, years_ahead: int, trend_years: int = 5)
     )
     totalled = with_period_totals(forecasts, "forecast_year", market=F.sum("forecast_flights"))
     ladder = dense_places(totalled, "forecast_year", "forecast_flights")
-    return totalled.join(ladder, ["forecast_year", "forecast_flights"]).select(
+    return join_lookup(totalled, ladder, ["forecast_year", "forecast_flights"]).select(
         *forecasts.columns,
         F.try_divide("forecast_flights", "market").alias("forecast_share"),
         "place",

@@ -9,8 +9,8 @@ from downrange.layers.bronze import current_rows, newest_rows
 from downrange.layers.catalog import ORBIT_LOOKUP, STATUS_LOOKUP
 from downrange.layers.gold import DIMENSION_KEYS
 from downrange.layers.scope import VEHICLE_CLASSES
-from downrange.layers.silver import TYPED_COLUMNS, silver_launches, type_silver
-from downrange.operators.dedupe import row_changes
+from downrange.layers.silver import TYPED_COLUMNS, to_silver, type_silver
+from downrange.operators.dedupe import row_changes, split_repeats
 from downrange.operators.joins import union_all
 from downrange.operators.profiling import sum_or_zero
 from downrange.operators.rules import Checks
@@ -31,9 +31,11 @@ def inspect_tables(
     def listed(lookup: str) -> DataFrame:
         return lookups.where(F.col("lookup_name") == lookup).select("id")
 
+    lone, repeated = split_repeats(bronze.where("launch_id is not null"), "launch_id")
+    picked = newest_rows(repeated)
     on_bronze = Checks(bronze, "launch_id").not_null("launch_id")
     on_silver = (
-        Checks(silver_launches(bronze), "launch_id")
+        Checks(to_silver(lone.union(picked)), "launch_id")
         .forbid("casts_ok", F.size("cast_errors") > 0)
         .not_null("net")
         .not_null("config_id")
@@ -46,13 +48,9 @@ def inspect_tables(
     on_classes = Checks(classes, "config_id").accepted(
         "class_accepted", "vehicle_class", VEHICLE_CLASSES
     )
-
-    # The surplus rows of a repeated key are those that silver does not pick.
-    keys = bronze.groupBy("launch_id").count().where("launch_id is not null")
-    repeated = bronze.join(keys.where(F.col("count") > 1), "launch_id", "semi")
-    surplus = Checks(row_changes(newest_rows(repeated), repeated, "_copies"), "launch_id").forbid(
-        "launch_id_unique", F.col("_copies") > 0
-    )
+    unpicked = row_changes(picked, repeated, "_copies")
+    surplus = Checks(unpicked, "launch_id").forbid("launch_id_unique", F.col("_copies") > 0)
+    launch_ids = bronze.select("launch_id").dropna().distinct()
 
     def sized(table: DataFrame, *rules: str) -> DataFrame:
         size = table.agg(F.count("*").alias("rows_checked"))
@@ -61,7 +59,7 @@ def inspect_tables(
     return Inspection(
         union_all(
             sized(bronze, *on_bronze.rules, *surplus.rules),
-            sized(keys, *on_silver.rules),
+            sized(launch_ids, *on_silver.rules),
             sized(classes, *on_classes.rules),
         ),
         union_all(

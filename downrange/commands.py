@@ -185,6 +185,14 @@ def check(spark: SparkSession, warehouse: str, data: str | None = None) -> dict:
     return violations
 
 
+def locate(spark: SparkSession, table: str) -> dict:
+    """List the folders of a table that hold its current rows, and those that are superseded."""
+    stored = Table(spark, table)
+    if not stored.exists():
+        raise FileNotFoundError(f"no table at {table}")
+    return {"current": stored.snapshot().folders, "superseded": stored.superseded()}
+
+
 def cadence(
     spark: SparkSession,
     data: str,

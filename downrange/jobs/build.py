@@ -95,15 +95,14 @@ def refresh_fact(
     """Bring the fact table in line with bronze by rewriting only the launch years that differ.
 
     `loaded` may name, in `launch_id`, all launches loaded since the last refresh; then only those
-    are derived and compared. Leave it out after the classification has changed. The years change
+    are compared. Leave it out after the classification has changed. The years change
     in one atomic step, so a stopped refresh is simply run again. Returns the counts per year.
     """
     stored = warehouse.fact.read()
-    compared = stored
+    compared, fresh = stored, gold.launch_fact(silver_launches(bronze), classes)
     if loaded is not None:
-        loaded = loaded.select("launch_id").distinct()
-        compared, bronze = (rows.join(loaded, "launch_id", "semi") for rows in (stored, bronze))
-    fresh = gold.launch_fact(silver_launches(bronze), classes)
+        launch_ids = loaded.select("launch_id").distinct()
+        compared, fresh = (rows.join(launch_ids, "launch_id") for rows in (stored, fresh))
     changes = materialize(row_changes(compared, fresh, "change"))
 
     change = F.col("change")

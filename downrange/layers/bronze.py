@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.functions.text import id_as_text
-from downrange.operators.dedupe import latest_per_key, resolve_repeats
+from downrange.operators.dedupe import latest_per_key, split_repeats
 from downrange.schemas import ID_COLUMNS
 
 KEY = "launch_id"
@@ -42,4 +42,5 @@ def newest_rows(
 
 def current_rows(bronze: DataFrame) -> DataFrame:
     """`newest_rows` of the stored table, where nearly every launch has just one row."""
-    return resolve_repeats(bronze.where(F.col(KEY).isNotNull()), KEY, newest_rows)
+    lone, repeated = split_repeats(bronze.where(F.col(KEY).isNotNull()), KEY)
+    return lone.union(newest_rows(repeated))

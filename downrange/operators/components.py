@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from downrange.operators.joins import join_lookup
 from downrange.session import materialize
 
 
@@ -15,7 +16,7 @@ def linked_groups(labels: DataFrame) -> DataFrame:
     geometrically, and run until every group is a star. `labels` is read twice.
     """
     hubs = labels.groupBy("label").agg(F.min("id").alias("low"))
-    edges = _tidy(labels.join(hubs, "label").select(F.col("id").alias("high"), "low"))
+    edges = _tidy(join_lookup(labels, hubs, ["label"]).select(F.col("id").alias("high"), "low"))
     while not _are_stars(edges):
         edges = _small_star(_large_star(edges))
     return edges.select(F.col("high").alias("id"), F.col("low").alias("group_id"))
@@ -31,13 +32,13 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge down to that node's own lowest neighbour."""
-    moved = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    moved = join_lookup(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
     return materialize(moved.select("high", F.coalesce("lowest", "low").alias("low")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest among them."""
-    around = edges.join(_lowest_neighbours(edges, "high"), "high")
+    around = join_lookup(edges, _lowest_neighbours(edges, "high"), ["high"])
     node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return _tidy(around.select(node.alias("high"), F.col("lowest").alias("low")))
 

@@ -1,6 +1,6 @@
 """Choosing one row per key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,17 +28,12 @@ def latest_per_key(
     return first_per_key(df, keys, [F.desc_nulls_last(version), *ties])
 
 
-def resolve_repeats(
-    df: DataFrame,
-    key: str,
-    resolve: Callable[[DataFrame], DataFrame],
-    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
-) -> DataFrame:
-    """`resolve(df)` for a table whose keys seldom repeat; `resolve` must leave lone rows alone.
+def split_repeats(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split a table whose keys seldom repeat into rows that are sure to be alone, and the rest.
 
-    A first pass shuffles nothing but hashes of the key. If few of them repeat, they are broadcast
-    and only their rows go to `resolve`. All other rows stay in their scan, where later filters
-    and column pruning reach them. With too many repeats, the whole table goes to `resolve`.
+    A first pass shuffles nothing but hashes of the key. If few of them repeat, they are
+    broadcast, and the lone rows never leave their scan, where later filters and column pruning
+    reach them. With too many repeats for a broadcast, all rows count as the rest.
     """
     fingerprint = F.xxhash64(key)
     counts = df.groupBy(fingerprint.alias("_repeated")).count()
@@ -46,14 +41,11 @@ def resolve_repeats(
         counts.where(F.col("count") > 1).drop("count"), keys=F.count("*")
     )
     if found["keys"] == 0:
-        return df
-    if found["keys"] > max_broadcast_keys:
-        return resolve(df)
-    lone, contested = (
-        df.join(F.broadcast(repeated), fingerprint == F.col("_repeated"), how)
-        for how in ("anti", "semi")
-    )
-    return lone.unionByName(resolve(contested))
+        return df, df.limit(0)
+    if found["keys"] > MAX_BROADCAST_KEYS:
+        return df.limit(0), df
+    repeated, matches = F.broadcast(repeated), fingerprint == F.col("_repeated")
+    return df.join(repeated, matches, "anti"), df.join(repeated, matches, "semi")
 
 
 def row_changes(before: DataFrame, after: DataFrame, count: str) -> DataFrame:

@@ -7,6 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows in which a key may be hot to a lookup with few rows per key.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and
+    a lookup that was just aggregated by the key would not be shuffled again. Passing its key
+    through an identity that the optimizer cannot see through brings that small shuffle back.
+    """
+    rekeyed = lookup.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.join(rekeyed, list(keys), how)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

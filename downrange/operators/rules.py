@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.functions.text import names_where
+from downrange.operators.joins import join_lookup
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class Checks:
         """Each non-null value of the column must occur in the one column of `parent_keys`."""
         found = f"_{rule}"
         parents = parent_keys.toDF(column).distinct().withColumn(found, F.lit(True))
-        joined = Checks(self.rows.join(parents, column, "left"), self.key, self.rules)
+        joined = Checks(join_lookup(self.rows, parents, [column], "left"), self.key, self.rules)
         return joined.forbid(rule, F.col(column).isNotNull() & F.col(found).isNull())
 
     def violations(self, copies: Column | None = None) -> DataFrame:

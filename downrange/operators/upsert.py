@@ -7,6 +7,8 @@ the version of the stored table. `apply_changes` can then be limited to the part
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from downrange.operators.joins import join_lookup
+
 ACTION = "_action"
 
 
@@ -43,7 +45,7 @@ def apply_changes(
     )
     is_outdated = F.col("_offered") > version
     row = F.when(is_outdated, F.col("_replacement")).otherwise(F.struct(*stored.columns))
-    judged = stored.join(F.broadcast(updates) if broadcast else updates, key, "left")
+    judged = join_lookup(stored, F.broadcast(updates) if broadcast else updates, [key], "left")
     inserts = changes.where(F.col(ACTION) == "insert")
     return judged.select(row.alias("_row")).select("_row.*").union(inserts)
 

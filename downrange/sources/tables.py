@@ -80,6 +80,18 @@ class Table:
         snapshot = self.snapshot()
         return snapshot.note if snapshot else {}
 
+    def superseded(self) -> list[str]:
+        """The older snapshot folders in which no current row lies, and which may be removed."""
+        current = self.snapshot()
+        in_use = {folder.partition("/")[0] for folder in current.folders}
+        finished = filesystem.find(self.spark, self.path, f"snapshot=*/{_MARKER}")
+        latest = max(map(_snapshot_number, finished))
+        return [
+            folder
+            for folder in filesystem.find(self.spark, self.path, "snapshot=*")
+            if folder not in in_use and _snapshot_number(folder) < latest
+        ]
+
     def create(self, schema: StructType | str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():

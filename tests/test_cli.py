@@ -77,6 +77,7 @@ def test_each_ingest_step_runs_alone(run):
     assert json.loads(run("flatten --archive @/files --staging @/staging"))["rows"] == 2
     assert json.loads(run("load --source @/staging --warehouse @/w"))["rows_inserted"] == 2
     assert json.loads(run("reflatten --archive @/archive --output @/earth"))["from_earth"] == 2
+    assert json.loads(run("locate --table @/earth")) == {"current": ["snapshot=1"], "superseded": []}
 
 
 def test_a_stream_picks_up_only_new_json_files(spark, tmp_path, run):

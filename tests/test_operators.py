@@ -10,8 +10,8 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from downrange.operators import dedupe
 from downrange.operators.components import linked_groups
-from downrange.operators.dedupe import latest_per_key, resolve_repeats
 from downrange.operators.ordered import SLICE, Slices, running
 from downrange.operators.profiling import column_cardinality
 from downrange.operators.sampling import stratified_sample
@@ -55,12 +55,15 @@ def test_slices_are_even_when_a_third_of_the_rows_share_key_and_time(spark, like
     assert max(sizes.values()) < 24_000 / 8 * 1.5
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
-def test_repeats_are_resolved_alike_on_both_sides_of_the_broadcast_limit(spark, max_broadcast_keys):
+@pytest.mark.parametrize(("max_keys", "lone_keys"), [(0, []), (1, [("b",), ("c",)])])
+def test_repeats_are_resolved_alike_beyond_the_broadcast_limit(
+    spark, monkeypatch, max_keys, lone_keys
+):
+    monkeypatch.setattr(dedupe, "MAX_BROADCAST_KEYS", max_keys)
     rows = frame(spark, [("a", 1), ("a", 2), ("a", 2), ("b", None), ("c", 5)], "key string, at int")
-    resolved = resolve_repeats(
-        rows, "key", lambda some: latest_per_key(some, ["key"], "at"), max_broadcast_keys
-    )
+    lone, rest = dedupe.split_repeats(rows, "key")
+    assert rows_of(lone, "key") == lone_keys
+    resolved = lone.union(dedupe.latest_per_key(rest, ["key"], "at"))
     assert rows_of(resolved) == [("a", 2), ("b", None), ("c", 5)]
 
 

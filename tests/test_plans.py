@@ -9,6 +9,7 @@ from downrange.layers.bronze import newest_rows
 from downrange.layers.pages import parse_sound_pages
 from downrange.layers.scope import market_launches
 from downrange.layers.staging import flatten_pages
+from downrange.operators.joins import join_lookup
 from downrange.plans import market, source
 from downrange.plans.dataset import Dataset
 from tests.support import plan_of, session_settings
@@ -40,12 +41,9 @@ def test_launches_that_are_stored_once_are_pruned_and_filtered_in_the_scan(spark
     assert re.search(rf"PushedFilters: .*orbit_name,Suborbital.* ReadSchema: {narrow}", plan)
 
 
-def test_a_busy_vehicle_is_split_when_the_classification_is_too_big_to_broadcast(spark):
-    launches = spark.range(0, 90_000, numPartitions=8).select(
-        F.expr("string(if(id % 3 = 0, 1, id))").alias("config_id"),
-        F.sha2(F.col("id").cast("string"), 256).alias("orbit_name"),
-    )
-    classes = spark.range(90_000).selectExpr("string(id) as config_id", "'orbital' as vehicle_class")
+@pytest.fixture
+def skewed_launches(spark):
+    """A third of the launches on one vehicle, with Spark's size limits scaled down to match."""
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
@@ -53,6 +51,21 @@ def test_a_busy_vehicle_is_split_when_the_classification_is_too_big_to_broadcast
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "400KB",
     }
     with session_settings(spark, scaled_down):
-        vehicles = market_launches(launches, classes).groupBy("config_id").agg(F.max("orbit_name"))
-        vehicles.collect()
-        assert "skew=true" in plan_of(vehicles)
+        yield spark.range(0, 90_000, numPartitions=8).selectExpr(
+            "string(if(id % 3 = 0, 1, id)) as config_id", "sha2(string(id), 256) as orbit_name"
+        )
+
+
+def test_a_busy_vehicle_is_split_in_the_join_with_its_class(spark, skewed_launches):
+    classes = spark.range(90_000).selectExpr("string(id) config_id", "'orbital' vehicle_class")
+    scoped = market_launches(skewed_launches, classes)
+    vehicles = scoped.groupBy("config_id").agg(F.max("orbit_name"))
+    vehicles.collect()
+    assert "skew=true" in plan_of(vehicles)
+
+
+def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(skewed_launches):
+    sizes = skewed_launches.groupBy("config_id").count()
+    joined = join_lookup(skewed_launches, sizes, ["config_id"])
+    joined.collect()
+    assert "skew=true" in plan_of(joined)

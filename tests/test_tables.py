@@ -33,6 +33,9 @@ def test_only_listed_partitions_are_replaced_or_emptied(spark, tmp_path):
     table.replace(frame(spark, [(None, "d"), (3, "e")], SCHEMA), partitions=[2, 3, None])
     assert rows_of(table.read()) == [(None, "d"), (1, "a"), (3, "e")]
     assert table.read([1]).inputFiles() == untouched
+    assert table.superseded() == []
+    table.replace(frame(spark, [], SCHEMA), partitions=[1])
+    assert table.superseded() == ["snapshot=1"]
 
 
 def test_files_that_lie_at_a_tables_location_survive(spark, tmp_path):
