@@ -118,11 +118,8 @@ def pages_to_refetch(landings: DataFrame) -> DataFrame:
 
 def quarantined_landings(landings: DataFrame) -> DataFrame:
     """Each broken landing with its defect, and when a sound one of that name landed, if ever."""
-    judged = materialize(
-        parse_pages(landings).select(
-            "source_file", "landed_at", "defect", F.octet_length("body").cast("bigint").alias("bytes")
-        )
-    )
+    size = F.octet_length("body").cast("bigint").alias("bytes")
+    judged = materialize(parse_pages(landings).select("source_file", "landed_at", "defect", size))
     broken = judged.where("defect is not null").distinct()
     pages = first_sound_landings(judged).selectExpr("source_file", "landed_at as archived_at")
     return join_lookup(broken, pages, ["source_file"], "left")

@@ -159,5 +159,7 @@ def _null_fields(records: DataFrame) -> DataFrame:
     return (
         with_totals(fields, total=F.sum("opens"))
         .where("field is not null")
-        .selectExpr("field", "total - filled as null_count", "total - present as absent_count", "total")
+        .selectExpr(
+            "field", "total - filled as null_count", "total - present as absent_count", "total"
+        )
     )

@@ -119,7 +119,8 @@ def duplicate_config_names(configs: DataFrame) -> DataFrame:
 def catalog_count_reconciliation(launches: DataFrame, configs: DataFrame) -> DataFrame:
     """Per vehicle, the launch total that the catalog claims against the flown launches loaded."""
     claims = current_catalog(configs).selectExpr("config_id", "id", "total_launch_count as claimed")
-    loaded = launches.where("is_outcome_known").groupBy("config_id").agg(F.count("*").alias("loaded"))
+    counted = launches.where("is_outcome_known and config_id is not null")
+    loaded = counted.groupBy("config_id").agg(F.count("*").alias("loaded"))
     difference = F.col("loaded") - F.col("claimed")
     finding = (
         F.when(F.col("id").isNull(), "not_in_catalog")
@@ -129,7 +130,7 @@ def catalog_count_reconciliation(launches: DataFrame, configs: DataFrame) -> Dat
         .otherwise("equal")
     )
     return (
-        claims.join(loaded.where("config_id is not null"), "config_id", "full")
+        claims.join(loaded, "config_id", "full")
         .fillna({"loaded": 0})
         .withColumns({"difference": difference, "finding": finding})
         .drop("id")
@@ -139,4 +140,4 @@ def catalog_count_reconciliation(launches: DataFrame, configs: DataFrame) -> Dat
 def _capacity_counts(among: Column) -> list[Column]:
     capacity = F.col("leo_capacity")
     kinds = {"null": capacity.isNull(), "zero": capacity == 0, "positive": capacity > 0}
-    return [F.count_if(among & is_kind).alias(f"capacity_{kind}") for kind, is_kind in kinds.items()]
+    return [F.count_if(among & holds).alias(f"capacity_{kind}") for kind, holds in kinds.items()]

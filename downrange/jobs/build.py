@@ -28,7 +28,9 @@ def staging_views(**frames: DataFrame) -> None:
         frame.createOrReplaceTempView(f"stg_{name}")
 
 
-def build_silver(bronze: DataFrame, warehouse: Warehouse, built_from: str | None = None) -> DataFrame:
+def build_silver(
+    bronze: DataFrame, warehouse: Warehouse, built_from: str | None = None
+) -> DataFrame:
     """Write `silver_launches` and return it; rows without a launch id go to `keyless_rows`.
 
     `built_from` is the id of the bronze snapshot. While that is current, queries read the stored
@@ -54,7 +56,9 @@ def split_named_dimensions(named: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_dimensions(dimensions: dict[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
+def write_dimensions(
+    dimensions: dict[str, DataFrame], warehouse: Warehouse
+) -> dict[str, DataFrame]:
     """Replace each table `dim_<name>`, and return them as read back."""
     writes = (partial(warehouse.save, f"dim_{name}", rows) for name, rows in dimensions.items())
     return dict(zip(dimensions, run_together(warehouse.spark, *writes)))

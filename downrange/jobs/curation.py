@@ -19,13 +19,12 @@ log = logging.getLogger(__name__)
 
 
 def load_lookups(lookup_pages: DataFrame, warehouse: Warehouse) -> dict:
-    """Replace `lookups`, which holds the statuses and orbits, and list the pages that are broken."""
+    """Replace the status and orbit tables under `lookups` in one step, and list broken pages."""
+    lookups = warehouse.table("lookups", partition_by="lookup_name")
     broken = parse_pages(lookup_pages).where("defect is not null").select("source_file", "defect")
     loaded, skipped = run_together(
         warehouse.spark,
-        lambda: warehouse.table("lookups").replace(
-            lookup_entries(lookup_pages), metrics={"entries": F.count("*")}
-        ),
+        lambda: lookups.replace(lookup_entries(lookup_pages), metrics={"entries": F.count("*")}),
         lambda: warehouse.table("broken_lookup_pages").replace(
             broken, metrics={"broken_pages": F.count("*")}
         ),
@@ -90,6 +89,6 @@ def write_class_suggestions(
 ) -> dict:
     """Write `class_suggestions`, apart from the curated classes, and return recall per class."""
     suggestions = warehouse.save("class_suggestions", suggest_classes(launches, configs, classes))
-    recall = {row.vehicle_class: row.recall for row in holdout_recall(suggestions, classes).collect()}
+    recall = dict(holdout_recall(suggestions, classes).select("vehicle_class", "recall").collect())
     log.info("holdout recall: %s", recall)
     return recall

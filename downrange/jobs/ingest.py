@@ -73,7 +73,7 @@ def reflatten_earth_only(archive: Archive, table: Table) -> dict:
 
 
 def backfill(landing_path: str, warehouse: Warehouse) -> dict:
-    """Archive, flatten and load in order. After a stop, a new call carries on from what is there."""
+    """Archive, flatten and load in order. After a stop, a new call carries on."""
     spark, archive, staging = warehouse.spark, warehouse.archive, warehouse.table("staged_launches")
     check_locations(spark, landing_path, archive.path, staging.path, warehouse.bronze.path)
     report = archive_pages(open_landings(spark, landing_path), archive)
@@ -82,7 +82,7 @@ def backfill(landing_path: str, warehouse: Warehouse) -> dict:
 
 
 def check_locations(spark: SparkSession, source: str, *outputs: str) -> None:
-    """Refuse a missing source, and locations that lie in one another, before anything is written."""
+    """Refuse a missing source and nested locations, before anything is written."""
     if not all(path and path.strip() for path in (source, *outputs)):
         raise ValueError("locations must not be empty")
     if not filesystem.exists(spark, source):

@@ -199,7 +199,7 @@ def _is_flat(here: _Evaluation) -> bool:
 def _newton_step(
     here: _Evaluation, point: np.ndarray, bounds: tuple[float, float]
 ) -> tuple[np.ndarray, float]:
-    """An uphill step that holds parameters at a bound they push against, and how much of it fits."""
+    """An uphill step in the parameters that no bound blocks, and the fraction of it that fits."""
 
     def room_towards(direction: np.ndarray) -> np.ndarray:
         return np.where(direction > 0, bounds[1] - point, point - bounds[0])

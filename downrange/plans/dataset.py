@@ -56,7 +56,9 @@ class Dataset:
     def lookups(self) -> DataFrame:
         """Statuses and orbits: the loaded table, or else the entries of the downloaded pages."""
         loaded = self.tables.table("lookups")
-        return loaded.read() if loaded.exists() else lookup_entries(self.tables.read("lookup_pages"))
+        if loaded.exists():
+            return loaded.read()
+        return lookup_entries(self.tables.read("lookup_pages"))
 
     @cached_property
     def launches(self) -> DataFrame:

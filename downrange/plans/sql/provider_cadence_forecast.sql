@@ -1,6 +1,7 @@
 WITH counts AS (SELECT *, max(launch_year) OVER () - 1 AS last_year FROM {{provider_years}}),
 grid AS (
-    SELECT DISTINCT provider_id, last_year, unnest(range(last_year - 4, last_year + 1)) AS launch_year
+    SELECT DISTINCT provider_id, last_year,
+        unnest(range(last_year - 4, last_year + 1)) AS launch_year
     FROM counts WHERE provider_id IS NOT NULL AND launch_year BETWEEN last_year - 4 AND last_year
 ),
 trends AS (

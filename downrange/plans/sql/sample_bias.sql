@@ -10,7 +10,9 @@ fields AS (
         'mission_id', 'mission_name', 'orbit_id', 'orbit_name', 'pad_id'
     ]) AS field
 ),
-cells AS (SELECT field, sampled, (to_json(history) ->> field) IS NULL AS is_null FROM fields, history)
+cells AS (
+    SELECT field, sampled, (to_json(history) ->> field) IS NULL AS is_null FROM fields, history
+)
 SELECT field,
     count(*) FILTER (sampled AND is_null) AS sample_nulls,
     count(*) FILTER (is_null) AS history_nulls,

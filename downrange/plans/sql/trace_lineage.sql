@@ -17,7 +17,8 @@ compared AS (
 )
 SELECT launch_id, source_file,
     CASE
-        WHEN source_file NOT IN (SELECT source_file FROM {{archived_pages}}) THEN 'page_not_archived'
+        WHEN source_file NOT IN (SELECT source_file FROM {{archived_pages}})
+            THEN 'page_not_archived'
         WHEN differing_columns IS NULL THEN 'record_not_found'
         WHEN len(differing_columns) = 0 THEN 'match'
         ELSE 'differs'

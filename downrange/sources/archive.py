@@ -4,6 +4,8 @@ With it, a wrong number can be traced to the source or to the code, and a new co
 download. Pages are packed into Parquet, as a file per page would mean a billion files at 100 TB.
 """
 
+from secrets import randbits
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,13 +46,18 @@ class Archive:
     def unseen(self, landings: DataFrame) -> DataFrame:
         """What the landings add: first sound ones of new names, and new broken ones.
 
-        Each body is parsed once and shuffled once; stored bodies are not read.
+        Each body is parsed once and shuffled once. Of the archive, only the names under the
+        landings' own ingest dates are read.
         """
         judged = parse_pages(landings).select(
             "source_file", "landed_at", "body", "records", "defect", _slot()
         )
         firsts = first_per_key(judged, ["slot"], ["landed_at"])
-        return firsts.join(self._read().select(_slot()), "slot", "anti").drop("slot")
+        if self.exists():
+            dates = landings.agg(F.collect_set(ingest_date_of("source_file"))).first()[0]
+            stored = self._read().where(F.col("ingest_date").isin(dates))
+            firsts = firsts.join(stored.select(_slot()), "slot", "anti")
+        return firsts.drop("slot")
 
     def store(self, unseen: DataFrame) -> dict:
         """Append a result of `unseen`. After a partial append, the next call adds the rest."""
@@ -65,7 +72,9 @@ class Archive:
             pages_archived=F.count_if(is_sound),
             landings_quarantined=F.count("defect"),
         )
-        shelved.write.parquet(self.path, mode="append", partitionBy=["shelf", "ingest_date"])
+        # With the same attempt number, a commit would also take in what a killed run left behind.
+        writer = shelved.write.option("mapreduce.job.application.attempt.id", randbits(31))
+        writer.parquet(self.path, mode="append", partitionBy=["shelf", "ingest_date"])
         return readings()
 
     def _read(self) -> DataFrame:

@@ -1,8 +1,12 @@
 """Pages as loose JSON files, one per page, the way a downloader leaves them."""
 
+import re
 from collections.abc import Iterator
+from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +16,17 @@ from downrange.sources import filesystem
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A name that is no safe file name, or that Spark would take for hidden, is stored percent-encoded
+# behind this prefix.
+_ENCODED = "%%"
+_UNSAFE_NAME = re.compile(rf"^([._]|{_ENCODED})|[/:\\]")
+
 
 def file_name() -> Column:
     """The base name of the file that a row was read from."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    decoded = F.try_url_decode(F.substr(name, F.lit(len(_ENCODED) + 1)))
+    return F.coalesce(F.when(name.startswith(_ENCODED), decoded), name)
 
 
 def whole_files(
@@ -58,24 +69,20 @@ def write_page_files(pages: DataFrame, folder: str) -> int:
     filesystem.make_folder(pages.sparkSession, folder)
     uri = filesystem.qualified(pages.sparkSession, folder).replace("s3a://", "s3://", 1)
 
-    # Nested, with its own imports, so that executors do not need this package installed.
+    # Nested, so that it travels by value and executors do not need this package installed.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from uuid import uuid4
-
-        from pyarrow import fs
-
-        storage, root = fs.FileSystem.from_uri(uri)
+        storage, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for page in batch.to_pylist():
-                if "/" in page["source_file"] or not page["ingest_date"].isdigit():
-                    raise ValueError(f"not a page name: {page['source_file']}")
-                day = f"{root}/{page['ingest_date']}"
-                target, draft = f"{day}/{page['source_file']}", f"{day}/.{uuid4().hex}"
-                if storage.get_file_info(target).type == fs.FileType.NotFound:
+            for name, ingest_date, body in zip(*batch.columns):
+                name, day = name.as_py(), f"{root}/{int(ingest_date.as_py()):08d}"
+                if _UNSAFE_NAME.search(name):
+                    name = _ENCODED + quote(name, safe="")
+                if storage.get_file_info(f"{day}/{name}").type == FileType.NotFound:
                     storage.create_dir(day)
-                    with storage.open_output_stream(draft, compression=None) as stream:
-                        stream.write(page["body"])
-                    storage.move(draft, target)
+                    draft = f"{day}/.{uuid4().hex}"
+                    with storage.open_output_stream(draft) as stream:
+                        stream.write(body.as_buffer())
+                    storage.move(draft, f"{day}/{name}")
             yield pa.record_batch({"pages": [batch.num_rows]})
 
     files = pages.select(

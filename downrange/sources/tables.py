@@ -56,7 +56,7 @@ class Changes(NamedTuple):
 
 
 class Table:
-    """A table that is replaced whole, or in some values of an integer partition column."""
+    """A table that is replaced whole, or in some of its partitions."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark

@@ -25,9 +25,9 @@ class Warehouse:
         """The location of a table or folder."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str) -> Table:
-        """A table that is replaced whole."""
-        return Table(self.spark, self.path(name))
+    def table(self, name: str, partition_by: str | None = None) -> Table:
+        """A table that is replaced whole or by partition."""
+        return Table(self.spark, self.path(name), partition_by)
 
     def log(self, name: str) -> Log:
         """An append-only table."""
@@ -60,7 +60,7 @@ class Warehouse:
     @property
     def fact(self) -> Table:
         """The gold fact table, by launch year."""
-        return Table(self.spark, self.path("fact_launches"), partition_by="launch_year")
+        return self.table("fact_launches", partition_by="launch_year")
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as read back."""

@@ -24,8 +24,8 @@ from downrange.streaming.batches import for_each_batch, keep_table
 def run_progress(landings: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `run_progress`: per download run, what has arrived against what the source declares.
 
-    A stream cannot count distinct values. So each landing is split into the things it shows (itself,
-    its page and its launches), and the state store lets each thing through once.
+    A stream cannot count distinct values. So each landing is split into the things it shows
+    (itself, its page and its launches), and the state store lets each thing through once.
     """
 
     def thing(kind: str, name: Column) -> Column:
@@ -77,7 +77,7 @@ def load_health(audit: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def unclassified_alerts(
     staged: DataFrame, warehouse: Warehouse, classes: DataFrame, configs: DataFrame
 ) -> DataStreamWriter:
-    """Append to `unclassified_alerts` once per vehicle that shows up without a classification row."""
+    """Append to `unclassified_alerts` once per vehicle that has no classification row."""
     alerts = warehouse.log("unclassified_alerts")
 
     def raise_alerts(batch: DataFrame, batch_key: str) -> None:
@@ -107,7 +107,8 @@ def provider_scoreboard(
 
     A batch's revisions are added to the board and the rows that they displace are taken off, so
     the board is never counted afresh. It is written before the newest rows are: a batch that
-    comes again finds either its own mark on the board or the same rows to displace.
+    comes again finds either its own mark on the board or the same rows to displace. Start a new
+    board when the classification changes.
     """
     board = warehouse.table("provider_scoreboard")
     newest = warehouse.launch_table("scoreboard_launches")
@@ -133,7 +134,9 @@ def provider_scoreboard(
         note = {"batch": batch_key}
         if board.note() != note:
             points = _points(revisions, displaced, classes)
-            board.replace(_add_up(points.union(board.read()) if board.exists() else points), note=note)
+            if board.exists():
+                points = points.union(board.read())
+            board.replace(_add_up(points), note=note)
         newest.replace(kept.union(revisions), partitions=buckets, note=note)
 
     return for_each_batch(staged, warehouse, "provider_scoreboard", revise)

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, settings
 from downrange.session import build_session
 from downrange.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import LIKE_A_CLUSTER, session_settings, write_tables
 
 settings.register_profile(
     "spark",
@@ -49,6 +49,11 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), buckets=4)
@@ -56,13 +61,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Keep small data in many partitions, join without broadcasts, and leave UTC."""
-    with session_settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-        },
-    ):
+    with session_settings(spark, LIKE_A_CLUSTER):
         yield

@@ -25,11 +25,23 @@ VERSIONS = [
     "2026-01-03T00:00:00Z",
     "2026-01-04T00:00:00.000001Z",
 ]
-BAD_TIMES = [None, "", "soon", "2020", "2021-02-30T00:00:00Z", "2021-02-03T04:05:06", "2021-02-03T04:05:06Z\n"]
+BAD_TIMES = [
+    None,
+    "",
+    "soon",
+    "2020",
+    "2021-02-30T00:00:00Z",
+    "2021-02-03T04:05:06",
+    "2021-02-03T04:05:06Z\n",
+]
+CLOCKS = ["T00:00:00Z", "T23:59:59.999999Z", "T22:00:00-05:00", "T01:00:00+09:30"]
+JSON_VALUES = [None, 5, 5.0, 1e30, "5", True, [], {}]
+BAD_FIELDS = ["", "NaN", " 1", "2147483648", "1d"]
 BAD_IDS = ["", "n/a", "-3", " 3", "3.00", "3\n", "1234567890123456789", "٣"]
-NAMES = [None, "", "Heron X", "heron-x", " HERON__X ", "Heron X+", "Héron X", "ÉGRET", "égret", "--"]
+HERONS = ["Heron X", "heron-x", " HERON__X ", "Heron X+", "Héron X"]
+NAMES = [None, "", *HERONS, "ÉGRET", "égret", "--"]
 LABELS = [None, "", "a", "B", 'say "hi", twice', "two\r\nlines", "￮", "🚀", "17.0"]
-ORBITS = [None, "Low Earth Orbit", "Low Earth Orbit", "Polar", "Suborbital", "suborbital", "Unknown"]
+ORBITS = [None, *["Low Earth Orbit"] * 2, "Polar", "Suborbital", "suborbital", "Unknown"]
 PRECISIONS = [None, "Second", "Second", "Second", "Hour", "Day", "Month", "Quarter", "Year", "Week"]
 STATUSES = [None, 1, 2, 3, 3, 3, 3, 3, 4, 4, 5, 6, 7, 8, 9, 9, 10]
 CLASSES = [None, "Orbital", "suborbital", "suborbital", "non_earth_launch", "not_a_launch_vehicle"]
@@ -57,7 +69,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
 
 def _flat_row(dice: random.Random, number: int, dates: list[str]) -> dict:
     day = f"{dice.choice(YEARS)}-{dice.choice(['01-01', '01-01', '03-15', '07-01', '12-31'])}"
-    net = day + dice.choice(["T00:00:00Z", "T23:59:59.999999Z", "T22:00:00-05:00", "T01:00:00+09:30"])
+    net = day + dice.choice(CLOCKS)
     ingest_date = dice.choice(dates)
     row = {name: dice.choice(LABELS) for name in schemas.RECORD_PATHS}
     return row | {
@@ -102,7 +114,7 @@ def _record(dice: random.Random, row: dict) -> dict:
         holder[leaf] = row[name]
     record["pad"]["celestial_body"] = dice.choice([None, "Earth", "Earth", "earth", "Moon"])
     record["orbital_launch_attempt_count"] = dice.choice([None, 0, 12])
-    record[dice.choice(["odds", "Odds", "a.b"])] = dice.choice([None, 5, 5.0, 1e30, "5", True, [], {}])
+    record[dice.choice(["odds", "Odds", "a.b"])] = dice.choice(JSON_VALUES)
     if dice.random() < 0.2:
         record["mission"]["orbit"] = dice.choice([None, {}, {"abbrev": "X"}])
     if dice.random() < 0.3:
@@ -210,7 +222,7 @@ def _sheet(dice: random.Random, number: int) -> dict:
             dice.choice(LABELS),
         ]
         if dice.random() < 0.25:
-            record[dice.choice([0, 2, 3, 4, 5])] = dice.choice(["", "NaN", " 1", "2147483648", "1d"])
+            record[dice.choice([0, 2, 3, 4, 5])] = dice.choice(BAD_FIELDS)
         writer.writerow(dice.choice([*[record] * 10, record[:-1], [*record, ""], []]))
     return {
         "sheet_file": f"sheet {number}.csv",
@@ -236,8 +248,8 @@ def _lookup_pages() -> list[dict]:
     pages = [
         ("orbits", 1, [{"id": 1, "name": "Old", "abbrev": "O"}, {"id": 2, "name": None}, None]),
         ("orbits", 2, [{"id": 1, "name": "Lost"}, {"id": "7"}, {"id": 8.0}, {"id": 5}]),
-        ("orbits", 2, [{"id": 1, "name": "Earlier"}, {"id": 1, "name": " Low "}, {"name": "No id"}]),
-        ("launch_statuses", 1, [{"id": n, "name": f"S{n}", "description": ""} for n in range(1, 9)]),
+        ("orbits", 2, [{"id": 1, "name": "Earlier"}, {"id": 1, "name": " Low "}, {"name": "?"}]),
+        ("launch_statuses", 1, [{"id": n, "name": str(n), "description": ""} for n in range(1, 9)]),
         ("launch_statuses", 2, None),
     ]
     return [

@@ -20,6 +20,13 @@ from downrange.plans.sql import statement
 
 START = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
+# Keep small data in many partitions, join without broadcasts, and leave UTC.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
+
 
 def arrow_table(rows: list[dict], schema: str) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))

@@ -1,31 +1,36 @@
 """Every query that SQL can state returns what its DuckDB statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from downrange.plans import named_queries
 from downrange.plans.sql import has_statement
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, run_sql, session_settings
 
 QUERIES = {name: query for name, query in named_queries().items() if has_statement(name)}
+SETTINGS = {"odd_dir": LIKE_A_CLUSTER, "sample_dir": {}, "empty_dir": {}}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
+def results(request, spark):
+    """The selected cases, run side by side: on small tables, most of the time goes to planning."""
+    folders = {tables: request.getfixturevalue(tables) for tables in SETTINGS}
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows(spark, like_a_cluster, odd_dir, name):
-    expected = run_sql(name, odd_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+    def run(name: str, tables: str):
+        session = spark.newSession()
+        with session_settings(session, SETTINGS[tables]):
+            return QUERIES[name](session, folders[tables]).toArrow()
 
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(name, sample_dir))
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", SETTINGS)
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), run_sql(name, empty_dir))
+def test_query_matches_its_sql(request, results, name, tables):
+    expected = run_sql(name, request.getfixturevalue(tables))
+    assert expected.num_rows > 0 or tables == "empty_dir"
+    assert_same_rows(results[name, tables].result(), expected)

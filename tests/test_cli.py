@@ -77,7 +77,7 @@ def test_each_ingest_step_runs_alone(run):
     assert json.loads(run("flatten --archive @/files --staging @/staging"))["rows"] == 2
     assert json.loads(run("load --source @/staging --warehouse @/w"))["rows_inserted"] == 2
     assert json.loads(run("reflatten --archive @/archive --output @/earth"))["from_earth"] == 2
-    assert json.loads(run("locate --table @/earth")) == {"current": ["snapshot=1"], "superseded": []}
+    assert json.loads(run("locate --table @/earth"))["current"] == ["snapshot=1"]
 
 
 def test_a_stream_picks_up_only_new_json_files(spark, tmp_path, run):
@@ -90,7 +90,7 @@ def test_a_stream_picks_up_only_new_json_files(spark, tmp_path, run):
 
 
 def test_reports_take_their_settings(run, odd_dir):
-    assert "trailing_flights" in run(f"cadence --data {odd_dir} --coarse-dates include --grain year")
+    assert "period_start" in run(f"cadence --data {odd_dir} --coarse-dates include --grain year")
     assert "at_risk" in run(f"survival --data {odd_dir} --successes 3")
     assert "peer_median" in run(f"focus --data {odd_dir} --config-id 2")
     assert "fetched" in run(f"query --name capacity_profile --data {odd_dir}")

@@ -41,7 +41,10 @@ def test_catalog_pages_are_typed_and_a_later_page_wins_whole(spark, warehouse, c
     catalog = warehouse.read("vehicle_catalog").selectExpr(
         "id", "name", "leo_capacity", "apogee", "year(maiden_flight)", "reusable"
     )
-    assert rows_of(catalog) == [(7, "Later", None, None, None, None), (8, None, None, None, 1961, True)]
+    assert rows_of(catalog) == [
+        (7, "Later", None, None, None, None),
+        (8, None, None, None, 1961, True),
+    ]
     assert "downloaded without details" in caplog.text
 
 
@@ -60,7 +63,7 @@ def test_the_worksheet_is_sorted_and_survives_reading_back(spark, tmp_path):
     with part.open(newline="", encoding="utf-8") as text:
         assert [row[:2] for row in csv.reader(text)][1:] == [["2", name], ["1", "Lone"]]
     assert part.read_text(encoding="utf-8").endswith("1,Lone,1,,,,,\n")
-    assert rows_of(load_seed(spark, str(folder)))[1] == ("2", name, 2, 2.5e7, None, None, None, None)
+    assert rows_of(load_seed(spark, str(folder)))[1] == ("2", name, 2, 2.5e7, *[None] * 4)
 
 
 def test_a_seed_with_repeated_ids_is_refused(tmp_path, warehouse):

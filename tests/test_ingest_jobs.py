@@ -3,7 +3,7 @@
 import pytest
 
 from downrange.jobs import ingest
-from downrange.sources.page_files import write_page_files
+from downrange.sources.page_files import scan_pages, write_page_files
 from tests.support import landing, landings, page_body, rows_of
 
 CUT_OFF = '{"count": 1, "results": [{"id": "a"'
@@ -30,6 +30,22 @@ def test_the_archive_keeps_the_first_sound_landing_for_good(spark, warehouse):
     ]
 
 
+def test_the_unfinished_files_of_a_killed_run_never_join_the_archive(spark, warehouse):
+    pages = landings(spark, landing(1, page_body()))
+    leftover = f"{warehouse.archive.path}/_temporary/0/task_1/shelf=pages/ingest_date=20260101"
+    pages.write.parquet(leftover)
+    ingest.archive_pages(pages, warehouse.archive)
+    assert warehouse.archive.pages().count() == 1
+
+
+def test_any_feed_name_survives_the_trip_through_files(spark, tmp_path):
+    feeds = ["", ".hidden", "../up", "v2:launches", "%%x", "[a]*é %41+"]
+    names = sorted(f"{feed}_20260101_page001.json" for feed in feeds)
+    pages = (landing(1, page_body()) | {"source_file": name} for name in names)
+    write_page_files(landings(spark, *pages), str(tmp_path))
+    assert rows_of(scan_pages(spark, str(tmp_path)), "source_file") == [(name,) for name in names]
+
+
 def test_unpacked_pages_are_byte_for_byte_and_never_overwritten(spark, tmp_path):
     body, folder = '{"results":\r\n["🚀"]}', tmp_path / "raw pages"
     for content in (body, page_body()):
@@ -90,7 +106,7 @@ def test_reflatten_judges_each_launch_by_its_newest_record(spark, warehouse):
     assert rows_of(table.read(), "launch_id") == [("stays",)]
 
 
-def test_a_stopped_backfill_carries_on_and_a_repeat_changes_nothing(tmp_path, warehouse, monkeypatch):
+def test_a_backfill_can_be_resumed_and_repeated(tmp_path, warehouse, monkeypatch):
     raw = tmp_path / "raw"
     raw.mkdir()
     (raw / "launches_20260811_page001.json").write_text(page_body({"id": "a"}, {"name": "keyless"}))

@@ -9,6 +9,7 @@ from downrange import schemas
 from downrange.functions.times import parse_instant
 from downrange.jobs.load import LoadFailed, adopt_bronze, audited_load, load_by_ingest_date
 from downrange.layers.bronze import to_bronze
+from downrange.operators.upsert import apply_changes
 from downrange.sources import tables
 from tests.support import flat_rows, frame, launch, rows_of
 
@@ -18,7 +19,9 @@ def counts(report: dict) -> tuple:
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, tables.MAX_BROADCAST_BYTES])
-def test_only_new_keys_and_newer_versions_change_bronze(spark, warehouse, monkeypatch, broadcast_limit):
+def test_only_new_keys_and_newer_versions_change_bronze(
+    spark, warehouse, monkeypatch, broadcast_limit
+):
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", broadcast_limit)
     stored = {"a": "t1", "b": "t2", "c": "t2", "e": "t1", "f": None, "g": "t1", "h": "t1"}
     adopt_bronze(flat_rows(spark, *(launch(*row, name="old") for row in stored.items())), warehouse)
@@ -77,6 +80,20 @@ def test_a_failed_load_is_audited_and_reported_and_changes_nothing(spark, tmp_pa
     assert rows_of(warehouse.bronze.read(), "launch_id", "last_updated") == [("a", "t1")]
 
 
+def test_a_merge_that_dies_while_writing_leaves_bronze_intact(spark, warehouse, monkeypatch):
+    def dying(*args, **kwargs):
+        fault = F.when(F.col("launch_id") == "7", F.raise_error("made to fail"))
+        return apply_changes(*args, **kwargs).withColumn("name", fault.otherwise(F.col("name")))
+
+    old, new = (flat_rows(spark, *(launch(str(n), at) for n in range(20))) for at in ("t1", "t2"))
+    adopt_bronze(old, warehouse)
+    with monkeypatch.context() as patch, pytest.raises(LoadFailed, match="made to fail"):
+        patch.setattr("downrange.jobs.load.apply_changes", dying)
+        audited_load(new, warehouse)
+    assert rows_of(warehouse.bronze.read()) == rows_of(old)
+    assert counts(audited_load(new, warehouse)) == (20, 0, 20)
+
+
 def test_a_widened_table_still_takes_narrow_sources(spark, warehouse):
     def load(*rows, **extra):
         source = flat_rows(spark, *rows).withColumns({name: F.lit(extra[name]) for name in extra})

@@ -59,6 +59,8 @@ def test_any_vehicle_can_be_the_focus(flights):
 
 def test_cadence_counts_idle_periods_at_any_grain(spark):
     flights = flights_of(spark, {"1": [3, *[2] * 200, 3, 4]})
-    quarters = market.launch_cadence(flights, ["config_id"], "quarter", include_coarse=True, trailing=2)
+    quarters = market.launch_cadence(
+        flights, ["config_id"], "quarter", include_coarse=True, trailing=2
+    )
     counts = rows_of(quarters, "period_start", "flights", "trailing_flights")
     assert [(start.month, *rest) for start, *rest in counts] == [(1, 1, 1), (4, 0, 1), (7, 2, 2)]

@@ -77,9 +77,10 @@ versions = st.none() | st.sampled_from(["t1", "t2", "t3"])
 @example(stored=[], offered={})
 @example(stored=[("a", "t1"), ("a", "t3"), ("a", None), (None, "t1")], offered={"a": "t2"})
 def test_upsert_judges_each_stored_row_alone(spark, stored, offered):
+    shared = "key string, version string"
     merged = guarded_upsert(
-        frame(spark, [(*row, "kept") for row in stored], "key string, version string, old string"),
-        frame(spark, [(*row, "new") for row in offered.items()], "key string, version string, new string"),
+        frame(spark, [(*row, "kept") for row in stored], f"{shared}, old string"),
+        frame(spark, [(*row, "new") for row in offered.items()], f"{shared}, new string"),
         "key",
         F.col("version"),
     )
@@ -89,7 +90,8 @@ def test_upsert_judges_each_stored_row_alone(spark, stored, offered):
         else (key, version, "kept", None, None)
         for key, version in stored
     ]
-    expected += [(key, offered[key], None, "new", "insert") for key in offered.keys() - dict(stored)]
+    new_keys = offered.keys() - dict(stored)
+    expected += [(key, offered[key], None, "new", "insert") for key in new_keys]
     assert Counter(rows_of(merged)) == Counter(expected)
 
 
@@ -118,8 +120,8 @@ def test_groups_of_a_random_graph(spark):
 def test_median_of_a_histogram(spark):
     dice = random.Random(2)
     bins = [(key, value, dice.choice([0, 0, 1, 2])) for key in range(60) for value in (-3, 0, 1, 8)]
-    summary = summarize_histogram(frame(spark, bins, "key int, value int, n bigint"), ["key"], "value", "n")
-    for key, median in rows_of(summary):
+    histogram = frame(spark, bins, "key int, value int, n bigint")
+    for key, median in rows_of(summarize_histogram(histogram, ["key"], "value", "n")):
         values = [value for of, value, n in bins if of == key for _ in range(n)]
         assert median == (statistics.median(values) if values else None)
 

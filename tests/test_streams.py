@@ -1,4 +1,4 @@
-"""Each stream is stopped by a fault between two of its writes, and restarted from its checkpoint."""
+"""Each stream is crashed between two of its writes, and restarted from its checkpoint."""
 
 from collections import Counter
 
@@ -91,7 +91,8 @@ def test_the_upsert_audits_each_batch_once(spark, odd_dir, warehouse, crash_afte
     )
     bronze = warehouse.bronze.read()
     assert_newest_staged_rows(bronze, odd_dir)
-    totals = warehouse.audit.read().selectExpr("count(*)", "sum(rows_in_source)", "sum(rows_inserted)")
+    audit = warehouse.audit.read()
+    totals = audit.selectExpr("count(*)", "sum(rows_in_source)", "sum(rows_inserted)")
     assert rows_of(totals) == [(2, staged.count(), bronze.count())]
     unusable = staged.where("launch_id is null or last_updated is null")
     assert warehouse.rejected.read().count() == unusable.count()
@@ -103,7 +104,8 @@ def test_each_unclassified_vehicle_raises_one_alert(spark, odd_dir, crash_after)
     expected = run_sql("vehicles_without_class_row", odd_dir)
     assert_same_rows(alerts.select(*expected.schema.names), expected)
     sighting = ("config_id", "launch_id", "source_file")
-    assert set(rows_of(alerts, *sighting)) <= set(rows_of(run_sql("staged_text", odd_dir), *sighting))
+    staged = run_sql("staged_text", odd_dir)
+    assert set(rows_of(alerts, *sighting)) <= set(rows_of(staged, *sighting))
 
 
 def test_the_scoreboard_follows_a_launch_from_batch_to_batch(spark, odd_dir, warehouse):

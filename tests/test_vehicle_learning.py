@@ -88,6 +88,6 @@ def test_planted_duplicates_are_proposed_and_namesakes_are_not(spark):
 
 
 def test_merges_never_form_chains(spark, odd_dir):
-    merges = rows_of(vehicles.vehicle_identity_resolution(spark, odd_dir), "config_id", "merge_into")
-    merged, survivors = zip(*merges)
+    proposals = vehicles.vehicle_identity_resolution(spark, odd_dir)
+    merged, survivors = zip(*rows_of(proposals, "config_id", "merge_into"))
     assert len(set(merged)) == len(merged) and not set(merged) & set(survivors)
