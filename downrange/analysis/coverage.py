@@ -9,6 +9,7 @@ from downrange.layers.scope import UNKNOWN_ORBIT, flew_to_orbit, flown, market_s
 from downrange.operators.profiling import sample_bias
 from downrange.operators.sampling import stratified_sample
 from downrange.operators.summaries import with_period_totals, with_totals
+from downrange.session import materialize
 
 AUDITED_FIELDS = (
     "name",
@@ -114,7 +115,12 @@ def scope_rule_bias(launches: DataFrame, classes: DataFrame) -> DataFrame:
 
 def recent_sample_bias(launches: DataFrame, sample_size: int) -> DataFrame:
     """Null rates among the latest flown launches, beside those among all flown launches."""
-    history = launches.where("is_outcome_known")
+    # Only the presence of a value matters, so the rows that are read twice can be narrow.
+    others = [name for name in AUDITED_FIELDS if name != "net"]
+    presence = (F.when(F.isnotnull(name), True).alias(name) for name in others)
+    history = materialize(
+        launches.where("is_outcome_known").select("launch_id", "net", "status_id", *presence)
+    )
     return sample_bias(recent_sample(history, sample_size), history, AUDITED_FIELDS)
 
 

@@ -12,6 +12,7 @@ from downrange.functions.statistics import Z_95, wilson_band
 from downrange.functions.times import SECONDS_PER_DAY, utc_date, utc_decade
 from downrange.layers.scope import orbital_vehicles
 from downrange.layers.silver import precision_gate
+from downrange.operators.dedupe import nth_per_key
 from downrange.operators.joins import join_lookup
 from downrange.operators.ordered import running
 from downrange.operators.profiling import sum_or_zero
@@ -26,9 +27,9 @@ YEAR_DAYS = 365
 LIFT_CLASSES = {"super_heavy": 50_000, "heavy": 20_000, "medium": 2_000, "small": 0}
 
 
-def number_flights(flights: DataFrame, *counts: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def number_flights(flights: DataFrame, *counts: str) -> DataFrame:
     """Flights with their vehicle's `flight_no` and the named outcome counts up to that flight."""
-    narrow = flights.select("config_id", *FLIGHT_ORDER, "outcome", *keep)
+    narrow = flights.select("config_id", *FLIGHT_ORDER, "outcome")
     return running(
         narrow, ["config_id"], FLIGHT_ORDER, number="flight_no", sums=outcome_flags(*counts)
     )
@@ -156,15 +157,21 @@ def flights_to_success(flights: DataFrame, successes: int = 1) -> DataFrame:
     """
     if successes < 1:
         raise ValueError("successes must be at least 1")
-    reached = F.min(F.when(F.col("successes") >= successes, F.col("flight_no")))
+    # Finding the deciding flight and counting up to it is cheaper than numbering all flights.
+    position = F.struct(*FLIGHT_ORDER)
+    flights = materialize(flights.select("config_id", *FLIGHT_ORDER, "outcome", "provider_id"))
+    goals = nth_per_key(
+        flights.where("outcome = 'success'"), ["config_id"], FLIGHT_ORDER, successes
+    ).select("config_id", position.alias("goal"))
     return (
-        number_flights(flights, "successes", keep=("provider_id",))
+        join_lookup(flights, goals, ["config_id"], "left")
+        .where(F.isnull("goal") | (position <= F.col("goal")))
         .groupBy("config_id")
         .agg(
-            F.coalesce(reached, F.max("flight_no")).alias("duration"),
-            reached.isNotNull().alias("observed"),
+            F.count("*").alias("duration"),
+            (F.count("goal") > 0).alias("observed"),
             F.min("net").alias("debut"),
-            F.min_by("provider_id", "flight_no").alias("provider_id"),
+            F.min_by("provider_id", position).alias("provider_id"),
         )
     )
 

@@ -10,7 +10,7 @@ PRECISIONS = ("Second", "Minute", "Hour", "Day", "Month", "Quarter", "Year")
 GRAINS = ("day", "month", "quarter", "year")
 
 _ISO_INSTANT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
-_COMPACT_DATE = r"^(?!0000)(\d{4})(\d\d)(\d\d)\z"
+_COMPACT_DATE = r"^(?!0000)\d{8}\z"
 
 
 def parse_instant(text: Column) -> Column:
@@ -23,7 +23,7 @@ def parse_instant(text: Column) -> Column:
 
 def parse_compact_date(text: Column) -> Column:
     """A real date written as yyyyMMdd; null for anything else."""
-    dashed = F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3")
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
     return F.when(text.rlike(_COMPACT_DATE), dashed.try_cast("date"))
 
 

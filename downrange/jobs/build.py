@@ -101,6 +101,7 @@ def refresh_fact(
     `loaded` may name, in `launch_id`, all launches loaded since the last refresh; then only those
     are compared. Leave it out after the classification has changed. The years change
     in one atomic step, so a stopped refresh is simply run again. Returns the counts per year.
+    Dimensions are not touched; new ids get their rows with the next `build_gold`.
     """
     stored = warehouse.fact.read()
     compared, fresh = stored, gold.launch_fact(silver_launches(bronze), classes)

@@ -94,6 +94,8 @@ def merge_into_bronze(
     version of bronze are scanned to find the changes, and only buckets with a change are
     rewritten. Calling again with the `run_id` of the last merge returns that merge's counts.
     """
+    if lacking := {KEY, VERSION, "source_file"} - set(source.columns):
+        raise ValueError(f"cannot merge a source without {', '.join(sorted(lacking))}")
     bronze = warehouse.bronze
     note = bronze.note()
     if note.get("run_id") != run_id:

@@ -11,14 +11,21 @@ from downrange.operators.metrics import materialize_measured
 MAX_BROADCAST_KEYS = 4_000_000
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key in the given order, taken whole.
+def nth_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
+) -> DataFrame:
+    """The n-th row of each key that has so many, taken whole.
 
-    Spark plans the filter as a group limit ahead of the shuffle, so each task sends at most one
-    row per key, however many copies it holds.
+    Spark plans the filter as a group limit ahead of the shuffle, so each task sends at most `n`
+    rows per key, however many it holds.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("_place", place).where("_place = 1").drop("_place")
+    return df.withColumn("_place", place).where(f"_place = {n:d}").drop("_place")
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key in the given order."""
+    return nth_per_key(df, keys, order, 1)
 
 
 def latest_per_key(

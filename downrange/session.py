@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 SESSION_DEFAULTS = {
     # Split a hot join key even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM does not compile longer methods, which halves the speed of typing a whole row.
+    # The JVM only interprets longer methods, and wide rows can make generated ones that long.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # An object that repeats a key is still JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -39,6 +39,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording the Python call site of every expression doubles the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",

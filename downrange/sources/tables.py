@@ -32,14 +32,18 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The rows at a path: a `Table`, a `Log`, or plain Parquet data of a given or found schema."""
-    for table in (Table(spark, path), Log(spark, path)):
-        if table.exists():
-            return table.read()
+    if filesystem.find(spark, path, "snapshot=*"):
+        return Table(spark, path).read()
+    if Log(spark, path).exists():
+        return Log(spark, path).read()
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 class Snapshot(NamedTuple):
-    """One state of a table: the folders that hold its rows, and what its writer noted."""
+    """One state of a table: the folders that hold its rows, and what its writer noted.
+
+    `id` changes whenever the content does.
+    """
 
     id: str
     schema: dict
@@ -126,18 +130,21 @@ class Table:
         """
         attempts = filesystem.find(self.spark, self.path, "snapshot=*")
         folder = f"snapshot={max(map(_snapshot_number, attempts), default=0) + 1}"
+        previous = None if partitions is None else self.snapshot()
+        replaced = set(self._folders(previous, partitions)) if previous else set()
+        folders = [kept for kept in previous.folders if kept not in replaced] if previous else []
         helpers = [name for name in rows.columns if name.startswith("_")]
         note = dict(note or {})
-        folders = []
-        if partitions is not None and (previous := self.snapshot()):
-            folders = sorted(set(previous.folders) - set(self._folders(previous, partitions)))
         if partitions is None or partitions:
             if self.partition_by and regroup:
                 rows = rows.hint("rebalance", self.partition_by)
             measured, readings = measure(rows, **(metrics or {}))
             folders += self._write(measured.drop(*helpers), folder)
             note.update(readings())
-        snapshot = Snapshot(uuid.uuid4().hex, rows.drop(*helpers).schema.jsonValue(), folders, note)
+
+        schema = rows.drop(*helpers).schema.toNullable().jsonValue()
+        unchanged = previous and (previous.folders, previous.schema) == (folders, schema)
+        snapshot = Snapshot(previous.id if unchanged else uuid.uuid4().hex, schema, folders, note)
         marker = f"{self.path}/{folder}/{_MARKER}"
         filesystem.write_text(self.spark, marker, json.dumps(snapshot._asdict()))
         return note

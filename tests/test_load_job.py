@@ -45,9 +45,9 @@ def test_only_new_keys_and_newer_versions_change_bronze(
     ]
     assert json.loads(warehouse.rejected.read().first().row_json)["name"] == "new"
 
-    files = set(warehouse.bronze.read().inputFiles())
+    loaded = warehouse.bronze.snapshot()
     assert counts(audited_load(source, warehouse)) == (9, 0, 0)
-    assert set(warehouse.bronze.read().inputFiles()) == files
+    assert warehouse.bronze.snapshot()._replace(note=loaded.note) == loaded
 
 
 def test_one_revision_rewrites_one_bucket(spark, warehouse):

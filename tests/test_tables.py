@@ -26,6 +26,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert (rows_of(before), rows_of(table.read())) == ([(1, "old")], [(1, "new")])
 
 
+def test_a_first_write_that_never_finished_is_not_read(spark, warehouse):
+    frame(spark, [(1, "half")], SCHEMA).write.parquet(warehouse.path("things/snapshot=1"))
+    with pytest.raises(FileNotFoundError):
+        warehouse.read("things")
+
+
 def test_only_listed_partitions_are_replaced_or_emptied(spark, tmp_path):
     table = Table(spark, str(tmp_path / "by year"), partition_by="year")
     table.replace(frame(spark, [(1, "a"), (2, "b"), (None, "c")], SCHEMA))
