@@ -52,13 +52,15 @@ def merge_preview(staged: DataFrame, bronze: DataFrame) -> DataFrame:
         .groupBy("launch_id")
         .agg(F.count("*").alias("staged_rows"), F.max("last_updated").alias("offered_version"))
     )
+    copies = bronze.groupBy("launch_id", "last_updated").count()
+    outdated = F.when(F.col("last_updated") < F.col("offered_version"), F.col("count"))
     stored = (
-        join_lookup(bronze.select("launch_id", "last_updated"), offered, ["launch_id"])
+        join_lookup(copies, offered, ["launch_id"])
         .groupBy("launch_id")
         .agg(
-            F.count("*").alias("stored_rows"),
+            F.sum("count").alias("stored_rows"),
             F.max("last_updated").alias("stored_version"),
-            F.count_if(F.col("last_updated") < F.col("offered_version")).alias("rows_replaced"),
+            F.sum(outdated).alias("rows_replaced"),
         )
     )
     action = (

@@ -1,5 +1,6 @@
 """The inputs of the named queries, and the layers derived from them."""
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from downrange.layers.silver import silver_launches
 from downrange.session import new_workspace
 from downrange.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class Dataset:
     """Read-only access to a folder of Parquet tables, or to a warehouse that the jobs built."""
@@ -20,7 +23,9 @@ class Dataset:
     @cached_property
     def workspace(self) -> Warehouse:
         """A new, empty warehouse in the shared folder, for whatever a query has to write."""
-        return Warehouse(self.tables.spark, new_workspace(self.tables.spark))
+        folder = new_workspace(self.tables.spark)
+        log.info("writing to %s", folder)
+        return Warehouse(self.tables.spark, folder)
 
     @cached_property
     def landings(self) -> DataFrame:
