@@ -26,8 +26,7 @@ def lineage_groups(configs: DataFrame) -> DataFrame:
 
     Unlike families, these groups never overlap, so each flight counts in exactly one.
     """
-    name = F.concat(F.lit("name "), F.nullif(normalize_name(F.col("name")), F.lit("")))
-    labels = F.array_append(_family_labels(), name)
+    labels = F.array_append(_family_labels(), _label("name", normalize_name(F.col("name"))))
     vehicles = _grouped(materialize(current_catalog(configs).select("id", labels.alias("labels"))))
     sizes = vehicles.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return join_lookup(vehicles, sizes, ["group_id"]).select("id", "group_id", "group_size")
@@ -36,11 +35,13 @@ def lineage_groups(configs: DataFrame) -> DataFrame:
 def merge_proposals(configs: DataFrame, launches: DataFrame) -> DataFrame:
     """The catalog records that seem to repeat another, with the evidence for and against.
 
-    A name alone proves nothing, as unrelated vehicles share names. Records are candidates if
-    their folded names are equal and they also share a family, their usual provider, or a maiden
-    flight. In each group of candidates the most launched record survives, and every other one
-    gets a row that compares it with the survivor. The `proposal` is `merge` with at least two
-    agreements and no conflict, `keep_apart` if conflicts prevail, and otherwise `review`.
+    A name alone proves nothing, as unrelated vehicles share names. Records are candidates if they
+    share a folded name or full name and also a family, a usual provider or a maiden flight. So are
+    renamed records: those of one family or provider with equal maiden flight and capacity.
+
+    In each group of candidates the most launched record survives, and every other one gets a row
+    that compares it with the survivor. The `proposal` is `merge` with at least two agreements and
+    no conflict, `keep_apart` if conflicts prevail, and otherwise `review`.
     """
     vehicles = _grouped(materialize(_profiles(configs, launches)))
     vehicles = materialize(vehicles.drop("labels"))
@@ -107,18 +108,17 @@ def _profiles(configs: DataFrame, launches: DataFrame) -> DataFrame:
             F.max_by("provider_id", provider_rank).alias("provider_id"),
         )
     )
-    folded = F.translate(normalize_name(F.coalesce("name", "full_name")), _ACCENTED + " ", _PLAIN)
-    ties = F.concat(
-        _family_labels(),
-        F.array(
-            F.concat(F.lit("provider "), F.col("provider_id").cast("string")),
-            F.concat(F.lit("maiden "), F.col("maiden_flight").cast("string")),
-        ),
+    owners = F.array_append(_family_labels(), _label("provider", F.col("provider_id")))
+    maiden = _label("maiden", F.col("maiden_flight"))
+    names = [_label("name", _fold(F.col(name))) for name in ("name", "full_name")]
+    capacity = _label("capacity", F.when(F.col("leo_capacity") > 0, F.col("leo_capacity")))
+    labels = F.concat(
+        *(_prefixed(name, F.array_append(owners, maiden)) for name in names),
+        _prefixed(F.concat(maiden, capacity), owners),
     )
     return (
         current_catalog(configs)
         .join(history, "config_id", "left")
-        .withColumn("folded", F.nullif(folded, F.lit("")))
         .select(
             "id",
             "config_id",
@@ -130,13 +130,28 @@ def _profiles(configs: DataFrame, launches: DataFrame) -> DataFrame:
             F.coalesce("launches", F.lit(0)).alias("launches"),
             F.coalesce("first_day", "maiden_flight").alias("first_day"),
             F.coalesce("last_day", "maiden_flight").alias("last_day"),
-            F.transform(ties, lambda tie: F.concat("folded", F.lit(" "), tie)).alias("labels"),
+            F.array_distinct(labels).alias("labels"),
         )
     )
 
 
+def _fold(name: Column) -> Column:
+    """A normalized name without its spaces and accents."""
+    return F.translate(normalize_name(name), _ACCENTED + " ", _PLAIN)
+
+
+def _label(kind: str, value: Column) -> Column:
+    """A value that links vehicles, kept apart from other kinds. Null if it is null or empty."""
+    text = value.cast("string")
+    return F.when(text != "", F.format_string(f"{kind} %s;", text))
+
+
+def _prefixed(prefix: Column, labels: Column) -> Column:
+    return F.transform(labels, lambda label: F.concat(prefix, label))
+
+
 def _family_labels() -> Column:
-    labels = F.transform("families.id", lambda at: F.concat(F.lit("family "), at.cast("string")))
+    labels = F.transform("families.id", lambda family: _label("family", family))
     return F.coalesce(labels, F.array())
 
 

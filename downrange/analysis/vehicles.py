@@ -10,9 +10,11 @@ from downrange.functions.text import normalize_name
 from downrange.layers.catalog import current_catalog
 from downrange.layers.classification import launches_per_config
 from downrange.layers.scope import accepted_class, flew_suborbital, flew_to_orbit
+from downrange.operators.joins import join_lookup
 from downrange.operators.profiling import filter_null, filter_zero
 from downrange.operators.ranking import top_rows
 from downrange.operators.summaries import with_totals
+from downrange.session import materialize
 
 
 def capacity_profile(configs: DataFrame) -> DataFrame:
@@ -100,12 +102,23 @@ def class_summary(launches: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def config_namesakes(configs: DataFrame) -> DataFrame:
+    """Each vehicle that shares its folded name, with the number of those and their smallest id."""
+    named = materialize(_with_normalized_names(configs))
+    groups = named.groupBy("normalized_name").agg(
+        F.count("*").alias("id_count"), F.min("id").alias("first_id")
+    )
+    return join_lookup(named, groups.where("id_count > 1"), ["normalized_name"])
+
+
 def duplicate_config_names(configs: DataFrame) -> DataFrame:
-    """The names that several vehicles share once case and separators are folded."""
+    """The names that several vehicles share once case and separators are folded.
+
+    A name's ids end up in one array. Where a single name may have millions, use
+    `config_namesakes`, which keeps a row per vehicle.
+    """
     return (
-        current_catalog(configs)
-        .withColumn("normalized_name", normalize_name(F.col("name")))
-        .where("normalized_name != ''")
+        _with_normalized_names(configs)
         .groupBy("normalized_name")
         .agg(
             F.sort_array(F.collect_list("id")).alias("ids"),
@@ -137,6 +150,11 @@ def catalog_count_reconciliation(launches: DataFrame, configs: DataFrame) -> Dat
     )
 
 
+def _with_normalized_names(configs: DataFrame) -> DataFrame:
+    folded = normalize_name(F.col("name")).alias("normalized_name")
+    return current_catalog(configs).select("id", "name", folded).where("normalized_name != ''")
+
+
 def _capacity_counts(among: Column) -> list[Column]:
     capacity = F.col("leo_capacity")
     kinds = {"null": capacity.isNull(), "zero": capacity == 0, "positive": capacity > 0}

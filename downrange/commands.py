@@ -90,9 +90,9 @@ def reflatten(spark: SparkSession, archive: str, output: str) -> dict:
     return ingest.reflatten_earth_only(Archive(spark, archive), Table(spark, output))
 
 
-def adopt(spark: SparkSession, source: str, warehouse: str, buckets: int | None = None) -> dict:
+def adopt(spark: SparkSession, source: str, warehouse: str) -> dict:
     """Start a warehouse from an existing bronze table."""
-    return load_jobs.adopt_bronze(read_table(spark, source), Warehouse(spark, warehouse, buckets))
+    return load_jobs.adopt_bronze(read_table(spark, source), Warehouse(spark, warehouse))
 
 
 def load(
@@ -100,18 +100,22 @@ def load(
     source: str,
     warehouse: str,
     compare_versions_as: Literal["text", "time"] = "text",
-    buckets: int | None = None,
 ) -> dict:
     """Merge staging data into bronze and audit the run."""
     version = parse_instant(F.col("last_updated")) if compare_versions_as == "time" else None
-    return load_jobs.audited_load(source, Warehouse(spark, warehouse, buckets), version=version)
+    return load_jobs.audited_load(source, Warehouse(spark, warehouse), version=version)
 
 
-def backfill(
-    spark: SparkSession, landings: str, warehouse: str, buckets: int | None = None
-) -> dict:
+def compact(spark: SparkSession, warehouse: str) -> dict:
+    """Pack the small bronze files that many loads leave behind."""
+    bronze = Warehouse(spark, warehouse).bronze
+    bronze.compact()
+    return {"files": len(bronze.snapshot().parts)}
+
+
+def backfill(spark: SparkSession, landings: str, warehouse: str) -> dict:
     """Archive, flatten and load, in that order."""
-    return ingest.backfill(landings, Warehouse(spark, warehouse, buckets))
+    return ingest.backfill(landings, Warehouse(spark, warehouse))
 
 
 def lookups(spark: SparkSession, pages: str, warehouse: str) -> dict:
@@ -186,11 +190,9 @@ def check(spark: SparkSession, warehouse: str, data: str | None = None) -> dict:
 
 
 def locate(spark: SparkSession, table: str) -> dict:
-    """List the folders of a table that hold its current rows, and those that are superseded."""
+    """List where the current rows of a table lie, and which of its folders are superseded."""
     stored = Table(spark, table)
-    if not stored.exists():
-        raise FileNotFoundError(f"no table at {table}")
-    return {"current": stored.snapshot().folders, "superseded": stored.superseded()}
+    return {"superseded": stored.superseded(), "current": stored.snapshot().parts}
 
 
 def cadence(

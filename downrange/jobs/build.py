@@ -124,9 +124,10 @@ def refresh_fact(
     )
     rewritten = [row.launch_year for row in years.where("rewritten").collect()]
     if rewritten:
-        kept = warehouse.fact.read(rewritten).join(changes, "launch_id", "anti")
+        outdated = warehouse.fact.partitions(rewritten)
+        kept = warehouse.fact.read(outdated).join(changes, "launch_id", "anti")
         added = changes.where(change > 0).drop("change")
-        warehouse.fact.replace(kept.unionByName(added), partitions=rewritten)
+        warehouse.fact.replace(kept.unionByName(added), parts=outdated)
     log.info("rewrote %d launch years of %s", len(rewritten), warehouse.fact.path)
     return years
 

@@ -15,8 +15,16 @@ from pyspark.sql import functions as F
 
 from downrange import schemas
 from downrange.layers.bronze import KEY, VERSION, newest_rows, to_bronze
-from downrange.operators.upsert import accepted_changes, apply_changes, upsert_metrics
-from downrange.sources.tables import read_table
+from downrange.operators.upsert import (
+    ACTION,
+    Sized,
+    accepted_changes,
+    apply_changes,
+    size_up,
+    upsert_metrics,
+)
+from downrange.session import run_together
+from downrange.sources.tables import KeyedTable, Log, read_table
 from downrange.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -91,33 +99,24 @@ def merge_into_bronze(
     """Upsert each launch's newest source row, and set aside rows that lack a `required` value.
 
     Versions compare as text unless `version` gives another expression. Only the key and the
-    version of bronze are scanned to find the changes, and only buckets with a change are
-    rewritten. Calling again with the `run_id` of the last merge returns that merge's counts.
+    version of bronze are scanned to find the changes. New launches are appended, and only files
+    that hold a revised launch are rewritten. Calling again with the `run_id` of the last merge
+    returns that merge's counts.
     """
     if lacking := {KEY, VERSION, "source_file"} - set(source.columns):
         raise ValueError(f"cannot merge a source without {', '.join(sorted(lacking))}")
-    bronze = warehouse.bronze
+    bronze, rows = warehouse.bronze, to_bronze(source)
+    version = F.col(VERSION) if version is None else version
     note = bronze.note()
     if note.get("run_id") != run_id:
-        version = F.col(VERSION) if version is None else version
-        rows = to_bronze(source)
-        reason = F.coalesce(*(F.when(F.isnull(name), f"no_{name}") for name in required))
-        size, rejected, touched = rows.agg(
-            F.count("*"), F.count(reason), F.collect_set(bronze.bucket())
-        ).first()
-        if rejected:
-            warehouse.rejected.append(_rejects(rows, reason, run_id), run_id)
-
         offered = newest_rows(rows.dropna(subset=list(required)), version=version)
-        changes = bronze.prepare(accepted_changes(bronze.read(touched), offered, KEY, version))
-        stored = bronze.read(changes.buckets)
-        note = bronze.replace(
-            apply_changes(stored, changes.rows, KEY, version, broadcast=changes.is_small),
-            partitions=changes.buckets,
-            note={**dict.fromkeys(_COUNTS, 0), "rows_in_source": size, "run_id": run_id},
-            metrics=upsert_metrics(),
-            regroup=changes.is_small or not bronze.lines_up_with_shuffles(),
+        size, changes = run_together(
+            warehouse.spark,
+            lambda: _count_and_reject(rows, required, warehouse.rejected, run_id),
+            lambda: size_up(accepted_changes(bronze.read(), offered, KEY, version)),
         )
+        note = {**dict.fromkeys(_COUNTS, 0), "rows_in_source": size, "run_id": run_id}
+        note = _write_changes(bronze, changes, version, note)
     return {name: note[name] for name in _COUNTS}
 
 
@@ -145,12 +144,31 @@ def append_audit(
     log.info("load %s of %s: %s %s", run_id, source_name, status, counts)
 
 
-def _rejects(rows: DataFrame, reason: Column, run_id: str) -> DataFrame:
-    return rows.where(reason.isNotNull()).select(
-        F.lit(run_id).alias("run_id"),
-        reason.alias("reason"),
-        "source_file",
-        F.to_json(F.struct("*")).alias("row_json"),
+def _count_and_reject(rows: DataFrame, required: Sequence[str], rejected: Log, run_id: str) -> int:
+    reason = F.coalesce(*(F.when(F.isnull(name), f"no_{name}") for name in required))
+    size, unusable = rows.agg(F.count("*"), F.count(reason)).first()
+    if unusable:
+        rejects = rows.where(reason.isNotNull()).select(
+            F.lit(run_id).alias("run_id"),
+            reason.alias("reason"),
+            "source_file",
+            F.to_json(F.struct("*")).alias("row_json"),
+        )
+        rejected.append(rejects, run_id)
+    return size
+
+
+def _write_changes(bronze: KeyedTable, changes: Sized, version: Column, note: dict) -> dict:
+    def merged_with(files: list[str]) -> DataFrame:
+        stored = bronze.read(files)
+        return apply_changes(stored, changes.rows, KEY, version, broadcast=changes.is_small)
+
+    if changes.is_empty:
+        return bronze.amend(merged_with([]).drop(ACTION).schema, note)
+    updates = changes.rows.where(F.col(ACTION) == "update")
+    outdated = bronze.files_holding(updates, broadcast=changes.is_small)
+    return bronze.replace(
+        merged_with(outdated), parts=outdated, note=note, metrics=upsert_metrics()
     )
 
 

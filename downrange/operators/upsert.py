@@ -4,12 +4,32 @@ It runs in two steps, as a table format's MERGE does. `accepted_changes` needs o
 the version of the stored table. `apply_changes` can then be limited to the part that changes.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.operators.joins import join_lookup
+from downrange.operators.metrics import materialize_measured
 
 ACTION = "_action"
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+class Sized(NamedTuple):
+    """Materialized rows, whether there are none, and whether they may be broadcast."""
+
+    rows: DataFrame
+    is_empty: bool
+    is_small: bool
+
+
+def size_up(rows: DataFrame) -> Sized:
+    """Materialize all-text rows that are about to be merged in, measuring them on the way."""
+    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + 16 * len(rows.columns)
+    rows, found = materialize_measured(rows, size=F.sum(row_bytes))
+    size = found["size"] or 0
+    return Sized(rows, size == 0, size <= MAX_BROADCAST_BYTES)
 
 
 def accepted_changes(
@@ -36,7 +56,7 @@ def apply_changes(
 
     Each stored row is judged alone and replaced whole, nulls included. The result has the
     columns of both sides; a row has nulls in those that its own side lacks. Set `broadcast` only
-    for changes that were measured and found small.
+    for changes that `size_up` found small.
     """
     stored = _pad(stored, changes)
     changes = _pad(changes, stored).select(*stored.columns)

@@ -93,6 +93,11 @@ def duplicate_config_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.duplicate_config_names(Dataset(spark, data_dir).configs)
 
 
+def config_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog ids that share their name with others, one row each, however common the name."""
+    return vehicles.config_namesakes(Dataset(spark, data_dir).configs)
+
+
 def catalog_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle, the launches that the catalog claims against those that were loaded."""
     data = Dataset(spark, data_dir)

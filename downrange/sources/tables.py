@@ -14,12 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from downrange.operators.metrics import materialize_measured, measure
+from downrange.operators.joins import join_lookup
+from downrange.operators.metrics import measure
 from downrange.sources import filesystem
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-
-_BUCKET = "key_bucket"
 _MARKER = "_snapshot.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,27 +38,19 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
 
 
 class Snapshot(NamedTuple):
-    """One state of a table: the folders that hold its rows, and what its writer noted.
+    """One state of a table: the folders or files that hold its rows, and what its writer noted.
 
     `id` changes whenever the content does.
     """
 
     id: str
     schema: dict
-    folders: list[str]
+    parts: list[str]
     note: dict
 
 
-class Changes(NamedTuple):
-    """Rows for a `KeyedTable`, their buckets, and whether they are small enough to broadcast."""
-
-    rows: DataFrame
-    buckets: list[int]
-    is_small: bool
-
-
 class Table:
-    """A table that is replaced whole, or in some of its partitions."""
+    """A table that is replaced whole or in parts. If it is partitioned, a part is a partition."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
@@ -69,10 +59,10 @@ class Table:
 
     def snapshot(self) -> Snapshot | None:
         """The last state that was written to its end."""
-        finished = filesystem.find(self.spark, self.path, f"snapshot=*/{_MARKER}")
+        finished = self._numbers(f"snapshot=*/{_MARKER}")
         if not finished:
             return None
-        marker = f"{self.path}/{max(finished, key=_snapshot_number)}"
+        marker = f"{self.path}/snapshot={max(finished)}/{_MARKER}"
         return Snapshot(**json.loads(filesystem.read_text(self.spark, marker)))
 
     def exists(self) -> bool:
@@ -84,116 +74,109 @@ class Table:
         snapshot = self.snapshot()
         return snapshot.note if snapshot else {}
 
+    def partitions(self, values: Collection[int | None]) -> list[str]:
+        """The parts that hold the given values of an integer partition column."""
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in values}
+        return [part for part in self._current().parts if part.rpartition("=")[2] in wanted]
+
     def superseded(self) -> list[str]:
         """The older snapshot folders in which no current row lies, and which may be removed."""
-        current = self.snapshot()
-        in_use = {folder.partition("/")[0] for folder in current.folders}
-        finished = filesystem.find(self.spark, self.path, f"snapshot=*/{_MARKER}")
-        latest = max(map(_snapshot_number, finished))
-        return [
-            folder
-            for folder in filesystem.find(self.spark, self.path, "snapshot=*")
-            if folder not in in_use and _snapshot_number(folder) < latest
-        ]
+        in_use = set(map(_snapshot_number, self._current().parts))
+        latest = max(self._numbers(f"snapshot=*/{_MARKER}"))
+        unused = sorted(self._numbers("snapshot=*") - in_use)
+        return [f"snapshot={number}" for number in unused if number < latest]
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all parts or of some. Later writes do not change them."""
+        snapshot = self._current()
+        schema = StructType.fromJson(snapshot.schema)
+        paths = [f"{self.path}/{part}" for part in (snapshot.parts if parts is None else parts)]
+        if not paths:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*schema.names)
 
-    def create(self, schema: StructType | str) -> None:
+    def create(self, schema: str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self.replace(empty_frame(self.spark, schema), partitions=[])
+            self._publish(self._new_folder(), StructType.fromDDL(schema), [], {})
 
-    def read(self, partitions: Collection[int | None] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some. Later writes do not change them."""
-        snapshot = self.snapshot()
-        if snapshot is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(snapshot.schema)
-        paths = [f"{self.path}/{folder}" for folder in self._folders(snapshot, partitions)]
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*paths) if paths else empty_frame(self.spark, schema)
-        return rows.select(*schema.names).drop(_BUCKET)
+    def amend(self, schema: StructType, note: Mapping) -> dict:
+        """Keep all rows, but take a new note and a schema that may have more columns."""
+        return self._publish(self._new_folder(), schema, self._current().parts, dict(note))
 
     def replace(
         self,
         rows: DataFrame,
         *,
-        partitions: Collection[int | None] | None = None,
+        parts: Collection[str] | None = None,
         note: Mapping | None = None,
         metrics: Mapping[str, Column] | None = None,
-        regroup: bool = True,
     ) -> dict:
-        """Make `rows` the content of the table, or of the listed partitions only.
+        """Put `rows` in the place of the whole table, or of the listed parts only.
 
-        A listed partition that gets no rows is emptied. `metrics` are aggregates taken while the
-        rows are written; they may use helper columns named `_...`, which are not stored. They are
-        saved with the note in the same atomic step as the rows, and both are returned. Turn off
-        `regroup` if each task already holds the rows of just a few partitions.
+        `metrics` are aggregates taken while the rows are written; they may use helper columns
+        named `_...`, which are not stored. They are saved with the note in the same atomic step
+        as the rows, and both are returned.
         """
-        attempts = filesystem.find(self.spark, self.path, "snapshot=*")
-        folder = f"snapshot={max(map(_snapshot_number, attempts), default=0) + 1}"
-        previous = None if partitions is None else self.snapshot()
-        replaced = set(self._folders(previous, partitions)) if previous else set()
-        folders = [kept for kept in previous.folders if kept not in replaced] if previous else []
-        helpers = [name for name in rows.columns if name.startswith("_")]
-        note = dict(note or {})
-        if partitions is None or partitions:
-            if self.partition_by and regroup:
-                rows = rows.hint("rebalance", self.partition_by)
-            measured, readings = measure(rows, **(metrics or {}))
-            folders += self._write(measured.drop(*helpers), folder)
-            note.update(readings())
-
-        schema = rows.drop(*helpers).schema.toNullable().jsonValue()
-        unchanged = previous and (previous.folders, previous.schema) == (folders, schema)
-        snapshot = Snapshot(previous.id if unchanged else uuid.uuid4().hex, schema, folders, note)
-        marker = f"{self.path}/{folder}/{_MARKER}"
-        filesystem.write_text(self.spark, marker, json.dumps(snapshot._asdict()))
-        return note
-
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        kept = [] if parts is None else sorted(set(self._current().parts) - set(parts))
+        if self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by)
+        rows, readings = measure(rows, **(metrics or {}))
+        rows = rows.drop(*(name for name in rows.columns if name.startswith("_")))
+        folder = self._new_folder()
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+        note = {**(note or {}), **readings()}
+        return self._publish(folder, rows.schema, kept + self._parts_in(folder), note)
+
+    def _parts_in(self, folder: str) -> list[str]:
         if self.partition_by is None:
             return [folder]
         return filesystem.find(self.spark, self.path, f"{folder}/{self.partition_by}=*")
 
-    def _folders(self, snapshot: Snapshot, partitions: Collection[int | None] | None) -> list[str]:
-        if partitions is None:
-            return snapshot.folders
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in snapshot.folders if folder.rpartition("=")[2] in wanted]
+    def _publish(self, folder: str, schema: StructType, parts: list[str], note: dict) -> dict:
+        previous, content = self.snapshot(), (schema.toNullable().jsonValue(), parts)
+        unchanged = previous and (previous.schema, previous.parts) == content
+        snapshot = Snapshot(previous.id if unchanged else uuid.uuid4().hex, *content, note)
+        marker = f"{self.path}/{folder}/{_MARKER}"
+        filesystem.write_text(self.spark, marker, json.dumps(snapshot._asdict()))
+        return note
 
+    def _current(self) -> Snapshot:
+        if snapshot := self.snapshot():
+            return snapshot
+        raise FileNotFoundError(f"no table at {self.path}")
 
-class KeyedTable(Table):
-    """A table in hash buckets of its key, so that an upsert only rewrites the buckets it changes.
+    def _new_folder(self) -> str:
+        return f"snapshot={max(self._numbers('snapshot=*'), default=0) + 1}"
+
+    def _numbers(self, pattern: str) -> set[int]:
+        return set(map(_snapshot_number, filesystem.find(self.spark, self.path, pattern)))
 
-    The number of buckets is fixed by the first write. It defaults to the cluster's core count.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int | None = None):
-        super().__init__(spark, path, partition_by=_BUCKET)
+class KeyedTable(Table):
+    """A table for upserts. Its parts are single files, so a merge rewrites as little as it can."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        super().__init__(spark, path)
         self.key = key
-        self.buckets = (
-            self.note().get("buckets") or buckets or spark.sparkContext.defaultParallelism
-        )
-
-    def bucket(self) -> Column:
-        """The bucket that a row belongs in, by the hash that Spark also shuffles with."""
-        return F.pmod(F.hash(self.key), F.lit(self.buckets))
-
-    def lines_up_with_shuffles(self) -> bool:
-        """Whether each partition of a shuffle on the key falls into a single bucket."""
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions")) % self.buckets == 0
-
-    def prepare(self, rows: DataFrame) -> Changes:
-        """Materialize all-text rows that are about to be merged in, and size them up."""
-        row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + 16 * len(rows.columns)
-        rows, found = materialize_measured(
-            rows, buckets=F.collect_set(self.bucket()), size=F.sum(row_bytes)
-        )
-        return Changes(rows, found["buckets"], (found["size"] or 0) <= MAX_BROADCAST_BYTES)
-
-    def replace(self, rows: DataFrame, *, note: Mapping | None = None, **options) -> dict:
-        note = {**(note or {}), "buckets": self.buckets}
-        return super().replace(rows.withColumn(_BUCKET, self.bucket()), note=note, **options)
+
+    def files_holding(self, rows: DataFrame, *, broadcast: bool) -> list[str]:
+        """The files in which the keys of `rows` are stored, from a scan of the key column."""
+        files = self._current().parts
+        if not files:
+            return []
+        keys, located = rows.select(self.key), self.read().select(self.key, "_metadata.file_name")
+        found = join_lookup(located, F.broadcast(keys) if broadcast else keys, [self.key], "semi")
+        names = set(found.agg(F.collect_set("file_name")).first()[0])
+        return [file for file in files if file.rpartition("/")[2] in names]
+
+    def compact(self) -> None:
+        """Rewrite the table, which packs the small files of many merges together."""
+        self.replace(self.read(), note=self.note())
+
+    def _parts_in(self, folder: str) -> list[str]:
+        return filesystem.find(self.spark, self.path, f"{folder}/*.parquet")
 
 
 class Log:

@@ -10,16 +10,13 @@ from downrange.sources.tables import KeyedTable, Log, Table, read_table
 
 
 class Warehouse:
-    """Where jobs keep their tables. `buckets` only matters when bronze is first created."""
+    """Where jobs keep their tables."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         if not root.strip():
             raise ValueError("the warehouse location must not be empty")
-        if buckets is not None and buckets < 1:
-            raise ValueError("buckets must be at least 1")
         self.spark = configure(spark)
         self.root = root.rstrip("/")
-        self.buckets = buckets
 
     def path(self, name: str) -> str:
         """The location of a table or folder."""
@@ -35,7 +32,7 @@ class Warehouse:
 
     def launch_table(self, name: str) -> KeyedTable:
         """A table that is upserted by launch id."""
-        return KeyedTable(self.spark, self.path(name), "launch_id", self.buckets)
+        return KeyedTable(self.spark, self.path(name), "launch_id")
 
     @property
     def archive(self) -> Archive:

@@ -17,6 +17,8 @@ from downrange.layers.scope import market_launches
 from downrange.layers.silver import to_silver
 from downrange.operators.dedupe import first_per_key
 from downrange.operators.profiling import sum_or_zero
+from downrange.operators.upsert import size_up
+from downrange.session import materialize
 from downrange.sources.warehouse import Warehouse
 from downrange.streaming.batches import for_each_batch, keep_table
 
@@ -105,39 +107,31 @@ def provider_scoreboard(
 ) -> DataStreamWriter:
     """Keep `provider_scoreboard`: per provider, the outcomes of its launches by their newest rows.
 
-    A batch's revisions are added to the board and the rows that they displace are taken off, so
-    the board is never counted afresh. It is written before the newest rows are: a batch that
-    comes again finds either its own mark on the board or the same rows to displace. Start a new
-    board when the classification changes.
+    For the launches in a batch, their earlier rows are taken off the board and their newest rows
+    are added, so the board is never counted afresh. It is written before the newest rows are: a
+    batch that comes again finds either its own mark on the board or the same earlier rows. Start
+    a new board when the classification changes.
     """
     board = warehouse.table("provider_scoreboard")
     newest = warehouse.launch_table("scoreboard_launches")
     newest.create(schemas.BRONZE)
 
     def revise(batch: DataFrame, batch_key: str) -> None:
-        if newest.note().get("batch") == batch_key:
-            return
-        rows = to_bronze(batch.select(*schemas.FLAT_COLUMNS))
-        touched = rows.agg(F.collect_set(newest.bucket())).first()[0]
-        rivals = newest.read(touched).join(rows.select("launch_id").distinct(), "launch_id", "semi")
-        # The flag comes last in the order, so it only makes a stored row beat its own copy.
-        winners = newest_rows(
-            rivals.withColumn("is_new", F.lit(False)).union(rows.withColumn("is_new", F.lit(True)))
-        )
-        revisions, buckets, is_small = newest.prepare(winners.where("is_new").drop("is_new"))
-        displaced, kept = (
-            newest.read(buckets).join(
-                F.broadcast(revisions) if is_small else revisions, "launch_id", how
-            )
-            for how in ("semi", "anti")
-        )
         note = {"batch": batch_key}
+        if newest.note() == note:
+            return
+        offered, _, is_small = size_up(newest_rows(to_bronze(batch.select(*schemas.FLAT_COLUMNS))))
+        files = newest.files_holding(offered, broadcast=is_small)
+        stored, lookup = newest.read(files), F.broadcast(offered) if is_small else offered
+        rivals = materialize(stored.join(lookup, "launch_id", "semi"))
+        winners = materialize(newest_rows(rivals.union(offered)))
         if board.note() != note:
-            points = _points(revisions, displaced, classes)
+            points = _points(winners, rivals, classes)
             if board.exists():
                 points = points.union(board.read())
             board.replace(_add_up(points), note=note)
-        newest.replace(kept.union(revisions), partitions=buckets, note=note)
+        unchallenged = stored.join(lookup, "launch_id", "anti")
+        newest.replace(unchallenged.union(winners), parts=files, note=note)
 
     return for_each_batch(staged, warehouse, "provider_scoreboard", revise)
 

@@ -57,7 +57,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"), buckets=4)
+    return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture

@@ -79,7 +79,7 @@ def test_a_refresh_equals_a_rebuild_and_survives_a_stop(spark, classes, warehous
     before = flat_rows(spark, steady, flown_in(2020, "slips"), flown_in(None, "dated"))
     after = flat_rows(spark, steady, flown_in(2021, "slips"), flown_in(2021, "dated"))
     warehouse.fact.replace(fact_of(before))
-    steady_files = warehouse.fact.read([2019]).inputFiles()
+    steady_parts = warehouse.fact.partitions([2019])
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(filesystem, "write_text", lambda *_: 1 / 0)
@@ -93,7 +93,7 @@ def test_a_refresh_equals_a_rebuild_and_survives_a_stop(spark, classes, warehous
         (2021, 0, 2, 0, 2, True),
     ]
     assert_same_rows(warehouse.fact.read(), fact_of(after))
-    assert warehouse.fact.read([2019]).inputFiles() == steady_files
+    assert warehouse.fact.partitions([2019]) == steady_parts
     assert build.refresh_fact(after, classes, warehouse).where("rewritten").isEmpty()
 
 

@@ -76,6 +76,7 @@ def test_each_ingest_step_runs_alone(run):
     assert json.loads(run("unpack --archive @/archive --output @/files")) == {"pages": 1}
     assert json.loads(run("flatten --archive @/files --staging @/staging"))["rows"] == 2
     assert json.loads(run("load --source @/staging --warehouse @/w"))["rows_inserted"] == 2
+    assert json.loads(run("compact --warehouse @/w")) == {"files": 1}
     assert json.loads(run("reflatten --archive @/archive --output @/earth"))["from_earth"] == 2
     assert json.loads(run("locate --table @/earth"))["current"] == ["snapshot=1"]
 
@@ -99,6 +100,6 @@ def test_reports_take_their_settings(run, odd_dir):
 def test_failures_and_bad_settings_show_in_the_exit_code(run):
     assert "failed" in run("load --source @/absent.parquet --warehouse @/w", exit_code=1)
     assert "no input" in run("archive --landings @/absent --archive @/archive", exit_code=2)
-    assert "buckets" in run("backfill --landings @/raw --warehouse @/w --buckets 0", exit_code=2)
+    assert "must not lie in" in run("backfill --landings @/raw --warehouse @/raw/w", exit_code=2)
     with pytest.raises(SystemExit):
         run("cadence --data @/w")

@@ -9,8 +9,7 @@ from downrange import schemas
 from downrange.functions.times import parse_instant
 from downrange.jobs.load import LoadFailed, adopt_bronze, audited_load, load_by_ingest_date
 from downrange.layers.bronze import to_bronze
-from downrange.operators.upsert import apply_changes
-from downrange.sources import tables
+from downrange.operators import upsert
 from tests.support import flat_rows, frame, launch, rows_of
 
 
@@ -18,11 +17,11 @@ def counts(report: dict) -> tuple:
     return report["rows_in_source"], report["rows_inserted"], report["rows_updated"]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, tables.MAX_BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_limit", [0, upsert.MAX_BROADCAST_BYTES])
 def test_only_new_keys_and_newer_versions_change_bronze(
     spark, warehouse, monkeypatch, broadcast_limit
 ):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", broadcast_limit)
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_BYTES", broadcast_limit)
     stored = {"a": "t1", "b": "t2", "c": "t2", "e": "t1", "f": None, "g": "t1", "h": "t1"}
     adopt_bronze(flat_rows(spark, *(launch(*row, name="old") for row in stored.items())), warehouse)
     offers = [("b", "t2"), ("c", "t1"), ("d", "t1"), ("f", "t2"), ("g", None), ("h", "t2")]
@@ -50,13 +49,17 @@ def test_only_new_keys_and_newer_versions_change_bronze(
     assert warehouse.bronze.snapshot()._replace(note=loaded.note) == loaded
 
 
-def test_one_revision_rewrites_one_bucket(spark, warehouse):
-    rows = [launch(str(number), "t1") for number in range(40)]
-    audited_load(flat_rows(spark, *rows), warehouse)
-    before = set(warehouse.bronze.snapshot().folders)
-    audited_load(flat_rows(spark, *rows, launch("7", "t2")), warehouse)
-    assert (len(before), len(before & set(warehouse.bronze.snapshot().folders))) == (4, 3)
-    assert warehouse.bronze.read().count() == 40
+def test_only_files_with_a_revised_launch_are_rewritten(spark, warehouse):
+    def load(*rows) -> set[str]:
+        audited_load(flat_rows(spark, *rows), warehouse)
+        return set(warehouse.bronze.snapshot().parts)
+
+    history = load(launch("old", "t1"))
+    appended = load(launch("old", "t1"), launch("recent", "t1"))
+    revised = load(launch("old", "t1"), launch("recent", "t2"))
+    assert history < appended and appended & revised == history
+    versions = rows_of(warehouse.bronze.read(), "launch_id", "last_updated")
+    assert versions == [("old", "t1"), ("recent", "t2")]
 
 
 def test_a_failed_load_is_audited_and_reported_and_changes_nothing(spark, tmp_path, warehouse):
@@ -83,7 +86,8 @@ def test_a_failed_load_is_audited_and_reported_and_changes_nothing(spark, tmp_pa
 def test_a_merge_that_dies_while_writing_leaves_bronze_intact(spark, warehouse, monkeypatch):
     def dying(*args, **kwargs):
         fault = F.when(F.col("launch_id") == "7", F.raise_error("made to fail"))
-        return apply_changes(*args, **kwargs).withColumn("name", fault.otherwise(F.col("name")))
+        merged = upsert.apply_changes(*args, **kwargs)
+        return merged.withColumn("name", fault.otherwise(F.col("name")))
 
     old, new = (flat_rows(spark, *(launch(str(n), at) for n in range(20))) for at in ("t1", "t2"))
     adopt_bronze(old, warehouse)

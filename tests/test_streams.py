@@ -48,7 +48,7 @@ def crash_after(monkeypatch):
         ("stream_page_ingest", (Log, "append", "flat_records", 2)),
         ("stream_page_ingest", (Archive, "store", "archive", 2)),
         ("stream_provider_scoreboard", (Table, "replace", "provider_scoreboard", 2)),
-        ("stream_provider_scoreboard", (Table, "replace", "scoreboard_launches", 3)),
+        ("stream_provider_scoreboard", (Table, "replace", "scoreboard_launches", 2)),
         ("stream_run_progress", (Table, "replace", "run_progress", 2)),
         ("stream_load_health", (Table, "replace", "load_health", 2)),
     ],
@@ -76,7 +76,7 @@ def test_the_upsert_keeps_each_launchs_greatest_version(spark, sample_dir):
     "crash",
     [
         (Log, "append", "rejected_rows", 2),
-        (Table, "replace", "bronze_launches", 3),
+        (Table, "replace", "bronze_launches", 2),
         (Log, "append", "load_audit", 2),
     ],
 )

@@ -35,12 +35,12 @@ def test_a_first_write_that_never_finished_is_not_read(spark, warehouse):
 def test_only_listed_partitions_are_replaced_or_emptied(spark, tmp_path):
     table = Table(spark, str(tmp_path / "by year"), partition_by="year")
     table.replace(frame(spark, [(1, "a"), (2, "b"), (None, "c")], SCHEMA))
-    untouched = table.read([1]).inputFiles()
-    table.replace(frame(spark, [(None, "d"), (3, "e")], SCHEMA), partitions=[2, 3, None])
+    untouched = table.partitions([1])
+    table.replace(frame(spark, [(None, "d"), (3, "e")], SCHEMA), parts=table.partitions([2, None]))
     assert rows_of(table.read()) == [(None, "d"), (1, "a"), (3, "e")]
-    assert table.read([1]).inputFiles() == untouched
+    assert table.partitions([1]) == untouched
     assert table.superseded() == []
-    table.replace(frame(spark, [], SCHEMA), partitions=[1])
+    table.replace(frame(spark, [], SCHEMA), parts=untouched)
     assert table.superseded() == ["snapshot=1"]
 
 
@@ -51,10 +51,17 @@ def test_files_that_lie_at_a_tables_location_survive(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_the_first_write_fixes_the_number_of_buckets(spark, tmp_path):
-    KeyedTable(spark, str(tmp_path), "name", buckets=3).create(SCHEMA)
-    reopened = KeyedTable(spark, str(tmp_path), "name", buckets=50)
-    assert (reopened.buckets, reopened.read().columns) == (3, ["year", "name"])
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_keyed_table_finds_the_files_of_a_key(spark, tmp_path, broadcast):
+    table = KeyedTable(spark, str(tmp_path / "by name"), "name")
+    table.create(SCHEMA)
+    for rows in ([(1, "a"), (1, "b")], [(2, "c"), (2, None)], [(3, "a")]):
+        table.replace(frame(spark, rows, SCHEMA).coalesce(1), parts=[])
+    files = table.files_holding(frame(spark, [(9, "a"), (9, None)], SCHEMA), broadcast=broadcast)
+    assert rows_of(table.read(files)) == [(1, "a"), (1, "b"), (3, "a")]
+
+    table.compact()
+    assert table.read().count() == 5
 
 
 def test_a_log_holds_each_entry_once(spark, warehouse):

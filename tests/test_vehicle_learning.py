@@ -56,8 +56,9 @@ def test_planted_duplicates_are_proposed_and_namesakes_are_not(spark):
         (4, "Heron X", 10, 300.0, 2020),
         (5, "Heron X", 10, None, None),
         (6, "Heron X", 99, 7000.0, 2001),
-        (7, "Heron X+", 10, 7000.0, 1980),
-        (8, None, 10, 7000.0, 1980),
+        (7, "Heron X+", 10, 7000.0, 1984),
+        (8, None, 10, 7000.0, 1985),
+        (9, "Project 61", 10, 7000.0, 1980),
     ]
     configs = [
         {
@@ -84,9 +85,40 @@ def test_planted_duplicates_are_proposed_and_namesakes_are_not(spark):
         ("3", "2", "merge", []),
         ("4", "2", "keep_apart", ["leo_capacity", "provider", "service_period"]),
         ("5", "2", "review", []),
+        ("9", "2", "merge", []),
     ]
 
 
+def test_vehicles_that_are_split_into_two_records_are_found_again(spark, sample_dir):
+    # Every flown vehicle gets a made-up second record, which takes about half of its launches.
+    data, offset = Dataset(spark, sample_dir), 1_000_000
+    moves = F.xxhash64("launch_id") % 2 == 0
+    twin_id = (F.col("config_id").cast("bigint") + offset).cast("string")
+    flown_by = F.when(moves, twin_id).otherwise(F.col("config_id"))
+    launches = data.launches.withColumn("config_id", flown_by)
+    twins = data.configs.withColumns(
+        {
+            "arrival_no": F.col("arrival_no") + offset,
+            "id": F.col("id") + offset,
+            "name": F.upper(F.translate("name", " ", "-")),
+            "leo_capacity": F.col("leo_capacity") * 1.1,
+        }
+    ).drop("full_name", "maiden_flight")
+    twins = twins.join(launches, twins.id == launches.config_id, "semi")
+    proposals = merge_proposals(data.configs.unionByName(twins, True), launches)
+
+    survivor = dict(rows_of(proposals.where("proposal != 'keep_apart'"), "config_id", "merge_into"))
+    pairs = [(str(twin), str(twin - offset)) for (twin,) in set(rows_of(twins, "id"))]
+    found = sum(survivor.get(twin, twin) == survivor.get(first, first) for twin, first in pairs)
+    assert found / len(pairs) > 0.95
+    names = rows_of(proposals.where("proposal = 'merge'").dropna(), "name", "merge_into_name")
+    assert all(letters(name) == letters(other) for name, other in names)
+
+
+def letters(name: str) -> str:
+    return "".join(filter(str.isalnum, name.lower()))
+
+
 def test_merges_never_form_chains(spark, odd_dir):
     proposals = vehicles.vehicle_identity_resolution(spark, odd_dir)
     merged, survivors = zip(*rows_of(proposals, "config_id", "merge_into"))
