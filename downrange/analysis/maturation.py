@@ -14,7 +14,7 @@ from downrange.layers.scope import orbital_vehicles
 from downrange.layers.silver import precision_gate
 from downrange.operators.dedupe import nth_per_key
 from downrange.operators.joins import join_lookup
-from downrange.operators.ordered import running
+from downrange.operators.ordered import Slices, running
 from downrange.operators.profiling import sum_or_zero
 from downrange.operators.summaries import fill_idle_periods, summarize_histogram
 from downrange.operators.survival import kaplan_meier, log_rank
@@ -27,12 +27,15 @@ YEAR_DAYS = 365
 LIFT_CLASSES = {"super_heavy": 50_000, "heavy": 20_000, "medium": 2_000, "small": 0}
 
 
-def number_flights(flights: DataFrame, *counts: str) -> DataFrame:
-    """Flights with their vehicle's `flight_no` and the named outcome counts up to that flight."""
+def flight_sequences(flights: DataFrame) -> Slices:
+    """Each vehicle's flights in order, with nothing but their outcomes."""
     narrow = flights.select("config_id", *FLIGHT_ORDER, "outcome")
-    return running(
-        narrow, ["config_id"], FLIGHT_ORDER, number="flight_no", sums=outcome_flags(*counts)
-    )
+    return Slices.cut(narrow, ["config_id"], FLIGHT_ORDER)
+
+
+def number_flights(sequences: Slices, *counts: str) -> DataFrame:
+    """Flights with their vehicle's `flight_no` and the named outcome counts up to that flight."""
+    return sequences.scan(number="flight_no", sums=outcome_flags(*counts)).result()
 
 
 def flight_numbers(market: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def maturation_curve(flights: DataFrame, z: float = Z_95) -> DataFrame:
     """After each flight, the vehicle's outcome rates so far and a Wilson band around success."""
     low, high = wilson_band(F.col("successes"), F.col("flight_no"), z)
     return (
-        number_flights(flights, *KNOWN_COUNTS)
+        number_flights(flight_sequences(flights), *KNOWN_COUNTS)
         .select("config_id", "flight_no", "launch_id", *KNOWN_COUNTS)
         .withColumns({**outcome_rates("flight_no"), "band_low": low, "band_high": high})
     )
@@ -62,7 +65,7 @@ def unit_maturation_curve(flights: DataFrame, members: DataFrame, unit: str) ->
     `members` links `config_id` to `<unit>_id`. A flight counts once in each unit of its vehicle.
     """
     unit_id, unit_flight_no = f"{unit}_id", f"{unit}_flight_no"
-    own = number_flights(flights, "successes")
+    own = number_flights(flight_sequences(flights), "successes")
     pooled = running(
         join_lookup(own, members.select("config_id", unit_id), ["config_id"]),
         [unit_id],
@@ -84,7 +87,7 @@ def unit_maturation_curve(flights: DataFrame, members: DataFrame, unit: str) ->
 def reliability_by_flight(flights: DataFrame) -> DataFrame:
     """The outcomes of all vehicles' first flights, of their second flights, and so on."""
     return (
-        number_flights(flights)
+        number_flights(flight_sequences(flights))
         .groupBy("flight_no")
         .agg(F.count("*").alias("vehicles"), *outcome_counts(*KNOWN_COUNTS))
         .withColumns(outcome_rates("vehicles"))
@@ -99,13 +102,12 @@ def cadence_ramp(flights: DataFrame, *, include_coarse: bool) -> DataFrame:
         "is_coarse",
         F.unix_date(utc_date("net")).cast("bigint").alias("day"),
     )
-    numbered = running(
-        dated, ["config_id"], FLIGHT_ORDER, number="flight_no", previous={"last_day": F.col("day")}
-    )
+    sequences = Slices.cut(dated, ["config_id"], FLIGHT_ORDER)
+    numbered = sequences.scan(number="flight_no", previous={"last_day": F.col("day")}).result()
     # One row per vehicle and day, so the calendar bounds this window.
     calendar = Window.partitionBy("config_id").orderBy("day")
     days = (
-        numbered.groupBy("config_id", "day")
+        sequences.rows.groupBy("config_id", "day")
         .count()
         .withColumns(
             {
@@ -213,8 +215,10 @@ def focus_vs_field(
 
     Without `config_id`, the focus is the newest vehicle with at least `min_flights` flights.
     """
-    curve = number_flights(flights, "successes")
-    vehicles = curve.groupBy("config_id").agg(F.count("*").alias("n"), F.min("net").alias("debut"))
+    sequences = flight_sequences(flights)
+    vehicles = sequences.rows.groupBy("config_id").agg(
+        F.count("*").alias("n"), F.min("net").alias("debut")
+    )
     eligible = F.col("n") >= min_flights if config_id is None else F.col("config_id") == config_id
     chosen = vehicles.where(eligible).orderBy(F.desc("debut"), "config_id").first()
     focus, reach = (chosen.config_id, chosen.n) if chosen else (None, 0)
@@ -222,7 +226,8 @@ def focus_vs_field(
     # At flight n, vehicles differ only in their 0 to n successes, so peers are counted by those.
     is_focus = F.col("config_id") == focus
     standings = (
-        curve.where(F.col("flight_no") <= reach)
+        number_flights(sequences, "successes")
+        .where(F.col("flight_no") <= reach)
         .groupBy("flight_no", "successes")
         .agg(F.count_if(~is_focus).alias("peers"), F.bool_or(is_focus).alias("has_focus"))
         .withColumn("own", F.max_by("successes", "has_focus").over(Window.partitionBy("flight_no")))

@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.analysis.market import provider_years
-from downrange.analysis.maturation import FLIGHT_ORDER, flights_to_success, number_flights
+from downrange.analysis.maturation import (
+    FLIGHT_ORDER,
+    flight_sequences,
+    flights_to_success,
+    number_flights,
+)
 from downrange.functions.outcomes import outcome_counts
 from downrange.functions.times import utc_year
 from downrange.operators.joins import join_lookup
@@ -45,10 +50,10 @@ def pooled_reliability(flights: DataFrame) -> DataFrame:
 
 def reliability_growth(flights: DataFrame) -> DataFrame:
     """Odds ratios of success for the logarithm of the flight number and the era of the debut."""
-    numbered = number_flights(flights)
-    debuts = numbered.groupBy("config_id").agg(_era(F.min("net")).alias("debut_era"))
+    sequences = flight_sequences(flights)
+    debuts = sequences.rows.groupBy("config_id").agg(_era(F.min("net")).alias("debut_era"))
     cells = materialize(
-        join_lookup(numbered, debuts, ["config_id"])
+        join_lookup(number_flights(sequences), debuts, ["config_id"])
         .groupBy("flight_no", "debut_era")
         .agg(F.count("*").alias("trials"), *outcome_counts("successes"))
     ).withColumns({"intercept": F.lit(1.0), "log_flight_no": F.log("flight_no")})

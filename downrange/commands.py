@@ -75,19 +75,22 @@ def archive(spark: SparkSession, landings: str, archive: str) -> dict:
 def unpack(spark: SparkSession, archive: str, output: str) -> dict:
     """Write the archived pages as the JSON files that they landed as."""
     ingest.check_locations(spark, archive, output)
-    return {"pages": write_page_files(Archive(spark, archive).pages(), output)}
+    stored = Archive(spark, archive)
+    if not stored.exists():
+        raise FileNotFoundError(f"no archive at {archive}")
+    return {"pages": write_page_files(stored.pages(), output)}
 
 
-def flatten(spark: SparkSession, archive: str, staging: str) -> dict:
+def flatten(spark: SparkSession, archive: str, staging: str, since: str = "") -> dict:
     """Replace the staging table from an archive or a folder of JSON page files."""
     ingest.check_locations(spark, archive, staging)
-    return ingest.flatten_to_staging(spark, archive, Table(spark, staging))
+    return ingest.flatten_to_staging(spark, archive, Table(spark, staging), since)
 
 
 def reflatten(spark: SparkSession, archive: str, output: str) -> dict:
     """Rebuild the launches from Earth, with their celestial body, from the archive."""
     ingest.check_locations(spark, archive, output)
-    return ingest.reflatten_earth_only(Archive(spark, archive), Table(spark, output))
+    return ingest.reflatten_earth_only(spark, archive, Table(spark, output))
 
 
 def adopt(spark: SparkSession, source: str, warehouse: str) -> dict:
@@ -113,9 +116,12 @@ def compact(spark: SparkSession, warehouse: str) -> dict:
     return {"files": len(bronze.snapshot().parts)}
 
 
-def backfill(spark: SparkSession, landings: str, warehouse: str) -> dict:
-    """Archive, flatten and load, in that order."""
-    return ingest.backfill(landings, Warehouse(spark, warehouse))
+def backfill(spark: SparkSession, landings: str, warehouse: str, since: str = "") -> dict:
+    """Archive, flatten and load, in that order.
+
+    With --since yyyyMMdd, earlier downloads are not flattened and loaded again.
+    """
+    return ingest.backfill(landings, Warehouse(spark, warehouse), since)
 
 
 def lookups(spark: SparkSession, pages: str, warehouse: str) -> dict:

@@ -1,11 +1,13 @@
 """From landed pages to staging rows. The steps are separate jobs, so each can be redone alone."""
 
 import logging
+import re
 from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from downrange.functions.page_names import ingest_date_of
 from downrange.jobs.load import audited_load
 from downrange.layers.pages import parse_sound_pages
 from downrange.layers.staging import flatten_pages, newest_of_records
@@ -14,7 +16,7 @@ from downrange.schemas import FLAT_COLUMNS, RECORD_PATHS_WITH_BODY
 from downrange.sources import filesystem
 from downrange.sources.archive import Archive
 from downrange.sources.inputs import open_landings
-from downrange.sources.page_files import scan_pages, whole_files
+from downrange.sources.page_files import count_page_files, scan_pages
 from downrange.sources.tables import Table
 from downrange.sources.warehouse import Warehouse
 
@@ -31,18 +33,13 @@ def archive_pages(landings: DataFrame, archive: Archive) -> dict:
     return report
 
 
-def flatten_to_staging(spark: SparkSession, folder: str, staging: Table) -> dict:
+def flatten_to_staging(spark: SparkSession, folder: str, staging: Table, since: str = "") -> dict:
     """Replace the staging table by the records of an archive or of a folder of JSON page files.
 
-    A broken page stops the job and leaves the previous staging data in place.
+    `since` (yyyyMMdd) leaves earlier downloads unread. A broken page stops the job and leaves the
+    previous staging data in place.
     """
-    archive = Archive(spark, folder)
-    if archive.exists():
-        pages, files = parse_sound_pages(archive.pages()), archive.pages().count()
-    else:
-        files = filesystem.count_whole_files(whole_files(spark, folder, "*.json"))
-        tasks = max(files // _PAGES_PER_TASK, spark.sparkContext.defaultParallelism)
-        pages = scan_pages(spark, folder).coalesce(tasks)
+    pages, files = _open_pages(spark, folder, _check_date(since))
     staging.replace(flatten_pages(pages).select(*FLAT_COLUMNS))
     counts = staging.read().agg(
         F.count("*").alias("rows"), F.count_distinct("launch_id").alias("distinct_launches")
@@ -52,13 +49,14 @@ def flatten_to_staging(spark: SparkSession, folder: str, staging: Table) -> dict
     return report
 
 
-def reflatten_earth_only(archive: Archive, table: Table) -> dict:
-    """Rebuild the launches from the archive with their pad's body, keeping those from Earth.
+def reflatten_earth_only(spark: SparkSession, folder: str, table: Table) -> dict:
+    """Rebuild the launches from raw pages with their pad's body, keeping those from Earth.
 
     This is a rebuild and not a merge, which would ignore rows whose version has not changed. The
     newest record is chosen first, so an outdated Earth version never stands in for it.
     """
-    records = flatten_pages(parse_sound_pages(archive.pages()), RECORD_PATHS_WITH_BODY)
+    pages, _ = _open_pages(spark, folder, since="")
+    records = flatten_pages(pages, RECORD_PATHS_WITH_BODY)
     body = F.col("celestial_body")
     launches, readings = measure(
         newest_of_records(records).select(*FLAT_COLUMNS, body),
@@ -72,12 +70,16 @@ def reflatten_earth_only(archive: Archive, table: Table) -> dict:
     return report
 
 
-def backfill(landing_path: str, warehouse: Warehouse) -> dict:
-    """Archive, flatten and load in order. After a stop, a new call carries on."""
+def backfill(landing_path: str, warehouse: Warehouse, since: str = "") -> dict:
+    """Archive, flatten and load in order. After a stop, a new call carries on.
+
+    With `since`, only the downloads from that ingest date on are flattened and loaded.
+    """
+    _check_date(since)
     spark, archive, staging = warehouse.spark, warehouse.archive, warehouse.table("staged_launches")
     check_locations(spark, landing_path, archive.path, staging.path, warehouse.bronze.path)
     report = archive_pages(open_landings(spark, landing_path), archive)
-    report |= flatten_to_staging(spark, archive.path, staging)
+    report |= flatten_to_staging(spark, archive.path, staging, since)
     return report | audited_load(staging.path, warehouse)
 
 
@@ -91,3 +93,21 @@ def check_locations(spark: SparkSession, source: str, *outputs: str) -> None:
     for outer, inner in permutations(folders, 2):
         if inner.startswith(outer):
             raise ValueError(f"{inner} must not lie in {outer}")
+
+
+def _check_date(since: str) -> str:
+    if not re.fullmatch("([0-9]{8})?", since):
+        raise ValueError(f"an ingest date reads yyyyMMdd, not {since!r}")
+    return since
+
+
+def _open_pages(spark: SparkSession, folder: str, since: str) -> tuple[DataFrame, int]:
+    """The parsed pages of an archive or of a folder of page files, and how many they are."""
+    archive = Archive(spark, folder)
+    if archive.exists():
+        pages = archive.pages().where(F.col("ingest_date") >= since)
+        return parse_sound_pages(pages), pages.count()
+    wanted = ingest_date_of("source_file") >= since
+    files = count_page_files(spark, folder, wanted)
+    tasks = max(files // _PAGES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return scan_pages(spark, folder).where(wanted).coalesce(tasks), files

@@ -1,8 +1,6 @@
 """Silver: one typed row per launch. A malformed value is flagged and never costs its row."""
 
-from functools import cache
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from downrange.functions.outcomes import is_outcome_known, outcome_of
@@ -24,9 +22,11 @@ TYPED_COLUMNS = tuple(_PARSERS)
 
 def type_silver(rows: DataFrame) -> DataFrame:
     """Type the ids and times that flat rows have. `cast_errors` names those that became null."""
-    present = tuple(name for name in TYPED_COLUMNS if name in rows.columns)
-    typed, cast_errors = _typing(present)
-    return rows.withColumns(typed).withColumn("cast_errors", cast_errors).drop("_texts")
+    names = [name for name in TYPED_COLUMNS if name in rows.columns]
+    typed = {name: _PARSERS[name](F.col(name)) for name in names}
+    lost = {name: F.expr(f"_texts.{name} is not null and {name} is null") for name in names}
+    parsed = rows.withColumns({**typed, "_texts": F.struct(*names)})
+    return parsed.withColumn("cast_errors", names_where(lost)).drop("_texts")
 
 
 def classify_outcome(launches: DataFrame) -> DataFrame:
@@ -58,11 +58,3 @@ def precision_gate(launches: DataFrame, grain: str, *, include_coarse: bool) ->
         raise TypeError("include_coarse must be True or False")
     flagged = launches.withColumn("is_coarse", is_coarse(F.col("net_precision_name"), grain))
     return flagged if include_coarse else flagged.where("not is_coarse")
-
-
-@cache
-def _typing(names: tuple[str, ...]) -> tuple[dict[str, Column], Column]:
-    """The typed columns with their texts kept in `_texts`, and `cast_errors` in terms of both."""
-    typed = {name: _PARSERS[name](F.col(name)) for name in names}
-    lost = {name: F.isnotnull(f"_texts.{name}") & F.isnull(name) for name in names}
-    return {**typed, "_texts": F.struct(*names)}, names_where(lost)

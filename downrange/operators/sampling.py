@@ -1,10 +1,12 @@
 """Repeatable stratified sampling."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from downrange.operators.joins import join_null_safe
-from downrange.operators.ordered import Slices
+from downrange.session import materialize
+
+_LOTS = 16_384
 
 
 def stratified_sample(
@@ -12,20 +14,34 @@ def stratified_sample(
 ) -> DataFrame:
     """Exactly ceil(n / one_in) rows from each stratum of n rows, each equally likely.
 
-    Rows are drawn in the order of a seeded hash of their unique `key`, so the same rows give the
-    same sample however they are stored. Adds `draw_no`, `stratum_rows` and `weight`, the number
-    of rows that each drawn one stands for. The sizes of the strata are broadcast, so they must be
-    bounded in number, as calendar periods are.
+    A seeded hash of the unique `key` deals each stratum into lots, and lots are drawn in order
+    until the sample is full. So the same rows give the same sample however they are stored, and
+    only drawn lots are shuffled. Their list is broadcast, so the strata must be bounded in number,
+    as calendar periods are.
+
+    Adds `draw_no`, `stratum_rows` and `weight`, the number of rows that a drawn one stands for.
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
-    order = [F.xxhash64(F.lit(seed), key), key]
-    slices = Slices.cut(df, [stratum], order)
-    sizes = slices.rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))
-    draws = F.ceil(F.col("stratum_rows") / one_in)
-    numbered = slices.scan(number="draw_no").result()
+    ticket = F.xxhash64(F.lit(seed), key)
+    dealt = materialize(df.withColumn("_lot", F.pmod(ticket, F.lit(_LOTS))))
+    whole, draws = Window.partitionBy(stratum), F.ceil(F.col("stratum_rows") / one_in)
+    drawn_lots = (
+        dealt.groupBy(stratum, "_lot")
+        .count()
+        .select(
+            stratum,
+            "_lot",
+            F.sum("count").over(whole).alias("stratum_rows"),
+            (F.sum("count").over(whole.orderBy("_lot")) - F.col("count")).alias("_drawn_before"),
+        )
+        .where(F.col("_drawn_before") < draws)
+    )
+    in_lot = F.row_number().over(Window.partitionBy(stratum, "_lot").orderBy(ticket, key))
     return (
-        join_null_safe(numbered, F.broadcast(sizes), [stratum])
+        join_null_safe(dealt, F.broadcast(drawn_lots), [stratum, "_lot"])
+        .withColumn("draw_no", F.col("_drawn_before") + in_lot)
         .where(F.col("draw_no") <= draws)
         .withColumn("weight", F.col("stratum_rows") / draws)
+        .drop("_lot", "_drawn_before")
     )

@@ -56,7 +56,7 @@ def reflatten_earth_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     archive, table = data.workspace.archive, data.workspace.table("earth_launches")
     ingest.archive_pages(data.landings, archive)
-    ingest.reflatten_earth_only(archive, table)
+    ingest.reflatten_earth_only(spark, archive.path, table)
     return table.read()
 
 

@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 SESSION_DEFAULTS = {
     # Split a hot join key even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM only interprets longer methods, and wide rows can make generated ones that long.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # An object that repeats a key is still JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Page bodies are about 100 KB each, so the usual 4096 rows would take 400 MB per task.

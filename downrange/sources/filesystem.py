@@ -40,19 +40,15 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(match.split("/")[-depth:]) for match in matches]
 
 
-def count_whole_files(files: DataFrame) -> int:
-    """The number of files behind a scan that gives one row per file.
-
-    Spark lists empty files but does not scan them. They are an error here.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    listed, scanned = files._jdf.inputFiles(), files.coalesce(cores).count()
-    if scanned < len(listed):
-        for uri in listed:
-            filesystem, location = _locate(files.sparkSession, unquote(uri))
+def unscanned_file(files: DataFrame, scanned: int) -> str | None:
+    """If a scan lists more files than it read, the first of the empty ones that it passed over."""
+    listed = files._jdf.inputFiles()
+    if len(listed) > scanned:
+        for path in map(unquote, listed):
+            filesystem, location = _locate(files.sparkSession, path)
             if filesystem.getFileStatus(location).getLen() == 0:
-                raise ValueError(f"broken file {unquote(uri)}: it is empty")
-    return scanned
+                return path
+    return None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -60,6 +60,20 @@ def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
     return parse_sound_pages(read_landings(spark, folder))
 
 
+def count_page_files(spark: SparkSession, folder: str, wanted: Column) -> int:
+    """The number of page files whose `source_file` meets a condition, without opening them.
+
+    An empty file is an error: Spark lists it but never scans it, so nothing else would notice.
+    """
+    files = whole_files(spark, folder, "*.json")
+    names = files.select(file_name().alias("source_file"))
+    per_core = names.coalesce(spark.sparkContext.defaultParallelism)
+    scanned, matching = per_core.agg(F.count("*"), F.count_if(wanted)).first()
+    if empty := filesystem.unscanned_file(files, scanned):
+        raise ValueError(f"broken page {empty}: empty file")
+    return matching
+
+
 def write_page_files(pages: DataFrame, folder: str) -> int:
     """Write each `body` byte for byte to `<folder>/<ingest date>/<source_file>`.
 

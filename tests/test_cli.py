@@ -63,7 +63,8 @@ def test_from_downloaded_files_to_a_maintained_warehouse(spark, tmp_path, run):
 
     revision = page_body(record("b", 2022, 77, "2026-02-01T00:00:00Z"))
     (tmp_path / "raw/launches_20260201_page001.json").write_text(revision)
-    assert json.loads(run("backfill --landings @/raw --warehouse @/w"))["rows_updated"] == 1
+    report = json.loads(run("backfill --landings @/raw --warehouse @/w --since 20260201"))
+    assert (report["rows_in_source"], report["rows_updated"]) == (1, 1)
     assert rows_of(Dataset(spark, f"{tmp_path}/w").launches, "status_id") == [(4,), (77,)]
     run("refresh --warehouse @/w --loaded @/w/staged_launches")
     fact = Dataset(spark, f"{tmp_path}/w").tables.fact.read()

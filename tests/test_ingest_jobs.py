@@ -62,9 +62,10 @@ def test_flatten_reads_missing_paths_as_null_and_keeps_repeats(spark, tmp_path,
     ]
     (tmp_path / "a+b c%_20260811_page001.json").write_text(page_body(*records))
     (tmp_path / "launches_20260811_page002.json").write_text(page_body())
+    (tmp_path / "launches_20260101_page001.json").write_text(page_body({"id": "earlier"}))
     (tmp_path / "state.txt").write_text("not a page")
     staging = warehouse.table("staged_launches")
-    report = ingest.flatten_to_staging(spark, str(tmp_path), staging)
+    report = ingest.flatten_to_staging(spark, str(tmp_path), staging, since="20260811")
     assert report == {"files": 2, "rows": 4, "distinct_launches": 2}
     assert rows_of(staging.read(), "launch_id", "mission_id", "orbit_name", "net") == [
         (None, None, None, None),
@@ -98,7 +99,7 @@ def test_reflatten_judges_each_launch_by_its_newest_record(spark, warehouse):
     )
     table = warehouse.table("earth_launches")
     ingest.archive_pages(landings(spark, landing(1, page)), warehouse.archive)
-    assert ingest.reflatten_earth_only(warehouse.archive, table) == {
+    assert ingest.reflatten_earth_only(spark, warehouse.archive.path, table) == {
         "from_earth": 1,
         "from_another_body": 1,
         "from_an_unknown_body": 1,
@@ -123,8 +124,10 @@ def test_a_backfill_can_be_resumed_and_repeated(tmp_path, warehouse, monkeypatch
     assert (warehouse.archive.quarantine().count(), warehouse.audit.read().count()) == (1, 2)
 
 
-def test_bad_locations_are_refused_before_anything_is_written(tmp_path, warehouse):
+def test_bad_settings_are_refused_before_anything_is_written(tmp_path, odd_dir, warehouse):
     for landing_path in (str(tmp_path / "absent"), str(tmp_path), " "):
         with pytest.raises((FileNotFoundError, ValueError)):
             ingest.backfill(landing_path, warehouse)
+    with pytest.raises(ValueError, match="yyyyMMdd"):
+        ingest.backfill(odd_dir, warehouse, since="2026-08-11")
     assert list(tmp_path.iterdir()) == []
