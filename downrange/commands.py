@@ -15,6 +15,7 @@ from downrange.jobs import load as load_jobs
 from downrange.layers import classification
 from downrange.plans import named_queries
 from downrange.plans.dataset import Dataset
+from downrange.session import set_defaults
 from downrange.sources import inputs
 from downrange.sources.archive import Archive
 from downrange.sources.page_files import write_page_files
@@ -249,6 +250,8 @@ def stream(
     follow: bool = False,
 ) -> dict:
     """Process the files that have arrived in a folder since the last run, or follow it."""
+    # Every state partition is opened in every batch, so Spark's default of 200 suits few clusters.
+    set_defaults(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism})
     arriving, start, static = _STREAMS[job]
     writer = start(
         inputs.open_stream(spark, inbox, arriving, files_per_batch),

@@ -103,6 +103,7 @@ def refresh_fact(
     in one atomic step, so a stopped refresh is simply run again. Returns the counts per year.
     Dimensions are not touched; new ids get their rows with the next `build_gold`.
     """
+    before = warehouse.fact.snapshot()
     stored = warehouse.fact.read()
     compared, fresh = stored, gold.launch_fact(silver_launches(bronze), classes)
     if loaded is not None:
@@ -127,7 +128,7 @@ def refresh_fact(
         outdated = warehouse.fact.partitions(rewritten)
         kept = warehouse.fact.read(outdated).join(changes, "launch_id", "anti")
         added = changes.where(change > 0).drop("change")
-        warehouse.fact.replace(kept.unionByName(added), parts=outdated)
+        warehouse.fact.replace(kept.unionByName(added), parts=outdated, based_on=before)
     log.info("rewrote %d launch years of %s", len(rewritten), warehouse.fact.path)
     return years
 

@@ -24,7 +24,7 @@ from downrange.operators.upsert import (
     upsert_metrics,
 )
 from downrange.session import run_together
-from downrange.sources.tables import KeyedTable, Log, read_table
+from downrange.sources.tables import KeyedTable, Log, Snapshot, read_table
 from downrange.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -107,7 +107,8 @@ def merge_into_bronze(
         raise ValueError(f"cannot merge a source without {', '.join(sorted(lacking))}")
     bronze, rows = warehouse.bronze, to_bronze(source)
     version = F.col(VERSION) if version is None else version
-    note = bronze.note()
+    before = bronze.snapshot()
+    note = before.note
     if note.get("run_id") != run_id:
         offered = newest_rows(rows.dropna(subset=list(required)), version=version)
         size, changes = run_together(
@@ -116,7 +117,7 @@ def merge_into_bronze(
             lambda: size_up(accepted_changes(bronze.read(), offered, KEY, version)),
         )
         note = {**dict.fromkeys(_COUNTS, 0), "rows_in_source": size, "run_id": run_id}
-        note = _write_changes(bronze, changes, version, note)
+        note = _write_changes(bronze, before, changes, version, note)
     return {name: note[name] for name in _COUNTS}
 
 
@@ -158,7 +159,9 @@ def _count_and_reject(rows: DataFrame, required: Sequence[str], rejected: Log, r
     return size
 
 
-def _write_changes(bronze: KeyedTable, changes: Sized, version: Column, note: dict) -> dict:
+def _write_changes(
+    bronze: KeyedTable, before: Snapshot, changes: Sized, version: Column, note: dict
+) -> dict:
     def merged_with(files: list[str]) -> DataFrame:
         stored = bronze.read(files)
         return apply_changes(stored, changes.rows, KEY, version, broadcast=changes.is_small)
@@ -168,7 +171,7 @@ def _write_changes(bronze: KeyedTable, changes: Sized, version: Column, note: di
     updates = changes.rows.where(F.col(ACTION) == "update")
     outdated = bronze.files_holding(updates, broadcast=changes.is_small)
     return bronze.replace(
-        merged_with(outdated), parts=outdated, note=note, metrics=upsert_metrics()
+        merged_with(outdated), parts=outdated, based_on=before, note=note, metrics=upsert_metrics()
     )
 
 

@@ -16,8 +16,8 @@ def nth_per_key(
 ) -> DataFrame:
     """The n-th row of each key that has so many, taken whole.
 
-    Spark plans the filter as a group limit ahead of the shuffle, so each task sends at most `n`
-    rows per key, however many it holds.
+    For `n` up to 1000, Spark plans the filter as a group limit ahead of the shuffle. Each task
+    then sends at most `n` rows per key, however many it holds.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("_place", place).where(f"_place = {n:d}").drop("_place")

@@ -23,11 +23,16 @@ SESSION_DEFAULTS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's defaults wherever the session has no setting of its own."""
-    for key, value in SESSION_DEFAULTS.items():
+def set_defaults(spark: SparkSession, defaults: dict) -> None:
+    """Apply settings wherever the session has none of its own."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Prepare a session that was started elsewhere for the library's jobs."""
+    set_defaults(spark, SESSION_DEFAULTS)
     return spark
 
 

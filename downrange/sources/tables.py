@@ -2,7 +2,8 @@
 
 Plain Parquet has no transactions, and a job cannot overwrite the data it is reading. So every
 write here goes to a new folder and only counts once a marker file says that it finished. Nothing
-is ever deleted or overwritten. Each table takes one writer at a time.
+is ever deleted or overwritten. Each table takes one writer at a time; there is no lock, but a
+writer that finds itself overtaken gives up.
 """
 
 import json
@@ -30,6 +31,8 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The rows at a path: a `Table`, a `Log`, or plain Parquet data of a given or found schema."""
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"no table at {path}")
     if filesystem.find(spark, path, "snapshot=*"):
         return Table(spark, path).read()
     if Log(spark, path).exists():
@@ -37,6 +40,10 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+class Overtaken(RuntimeError):
+    """Another writer changed the table first. The write has no effect and can be repeated."""
+
+
 class Snapshot(NamedTuple):
     """One state of a table: the folders or files that hold its rows, and what its writer noted.
 
@@ -110,11 +117,13 @@ class Table:
         rows: DataFrame,
         *,
         parts: Collection[str] | None = None,
+        based_on: Snapshot | None = None,
         note: Mapping | None = None,
         metrics: Mapping[str, Column] | None = None,
     ) -> dict:
         """Put `rows` in the place of the whole table, or of the listed parts only.
 
+        `based_on` is the state that the rows were derived from, which must still be current.
         `metrics` are aggregates taken while the rows are written; they may use helper columns
         named `_...`, which are not stored. They are saved with the note in the same atomic step
         as the rows, and both are returned.
@@ -126,6 +135,8 @@ class Table:
         rows = rows.drop(*(name for name in rows.columns if name.startswith("_")))
         folder = self._new_folder()
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+        if based_on and based_on.id != self._current().id:
+            raise Overtaken(f"another writer changed {self.path}")
         note = {**(note or {}), **readings()}
         return self._publish(folder, rows.schema, kept + self._parts_in(folder), note)
 
@@ -135,6 +146,8 @@ class Table:
         return filesystem.find(self.spark, self.path, f"{folder}/{self.partition_by}=*")
 
     def _publish(self, folder: str, schema: StructType, parts: list[str], note: dict) -> dict:
+        if max(self._numbers(f"snapshot=*/{_MARKER}"), default=0) >= _snapshot_number(folder):
+            raise Overtaken(f"another writer changed {self.path}")
         previous, content = self.snapshot(), (schema.toNullable().jsonValue(), parts)
         unchanged = previous and (previous.schema, previous.parts) == content
         snapshot = Snapshot(previous.id if unchanged else uuid.uuid4().hex, *content, note)
@@ -173,7 +186,8 @@ class KeyedTable(Table):
 
     def compact(self) -> None:
         """Rewrite the table, which packs the small files of many merges together."""
-        self.replace(self.read(), note=self.note())
+        current = self._current()
+        self.replace(self.read(current.parts), based_on=current, note=current.note)
 
     def _parts_in(self, folder: str) -> list[str]:
         return filesystem.find(self.spark, self.path, f"{folder}/*.parquet")

@@ -100,6 +100,7 @@ def test_reports_take_their_settings(run, odd_dir):
 
 def test_failures_and_bad_settings_show_in_the_exit_code(run):
     assert "failed" in run("load --source @/absent.parquet --warehouse @/w", exit_code=1)
+    assert "no table at" in run("overview --data @/w", exit_code=2)
     assert "no input" in run("archive --landings @/absent --archive @/archive", exit_code=2)
     assert "must not lie in" in run("backfill --landings @/raw --warehouse @/raw/w", exit_code=2)
     with pytest.raises(SystemExit):

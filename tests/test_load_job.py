@@ -98,6 +98,18 @@ def test_a_merge_that_dies_while_writing_leaves_bronze_intact(spark, warehouse,
     assert counts(audited_load(new, warehouse)) == (20, 0, 20)
 
 
+def test_a_load_that_is_overtaken_fails_instead_of_repeating_a_key(spark, warehouse, monkeypatch):
+    def let_another_load_finish(changes):
+        monkeypatch.undo()
+        audited_load(flat_rows(spark, launch("a", "t2")), warehouse)
+        return upsert.size_up(changes)
+
+    monkeypatch.setattr("downrange.jobs.load.size_up", let_another_load_finish)
+    with pytest.raises(LoadFailed, match="another writer"):
+        audited_load(flat_rows(spark, launch("a", "t1")), warehouse)
+    assert rows_of(warehouse.bronze.read(), "launch_id", "last_updated") == [("a", "t2")]
+
+
 def test_a_widened_table_still_takes_narrow_sources(spark, warehouse):
     def load(*rows, **extra):
         source = flat_rows(spark, *rows).withColumns({name: F.lit(extra[name]) for name in extra})
