@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from downrange.operators.joins import join_lookup
-from downrange.session import materialize
+from downrange.session import materialize, materialize_as_table
 
 
 def linked_groups(labels: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def linked_groups(labels: DataFrame) -> DataFrame:
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("high != low").distinct())
+    return materialize_as_table(edges.where("high != low").distinct())
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:

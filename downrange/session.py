@@ -81,6 +81,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """`materialize` for loops, by way of Parquet, which tells the planner the true size.
+
+    A checkpoint keeps the size estimate of its plan. Joins multiply estimates, so after a dozen
+    passes the planner would be busy with numbers of millions of digits.
+    """
+    path = new_workspace(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

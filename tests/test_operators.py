@@ -103,6 +103,11 @@ def test_a_long_shuffled_chain_and_a_hot_label_each_form_one_group(spark):
     assert groups == dict.fromkeys(range(1, 200), 0) | dict.fromkeys(range(1001, 1300), 1000)
 
 
+def test_a_chain_that_takes_many_passes(spark):
+    labels = spark.range(20_000).selectExpr("id", "explode(array(id, id + 1)) as label")
+    assert rows_of(linked_groups(labels).groupBy("group_id").count()) == [(0, 19_999)]
+
+
 def test_groups_of_a_random_graph(spark):
     dice = random.Random(8)
     labels = [(dice.randrange(150), dice.randrange(150)) for _ in range(190)]
