@@ -4,10 +4,10 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
-from downrange.session import build_session
+from downrange.session import build_session, session_settings
 from downrange.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import LIKE_A_CLUSTER, session_settings, write_tables
+from tests.support import LIKE_A_CLUSTER, write_tables
 
 settings.register_profile(
     "spark",

@@ -6,7 +6,8 @@ import pytest
 
 from downrange.plans import named_queries
 from downrange.plans.sql import has_statement
-from tests.support import LIKE_A_CLUSTER, assert_same_rows, run_sql, session_settings
+from downrange.session import session_settings
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, run_sql
 
 QUERIES = {name: query for name, query in named_queries().items() if has_statement(name)}
 SETTINGS = {"odd_dir": LIKE_A_CLUSTER, "sample_dir": {}, "empty_dir": {}}

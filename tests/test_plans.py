@@ -12,7 +12,8 @@ from downrange.layers.staging import flatten_pages
 from downrange.operators.joins import join_lookup
 from downrange.plans import market, source
 from downrange.plans.dataset import Dataset
-from tests.support import plan_of, session_settings
+from downrange.session import session_settings
+from tests.support import plan_of
 
 
 @pytest.mark.parametrize(
