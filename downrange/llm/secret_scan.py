@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from downrange.llm.frames import row_key, stored
 from downrange.operators.joins import join_lookup
+from downrange.session import new_workspace
 
 CONTEXT = 48
 
@@ -130,7 +131,10 @@ def train_secret_model(
     examples = described.repartition(4, "features").sortWithinPartitions("features", "label")
     learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
     forest = learner.fit(examples.withColumn("features", array_to_vector("features")))
-    return SecretModel(forest, dictionary)
+    # A forest fresh from its fit refers to the session, which cannot always be sent to a task.
+    folder = new_workspace(findings.sparkSession)
+    forest.save(folder)
+    return SecretModel(RandomForestClassificationModel.load(folder), dictionary)
 
 
 def scan_secrets(
