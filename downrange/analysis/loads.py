@@ -85,6 +85,14 @@ def merge_preview(staged: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
+def merge_actions(staged: DataFrame, before: DataFrame) -> DataFrame:
+    """Whether loading onto `before` has `inserted`, `updated` or `ignored` each staged launch."""
+    action = F.col("action")
+    done = F.when(action == "insert", "inserted").when(action == "update", "updated")
+    preview = merge_preview(staged, before)
+    return preview.select("launch_id", done.otherwise("ignored").alias("action"))
+
+
 def version_order_conflicts(versions: DataFrame) -> DataFrame:
     """The launches whose greatest version as text is not their latest in time.
 

@@ -12,6 +12,7 @@ from downrange.functions.times import GRAINS, parse_instant
 from downrange.jobs import build as build_jobs
 from downrange.jobs import curation, ingest
 from downrange.jobs import load as load_jobs
+from downrange.jobs.refresh import refresh_warehouse
 from downrange.layers import classification
 from downrange.plans import named_queries
 from downrange.plans.dataset import Dataset
@@ -82,10 +83,13 @@ def unpack(spark: SparkSession, archive: str, output: str) -> dict:
     return {"pages": write_page_files(stored.pages(), output)}
 
 
-def flatten(spark: SparkSession, archive: str, staging: str, since: str = "") -> dict:
-    """Replace the staging table from an archive or a folder of JSON page files."""
+def flatten(spark: SparkSession, archive: str, staging: str, with_body: bool = False) -> dict:
+    """Replace the staging table from an archive or a folder of JSON page files.
+
+    With --with-body, the rows also carry their pad's celestial body.
+    """
     ingest.check_locations(spark, archive, staging)
-    return ingest.flatten_to_staging(spark, archive, Table(spark, staging), since)
+    return ingest.flatten_to_staging(spark, archive, Table(spark, staging), with_body=with_body)
 
 
 def reflatten(spark: SparkSession, archive: str, output: str) -> dict:
@@ -110,19 +114,12 @@ def load(
     return load_jobs.audited_load(source, Warehouse(spark, warehouse), version=version)
 
 
-def compact(spark: SparkSession, warehouse: str) -> dict:
-    """Pack the small bronze files that many loads leave behind."""
-    bronze = Warehouse(spark, warehouse).bronze
-    bronze.compact()
-    return {"files": len(bronze.snapshot().parts)}
-
-
-def backfill(spark: SparkSession, landings: str, warehouse: str, since: str = "") -> dict:
-    """Archive, flatten and load, in that order.
+def backfill(spark: SparkSession, landings: str, warehouse: str, with_body: bool = False) -> dict:
+    """Archive, then flatten and load every page that is not loaded yet.
 
-    With --since yyyyMMdd, earlier downloads are not flattened and loaded again.
+    With --with-body, the rows carry their pad's celestial body, which the market scope then uses.
     """
-    return ingest.backfill(landings, Warehouse(spark, warehouse), since)
+    return ingest.backfill(landings, Warehouse(spark, warehouse), with_body=with_body)
 
 
 def lookups(spark: SparkSession, pages: str, warehouse: str) -> dict:
@@ -139,9 +136,9 @@ def catalog(spark: SparkSession, source: str, warehouse: str) -> dict:
 
 
 def worksheet(spark: SparkSession, data: str, output: str) -> dict:
-    """Export the CSV worksheet on which flown vehicles get their classes."""
+    """Export the CSV worksheet on which the vehicles of all loaded launches get their classes."""
     tables = Dataset(spark, data)
-    write_worksheet(classification.seed_worksheet(tables.staged, tables.configs), output)
+    write_worksheet(classification.seed_worksheet(tables.launches, tables.configs), output)
     return {"worksheet": output}
 
 
@@ -167,21 +164,17 @@ def suggest(spark: SparkSession, warehouse: str, data: str | None = None) -> dic
 def build(spark: SparkSession, warehouse: str, data: str | None = None) -> dict:
     """Replace silver, then the gold star schema."""
     tables, target = Dataset(spark, data or warehouse), Warehouse(spark, warehouse)
-    snapshot = tables.tables.bronze.snapshot()
-    launches = build_jobs.build_silver(tables.bronze, target, snapshot.id if snapshot else None)
+    is_own = data is None and target.bronze.exists()
+    revision = load_jobs.revision_of(target.bronze.marker()) if is_own else None
+    launches = build_jobs.build_silver(tables.bronze, target, revision)
     fact = build_jobs.build_gold(launches, tables.classes, tables.configs, tables.lookups, target)
     return {"launches": fact.count()}
 
 
-def refresh(spark: SparkSession, warehouse: str, loaded: str | None = None) -> DataFrame:
-    """Rewrite the launch years of the fact table that no longer match bronze.
-
-    With --loaded, only the launches in that staging data are compared.
-    """
-    tables = Dataset(spark, warehouse)
-    staged = read_table(spark, loaded) if loaded else None
-    years = build_jobs.refresh_fact(tables.bronze, tables.classes, tables.tables, staged)
-    return years.orderBy(F.desc("rewritten"), "launch_year")
+def refresh(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Bring silver, the fact and the dimensions up to date, and list the keys that changed."""
+    data = Dataset(spark, warehouse)
+    return refresh_warehouse(data.classes, data.configs, data.lookups, data.tables)
 
 
 def check(spark: SparkSession, warehouse: str, data: str | None = None) -> dict:
@@ -196,12 +189,6 @@ def check(spark: SparkSession, warehouse: str, data: str | None = None) -> dict:
     return violations
 
 
-def locate(spark: SparkSession, table: str) -> dict:
-    """List where the current rows of a table lie, and which of its folders are superseded."""
-    stored = Table(spark, table)
-    return {"superseded": stored.superseded(), "current": stored.snapshot().parts}
-
-
 def cadence(
     spark: SparkSession,
     data: str,

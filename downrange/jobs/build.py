@@ -1,6 +1,5 @@
-"""Building silver and gold from bronze, keeping the fact table current, and testing the data."""
+"""Building silver and gold from bronze, and testing the data."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,15 +7,12 @@ from pyspark.sql import functions as F
 
 from downrange.analysis.quality import inspect_tables, rule_summary, unmatched_keys
 from downrange.layers import gold
-from downrange.layers.silver import silver_launches
-from downrange.operators.dedupe import row_changes
-from downrange.operators.joins import union_all
-from downrange.operators.profiling import sum_or_zero
+from downrange.layers.bronze import newest_rows
+from downrange.layers.silver import to_silver
 from downrange.session import materialize, run_together
+from downrange.sources.tables import Marker
 from downrange.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 class BrokenStarSchema(RuntimeError):
     """A fact key that does not lead to exactly one dimension row."""
@@ -29,21 +25,21 @@ def staging_views(**frames: DataFrame) -> None:
 
 
 def build_silver(
-    bronze: DataFrame, warehouse: Warehouse, built_from: str | None = None
+    bronze: DataFrame, warehouse: Warehouse, built_from: int | None = None
 ) -> DataFrame:
     """Write `silver_launches` and return it; rows without a launch id go to `keyless_rows`.
 
-    `built_from` is the id of the bronze snapshot. While that is current, queries read the stored
-    silver table, with column pruning, instead of deriving it again.
+    `built_from` is the revision of the warehouse's own bronze. While that is current, queries read
+    the stored silver table, with column pruning, instead of deriving it again.
     """
-    launches, table = silver_launches(bronze), warehouse.table("silver_launches")
+    launches = to_silver(newest_rows(bronze))
     staging_views(launches=launches)
     run_together(
         warehouse.spark,
-        lambda: table.replace(launches, note={"built_from": built_from}),
+        lambda: warehouse.silver.replace(launches, note={"built_from": built_from}),
         lambda: warehouse.table("keyless_rows").replace(bronze.where("launch_id is null")),
     )
-    return table.read()
+    return warehouse.silver.read()
 
 
 def split_named_dimensions(named: DataFrame) -> dict[str, DataFrame]:
@@ -64,73 +60,56 @@ def write_dimensions(
     return dict(zip(dimensions, run_together(warehouse.spark, *writes)))
 
 
-def build_gold(
+def draft_dimensions(
     launches: DataFrame,
     classes: DataFrame,
     configs: DataFrame,
     lookups: DataFrame,
     warehouse: Warehouse,
-) -> DataFrame:
-    """Replace the fact table and its six dimensions from stored silver rows; return the fact."""
+) -> dict[str, Marker]:
+    """Write all six dimensions from stored silver rows, without publishing them."""
+
+    def write(dimensions: dict[str, DataFrame]) -> dict[str, Marker]:
+        writes = (partial(warehouse.dimension(name).write, dimensions[name]) for name in dimensions)
+        return dict(zip(dimensions, run_together(warehouse.spark, *writes)))
 
-    def write_named() -> dict[str, DataFrame]:
-        named = materialize(gold.named_dimensions(launches, lookups))
-        return write_dimensions(split_named_dimensions(named), warehouse)
+    def write_named() -> dict[str, Marker]:
+        return write(split_named_dimensions(materialize(gold.named_dimensions(launches, lookups))))
 
     others = {
         "vehicle": gold.vehicle_dimension(launches, configs, classes),
         "date": gold.date_dimension(launches),
     }
-    _, named, others = run_together(
-        warehouse.spark,
-        partial(warehouse.fact.replace, gold.launch_fact(launches, classes)),
-        write_named,
-        partial(write_dimensions, others, warehouse),
-    )
-    fact = warehouse.fact.read()
-    if unmatched := unmatched_keys(fact, named | others).first():
+    named, others = run_together(warehouse.spark, write_named, partial(write, others))
+    return named | others
+
+
+def publish_star(fact: Marker, dimensions: dict[str, Marker], warehouse: Warehouse) -> DataFrame:
+    """Publish drafts if each fact key has exactly one dimension row, and return the fact."""
+    rows = warehouse.fact.read(fact)
+    drafts = {name: warehouse.dimension(name).read(marker) for name, marker in dimensions.items()}
+    if unmatched := unmatched_keys(rows, drafts).first():
         raise BrokenStarSchema(f"a fact key has no single dimension row: {unmatched.asDict()}")
-    return fact
+    for name, marker in dimensions.items():
+        warehouse.dimension(name).publish(marker)
+    warehouse.fact.publish(fact)
+    return rows
 
 
-def refresh_fact(
-    bronze: DataFrame, classes: DataFrame, warehouse: Warehouse, loaded: DataFrame | None = None
+def build_gold(
+    launches: DataFrame,
+    classes: DataFrame,
+    configs: DataFrame,
+    lookups: DataFrame,
+    warehouse: Warehouse,
 ) -> DataFrame:
-    """Bring the fact table in line with bronze by rewriting only the launch years that differ.
-
-    `loaded` may name, in `launch_id`, all launches loaded since the last refresh; then only those
-    are compared. Leave it out after the classification has changed. The years change
-    in one atomic step, so a stopped refresh is simply run again. Returns the counts per year.
-    Dimensions are not touched; new ids get their rows with the next `build_gold`.
-    """
-    before = warehouse.fact.snapshot()
-    stored = warehouse.fact.read()
-    compared, fresh = stored, gold.launch_fact(silver_launches(bronze), classes)
-    if loaded is not None:
-        launch_ids = loaded.select("launch_id").distinct()
-        compared, fresh = (rows.join(launch_ids, "launch_id") for rows in (stored, fresh))
-    changes = materialize(row_changes(compared, fresh, "change"))
-
-    change = F.col("change")
-    years = materialize(
-        union_all(stored.select("launch_year"), changes.select("launch_year", change))
-        .groupBy("launch_year")
-        .agg(
-            F.count_if(change.isNull()).alias("rows_before"),
-            sum_or_zero(F.coalesce(change, F.lit(1))).alias("rows_after"),
-            F.count_if(change < 0).alias("rows_removed"),
-            F.count_if(change > 0).alias("rows_added"),
-            (F.count(change) > 0).alias("rewritten"),
-        )
+    """Replace the fact table and its six dimensions from stored silver rows; return the fact."""
+    fact, dimensions = run_together(
+        warehouse.spark,
+        partial(warehouse.fact.write, gold.launch_fact(launches, classes)),
+        partial(draft_dimensions, launches, classes, configs, lookups, warehouse),
     )
-    rewritten = [row.launch_year for row in years.where("rewritten").collect()]
-    if rewritten:
-        outdated = warehouse.fact.partitions(rewritten)
-        kept = warehouse.fact.read(outdated).join(changes, "launch_id", "anti")
-        added = changes.where(change > 0).drop("change")
-        warehouse.fact.replace(kept.unionByName(added), parts=outdated, based_on=before)
-    log.info("rewrote %d launch years of %s", len(rewritten), warehouse.fact.path)
-    return years
+    return publish_star(fact, dimensions, warehouse)
 
 
 def run_checks(

@@ -1,30 +1,27 @@
 """From landed pages to staging rows. The steps are separate jobs, so each can be redone alone."""
 
 import logging
-import re
+from collections.abc import Callable
 from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downrange.functions.page_names import ingest_date_of
 from downrange.jobs.load import audited_load
 from downrange.layers.pages import parse_sound_pages
-from downrange.layers.staging import flatten_pages, newest_of_records
+from downrange.layers.staging import flatten_pages, newest_of_records, staged_rows
 from downrange.operators.metrics import measure
+from downrange.operators.upsert import size_up
 from downrange.schemas import FLAT_COLUMNS, RECORD_PATHS_WITH_BODY
 from downrange.sources import filesystem
-from downrange.sources.archive import Archive
+from downrange.sources.archive import Archive, within_dates_of
 from downrange.sources.inputs import open_landings
-from downrange.sources.page_files import count_page_files, scan_pages
+from downrange.sources.page_files import scan_pages
 from downrange.sources.tables import Table
 from downrange.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Spark would give each task some thirty small files, and so write as many tiny Parquet files.
-_PAGES_PER_TASK = 1000
-
 
 def archive_pages(landings: DataFrame, archive: Archive) -> dict:
     """Add new pages to the archive and new broken landings to its quarantine."""
@@ -33,20 +30,15 @@ def archive_pages(landings: DataFrame, archive: Archive) -> dict:
     return report
 
 
-def flatten_to_staging(spark: SparkSession, folder: str, staging: Table, since: str = "") -> dict:
+def flatten_to_staging(
+    spark: SparkSession, folder: str, staging: Table, *, with_body: bool = False
+) -> dict:
     """Replace the staging table by the records of an archive or of a folder of JSON page files.
 
-    `since` (yyyyMMdd) leaves earlier downloads unread. A broken page stops the job and leaves the
-    previous staging data in place.
+    `with_body` adds each pad's celestial body. A broken page stops the job and leaves the previous
+    staging data in place.
     """
-    pages, files = _open_pages(spark, folder, _check_date(since))
-    staging.replace(flatten_pages(pages).select(*FLAT_COLUMNS))
-    counts = staging.read().agg(
-        F.count("*").alias("rows"), F.count_distinct("launch_id").alias("distinct_launches")
-    )
-    report = {"files": files, **counts.first().asDict()}
-    log.info("staging %s: %s", staging.path, report)
-    return report
+    return _stage(*_open_pages(spark, folder), staging, with_body)
 
 
 def reflatten_earth_only(spark: SparkSession, folder: str, table: Table) -> dict:
@@ -55,7 +47,7 @@ def reflatten_earth_only(spark: SparkSession, folder: str, table: Table) -> dict
     This is a rebuild and not a merge, which would ignore rows whose version has not changed. The
     newest record is chosen first, so an outdated Earth version never stands in for it.
     """
-    pages, _ = _open_pages(spark, folder, since="")
+    pages, count_files = _open_pages(spark, folder)
     records = flatten_pages(pages, RECORD_PATHS_WITH_BODY)
     body = F.col("celestial_body")
     launches, readings = measure(
@@ -64,23 +56,35 @@ def reflatten_earth_only(spark: SparkSession, folder: str, table: Table) -> dict
         from_another_body=F.count_if(body != "Earth"),
         from_an_unknown_body=F.count_if(body.isNull()),
     )
-    table.replace(launches.where(body == "Earth"))
+    _replace(table, launches.where(body == "Earth"), count_files)
     report = readings()
     log.info("launches in %s: %s", table.path, report)
     return report
 
 
-def backfill(landing_path: str, warehouse: Warehouse, since: str = "") -> dict:
-    """Archive, flatten and load in order. After a stop, a new call carries on.
+def backfill(landings: DataFrame | str, warehouse: Warehouse, *, with_body: bool = False) -> dict:
+    """Archive the landings, then flatten and load every archived page that is not loaded yet.
 
-    With `since`, only the downloads from that ingest date on are flattened and loaded.
+    The date in a page's name plays no part, as pages may land days late. A page enters
+    `loaded_pages` only after its merge has succeeded, so a stopped run repeats it and never skips
+    it. Afterwards, staging holds the rows of this run alone.
     """
-    _check_date(since)
     spark, archive, staging = warehouse.spark, warehouse.archive, warehouse.table("staged_launches")
-    check_locations(spark, landing_path, archive.path, staging.path, warehouse.bronze.path)
-    report = archive_pages(open_landings(spark, landing_path), archive)
-    report |= flatten_to_staging(spark, archive.path, staging, since)
-    return report | audited_load(staging.path, warehouse)
+    if isinstance(landings, str):
+        check_locations(spark, landings, archive.path, staging.path, warehouse.bronze.path)
+        landings = open_landings(spark, landings)
+    report = archive_pages(landings, archive)
+
+    pages, loaded = archive.pages(), warehouse.log("loaded_pages")
+    names = pages.select("source_file", "ingest_date")
+    if loaded.exists():
+        waiting = size_up(names.join(loaded.read(names.schema), names.columns, "anti"))
+        names = waiting.rows
+        pages = within_dates_of(pages, names).join(waiting.lookup, "source_file", "semi")
+    report |= _stage(parse_sound_pages(pages), names.count, staging, with_body)
+    report |= audited_load(staging.path, warehouse)
+    loaded.append(names.hint("rebalance"))
+    return report
 
 
 def check_locations(spark: SparkSession, source: str, *outputs: str) -> None:
@@ -95,19 +99,29 @@ def check_locations(spark: SparkSession, source: str, *outputs: str) -> None:
             raise ValueError(f"{inner} must not lie in {outer}")
 
 
-def _check_date(since: str) -> str:
-    if not re.fullmatch("([0-9]{8})?", since):
-        raise ValueError(f"an ingest date reads yyyyMMdd, not {since!r}")
-    return since
+def _stage(
+    pages: DataFrame, count_files: Callable[[], int], staging: Table, with_body: bool
+) -> dict:
+    files = _replace(staging, staged_rows(pages, with_body=with_body), count_files)
+    counts = staging.read().agg(
+        F.count("*").alias("rows"), F.count_distinct("launch_id").alias("distinct_launches")
+    )
+    report = {"files": files, **counts.first().asDict()}
+    log.info("staging %s: %s", staging.path, report)
+    return report
+
+
+def _replace(table: Table, rows: DataFrame, count_files: Callable[[], int]) -> int:
+    """Replace a table by rows from pages, unless counting the pages shows one to be broken."""
+    written, files = table.write(rows), count_files()
+    table.publish(written)
+    return files
 
 
-def _open_pages(spark: SparkSession, folder: str, since: str) -> tuple[DataFrame, int]:
-    """The parsed pages of an archive or of a folder of page files, and how many they are."""
+def _open_pages(spark: SparkSession, folder: str) -> tuple[DataFrame, Callable[[], int]]:
+    """The parsed pages of an archive or of a folder of page files, and a counter of them."""
     archive = Archive(spark, folder)
-    if archive.exists():
-        pages = archive.pages().where(F.col("ingest_date") >= since)
-        return parse_sound_pages(pages), pages.count()
-    wanted = ingest_date_of("source_file") >= since
-    files = count_page_files(spark, folder, wanted)
-    tasks = max(files // _PAGES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return scan_pages(spark, folder).where(wanted).coalesce(tasks), files
+    if not archive.exists():
+        return scan_pages(spark, folder)
+    pages = archive.pages()
+    return parse_sound_pages(pages), pages.count

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from downrange import schemas
 from downrange.layers.bronze import KEY, VERSION, newest_rows, to_bronze
+from downrange.operators.joins import join_lookup, union_all
 from downrange.operators.upsert import (
     ACTION,
     Sized,
@@ -24,7 +25,7 @@ from downrange.operators.upsert import (
     upsert_metrics,
 )
 from downrange.session import run_together
-from downrange.sources.tables import KeyedTable, Log, Snapshot, read_table
+from downrange.sources.tables import Log, Marker, Table, read_table
 from downrange.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -99,28 +100,46 @@ def merge_into_bronze(
     """Upsert each launch's newest source row, and set aside rows that lack a `required` value.
 
     Versions compare as text unless `version` gives another expression. Only the key and the
-    version of bronze are scanned to find the changes. New launches are appended, and only files
-    that hold a revised launch are rewritten. Calling again with the `run_id` of the last merge
-    returns that merge's counts.
+    version of bronze are scanned to find the changes, and only the launch years that they touch
+    are rewritten. Calling again with the `run_id` of the last merge returns that merge's counts.
     """
     if lacking := {KEY, VERSION, "source_file"} - set(source.columns):
         raise ValueError(f"cannot merge a source without {', '.join(sorted(lacking))}")
     bronze, rows = warehouse.bronze, to_bronze(source)
     version = F.col(VERSION) if version is None else version
-    before = bronze.snapshot()
+    before = bronze.marker()
     note = before.note
     if note.get("run_id") != run_id:
+        stored = bronze.read(before)
         offered = newest_rows(rows.dropna(subset=list(required)), version=version)
         size, changes = run_together(
             warehouse.spark,
             lambda: _count_and_reject(rows, required, warehouse.rejected, run_id),
-            lambda: size_up(accepted_changes(bronze.read(), offered, KEY, version)),
+            lambda: size_up(accepted_changes(stored, offered, KEY, version)),
         )
         note = {**dict.fromkeys(_COUNTS, 0), "rows_in_source": size, "run_id": run_id}
-        note = _write_changes(bronze, before, changes, version, note)
+        merged = _write_changes(bronze, before, stored, changes, version, note)
+        publish_bronze(warehouse, before, merged, changes.rows)
+        note = merged.note
     return {name: note[name] for name in _COUNTS}
 
 
+def revision_of(bronze: Marker) -> int:
+    """How often the content of bronze has changed since it was created or adopted."""
+    return bronze.note.get("revision", 0)
+
+
+def publish_bronze(warehouse: Warehouse, before: Marker, after: Marker, revised: DataFrame) -> None:
+    """Publish what was derived from `before`, and record the `revised` launches for the refresh."""
+    revision = revision_of(before)
+    if (after.schema, after.folders) != (before.schema, before.folders):
+        revision += 1
+        warehouse.revised(revision).append(revised.select(KEY))
+    if revision_of(warehouse.bronze.marker()) != revision_of(before):
+        raise RuntimeError(f"another writer changed {warehouse.bronze.path}")
+    warehouse.bronze.publish(after._replace(note={**after.note, "revision": revision}))
+
+
 def run_stamp(run_id: str, started: float, ended: float) -> dict[str, Column]:
     """A run's id, its start in whole seconds, and its duration to two decimals."""
     return {
@@ -133,7 +152,7 @@ def run_stamp(run_id: str, started: float, ended: float) -> dict[str, Column]:
 def append_audit(
     warehouse: Warehouse, run_id: str, started: float, source_name: str, counts: dict, status: str
 ) -> None:
-    """Record a run that ends now, unless it is on record."""
+    """Record a run that ends now."""
     values = {
         **run_stamp(run_id, started, time.time()),
         **{name: F.lit(count).cast("bigint") for name, count in counts.items()},
@@ -141,7 +160,7 @@ def append_audit(
         "status": F.lit(status),
     }
     row = warehouse.spark.range(1, numPartitions=1).withColumns(values)
-    warehouse.audit.append(row.select(*schemas.LOAD_AUDIT_FIELDS), run_id)
+    warehouse.audit.append(row.select(*schemas.LOAD_AUDIT_FIELDS))
     log.info("load %s of %s: %s %s", run_id, source_name, status, counts)
 
 
@@ -155,24 +174,22 @@ def _count_and_reject(rows: DataFrame, required: Sequence[str], rejected: Log, r
             "source_file",
             F.to_json(F.struct("*")).alias("row_json"),
         )
-        rejected.append(rejects, run_id)
+        rejected.append_once(rejects, run_id)
     return size
 
 
 def _write_changes(
-    bronze: KeyedTable, before: Snapshot, changes: Sized, version: Column, note: dict
-) -> dict:
-    def merged_with(files: list[str]) -> DataFrame:
-        stored = bronze.read(files)
-        return apply_changes(stored, changes.rows, KEY, version, broadcast=changes.is_small)
-
+    bronze: Table, before: Marker, stored: DataFrame, changes: Sized, version: Column, note: dict
+) -> Marker:
     if changes.is_empty:
-        return bronze.amend(merged_with([]).drop(ACTION).schema, note)
-    updates = changes.rows.where(F.col(ACTION) == "update")
-    outdated = bronze.files_holding(updates, broadcast=changes.is_small)
-    return bronze.replace(
-        merged_with(outdated), parts=outdated, based_on=before, note=note, metrics=upsert_metrics()
+        columns = union_all(stored, changes.rows.drop(ACTION)).schema
+        return Marker(columns.toNullable().jsonValue(), before.folders, note)
+    outdated = join_lookup(stored, changes.lookup.select(KEY), [KEY], "semi")
+    touched, untouched = before.split(bronze.partitions_of(union_all(outdated, changes.rows)))
+    merged = apply_changes(
+        bronze.read(touched), changes.rows, KEY, version, broadcast=changes.is_small
     )
+    return bronze.write(merged, keep=untouched, note=note, metrics=upsert_metrics())
 
 
 def _size_if_readable(source: DataFrame | str) -> int:

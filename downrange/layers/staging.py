@@ -9,7 +9,7 @@ from downrange.functions.documents import conform, nested_path, text_schema
 from downrange.functions.page_names import ingest_date_of
 from downrange.layers.pages import first_sound_landings, parse_pages
 from downrange.operators.dedupe import latest_per_key
-from downrange.schemas import RECORD_PATHS
+from downrange.schemas import FLAT_COLUMNS, RECORD_PATHS, RECORD_PATHS_WITH_BODY
 
 Derivation = Callable[[Column], Column]
 
@@ -51,9 +51,19 @@ def add_lineage(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ingest_date", ingest_date_of("source_file"))
 
 
-def flatten_pages(pages: DataFrame, paths: Mapping[str, str] = RECORD_PATHS) -> DataFrame:
+def flatten_pages(
+    pages: DataFrame, paths: Mapping[str, str] = RECORD_PATHS, **derived: Derivation
+) -> DataFrame:
     """Every record of parsed pages as a flat row with lineage and `pos`, without a shuffle."""
-    return add_lineage(flatten_records(explode_results(narrow_results(pages, paths)), paths))
+    records = explode_results(narrow_results(pages, paths, **derived))
+    return add_lineage(flatten_records(records, paths))
+
+
+def staged_rows(pages: DataFrame, *, with_body: bool = False) -> DataFrame:
+    """The staging columns of every record, and last, if wanted, its pad's `celestial_body`."""
+    if with_body:
+        return flatten_pages(pages, RECORD_PATHS_WITH_BODY).select(*FLAT_COLUMNS, "celestial_body")
+    return flatten_pages(pages).select(*FLAT_COLUMNS)
 
 
 def archived_records(

@@ -1,7 +1,7 @@
 """The guarded upsert: insert new keys, and replace a stored row only by a strictly newer one.
 
-It runs in two steps, as a table format's MERGE does. `accepted_changes` needs only the key and
-the version of the stored table. `apply_changes` can then be limited to the part that changes.
+It runs in two steps. `accepted_changes` needs only the key and the version of the stored table.
+`apply_changes` can then be limited to the part that changes.
 """
 
 from typing import NamedTuple
@@ -23,9 +23,14 @@ class Sized(NamedTuple):
     is_empty: bool
     is_small: bool
 
+    @property
+    def lookup(self) -> DataFrame:
+        """The rows as the smaller side of a join: broadcast if they may be, else shuffled."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
 
 def size_up(rows: DataFrame) -> Sized:
-    """Materialize all-text rows that are about to be merged in, measuring them on the way."""
+    """Materialize flat rows that are about to be joined, measuring them on the way."""
     row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + 16 * len(rows.columns)
     rows, found = materialize_measured(rows, size=F.sum(row_bytes))
     size = found["size"] or 0
@@ -70,11 +75,6 @@ def apply_changes(
     return judged.select(row.alias("_row")).select("_row.*").union(inserts)
 
 
-def guarded_upsert(stored: DataFrame, offered: DataFrame, key: str, version: Column) -> DataFrame:
-    """Both steps at once, for tables that are small enough to be rewritten whole."""
-    return apply_changes(stored, accepted_changes(stored, offered, key, version), key, version)
-
-
 def upsert_metrics() -> dict[str, Column]:
     """Aggregates that count the inserted and the replaced rows of a merged table."""
     return {

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from downrange.jobs.load import revision_of
 from downrange.layers.catalog import lookup_entries
 from downrange.layers.scope import flown, market_launches
 from downrange.layers.silver import silver_launches
@@ -68,8 +69,8 @@ class Dataset:
     @cached_property
     def launches(self) -> DataFrame:
         """Silver: the stored table if it was built from the current bronze, or else derived."""
-        stored, bronze = self.tables.table("silver_launches"), self.tables.bronze.snapshot()
-        if bronze and stored.note().get("built_from") == bronze.id:
+        stored, bronze = self.tables.silver, self.tables.bronze
+        if bronze.exists() and stored.note().get("built_from") == revision_of(bronze.marker()):
             return stored.read()
         return silver_launches(self.bronze)
 

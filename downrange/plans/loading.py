@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.analysis import loads
-from downrange.functions.page_names import name_parts
+from downrange.functions.page_names import ingest_date_of, name_parts
+from downrange.functions.times import utc_date
 from downrange.jobs import ingest, load
 from downrange.layers.pages import archived_pages
 from downrange.layers.staging import archived_records, newest_records, paths_of
@@ -51,6 +52,22 @@ def backfill_archive_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.workspace.bronze.read()
 
 
+def catch_up_late_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after one run over the punctual landings and one over all, with what the second did.
+
+    A launch's `action` is `inserted`, `updated`, `ignored`, or `not_offered` by the late pages.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = data.workspace
+    landed_on = F.date_format(utc_date("landed_at"), "yyyyMMdd")
+    ingest.backfill(data.landings.where(landed_on <= ingest_date_of("source_file")), warehouse)
+    before = warehouse.bronze.read()
+    ingest.backfill(data.landings, warehouse)
+    actions = loads.merge_actions(warehouse.read("staged_launches"), before)
+    after = warehouse.bronze.read()
+    return after.join(actions, "launch_id", "left").fillna({"action": "not_offered"})
+
+
 def reflatten_earth_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The launches from Earth, rebuilt from the archive alone with their pad's celestial body."""
     data = Dataset(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from downrange.analysis import coverage, quality
-from downrange.jobs import build, curation, load
+from downrange.jobs import build, curation, load, refresh
 from downrange.layers import catalog, gold, scope
 from downrange.plans.dataset import Dataset
 from downrange.plans.source import SAMPLE_SIZE
@@ -74,7 +74,18 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: load.adopt_bronze(data.bronze, warehouse),
     )
     load.audited_load(data.tables.locate("staged_launches"), warehouse)
-    return build.refresh_fact(warehouse.bronze.read(), data.classes, warehouse, loaded=data.staged)
+    return refresh.refresh_fact(warehouse.bronze.read(), data.classes, warehouse)
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and gold, load the staged rows, and list each key that the refresh changes."""
+    data = Dataset(spark, data_dir)
+    warehouse, curated = data.workspace, (data.classes, data.configs, data.lookups)
+    load.adopt_bronze(data.bronze, warehouse)
+    revision = load.revision_of(warehouse.bronze.marker())
+    build.build_gold(build.build_silver(data.bronze, warehouse, revision), *curated, warehouse)
+    load.audited_load(data.tables.locate("staged_launches"), warehouse)
+    return refresh.refresh_warehouse(*curated, warehouse)
 
 
 def config_family_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

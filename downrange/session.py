@@ -14,8 +14,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An object that repeats a key is still JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Page bodies are about 100 KB each, so the usual 4096 rows would take 400 MB per task.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streams remember every launch id that they have seen, which does not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -4,9 +4,10 @@ With it, a wrong number can be traced to the source or to the code, and a new co
 download. Pages are packed into Parquet, as a file per page would mean a billion files at 100 TB.
 """
 
-from secrets import randbits
+import math
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange import schemas
@@ -14,10 +15,15 @@ from downrange.functions.page_names import ingest_date_of
 from downrange.layers.pages import parse_pages
 from downrange.operators.dedupe import first_per_key
 from downrange.operators.metrics import measure
+from downrange.operators.upsert import size_up
 from downrange.sources import filesystem
-from downrange.sources.tables import empty_frame
+from downrange.sources.tables import Log, empty_frame, read_wide_rows
+
+# About 200 MB of JSON.
+PAGES_PER_FILE = 2000
 
 _SCHEMA = f"{schemas.LANDINGS}, records bigint, defect string, shelf string, ingest_date string"
+_ARRIVAL = ["source_file", "landed_at"]
 
 
 class Archive:
@@ -33,7 +39,7 @@ class Archive:
 
     def landings(self) -> DataFrame:
         """The landings on both shelves."""
-        return self._read().select("source_file", "landed_at", "body")
+        return self._read().select(*_ARRIVAL, "body")
 
     def pages(self) -> DataFrame:
         """The archived pages, with their number of `records`."""
@@ -46,44 +52,57 @@ class Archive:
     def unseen(self, landings: DataFrame) -> DataFrame:
         """What the landings add: first sound ones of new names, and new broken ones.
 
-        Each body is parsed once and shuffled once. Of the archive, only the names under the
-        landings' own ingest dates are read.
+        Landings that are stored already are told by name and time, and never parsed. The others
+        are parsed once, and shuffled once, into the groups that become the files of their date.
         """
-        judged = parse_pages(landings).select(
-            "source_file", "landed_at", "body", "records", "defect", _slot()
-        )
-        firsts = first_per_key(judged, ["slot"], ["landed_at"])
+        landings = landings.select(*_ARRIVAL, "body", F.lit(False).alias("has_page"))
+        landings = landings.withColumn("ingest_date", ingest_date_of("source_file"))
         if self.exists():
-            dates = landings.agg(F.collect_set(ingest_date_of("source_file"))).first()[0]
-            stored = self._read().where(F.col("ingest_date").isin(dates))
-            firsts = firsts.join(stored.select(_slot()), "slot", "anti")
-        return firsts.drop("slot")
+            landings = self._not_stored(landings.drop("has_page"))
+        names = landings.groupBy("ingest_date", "source_file").count()
+        dates = names.groupBy("ingest_date").agg(F.sum("count"), F.max("count")).collect()
+
+        # A page is kept once per name, and a broken landing once per name and time.
+        moment = F.when(F.col("defect").isNotNull(), F.unix_micros("landed_at").cast("string"))
+        slot = F.concat_ws("@", "source_file", moment).alias("slot")
+        judged = parse_pages(landings).where("not has_page or defect is not null")
+        judged = judged.select(*_ARRIVAL, "body", "records", "defect", "ingest_date", slot)
+        if any(most > PAGES_PER_FILE for _, _, most in dates):
+            # One name would overfill its group, unless each task thins its landings first.
+            judged = first_per_key(judged, ["slot"], ["landed_at"])
+        files = {date: math.ceil(count / PAGES_PER_FILE) for date, count, _ in dates} or {"": 1}
+        files_of_date = F.create_map(*map(F.lit, chain(*files.items())))[F.col("ingest_date")]
+        grouped = judged.withColumn("file", F.pmod(F.xxhash64("slot"), files_of_date))
+        grouped = grouped.repartition("ingest_date", "file")
+        firsts = first_per_key(grouped, ["ingest_date", "file", "slot"], ["landed_at"])
+        return firsts.drop("file", "slot")
 
     def store(self, unseen: DataFrame) -> dict:
         """Append a result of `unseen`. After a partial append, the next call adds the rest."""
         is_sound = F.col("defect").isNull()
         shelved, readings = measure(
-            unseen.withColumns(
-                {
-                    "shelf": F.when(is_sound, "pages").otherwise("quarantine"),
-                    "ingest_date": ingest_date_of("source_file"),
-                }
-            ),
+            unseen.withColumn("shelf", F.when(is_sound, "pages").otherwise("quarantine")),
             pages_archived=F.count_if(is_sound),
             landings_quarantined=F.count("defect"),
         )
-        # With the same attempt number, a commit would also take in what a killed run left behind.
-        writer = shelved.write.option("mapreduce.job.application.attempt.id", randbits(31))
-        writer.parquet(self.path, mode="append", partitionBy=["shelf", "ingest_date"])
+        Log(self.spark, self.path).append(shelved, "shelf", "ingest_date")
         return readings()
 
+    def _not_stored(self, landings: DataFrame) -> DataFrame:
+        """The landings that are on neither shelf, and whether their name `has_page` already."""
+        stored = within_dates_of(self._read(), landings)
+        pages = stored.where("shelf = 'pages'").select("source_file", F.lit(True).alias("has_page"))
+        arrivals = landings.select(*_ARRIVAL).distinct().join(stored, _ARRIVAL, "anti")
+        new = size_up(arrivals.join(pages, "source_file", "left").fillna({"has_page": False}))
+        return within_dates_of(landings, new.rows).join(new.lookup, _ARRIVAL)
+
     def _read(self) -> DataFrame:
         if not self.exists():
             return empty_frame(self.spark, _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).parquet(self.path)
+        return read_wide_rows(self.spark, self.path, _SCHEMA)
 
 
-def _slot() -> Column:
-    """A page is kept once per name, and a broken landing once per name and time."""
-    moment = F.when(F.col("defect").isNotNull(), F.unix_micros("landed_at").cast("string"))
-    return F.concat_ws("@", "source_file", moment).alias("slot")
+def within_dates_of(pages: DataFrame, named: DataFrame) -> DataFrame:
+    """The pages of the ingest dates in `named.source_file`, by a filter that can skip folders."""
+    dates = named.agg(F.collect_set(ingest_date_of("source_file"))).first()[0]
+    return pages.where(F.col("ingest_date").isin(dates))

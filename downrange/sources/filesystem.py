@@ -40,14 +40,17 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(match.split("/")[-depth:]) for match in matches]
 
 
-def unscanned_file(files: DataFrame, scanned: int) -> str | None:
-    """If a scan lists more files than it read, the first of the empty ones that it passed over."""
-    listed = files._jdf.inputFiles()
-    if len(listed) > scanned:
-        for path in map(unquote, listed):
-            filesystem, location = _locate(files.sparkSession, path)
-            if filesystem.getFileStatus(location).getLen() == 0:
-                return path
+def count_listed(files: DataFrame) -> int:
+    """How many files a scan has listed. Their names stay in the JVM."""
+    return len(files._jdf.inputFiles())
+
+
+def first_empty(files: DataFrame) -> str | None:
+    """The first file without content among those that a scan has listed."""
+    for path in map(unquote, files._jdf.inputFiles()):
+        filesystem, location = _locate(files.sparkSession, path)
+        if filesystem.getFileStatus(location).getLen() == 0:
+            return path
     return None
 
 
@@ -62,13 +65,35 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file that appears whole or not at all."""
+    """Set the content of a small file so that readers see either all of it or what was there."""
     filesystem, location = _locate(spark, path)
+    is_local = filesystem.getUri().getScheme() == "file"
+    if is_local:
+        # Hadoop keeps a local file's checksum in a second file, which cannot change along with it.
+        filesystem = filesystem.getRaw()
     draft = location.suffix(f".{uuid.uuid4().hex}")
     stream = filesystem.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        raise FileExistsError(path)
+    if not is_local:
+        _rename_onto(spark, filesystem, draft, location)
+    elif not filesystem.rename(draft, location):
+        raise OSError(f"cannot write {path}")
+
+
+def rename(spark: SparkSession, path: str, unused_path: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    (filesystem, source), (_, target) = _locate(spark, path), _locate(spark, unused_path)
+    if filesystem.exists(target) or not filesystem.rename(source, target):
+        raise FileExistsError(unused_path)
+
+
+def _rename_onto(spark: SparkSession, filesystem, source, target) -> None:
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    context = contexts.getFileContext(filesystem.getUri(), filesystem.getConf())
+    context.rename(source, target, options)

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from downrange.functions.page_names import page_no_of
 from downrange.layers.catalog import project_configs
-from downrange.schemas import INPUT_TABLES
+from downrange.schemas import INPUT_TABLES, LANDINGS
 from downrange.sources.archive import Archive
 from downrange.sources.page_files import read_landings
 from downrange.sources.sheets import read_sheets
+from downrange.sources.tables import read_wide_rows
 
 
 def open_landings(spark: SparkSession, path: str) -> DataFrame:
     """Landed pages from Parquet, from an archive, or from a folder of JSON files."""
     if _is_parquet(path):
-        return spark.read.parquet(path).select("source_file", "landed_at", "body")
+        return read_wide_rows(spark, path, LANDINGS)
     archive = Archive(spark, path)
     return archive.landings() if archive.exists() else read_landings(spark, path)
 

@@ -1,7 +1,9 @@
 """Pages as loose JSON files, one per page, the way a downloader leaves them."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -12,10 +14,15 @@ from pyspark.sql import functions as F
 
 from downrange.functions.page_names import ingest_date_of
 from downrange.layers.pages import parse_sound_pages
+from downrange.operators.metrics import measure
 from downrange.sources import filesystem
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Spark would give each task some thirty small files, and a job would write as many tiny ones.
+_PAGES_PER_TASK = 1000
+_WRITES_AT_ONCE = 8
+
 # A name that is no safe file name, or that Spark would take for hidden, is stored percent-encoded
 # behind this prefix.
 _ENCODED = "%%"
@@ -41,37 +48,32 @@ def whole_files(
 
 def read_text_files(spark: SparkSession, folder: str, pattern: str, **options) -> DataFrame:
     """Name, modification time and text of each of the `whole_files`."""
-    files = whole_files(spark, folder, pattern, **options)
-    return files.select(file_name(), "modificationTime", F.col("content").cast("string"))
+    return _as_text(whole_files(spark, folder, pattern, **options))
 
 
 def read_landings(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Each `*.json` file under a folder as a landing, sound or not."""
-    files = read_text_files(spark, folder, "*.json", **options)
-    return files.toDF("source_file", "landed_at", "body")
+    return _as_landings(whole_files(spark, folder, "*.json", **options))
 
 
-def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each `*.json` file under a folder as a page of the declared schema.
+def scan_pages(spark: SparkSession, folder: str) -> tuple[DataFrame, Callable[[], int]]:
+    """Each `*.json` file under a folder as a page of the declared schema, and a counter of them.
 
     A broken file stops the job with an error that names it. Spark's JSON source is not strict
-    enough for that: even in FAILFAST mode, a blank file just gives no row.
+    enough for that: even in FAILFAST mode, a blank file just gives no row. Call the counter after
+    the first action on the pages. It raises for an empty file, which Spark lists but never scans.
     """
-    return parse_sound_pages(read_landings(spark, folder))
-
+    files = whole_files(spark, folder, "*.json")
+    listed = filesystem.count_listed(files)
+    tasks = max(listed // _PAGES_PER_TASK, spark.sparkContext.defaultParallelism)
+    landings, readings = measure(_as_landings(files).coalesce(tasks), files=F.count("*"))
 
-def count_page_files(spark: SparkSession, folder: str, wanted: Column) -> int:
-    """The number of page files whose `source_file` meets a condition, without opening them.
+    def count_files() -> int:
+        if listed and readings()["files"] < listed:
+            raise ValueError(f"broken page {filesystem.first_empty(files)}: empty file")
+        return listed
 
-    An empty file is an error: Spark lists it but never scans it, so nothing else would notice.
-    """
-    files = whole_files(spark, folder, "*.json")
-    names = files.select(file_name().alias("source_file"))
-    per_core = names.coalesce(spark.sparkContext.defaultParallelism)
-    scanned, matching = per_core.agg(F.count("*"), F.count_if(wanted)).first()
-    if empty := filesystem.unscanned_file(files, scanned):
-        raise ValueError(f"broken page {empty}: empty file")
-    return matching
+    return parse_sound_pages(landings), count_files
 
 
 def write_page_files(pages: DataFrame, folder: str) -> int:
@@ -86,18 +88,25 @@ def write_page_files(pages: DataFrame, folder: str) -> int:
     # Nested, so that it travels by value and executors do not need this package installed.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, ingest_date, body in zip(*batch.columns):
-                name, day = name.as_py(), f"{root}/{int(ingest_date.as_py()):08d}"
-                if _UNSAFE_NAME.search(name):
-                    name = _ENCODED + quote(name, safe="")
-                if storage.get_file_info(f"{day}/{name}").type == FileType.NotFound:
-                    storage.create_dir(day)
-                    draft = f"{day}/.{uuid4().hex}"
-                    with storage.open_output_stream(draft) as stream:
-                        stream.write(body.as_buffer())
-                    storage.move(draft, f"{day}/{name}")
-            yield pa.record_batch({"pages": [batch.num_rows]})
+
+        @cache
+        def folder_of(ingest_date: str) -> str:
+            storage.create_dir(day := f"{root}/{int(ingest_date):08d}")
+            return day
+
+        def write_file(day: str, name: str, body: pa.BinaryScalar) -> None:
+            if _UNSAFE_NAME.search(name):
+                name = _ENCODED + quote(name, safe="")
+            if storage.get_file_info(f"{day}/{name}").type == FileType.NotFound:
+                with storage.open_output_stream(draft := f"{day}/.{uuid4().hex}") as stream:
+                    stream.write(body.as_buffer())
+                storage.move(draft, f"{day}/{name}")
+
+        with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
+            for batch in batches:
+                days = map(folder_of, batch["ingest_date"].to_pylist())
+                done = pool.map(write_file, days, batch["source_file"].to_pylist(), batch["body"])
+                yield pa.record_batch({"pages": [len(list(done))]})
 
     files = pages.select(
         "source_file",
@@ -105,3 +114,11 @@ def write_page_files(pages: DataFrame, folder: str) -> int:
         F.col("body").cast("binary"),
     )
     return files.mapInArrow(write, "pages bigint").agg(F.sum("pages")).first()[0] or 0
+
+
+def _as_text(files: DataFrame) -> DataFrame:
+    return files.select(file_name(), "modificationTime", F.col("content").cast("string"))
+
+
+def _as_landings(files: DataFrame) -> DataFrame:
+    return _as_text(files).toDF("source_file", "landed_at", "body")

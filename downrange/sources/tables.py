@@ -1,25 +1,26 @@
-"""Parquet tables that a failed or stopped job cannot damage.
+"""Parquet folders that a failed or stopped job cannot damage.
 
-Plain Parquet has no transactions, and a job cannot overwrite the data it is reading. So every
-write here goes to a new folder and only counts once a marker file says that it finished. Nothing
-is ever deleted or overwritten. Each table takes one writer at a time; there is no lock, but a
-writer that finds itself overtaken gives up.
+A job cannot overwrite the data that it is reading, and half a write must never be seen. So rows go
+to a new folder, and count once the table's one marker file names it. Data is never deleted or
+overwritten. Each table takes one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Collection, Mapping
+from datetime import datetime, timezone
+from secrets import randbits, token_hex
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from downrange.operators.joins import join_lookup
 from downrange.operators.metrics import measure
 from downrange.sources import filesystem
 
-_MARKER = "_snapshot.json"
+# Spark passes over names like these, so a plain read of a table's location finds no old rows.
+_MARKER, _ROWS = "_current.json", "_rows"
+_BATCH = "_batch"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -29,208 +30,154 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The rows at a path: a `Table`, a `Log`, or plain Parquet data of a given or found schema."""
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The rows at a path: a `Table`, or plain Parquet data of a given or found schema."""
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"no table at {path}")
-    if filesystem.find(spark, path, "snapshot=*"):
+    if any(filesystem.exists(spark, f"{path}/{name}") for name in (_MARKER, _ROWS)):
         return Table(spark, path).read()
-    if Log(spark, path).exists():
-        return Log(spark, path).read()
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path).drop(_BATCH)
 
 
-class Overtaken(RuntimeError):
-    """Another writer changed the table first. The write has no effect and can be repeated."""
+def read_wide_rows(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Parquet data with rows of some 100 KB, of which Spark's usual 4096 at once would not fit."""
+    # A scan takes its batch size from the session that opened it, so no other scan is affected.
+    opener = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    opener.conf.set("spark.sql.parquet.columnarReaderBatchSize", "512")
+    rows = (opener.read.schema(schema) if schema else opener.read).parquet(path)
+    return empty_frame(spark, rows.schema).limit(0).union(rows)
 
 
-class Snapshot(NamedTuple):
-    """One state of a table: the folders or files that hold its rows, and what its writer noted.
+class Marker(NamedTuple):
+    """A table's columns, the folders that hold its rows, and what its writer noted."""
 
-    `id` changes whenever the content does.
-    """
-
-    id: str
     schema: dict
-    parts: list[str]
+    folders: list[str]
     note: dict
 
+    def split(self, partitions: Collection[int | None]) -> tuple["Marker", list[str]]:
+        """The part of the table with these integer partition values, and the other folders."""
+        names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        chosen = [folder for folder in self.folders if folder.rpartition("=")[2] in names]
+        return self._replace(folders=chosen), sorted(set(self.folders) - set(chosen))
+
 
 class Table:
-    """A table that is replaced whole or in parts. If it is partitioned, a part is a partition."""
+    """A table that is replaced whole or by partition.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    `partition_value` computes the column `partition_by` for tables whose rows do not have it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        partition_value: Column | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
-
-    def snapshot(self) -> Snapshot | None:
-        """The last state that was written to its end."""
-        finished = self._numbers(f"snapshot=*/{_MARKER}")
-        if not finished:
-            return None
-        marker = f"{self.path}/snapshot={max(finished)}/{_MARKER}"
-        return Snapshot(**json.loads(filesystem.read_text(self.spark, marker)))
+        self._derived = {} if partition_value is None else {partition_by: partition_value}
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return self.snapshot() is not None
+        """Whether any write has been published."""
+        return filesystem.exists(self.spark, f"{self.path}/{_MARKER}")
+
+    def marker(self) -> Marker:
+        """The published state."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table at {self.path}")
+        return Marker(**json.loads(filesystem.read_text(self.spark, f"{self.path}/{_MARKER}")))
 
     def note(self) -> dict:
         """What the last writer noted and measured; empty for an absent table."""
-        snapshot = self.snapshot()
-        return snapshot.note if snapshot else {}
-
-    def partitions(self, values: Collection[int | None]) -> list[str]:
-        """The parts that hold the given values of an integer partition column."""
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in values}
-        return [part for part in self._current().parts if part.rpartition("=")[2] in wanted]
-
-    def superseded(self) -> list[str]:
-        """The older snapshot folders in which no current row lies, and which may be removed."""
-        in_use = set(map(_snapshot_number, self._current().parts))
-        latest = max(self._numbers(f"snapshot=*/{_MARKER}"))
-        unused = sorted(self._numbers("snapshot=*") - in_use)
-        return [f"snapshot={number}" for number in unused if number < latest]
-
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all parts or of some. Later writes do not change them."""
-        snapshot = self._current()
-        schema = StructType.fromJson(snapshot.schema)
-        paths = [f"{self.path}/{part}" for part in (snapshot.parts if parts is None else parts)]
-        if not paths:
+        return self.marker().note if self.exists() else {}
+
+    def read(self, marker: Marker | None = None) -> DataFrame:
+        """The published rows, or those of another marker. Later writes do not change them."""
+        marker = marker or self.marker()
+        schema, root = StructType.fromJson(marker.schema), f"{self.path}/{_ROWS}"
+        if not marker.folders:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*(f"{root}/{name}" for name in marker.folders)).select(*schema.names)
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partition values that occur among some rows."""
+        values = rows.withColumns(self._derived).select(self.partition_by).distinct()
+        return [value for (value,) in values.collect()]
 
     def create(self, schema: str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._publish(self._new_folder(), StructType.fromDDL(schema), [], {})
+            self.publish(Marker(StructType.fromDDL(schema).jsonValue(), [], {}))
 
-    def amend(self, schema: StructType, note: Mapping) -> dict:
-        """Keep all rows, but take a new note and a schema that may have more columns."""
-        return self._publish(self._new_folder(), schema, self._current().parts, dict(note))
-
-    def replace(
+    def write(
         self,
         rows: DataFrame,
         *,
-        parts: Collection[str] | None = None,
-        based_on: Snapshot | None = None,
+        keep: Collection[str] = (),
         note: Mapping | None = None,
         metrics: Mapping[str, Column] | None = None,
-    ) -> dict:
-        """Put `rows` in the place of the whole table, or of the listed parts only.
+    ) -> Marker:
+        """Write a new folder, and return the marker for it and the folders to `keep`, unpublished.
 
-        `based_on` is the state that the rows were derived from, which must still be current.
-        `metrics` are aggregates taken while the rows are written; they may use helper columns
-        named `_...`, which are not stored. They are saved with the note in the same atomic step
-        as the rows, and both are returned.
+        `metrics` are aggregates that are taken while writing and added to the note. They may use
+        helper columns named `_...`, which are not stored.
         """
-        kept = [] if parts is None else sorted(set(self._current().parts) - set(parts))
+        helpers = [name for name in rows.columns if name.startswith("_")]
+        schema = rows.drop(*helpers).schema.toNullable().jsonValue()
         if self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by)
+            rows = rows.withColumns(self._derived).hint("rebalance", self.partition_by)
         rows, readings = measure(rows, **(metrics or {}))
-        rows = rows.drop(*(name for name in rows.columns if name.startswith("_")))
-        folder = self._new_folder()
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
-        if based_on and based_on.id != self._current().id:
-            raise Overtaken(f"another writer changed {self.path}")
-        note = {**(note or {}), **readings()}
-        return self._publish(folder, rows.schema, kept + self._parts_in(folder), note)
-
-    def _parts_in(self, folder: str) -> list[str]:
-        if self.partition_by is None:
-            return [folder]
-        return filesystem.find(self.spark, self.path, f"{folder}/{self.partition_by}=*")
-
-    def _publish(self, folder: str, schema: StructType, parts: list[str], note: dict) -> dict:
-        if max(self._numbers(f"snapshot=*/{_MARKER}"), default=0) >= _snapshot_number(folder):
-            raise Overtaken(f"another writer changed {self.path}")
-        previous, content = self.snapshot(), (schema.toNullable().jsonValue(), parts)
-        unchanged = previous and (previous.schema, previous.parts) == content
-        snapshot = Snapshot(previous.id if unchanged else uuid.uuid4().hex, *content, note)
-        marker = f"{self.path}/{folder}/{_MARKER}"
-        filesystem.write_text(self.spark, marker, json.dumps(snapshot._asdict()))
-        return note
-
-    def _current(self) -> Snapshot:
-        if snapshot := self.snapshot():
-            return snapshot
-        raise FileNotFoundError(f"no table at {self.path}")
-
-    def _new_folder(self) -> str:
-        return f"snapshot={max(self._numbers('snapshot=*'), default=0) + 1}"
-
-    def _numbers(self, pattern: str) -> set[int]:
-        return set(map(_snapshot_number, filesystem.find(self.spark, self.path, pattern)))
-
-
-class KeyedTable(Table):
-    """A table for upserts. Its parts are single files, so a merge rewrites as little as it can."""
-
-    def __init__(self, spark: SparkSession, path: str, key: str):
-        super().__init__(spark, path)
-        self.key = key
-
-    def files_holding(self, rows: DataFrame, *, broadcast: bool) -> list[str]:
-        """The files in which the keys of `rows` are stored, from a scan of the key column."""
-        files = self._current().parts
-        if not files:
-            return []
-        keys, located = rows.select(self.key), self.read().select(self.key, "_metadata.file_name")
-        found = join_lookup(located, F.broadcast(keys) if broadcast else keys, [self.key], "semi")
-        names = set(found.agg(F.collect_set("file_name")).first()[0])
-        return [file for file in files if file.rpartition("/")[2] in names]
-
-    def compact(self) -> None:
-        """Rewrite the table, which packs the small files of many merges together."""
-        current = self._current()
-        self.replace(self.read(current.parts), based_on=current, note=current.note)
-
-    def _parts_in(self, folder: str) -> list[str]:
-        return filesystem.find(self.spark, self.path, f"{folder}/*.parquet")
+        root = f"{self.path}/{_ROWS}"
+        folders = [f"write={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{token_hex(8)}"]
+        rows.drop(*helpers).write.parquet(f"{root}/{folders[0]}", partitionBy=self.partition_by)
+        if self.partition_by:
+            folders = filesystem.find(self.spark, root, f"{folders[0]}/{self.partition_by}=*")
+        return Marker(schema, sorted([*keep, *folders]), {**(note or {}), **readings()})
+
+    def publish(self, marker: Marker) -> None:
+        """Make a marker the table's state, in one step."""
+        filesystem.write_text(self.spark, f"{self.path}/{_MARKER}", json.dumps(marker._asdict()))
+
+    def replace(self, rows: DataFrame, **options) -> dict:
+        """`write` and `publish`, returning the note."""
+        marker = self.write(rows, **options)
+        self.publish(marker)
+        return marker.note
 
 
 class Log:
-    """An append-only table of named entries. Appending a name again changes nothing."""
+    """A plain Parquet table that only grows, either by `append` or by `append_once`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._schema_file = f"{self.path}/_schema.json"
 
     def exists(self) -> bool:
-        """Whether the log has been created."""
-        return filesystem.exists(self.spark, self._schema_file)
+        """Whether the table has been created."""
+        return filesystem.exists(self.spark, self.path)
 
-    def create(self, schema: StructType | str) -> None:
-        """Create the log without rows, unless it exists."""
+    def create(self, schema: str) -> None:
+        """Create the table without rows, unless it exists."""
         if not self.exists():
-            declared = empty_frame(self.spark, schema).schema
-            filesystem.write_text(self.spark, self._schema_file, declared.json())
-
-    def append(self, rows: DataFrame, entry: str) -> None:
-        """Add `rows` under the name `entry`, unless an earlier attempt finished doing so."""
-        self.create(rows.schema)
-        if not self._finished(entry):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/entry={entry}/attempt={uuid.uuid4().hex}")
-
-    def read(self) -> DataFrame:
-        """The rows of all finished entries."""
-        declared = json.loads(filesystem.read_text(self.spark, self._schema_file))
-        schema = StructType.fromJson(declared)
-        folders = self._finished("*")
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _finished(self, entry: str) -> list[str]:
-        markers = filesystem.find(self.spark, self.path, f"entry={entry}/attempt=*/_SUCCESS")
-        return [f"{self.path}/{marker.removesuffix('/_SUCCESS')}" for marker in markers]
-
-
-def _snapshot_number(path: str) -> int:
-    return int(path.partition("/")[0].removeprefix("snapshot="))
+            self.append(empty_frame(self.spark, schema))
+
+    def append(self, rows: DataFrame, *partition_by: str) -> None:
+        """Add files. Each appears whole, but a stop may come between two of them."""
+        # With the same attempt number, a commit would also take in what a killed run left behind.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", randbits(31))
+        writer.parquet(self.path, mode="append", partitionBy=list(partition_by) or None)
+
+    def append_once(self, rows: DataFrame, batch: str) -> None:
+        """Add all rows of a named batch in one step, unless an earlier attempt has done so."""
+        folder, draft = f"{self.path}/{_BATCH}={batch}", f"{self.path}/_draft-{token_hex(8)}"
+        if not filesystem.exists(self.spark, folder):
+            rows.write.parquet(draft)
+            filesystem.rename(self.spark, draft, folder)
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """All rows. With a `schema`, a table that has no file yet is read as empty."""
+        return read_table(self.spark, self.path, schema)

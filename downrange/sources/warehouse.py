@@ -1,12 +1,14 @@
 """A folder of tables, addressed by name."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from downrange import schemas
+from downrange.functions.times import parse_instant, utc_year
 from downrange.session import configure
 from downrange.sources import filesystem
 from downrange.sources.archive import Archive
-from downrange.sources.tables import KeyedTable, Log, Table, read_table
+from downrange.sources.tables import Log, Table, read_table, read_wide_rows
 
 
 class Warehouse:
@@ -30,9 +32,10 @@ class Warehouse:
         """An append-only table."""
         return Log(self.spark, self.path(name))
 
-    def launch_table(self, name: str) -> KeyedTable:
-        """A table that is upserted by launch id."""
-        return KeyedTable(self.spark, self.path(name), "launch_id")
+    def launch_table(self, name: str) -> Table:
+        """Launches as text, by launch year: most revisions concern a few recent years."""
+        year = utc_year(parse_instant(F.col("net")))
+        return Table(self.spark, self.path(name), "launch_year", year)
 
     @property
     def archive(self) -> Archive:
@@ -40,7 +43,7 @@ class Warehouse:
         return Archive(self.spark, self.path("archive"))
 
     @property
-    def bronze(self) -> KeyedTable:
+    def bronze(self) -> Table:
         """The loaded launches."""
         return self.launch_table("bronze_launches")
 
@@ -54,11 +57,24 @@ class Warehouse:
         """The rows that loads set aside."""
         return self.log("rejected_rows")
 
+    def revised(self, revision: int) -> Log:
+        """The ids of the launches that one revision of bronze added or changed."""
+        return self.log(f"revised_launches/revision={revision}")
+
+    @property
+    def silver(self) -> Table:
+        """The typed launches, by launch year."""
+        return Table(self.spark, self.path("silver_launches"), "launch_year", utc_year("net"))
+
     @property
     def fact(self) -> Table:
         """The gold fact table, by launch year."""
         return self.table("fact_launches", partition_by="launch_year")
 
+    def dimension(self, name: str) -> Table:
+        """One of the tables that describe the fact's keys."""
+        return self.table(f"dim_{name}")
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as read back."""
         table = self.table(name)
@@ -75,4 +91,6 @@ class Warehouse:
         path = self.locate(name)
         if path == self.archive.path:
             return self.archive.landings()
+        if name == "launch_pages" and filesystem.exists(self.spark, path):
+            return read_wide_rows(self.spark, path, schemas.LANDINGS)
         return read_table(self.spark, path, schemas.INPUT_TABLES.get(name))

@@ -6,6 +6,7 @@ Neither has a watermark, because a page can land again and a launch can be revis
 import time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from downrange.jobs.load import append_audit, create_tables, merge_into_bronze
@@ -28,7 +29,7 @@ def resumable_ingest(landings: DataFrame, warehouse: Warehouse) -> DataStreamWri
     def ingest(batch: DataFrame, batch_key: str) -> None:
         unseen = materialize(warehouse.archive.unseen(batch))
         records = flatten_pages(parse_pages(unseen.where("defect is null")))
-        warehouse.log("flat_records").append(records.select(*FLAT_COLUMNS, "pos"), batch_key)
+        warehouse.log("flat_records").append_once(records.select(*FLAT_COLUMNS, "pos"), batch_key)
         warehouse.archive.store(unseen)
 
     return for_each_batch(landings, warehouse, "page_ingest", ingest)
@@ -44,6 +45,10 @@ def incremental_upsert(staged: DataFrame, warehouse: Warehouse) -> DataStreamWri
     create_tables(warehouse)
 
     def load(batch: DataFrame, batch_key: str) -> None:
+        # Only a batch that comes again after its merge can be on record, so only it has to look.
+        was_merged = warehouse.bronze.note().get("run_id") == batch_key
+        if was_merged and warehouse.audit.read().where(F.col("run_id") == batch_key).first():
+            return
         started = time.time()
         counts = merge_into_bronze(batch, warehouse, batch_key, required=(KEY, VERSION))
         append_audit(warehouse, batch_key, started, "staged stream", counts, "success")

@@ -15,7 +15,6 @@ from downrange.layers.catalog import enrich_configs
 from downrange.layers.pages import parse_pages
 from downrange.layers.scope import market_launches
 from downrange.layers.silver import to_silver
-from downrange.operators.dedupe import first_per_key
 from downrange.operators.profiling import sum_or_zero
 from downrange.operators.upsert import size_up
 from downrange.session import materialize
@@ -79,17 +78,17 @@ def load_health(audit: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def unclassified_alerts(
     staged: DataFrame, warehouse: Warehouse, classes: DataFrame, configs: DataFrame
 ) -> DataStreamWriter:
-    """Append to `unclassified_alerts` once per vehicle that has no classification row."""
-    alerts = warehouse.log("unclassified_alerts")
-
-    def raise_alerts(batch: DataFrame, batch_key: str) -> None:
-        sightings = to_bronze(batch.select("config_id", "launch_id", "source_file"))
-        order = ["source_file", F.asc_nulls_last("launch_id")]
-        vehicles = first_per_key(sightings.where("config_id is not null"), ["config_id"], order)
-        vehicles = vehicles.join(classes, "config_id", "anti")
-        if alerts.exists():
-            vehicles = vehicles.join(alerts.read(), "config_id", "anti")
-        described = enrich_configs(vehicles, configs, "id", "name", "leo_capacity").selectExpr(
+    """Append to `unclassified_alerts` once per vehicle that has no classification row.
+
+    The stream's state remembers the reported vehicles, so no batch reads earlier alerts.
+    """
+    sightings = to_bronze(staged.select("config_id", "launch_id", "source_file"))
+    unclassified = sightings.where("config_id is not null").join(classes, "config_id", "anti")
+
+    def raise_alerts(vehicles: DataFrame, batch_key: str) -> None:
+        # The state is saved only if the batch is computed, also when its alerts are stored already.
+        described = enrich_configs(materialize(vehicles), configs, "id", "name", "leo_capacity")
+        alerts = described.selectExpr(
             "config_id",
             "id is not null as in_catalog",
             "name as catalog_name",
@@ -97,9 +96,10 @@ def unclassified_alerts(
             "launch_id",
             "source_file",
         )
-        alerts.append(described, batch_key)
+        warehouse.log("unclassified_alerts").append_once(alerts, batch_key)
 
-    return for_each_batch(staged, warehouse, "unclassified_alerts", raise_alerts)
+    first_seen = unclassified.dropDuplicates(["config_id"])
+    return for_each_batch(first_seen, warehouse, "unclassified_alerts", raise_alerts)
 
 
 def provider_scoreboard(
@@ -117,21 +117,20 @@ def provider_scoreboard(
     newest.create(schemas.BRONZE)
 
     def revise(batch: DataFrame, batch_key: str) -> None:
-        note = {"batch": batch_key}
-        if newest.note() == note:
+        before, note = newest.marker(), {"batch": batch_key}
+        if before.note == note:
             return
-        offered, _, is_small = size_up(newest_rows(to_bronze(batch.select(*schemas.FLAT_COLUMNS))))
-        files = newest.files_holding(offered, broadcast=is_small)
-        stored, lookup = newest.read(files), F.broadcast(offered) if is_small else offered
-        rivals = materialize(stored.join(lookup, "launch_id", "semi"))
-        winners = materialize(newest_rows(rivals.union(offered)))
+        offered = size_up(newest_rows(to_bronze(batch.select(*schemas.FLAT_COLUMNS))))
+        rivals = materialize(newest.read(before).join(offered.lookup, "launch_id", "semi"))
+        winners = materialize(newest_rows(rivals.union(offered.rows)))
         if board.note() != note:
             points = _points(winners, rivals, classes)
             if board.exists():
                 points = points.union(board.read())
             board.replace(_add_up(points), note=note)
-        unchallenged = stored.join(lookup, "launch_id", "anti")
-        newest.replace(unchallenged.union(winners), parts=files, note=note)
+        touched, untouched = before.split(newest.partitions_of(rivals.union(winners)))
+        unchallenged = newest.read(touched).join(offered.lookup, "launch_id", "anti")
+        newest.replace(unchallenged.union(winners), keep=untouched, note=note)
 
     return for_each_batch(staged, warehouse, "provider_scoreboard", revise)
 

@@ -4,13 +4,15 @@ import pytest
 
 from downrange import schemas
 from downrange.analysis.quality import unmatched_keys
-from downrange.jobs import build
+from downrange.jobs import build, load, refresh
 from downrange.layers import gold
 from downrange.layers.scope import market_scope
 from downrange.layers.silver import precision_gate, silver_launches
 from downrange.plans.dataset import Dataset
 from downrange.sources import filesystem
-from tests.support import assert_same_rows, flat_rows, frame, launch, rows_of, run_sql
+from downrange.sources.tables import Table
+from downrange.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, flat_rows, frame, launch, plan_of, rows_of, run_sql
 
 
 @pytest.fixture
@@ -79,22 +81,74 @@ def test_a_refresh_equals_a_rebuild_and_survives_a_stop(spark, classes, warehous
     before = flat_rows(spark, steady, flown_in(2020, "slips"), flown_in(None, "dated"))
     after = flat_rows(spark, steady, flown_in(2021, "slips"), flown_in(2021, "dated"))
     warehouse.fact.replace(fact_of(before))
-    steady_parts = warehouse.fact.partitions([2019])
+    steady_year, _ = warehouse.fact.marker().split([2019])
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(filesystem, "write_text", lambda *_: 1 / 0)
-        build.refresh_fact(after, classes, warehouse)
+        refresh.refresh_fact(after, classes, warehouse)
     assert_same_rows(warehouse.fact.read(), fact_of(before))
 
-    assert rows_of(build.refresh_fact(after, classes, warehouse)) == [
+    assert rows_of(refresh.refresh_fact(after, classes, warehouse)) == [
         (None, 1, 0, 1, 0, True),
         (2019, 1, 1, 0, 0, False),
         (2020, 1, 0, 1, 0, True),
         (2021, 0, 2, 0, 2, True),
     ]
     assert_same_rows(warehouse.fact.read(), fact_of(after))
-    assert warehouse.fact.partitions([2019]) == steady_parts
-    assert build.refresh_fact(after, classes, warehouse).where("rewritten").isEmpty()
+    assert warehouse.fact.marker().split([2019])[0] == steady_year
+    assert refresh.refresh_fact(after, classes, warehouse).where("rewritten").isEmpty()
+
+
+def test_all_tables_are_refreshed_together_or_not_at_all(
+    spark, odd_dir, tmp_path, classes, warehouse, monkeypatch
+):
+    data, rebuilt = Dataset(spark, odd_dir), Warehouse(spark, str(tmp_path / "rebuilt"))
+    names = ["silver_launches", "fact_launches", *(f"dim_{name}" for name in gold.DIMENSION_KEYS)]
+    reclassified = classes.replace("orbital", "suborbital")
+
+    def build_all(target, classes):
+        launches = build.build_silver(warehouse.bronze.read(), target, built_from=0)
+        build.build_gold(launches, classes, data.configs, data.lookups, target)
+
+    def run_refresh():
+        return refresh.refresh_warehouse(reclassified, data.configs, data.lookups, warehouse)
+
+    stored = [flown_in(2019, "steady"), flown_in(2020, "moves") | {"pad_id": "1"}]
+    load.adopt_bronze(flat_rows(spark, *stored), warehouse)
+    build_all(warehouse, classes)
+    built = [warehouse.table(name).marker() for name in names]
+    moved = flown_in(2020, "moves") | {"pad_id": "2", "last_updated": "2026-02-01T00:00:00Z"}
+    load.audited_load(flat_rows(spark, moved), warehouse)
+    newcomer = flat_rows(spark, launch("new", net="2020-06-02T00:00:00Z", provider_id="7"))
+    load.audited_load(newcomer.selectExpr("*", "'Earth' as celestial_body"), warehouse)
+
+    date_dimension, publish = gold.date_dimension, Table.publish
+    with monkeypatch.context() as patch, pytest.raises(build.BrokenStarSchema):
+        patch.setattr(gold, "date_dimension", lambda launches: date_dimension(launches).limit(0))
+        run_refresh()
+    assert [warehouse.table(name).marker() for name in names] == built
+
+    def stop_at_the_fact(table, marker):
+        if table.path == warehouse.fact.path:
+            raise InterruptedError
+        publish(table, marker)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "publish", stop_at_the_fact)
+        run_refresh()
+    assert rows_of(run_refresh()) == [
+        ("fact", "moves", "changed"),
+        ("fact", "new", "added"),
+        ("fact", "steady", "changed"),
+        ("silver", "moves", "changed"),
+        ("silver", "new", "added"),
+    ]
+    build_all(rebuilt, reclassified)
+    for name in names:
+        assert_same_rows(warehouse.read(name), rebuilt.read(name))
+    assert run_refresh().isEmpty()
+    plan = plan_of(Dataset(spark, warehouse.root).launches.select("pad_id"))
+    assert "Exchange" not in plan and "ReadSchema: struct<pad_id:bigint>" in plan
 
 
 def test_violating_rows_are_kept_for_inspection(spark, odd_dir, classes, warehouse):

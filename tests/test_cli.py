@@ -7,6 +7,7 @@ import pytest
 from downrange import schemas
 from downrange.cli import main
 from downrange.plans.dataset import Dataset
+from downrange.sources.sheets import load_seed
 from tests.support import page_body, plan_of, rows_of
 
 
@@ -61,12 +62,16 @@ def test_from_downloaded_files_to_a_maintained_warehouse(spark, tmp_path, run):
     assert "failure" in run("sql --data @/w --statement", "SELECT outcome FROM stg_launches")
     assert "bronze_launches" not in plan_of(Dataset(spark, f"{tmp_path}/w").launches)
 
-    revision = page_body(record("b", 2022, 77, "2026-02-01T00:00:00Z"))
+    egret = {"rocket": {"configuration": {"id": 8, "name": "Egret"}}}
+    revision = page_body(record("b", 2022, 77, "2026-02-01T00:00:00Z") | egret)
     (tmp_path / "raw/launches_20260201_page001.json").write_text(revision)
-    report = json.loads(run("backfill --landings @/raw --warehouse @/w --since 20260201"))
+    report = json.loads(run("backfill --landings @/raw --warehouse @/w"))
     assert (report["rows_in_source"], report["rows_updated"]) == (1, 1)
     assert rows_of(Dataset(spark, f"{tmp_path}/w").launches, "status_id") == [(4,), (77,)]
-    run("refresh --warehouse @/w --loaded @/w/staged_launches")
+    run("worksheet --data @/w --output @/second")
+    assert rows_of(load_seed(spark, f"{tmp_path}/second"), "config_id") == [("7",), ("8",)]
+    run("refresh --warehouse @/w")
+    assert "bronze_launches" not in plan_of(Dataset(spark, f"{tmp_path}/w").launches)
     fact = Dataset(spark, f"{tmp_path}/w").tables.fact.read()
     assert rows_of(fact, "launch_year") == [(2020,), (2022,)]
     assert "status_in_lookup (1)" in run("check --warehouse @/w", exit_code=1)
@@ -77,9 +82,7 @@ def test_each_ingest_step_runs_alone(run):
     assert json.loads(run("unpack --archive @/archive --output @/files")) == {"pages": 1}
     assert json.loads(run("flatten --archive @/files --staging @/staging"))["rows"] == 2
     assert json.loads(run("load --source @/staging --warehouse @/w"))["rows_inserted"] == 2
-    assert json.loads(run("compact --warehouse @/w")) == {"files": 1}
     assert json.loads(run("reflatten --archive @/archive --output @/earth"))["from_earth"] == 2
-    assert json.loads(run("locate --table @/earth"))["current"] == ["snapshot=1"]
 
 
 def test_a_stream_picks_up_only_new_json_files(spark, tmp_path, run):

@@ -1,10 +1,13 @@
 """Archiving, flattening and backfilling. The broken page bodies are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from downrange.jobs import ingest
+from downrange.session import session_settings
 from downrange.sources.page_files import scan_pages, write_page_files
-from tests.support import landing, landings, page_body, rows_of
+from tests.support import landing, landings, page_body, plan_of, rows_of
 
 CUT_OFF = '{"count": 1, "results": [{"id": "a"'
 
@@ -30,6 +33,29 @@ def test_the_archive_keeps_the_first_sound_landing_for_good(spark, warehouse):
     ]
 
 
+def test_many_tasks_write_one_file_for_each_small_date(spark, warehouse, like_a_cluster):
+    pages = (landing(n, page_body(), date=f"2026010{day}") for day in range(5) for n in range(99))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        unseen = warehouse.archive.unseen(landings(spark, *pages))
+        assert plan_of(unseen).count("Exchange") == 1
+        warehouse.archive.store(unseen)
+    assert len(list(Path(warehouse.archive.path).rglob("*.parquet"))) == 5
+
+
+def test_a_busy_date_is_split_and_a_busy_name_is_thinned(
+    spark, warehouse, like_a_cluster, monkeypatch
+):
+    monkeypatch.setattr("downrange.sources.archive.PAGES_PER_FILE", 10)
+    again = (landing(1, page_body({"id": minute}), minute) for minute in range(1, 30))
+    unseen = warehouse.archive.unseen(
+        landings(spark, *again, *(landing(n, page_body()) for n in range(60)))
+    )
+    assert plan_of(unseen).count("Exchange") == 2
+    warehouse.archive.store(unseen)
+    assert rows_of(warehouse.archive.pages(), "records") == [(0,)] * 60
+    assert 1 < len(list(Path(warehouse.archive.path).rglob("*.parquet"))) <= 9
+
+
 def test_the_unfinished_files_of_a_killed_run_never_join_the_archive(spark, warehouse):
     pages = landings(spark, landing(1, page_body()))
     leftover = f"{warehouse.archive.path}/_temporary/0/task_1/shelf=pages/ingest_date=20260101"
@@ -43,7 +69,8 @@ def test_any_feed_name_survives_the_trip_through_files(spark, tmp_path):
     names = sorted(f"{feed}_20260101_page001.json" for feed in feeds)
     pages = (landing(1, page_body()) | {"source_file": name} for name in names)
     write_page_files(landings(spark, *pages), str(tmp_path))
-    assert rows_of(scan_pages(spark, str(tmp_path)), "source_file") == [(name,) for name in names]
+    scanned, _ = scan_pages(spark, str(tmp_path))
+    assert rows_of(scanned, "source_file") == [(name,) for name in names]
 
 
 def test_unpacked_pages_are_byte_for_byte_and_never_overwritten(spark, tmp_path):
@@ -62,10 +89,9 @@ def test_flatten_reads_missing_paths_as_null_and_keeps_repeats(spark, tmp_path,
     ]
     (tmp_path / "a+b c%_20260811_page001.json").write_text(page_body(*records))
     (tmp_path / "launches_20260811_page002.json").write_text(page_body())
-    (tmp_path / "launches_20260101_page001.json").write_text(page_body({"id": "earlier"}))
     (tmp_path / "state.txt").write_text("not a page")
     staging = warehouse.table("staged_launches")
-    report = ingest.flatten_to_staging(spark, str(tmp_path), staging, since="20260811")
+    report = ingest.flatten_to_staging(spark, str(tmp_path), staging)
     assert report == {"files": 2, "rows": 4, "distinct_launches": 2}
     assert rows_of(staging.read(), "launch_id", "mission_id", "orbit_name", "net") == [
         (None, None, None, None),
@@ -124,10 +150,17 @@ def test_a_backfill_can_be_resumed_and_repeated(tmp_path, warehouse, monkeypatch
     assert (warehouse.archive.quarantine().count(), warehouse.audit.read().count()) == (1, 2)
 
 
-def test_bad_settings_are_refused_before_anything_is_written(tmp_path, odd_dir, warehouse):
+def test_a_late_page_is_loaded_whatever_the_date_in_its_name(spark, warehouse):
+    punctual = landing(1, page_body({"id": "a"}), date="20260201")
+    late = landing(7, page_body({"id": "b"}), minute=99_999, date="20250101")
+    runs = [[punctual], [punctual, late], [punctual, late]]
+    reports = [ingest.backfill(landings(spark, *seen), warehouse) for seen in runs]
+    assert [(run["files"], run["rows_inserted"]) for run in reports] == [(1, 1), (1, 1), (0, 0)]
+    assert rows_of(warehouse.bronze.read(), "launch_id") == [("a",), ("b",)]
+
+
+def test_bad_settings_are_refused_before_anything_is_written(tmp_path, warehouse):
     for landing_path in (str(tmp_path / "absent"), str(tmp_path), " "):
         with pytest.raises((FileNotFoundError, ValueError)):
             ingest.backfill(landing_path, warehouse)
-    with pytest.raises(ValueError, match="yyyyMMdd"):
-        ingest.backfill(odd_dir, warehouse, since="2026-08-11")
     assert list(tmp_path.iterdir()) == []

@@ -10,6 +10,7 @@ from downrange.functions.times import parse_instant
 from downrange.jobs.load import LoadFailed, adopt_bronze, audited_load, load_by_ingest_date
 from downrange.layers.bronze import to_bronze
 from downrange.operators import upsert
+from downrange.sources import filesystem
 from tests.support import flat_rows, frame, launch, rows_of
 
 
@@ -44,22 +45,36 @@ def test_only_new_keys_and_newer_versions_change_bronze(
     ]
     assert json.loads(warehouse.rejected.read().first().row_json)["name"] == "new"
 
-    loaded = warehouse.bronze.snapshot()
+    loaded = warehouse.bronze.marker()
     assert counts(audited_load(source, warehouse)) == (9, 0, 0)
-    assert warehouse.bronze.snapshot()._replace(note=loaded.note) == loaded
+    assert warehouse.bronze.marker()._replace(note=loaded.note) == loaded
 
 
-def test_only_files_with_a_revised_launch_are_rewritten(spark, warehouse):
-    def load(*rows) -> set[str]:
+def test_only_the_years_that_a_launch_leaves_or_enters_are_rewritten(spark, warehouse):
+    def load(version: str, **years: int) -> set[str]:
+        rows = (launch(key, version, net=f"{year}-06-01T00:00:00Z") for key, year in years.items())
         audited_load(flat_rows(spark, *rows), warehouse)
-        return set(warehouse.bronze.snapshot().parts)
+        return set(warehouse.bronze.marker().folders)
 
-    history = load(launch("old", "t1"))
-    appended = load(launch("old", "t1"), launch("recent", "t1"))
-    revised = load(launch("old", "t1"), launch("recent", "t2"))
-    assert history < appended and appended & revised == history
+    before, after = load("t1", old=1999, slips=2020, stays=2020), load("t2", slips=2021)
+    assert [folder.rpartition("=")[2] for folder in before & after] == ["1999"]
     versions = rows_of(warehouse.bronze.read(), "launch_id", "last_updated")
-    assert versions == [("old", "t1"), ("recent", "t2")]
+    assert versions == [("old", "t1"), ("slips", "t2"), ("stays", "t1")]
+
+
+def test_a_load_looks_at_no_more_paths_than_the_one_before(spark, warehouse, monkeypatch):
+    locate, find, seen = filesystem._locate, filesystem.find, []
+    monkeypatch.setattr(filesystem, "_locate", lambda *at: seen.append(at[1]) or locate(*at))
+    monkeypatch.setattr(filesystem, "find", lambda *at: seen.extend(found := find(*at)) or found)
+
+    def paths_of_load(version: str) -> int:
+        seen.clear()
+        audited_load(flat_rows(spark, launch("a", version)), warehouse)
+        return len(seen)
+
+    _, second, third = map(paths_of_load, ("t1", "t2", "t3"))
+    assert second == third
+    assert spark.read.parquet(warehouse.audit.path).count() == 3
 
 
 def test_a_failed_load_is_audited_and_reported_and_changes_nothing(spark, tmp_path, warehouse):

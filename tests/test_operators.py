@@ -16,7 +16,7 @@ from downrange.operators.ordered import SLICE, Slices, running
 from downrange.operators.profiling import column_cardinality
 from downrange.operators.sampling import stratified_sample
 from downrange.operators.summaries import summarize_histogram
-from downrange.operators.upsert import guarded_upsert
+from downrange.operators.upsert import accepted_changes, apply_changes
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -78,12 +78,10 @@ versions = st.none() | st.sampled_from(["t1", "t2", "t3"])
 @example(stored=[("a", "t1"), ("a", "t3"), ("a", None), (None, "t1")], offered={"a": "t2"})
 def test_upsert_judges_each_stored_row_alone(spark, stored, offered):
     shared = "key string, version string"
-    merged = guarded_upsert(
-        frame(spark, [(*row, "kept") for row in stored], f"{shared}, old string"),
-        frame(spark, [(*row, "new") for row in offered.items()], f"{shared}, new string"),
-        "key",
-        F.col("version"),
-    )
+    table = frame(spark, [(*row, "kept") for row in stored], f"{shared}, old string")
+    offers = frame(spark, [(*row, "new") for row in offered.items()], f"{shared}, new string")
+    changes = accepted_changes(table, offers, "key", F.col("version"))
+    merged = apply_changes(table, changes, "key", F.col("version"))
     expected = [
         (key, offered[key], None, "new", "update")
         if version and offered.get(key) and offered[key] > version

@@ -45,7 +45,7 @@ def crash_after(monkeypatch):
 @pytest.mark.parametrize(
     ("name", "crash"),
     [
-        ("stream_page_ingest", (Log, "append", "flat_records", 2)),
+        ("stream_page_ingest", (Log, "append_once", "flat_records", 2)),
         ("stream_page_ingest", (Archive, "store", "archive", 2)),
         ("stream_provider_scoreboard", (Table, "replace", "provider_scoreboard", 2)),
         ("stream_provider_scoreboard", (Table, "replace", "scoreboard_launches", 2)),
@@ -75,8 +75,9 @@ def test_the_upsert_keeps_each_launchs_greatest_version(spark, sample_dir):
 @pytest.mark.parametrize(
     "crash",
     [
-        (Log, "append", "rejected_rows", 2),
-        (Table, "replace", "bronze_launches", 2),
+        (Log, "append_once", "rejected_rows", 2),
+        (Table, "write", "bronze_launches", 2),
+        (Table, "publish", "bronze_launches", 3),
         (Log, "append", "load_audit", 2),
     ],
 )
@@ -99,7 +100,7 @@ def test_the_upsert_audits_each_batch_once(spark, odd_dir, warehouse, crash_afte
 
 
 def test_each_unclassified_vehicle_raises_one_alert(spark, odd_dir, crash_after):
-    crash_after(Log, "append", "unclassified_alerts", 1)
+    crash_after(Log, "append_once", "unclassified_alerts", 1)
     alerts = streams.stream_unclassified_alerts(spark, odd_dir)
     expected = run_sql("vehicles_without_class_row", odd_dir)
     assert_same_rows(alerts.select(*expected.schema.names), expected)

@@ -1,10 +1,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from downrange.session import new_workspace, shared_folder
-from downrange.sources.tables import KeyedTable, Table
+from downrange.sources.tables import Table, read_wide_rows
 from tests.support import frame, rows_of
 
 SCHEMA = "year int, name string"
@@ -27,7 +28,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
 
 
 def test_a_first_write_that_never_finished_is_not_read(spark, warehouse):
-    frame(spark, [(1, "half")], SCHEMA).write.parquet(warehouse.path("things/snapshot=1"))
+    warehouse.table("things").write(frame(spark, [(1, "half")], SCHEMA))
     with pytest.raises(FileNotFoundError):
         warehouse.read("things")
 
@@ -35,13 +36,11 @@ def test_a_first_write_that_never_finished_is_not_read(spark, warehouse):
 def test_only_listed_partitions_are_replaced_or_emptied(spark, tmp_path):
     table = Table(spark, str(tmp_path / "by year"), partition_by="year")
     table.replace(frame(spark, [(1, "a"), (2, "b"), (None, "c")], SCHEMA))
-    untouched = table.partitions([1])
-    table.replace(frame(spark, [(None, "d"), (3, "e")], SCHEMA), parts=table.partitions([2, None]))
+    touched, untouched = table.marker().split([2, None])
+    assert rows_of(table.read(touched)) == [(None, "c"), (2, "b")]
+    table.replace(frame(spark, [(None, "d"), (3, "e")], SCHEMA), keep=untouched)
     assert rows_of(table.read()) == [(None, "d"), (1, "a"), (3, "e")]
-    assert table.partitions([1]) == untouched
-    assert table.superseded() == []
-    table.replace(frame(spark, [], SCHEMA), parts=untouched)
-    assert table.superseded() == ["snapshot=1"]
+    assert table.marker().split([1])[0].folders == untouched
 
 
 def test_files_that_lie_at_a_tables_location_survive(spark, tmp_path):
@@ -51,26 +50,43 @@ def test_files_that_lie_at_a_tables_location_survive(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_a_keyed_table_finds_the_files_of_a_key(spark, tmp_path, broadcast):
-    table = KeyedTable(spark, str(tmp_path / "by name"), "name")
-    table.create(SCHEMA)
-    for rows in ([(1, "a"), (1, "b")], [(2, "c"), (2, None)], [(3, "a")]):
-        table.replace(frame(spark, rows, SCHEMA).coalesce(1), parts=[])
-    files = table.files_holding(frame(spark, [(9, "a"), (9, None)], SCHEMA), broadcast=broadcast)
-    assert rows_of(table.read(files)) == [(1, "a"), (1, "b"), (3, "a")]
+@pytest.mark.parametrize("partition_by", [None, "year"])
+def test_a_plain_read_cannot_return_old_rows(spark, tmp_path, partition_by):
+    for name in ("old", "new"):
+        Table(spark, str(tmp_path), partition_by).replace(frame(spark, [(1, name)], SCHEMA))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path))
 
-    table.compact()
-    assert table.read().count() == 5
+
+def test_a_table_can_be_replaced_in_a_store_that_only_hadoop_reaches(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./in", tmp_path.as_uri())
+    table = Table(spark, "viewfs://store/in/things")
+    for name in ("old", "new"):
+        table.replace(frame(spark, [(1, name)], SCHEMA))
+    assert rows_of(table.read()) == [(1, "new")]
+
+
+def test_only_scans_of_wide_rows_use_small_batches(spark, tmp_path):
+    def batches(rows) -> int:
+        rows.collect()
+        to_rows = rows._jdf.queryExecution().executedPlan()
+        while to_rows.nodeName() != "ColumnarToRow":
+            to_rows = to_rows.children().head()
+        return to_rows.metrics().apply("numInputBatches").value()
+
+    spark.range(2048, numPartitions=1).write.parquet(path := str(tmp_path / "rows"))
+    wide = read_wide_rows(spark, path, "id bigint")
+    assert wide.sparkSession is spark
+    assert (batches(wide), batches(spark.read.parquet(path))) == (4, 1)
 
 
 def test_a_log_holds_each_entry_once(spark, warehouse):
     log, rows = warehouse.log("events"), frame(spark, [(1, "a")], SCHEMA)
     with pytest.raises(Exception, match="made to fail"):
-        log.append(failing(rows.repartition(1)), "first")
-    assert rows_of(log.read()) == []
+        log.append_once(failing(rows.repartition(1)), "first")
+    assert rows_of(log.read(SCHEMA)) == []
     for entry in ("first", "first", "second"):
-        log.append(rows, entry)
+        log.append_once(rows, entry)
     assert rows_of(warehouse.read("events")) == [(1, "a"), (1, "a")]
 
 
