@@ -4,6 +4,8 @@ Classes are set by people because the catalog cannot be trusted with it: capacit
 and zero may mean "not entered".
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 # Declared type -> how a value of it must be written.
 _WELL_FORMED = {
     "int": r"^[+-]?\d+\z",
-    "double": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?\z",
+    "double": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z",
     "boolean": r"^(?i)(true|false)\z",
 }
 
@@ -123,4 +125,5 @@ def _unquote(field: Column) -> Column:
 def _parse(text: Column, data_type: str) -> Column:
     if data_type not in _WELL_FORMED:
         return text
-    return F.when(text.rlike(_WELL_FORMED[data_type]), text.try_cast(data_type))
+    value = F.when(text.rlike(_WELL_FORMED[data_type]), text.try_cast(data_type))
+    return F.when(F.abs(value) < math.inf, value) if data_type == "double" else value

@@ -19,13 +19,18 @@ from downrange.functions.statistics import digamma, log_gamma, trigamma
 from downrange.operators.survival import at_risk_sum
 from downrange.session import materialize
 
-_MAX_PASSES = 80
+# A fit that is still moving after this many passes is an error, not a result.
+_MAX_PASSES = 500
 # Newton's method converges quadratically, so a last step of this size leaves about its square.
 _LAST_STEP = 1e-6
 # Below this fraction of the log-likelihood, differences and curvature are floating-point noise.
 _NOISE = 1e-11
 
 
+class NotConverged(RuntimeError):
+    """A fit that neither reached an optimum nor showed that it has none."""
+
+
 class _Evaluation(NamedTuple):
     value: float
     gradient: np.ndarray
@@ -182,7 +187,7 @@ def _maximize(
             point, here, damping = trial, there, 1.0
         else:
             damping /= 2
-    return None if bounds is None else point.tolist()
+    raise NotConverged(f"no optimum after {_MAX_PASSES} passes; the last point was {point}")
 
 
 def _is_finite(evaluation: _Evaluation) -> bool:

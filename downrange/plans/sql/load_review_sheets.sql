@@ -35,6 +35,7 @@ FROM records
 WHERE field[1] IS NOT NULL
     AND field[7] IN {{accepted_classes}}
     AND (field[3] IS NULL OR regexp_full_match(field[3], '[+-]?\d+') AND launch_count IS NOT NULL)
-    AND regexp_full_match(coalesce(field[4], '0'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?')
-    AND regexp_full_match(coalesce(field[5], '0'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?')
+    AND regexp_full_match(coalesce(field[4], '0'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+    AND regexp_full_match(coalesce(field[5], '0'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+    AND isfinite(coalesce(leo_capacity, 0)) AND isfinite(coalesce(apogee, 0))
     AND lower(coalesce(field[6], 'true')) IN ('true', 'false')

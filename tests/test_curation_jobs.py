@@ -7,7 +7,7 @@ import pytest
 from downrange import schemas
 from downrange.jobs import curation
 from downrange.layers.catalog import project_configs
-from downrange.layers.classification import seed_worksheet
+from downrange.layers.classification import seed_worksheet, sheet_records
 from downrange.sources.sheets import load_seed, read_sheets, write_worksheet
 from tests.support import START, flat_rows, frame, landing, landings, launch, page_body, rows_of
 
@@ -114,3 +114,13 @@ def test_applying_the_same_sheets_again_changes_nothing(spark, warehouse):
             ("2", "suborbital", "hopper"),
             ("3", "orbital", "new"),
         ]
+
+
+def test_a_sheet_may_hold_any_finite_number(spark):
+    lines = (f"1,A,1,{number},,,orbital," for number in ("1e100", "2E-0003", "1e400"))
+    sheets = table(spark, "review_sheets", ("a.csv", START, "\n".join([HEADER, *lines])))
+    assert rows_of(sheet_records(sheets), "leo_capacity", "defect") == [
+        (None, "malformed_leo_capacity"),
+        (0.002, None),
+        (1e100, None),
+    ]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from downrange.operators.likelihood import fit_beta_binomial, fit_cox, fit_logistic
+from downrange.operators.likelihood import NotConverged, fit_beta_binomial, fit_cox, fit_logistic
 from downrange.plans import loading, maturation, modelling
 from tests.support import frame, rows_of, run_sql
 
@@ -173,3 +173,12 @@ def test_the_audit_sample_represents_every_decade(spark, data_dir):
         assert decade.weight.sum() == approx(len(decade))
         for trait in (decade.orbit_name.isna(), decade.net.rank(pct=True) < 0.5):
             assert trait[drawn].mean() == approx(trait.mean(), abs=2.5 / math.sqrt(draws))
+
+
+def test_a_fit_that_runs_out_of_passes_raises(spark, monkeypatch):
+    monkeypatch.setattr("downrange.operators.likelihood._MAX_PASSES", 1)
+    cells = frame(spark, [(9, 10, 1.0), (2, 7, 1.0)], "successes long, trials long, one double")
+    with pytest.raises(NotConverged):
+        fit_logistic(cells, ["one"])
+    with pytest.raises(NotConverged):
+        fit_beta_binomial(cells, 0.01, 1000.0)
