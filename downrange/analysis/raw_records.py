@@ -13,6 +13,8 @@ from downrange.functions.documents import (
     json_type,
     member_nulls,
     member_types,
+    restore_numbers,
+    shield_numbers,
 )
 from downrange.functions.outcomes import is_outcome_known
 from downrange.functions.page_names import feed_of
@@ -33,7 +35,7 @@ def record_null_profile(landings: DataFrame) -> DataFrame:
 
 def record_field_types(landings: DataFrame) -> DataFrame:
     """Per top-level key and JSON type, its records and the first and last ingest date."""
-    members = archived_records(landings, {}, types=member_types).select(
+    members = archived_records(_shielded(landings), {}, types=member_types).select(
         "ingest_date", F.explode("types").alias("field", "variant_type")
     )
     return (
@@ -52,9 +54,11 @@ def rocket_subtrees(landings: DataFrame) -> DataFrame:
     """Each record's whole `rocket` member as JSON, beside the flight's id and the vehicle's."""
     paths = {**paths_of("launch_id", "config_id"), "rocket_id": "rocket.id"}
     records = archived_records(
-        landings, paths, rocket_json=lambda record: json_subtree(record, "rocket")
+        _shielded(landings), paths, rocket_json=lambda record: json_subtree(record, "rocket")
     )
-    return records.select(*ARRIVAL_ORDER, "launch_id", "rocket_id", "config_id", "rocket_json")
+    names = ("launch_id", "rocket_id", "config_id", "rocket_json")
+    as_written = (restore_numbers(F.col(name)).alias(name) for name in names)
+    return records.select(*ARRIVAL_ORDER, *as_written)
 
 
 def mission_coverage(landings: DataFrame) -> DataFrame:
@@ -143,6 +147,10 @@ def source_audit_report(landings: DataFrame, configs: DataFrame, sample_size: in
     )
 
 
+def _shielded(landings: DataFrame) -> DataFrame:
+    return landings.withColumn("body", shield_numbers(F.col("body")))
+
+
 def _mission_gap(record: Column) -> Column:
     gap = F.when(is_missing(record, "mission"), "no_mission").otherwise("no_orbit")
     return F.when(is_missing(record, "mission.orbit"), gap)

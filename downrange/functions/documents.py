@@ -2,10 +2,19 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# JSON's strings and numbers, and the numbers that a variant is sure to hold as they are written.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_SHORT_NUMBER = r"-?\d{1,18}+(?:\.\d{1,18}+)?+(?![\d.eE])"
+
+# A key that no document has by itself.
+_WRITTEN = f"n{token_hex(16)}"
+
 
 def text_schema(paths: Iterable[str]) -> str:
     """The narrowest struct type that holds each of the dotted paths as text."""
@@ -36,6 +45,17 @@ def json_subtree(document: Column, path: str) -> Column:
     return F.when(~F.is_variant_null(member), F.to_json(member))
 
 
+def shield_numbers(json_text: Column) -> Column:
+    """Wrap the text of each number that parsing might round or retype in an object of its own."""
+    next_long_number = rf'\G((?:{_STRING}|[^"\d-]++|{_SHORT_NUMBER})*+)({_NUMBER})'
+    return F.regexp_replace(json_text, next_long_number, f'$1{{"{_WRITTEN}":"$2"}}')
+
+
+def restore_numbers(json_text: Column) -> Column:
+    """Undo `shield_numbers` in text that was rendered from the parsed document."""
+    return F.regexp_replace(json_text, rf'\{{"{_WRITTEN}":"([^"]++)"\}}', "$1")
+
+
 def is_missing(document: Column, path: str) -> Column:
     """Whether the member at a dotted path is absent, null or an empty object."""
     return F.coalesce(json_subtree(document, path) == "{}", F.lit(True))
@@ -53,23 +73,24 @@ def member_nulls(document: Column) -> Column:
 
 
 def member_types(document: Column) -> Column:
-    """A map from each top-level key of an object to the variant type of its value."""
-    members = conform(document, "map<string, variant>")
-    return F.transform_values(
-        members, lambda _, value: F.substring_index(F.schema_of_variant(value), "<", 1)
-    )
+    """A map from each top-level key of a shielded object to the variant type of its value."""
+
+    def type_of(_: Column, value: Column) -> Column:
+        is_integer = F.try_variant_get(value, f"$.{_WRITTEN}", "string").rlike(r"^-?\d+$")
+        as_written = F.when(is_integer, "BIGINT").when(~is_integer, "DOUBLE")
+        return as_written.otherwise(F.substring_index(F.schema_of_variant(value), "<", 1))
+
+    return F.transform_values(conform(document, "map<string, variant>"), type_of)
 
 
 def json_type(variant_type: Column) -> Column:
     """The JSON name for a type that `member_types` reports."""
-    # Integers beyond 64 bits are held as decimals of 19 digits or more.
-    is_integer = variant_type.rlike(r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))")
     return (
         F.when(variant_type == "VOID", "null")
         .when(variant_type == "BOOLEAN", "boolean")
         .when(variant_type == "STRING", "string")
         .when(variant_type == "ARRAY", "array")
         .when(variant_type == "OBJECT", "object")
-        .when(is_integer, "integer")
+        .when(variant_type == "BIGINT", "integer")
         .otherwise("float")
     )

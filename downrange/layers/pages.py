@@ -5,6 +5,8 @@ if the body is a JSON object with a `results` array. The archived page of a name
 sound landing.
 """
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from downrange.functions.documents import conform, json_integer
 from downrange.functions.page_names import name_parts
 from downrange.operators.dedupe import first_per_key
 
+# A value that no body can supply by itself.
+_SEAL = token_hex(16)
+
 
 def parse_pages(landings: DataFrame) -> DataFrame:
     """Parse each `body` by the declared page schema.
@@ -20,10 +25,10 @@ def parse_pages(landings: DataFrame) -> DataFrame:
     Adds the page's `declared_total`, its `next_url`, its `results` and their number in `records`,
     and `defect`: null for a sound body, else `not_json` or `no_results`.
     """
-    # Spark's parser stops after the first value. As an array element followed by one more, a
+    # Spark's parser stops after the first value. As an array element followed by the seal, a
     # body must also end where its value does.
-    enclosed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",null]")))
-    is_json = F.array_size("_values").eqNullSafe(2)
+    enclosed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',{{"next":"{_SEAL}"}}]')))
+    is_json = F.get("_values", 1)["next"].eqNullSafe(_SEAL)
     page = F.when(is_json, F.get("_values", 0))
     described = {
         "declared_total": json_integer(page["count"]),

@@ -87,10 +87,11 @@ def test_page_names_survive_being_taken_apart(spark):
 
 def test_json_types_follow_how_a_value_is_written(spark):
     def type_of(text):
-        member = F.parse_json(F.format_string('{"key": %s}', text))
+        member = F.parse_json(documents.shield_numbers(F.format_string('{"key": %s}', text)))
         return documents.json_type(documents.member_types(member)["key"])
 
     expected = {"5": "integer", "9" * 25: "integer", "5.0": "float", "5e0": "float"}
+    expected |= {"1234567890123456789.0": "float", "-" + "1" * 40: "integer", '"1e400"': "string"}
     expected |= {'"5"': "string", "null": "null", "true": "boolean", "[]": "array", "{}": "object"}
     assert apply(spark, type_of, expected) == expected
 

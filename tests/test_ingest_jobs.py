@@ -4,7 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from downrange.analysis.raw_records import rocket_subtrees
 from downrange.jobs import ingest
+from downrange.layers.pages import parse_pages
 from downrange.session import session_settings
 from downrange.sources.page_files import scan_pages, write_page_files
 from tests.support import landing, landings, page_body, plan_of, rows_of
@@ -33,6 +35,23 @@ def test_the_archive_keeps_the_first_sound_landing_for_good(spark, warehouse):
     ]
 
 
+def test_a_body_must_be_one_whole_json_value(spark):
+    endings = [",1] junk", ",null]", ',{"next": null}]', ",{}", " \n"]
+    pages = (landing(at, page_body({"id": "a"}) + ending) for at, ending in enumerate(endings))
+    defects = rows_of(parse_pages(landings(spark, *pages)), "source_file", "defect")
+    assert [defect for _, defect in defects] == [*["not_json"] * 4, None]
+
+
+def test_a_subtree_keeps_numbers_of_any_size(spark):
+    rocket = f'{{"a":[1e400,-0.{"3" * 50},7],"b":"\\" 1e400","id":{"1" * 40}}}'
+    pages = landings(
+        spark,
+        landing(1, f'{{"results": [{{"rocket": {rocket}}}]}}'),
+        landing(2, '{"results": [{1e400: 2}]}'),
+    )
+    assert rows_of(rocket_subtrees(pages), "rocket_id", "rocket_json") == [("1" * 40, rocket)]
+
+
 def test_many_tasks_write_one_file_for_each_small_date(spark, warehouse, like_a_cluster):
     pages = (landing(n, page_body(), date=f"2026010{day}") for day in range(5) for n in range(99))
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
