@@ -8,14 +8,16 @@ from downrange.functions.times import utc_date
 from downrange.layers.catalog import current_catalog
 from downrange.operators.components import linked_groups
 from downrange.operators.dedupe import first_per_key
-from downrange.operators.joins import join_lookup
-from downrange.session import materialize
+from downrange.operators.joins import join_lookup, union_all
+from downrange.session import materialize, materialize_as_table
 
 # Two figures agree within the first factor and conflict beyond the second.
 FIGURE_FACTORS = (1.25, 2.0)
 # Two periods of service agree within the first gap in days and conflict beyond the second.
 SERVICE_GAPS = (730, 3650)
 
+_FIGURES = ("leo_capacity", "launch_mass")
+
 # Accented Latin letters, and the letters that they are folded to.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
 _PLAIN = "aaaaaaceeeeiiiinooooouuuuyy"
@@ -39,12 +41,49 @@ def merge_proposals(configs: DataFrame, launches: DataFrame) -> DataFrame:
     share a folded name or full name and also a family, a usual provider or a maiden flight. So are
     renamed records: those of one family or provider with equal maiden flight and capacity.
 
-    In each group of candidates the most launched record survives, and every other one gets a row
-    that compares it with the survivor. The `proposal` is `merge` with at least two agreements and
-    no conflict, `keep_apart` if conflicts prevail, and otherwise `review`.
+    In each group of candidates the most launched record survives, and the others are compared with
+    it alone. Those that conflict with it in the same way form a new group with a survivor of its
+    own, so twins find each other even behind a busier namesake.
+
+    Every record that does not survive gets one row. Its `proposal` is `merge` with at least two
+    agreements and no conflict, `keep_apart` if conflicts prevail, and otherwise `review`.
+    """
+    vehicles = _grouped(materialize(_profiles(configs, launches))).drop("labels")
+    vehicles, passes = materialize_as_table(vehicles), []
+    while not passes or not vehicles.isEmpty():
+        compared = materialize_as_table(_compared_with_survivors(vehicles))
+        camp = F.when(F.count("dissent") > 1, F.min("id")).alias("camp")
+        camps = compared.groupBy("group_id", "dissent").agg(camp)
+        regrouped = join_lookup(compared, camps, ["group_id", "dissent"], "left")
+        passes.append(regrouped.where("camp is null"))
+        moved = regrouped.where("camp is not null").withColumn("group_id", F.col("camp"))
+        vehicles = materialize_as_table(moved.select(*vehicles.columns))
+
+    agreements, conflicts = F.size("agreements"), F.size("conflicts")
+    proposal = (
+        F.when((agreements >= 2) & (conflicts == 0), "merge")
+        .when(conflicts > agreements, "keep_apart")
+        .otherwise("review")
+    )
+    return union_all(*passes).select(
+        "config_id",
+        "name",
+        "launches",
+        "merge_into",
+        "merge_into_name",
+        "agreements",
+        "conflicts",
+        ((agreements + 1) / (agreements + conflicts + 2)).alias("score"),
+        proposal.alias("proposal"),
+    )
+
+
+def _compared_with_survivors(vehicles: DataFrame) -> DataFrame:
+    """Each record but the survivors, with its findings and, after a conflict, its `dissent`.
+
+    Records with the same dissent have the same provider or first family, or lie on the same side of
+    the survivor's figure. Each pass therefore settles a finding or narrows the range of a figure.
     """
-    vehicles = _grouped(materialize(_profiles(configs, launches)))
-    vehicles = materialize(vehicles.drop("labels"))
     survivors = first_per_key(vehicles, ["group_id"], [F.desc("launches"), "id"]).select(
         "group_id", F.struct("*").alias("survivor")
     )
@@ -54,37 +93,34 @@ def merge_proposals(configs: DataFrame, launches: DataFrame) -> DataFrame:
     )
     # True is an agreement, false a conflict, and null says nothing either way.
     findings = {
-        "family": F.when(
-            F.least(F.size("families"), F.size(survivor["families"])) > 0,
-            F.arrays_overlap("families", survivor["families"]),
-        ),
         "provider": F.col("provider_id") == survivor["provider_id"],
         "service_period": _judge(service_gap, SERVICE_GAPS),
         **{
             figure: _judge(F.exp(F.abs(F.log(figure) - F.log(survivor[figure]))), FIGURE_FACTORS)
-            for figure in ("leo_capacity", "launch_mass")
+            for figure in _FIGURES
         },
+        "family": F.when(
+            F.least(F.size("families"), F.size(survivor["families"])) > 0,
+            F.arrays_overlap("families", survivor["families"]),
+        ),
     }
-    agreements, conflicts = F.size("agreements"), F.size("conflicts")
-    proposal = (
-        F.when((agreements >= 2) & (conflicts == 0), "merge")
-        .when(conflicts > agreements, "keep_apart")
-        .otherwise("review")
-    )
+    sides = {
+        "provider": F.col("provider_id"),
+        "service_period": F.col("first_day") > survivor["first_day"],
+        **{figure: F.col(figure) > survivor[figure] for figure in _FIGURES},
+        "family": F.array_min("families"),
+    }
+    dissents = (F.when(~agrees, _label(name, sides[name])) for name, agrees in findings.items())
     return (
         join_lookup(vehicles, survivors, ["group_id"])
         .where(F.col("id") != survivor["id"])
         .select(
-            "config_id",
-            "name",
-            "launches",
+            *vehicles.columns,
             survivor["config_id"].alias("merge_into"),
             survivor["name"].alias("merge_into_name"),
             names_where(findings).alias("agreements"),
             names_where({name: ~agrees for name, agrees in findings.items()}).alias("conflicts"),
-        )
-        .withColumns(
-            {"score": (agreements + 1) / (agreements + conflicts + 2), "proposal": proposal}
+            F.coalesce(*dissents).alias("dissent"),
         )
     )
 

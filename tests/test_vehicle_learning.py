@@ -89,6 +89,21 @@ def test_planted_duplicates_are_proposed_and_namesakes_are_not(spark):
     ]
 
 
+def test_twins_find_each_other_behind_busier_namesakes(spark):
+    capacities = {1: 50_000.0, 2: 700.0, 3: 710.0, 4: 7000.0}
+    shared = {"name": "Heron", "families": [{"id": 10}], "maiden_flight": date(1980, 1, 1)}
+    configs = [
+        {"arrival_no": key, "id": key, "leo_capacity": kg, "launch_mass": kg / 9, **shared}
+        for key, kg in capacities.items()
+    ]
+    bronze = (launch(str(number), config_id=vehicle) for number, vehicle in enumerate("111442"))
+    proposals = merge_proposals(
+        frame(spark, configs, schemas.INPUT_TABLES["vehicle_configs"]),
+        silver_launches(flat_rows(spark, *bronze)),
+    )
+    assert rows_of(proposals, "config_id", "merge_into", "proposal") == [("3", "2", "merge")]
+
+
 def test_vehicles_that_are_split_into_two_records_are_found_again(spark, sample_dir):
     # Every flown vehicle gets a made-up second record, which takes about half of its launches.
     data, offset = Dataset(spark, sample_dir), 1_000_000
