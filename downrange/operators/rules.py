@@ -1,29 +1,38 @@
 """Data tests. They flag rows instead of failing on them, so that bad rows can be inspected."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.functions.text import names_where
-from downrange.operators.joins import join_lookup
+from downrange.operators.joins import join_lookup, union_all
+from downrange.operators.upsert import size_up
+
+_REFERENCE = ["_rule", "_value"]
 
 
 @dataclass(frozen=True)
 class Checks:
-    """Named rules on the rows of one table, all evaluated in one pass over it.
+    """Named rules on the rows of one table.
 
-    `key` is the column that identifies a row in the report. Each method returns new checks with
-    one more rule.
+    `key` is the column that identifies a row in the report; with foreign keys, it must be unique.
+    Each method returns new checks with one more rule.
     """
 
     rows: DataFrame
     key: str
-    rules: dict[str, Column] = field(default_factory=dict)
+    conditions: dict[str, Column] = field(default_factory=dict)
+    parents: dict[str, DataFrame] = field(default_factory=dict)
+
+    @property
+    def rules(self) -> list[str]:
+        """The names of all rules."""
+        return [*self.conditions, *self.parents]
 
     def forbid(self, rule: str, condition: Column) -> "Checks":
         """Rows break the rule where the condition is true."""
-        return Checks(self.rows, self.key, {**self.rules, rule: condition})
+        return replace(self, conditions={**self.conditions, rule: condition})
 
     def not_null(self, column: str) -> "Checks":
         """The rule `<column>_not_null`."""
@@ -35,17 +44,37 @@ class Checks:
 
     def foreign_key(self, rule: str, column: str, parent_keys: DataFrame) -> "Checks":
         """Each non-null value of the column must occur in the one column of `parent_keys`."""
-        found = f"_{rule}"
-        parents = parent_keys.toDF(column).distinct().withColumn(found, F.lit(True))
-        joined = Checks(join_lookup(self.rows, parents, [column], "left"), self.key, self.rules)
-        return joined.forbid(rule, F.col(column).isNotNull() & F.col(found).isNull())
+        return replace(self, parents={**self.parents, rule: parent_keys.toDF(column)})
 
     def violations(self, copies: Column | None = None) -> DataFrame:
         """One row per broken rule and row: `rule_name`, `row_key`, `row_json` and `copies`."""
+        broken = self.rows.withColumn("_rule", F.explode(names_where(self.conditions)))
+        if self.parents:
+            broken = broken.unionByName(self._orphans().drop("_value"))
         row = F.struct(*(name for name in self.rows.columns if not name.startswith("_")))
-        return self.rows.withColumn("_rule", F.explode(names_where(self.rules))).select(
+        return broken.select(
             F.col("_rule").alias("rule_name"),
             F.col(self.key).cast("string").alias("row_key"),
             F.to_json(row, {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("row_json"),
             (F.lit(1) if copies is None else copies).cast("bigint").alias("copies"),
         )
+
+    def _orphans(self) -> DataFrame:
+        """Find the missing values among the distinct ones first, and only then their rows."""
+        references = [
+            F.struct(F.lit(rule), F.col(*keys.columns).cast("string"))
+            for rule, keys in self.parents.items()
+        ]
+        known = union_all(
+            *(
+                keys.select(F.inline(F.array(reference)).alias(*_REFERENCE))
+                for keys, reference in zip(self.parents.values(), references)
+            )
+        )
+        used = self.rows.select("*", F.inline(F.array(*references)).alias(*_REFERENCE))
+        values = used.select(*_REFERENCE).dropna().distinct()
+        missing = size_up(values.join(known.distinct(), _REFERENCE, "anti"))
+        if missing.is_small:
+            return used.join(missing.lookup, _REFERENCE, "semi")
+        culprits = join_lookup(used.select(self.key, *_REFERENCE), missing.rows, _REFERENCE, "semi")
+        return self.rows.join(culprits, self.key)

@@ -14,10 +14,11 @@ from downrange.operators import dedupe
 from downrange.operators.components import linked_groups
 from downrange.operators.ordered import SLICE, Slices, running
 from downrange.operators.profiling import column_cardinality
+from downrange.operators.rules import Checks
 from downrange.operators.sampling import stratified_sample
 from downrange.operators.summaries import summarize_histogram
 from downrange.operators.upsert import accepted_changes, apply_changes
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -157,3 +158,20 @@ def test_stratified_sample_is_exact_repeatable_and_fair(spark, like_a_cluster):
     ]
     assert_same_rows(stratified_sample(rows.repartition(3), "stratum", "id", one_in=20), sample)
     assert sample.where("id < 4000").count() == pytest.approx(200, abs=40)
+
+
+@pytest.mark.parametrize(("max_bytes", "joins"), [(1000, 1), (0, 2)])
+def test_foreign_keys_share_their_joins(spark, like_a_cluster, monkeypatch, max_bytes, joins):
+    monkeypatch.setattr("downrange.operators.upsert.MAX_BROADCAST_BYTES", max_bytes)
+    rows = frame(spark, [("a", 0, 5), ("b", 5, None), ("c", 5, 9)], "key string, x int, y int")
+    checks = Checks(rows, "key").not_null("y")
+    for rule, column, parents in (("x_small", "x", 3), ("y_small", "y", 7), ("y_known", "y", 99)):
+        checks = checks.foreign_key(rule, column, spark.range(parents))
+    violations = checks.violations()
+    assert plan_of(violations).count("Join ") == joins
+    assert rows_of(violations, "rule_name", "row_key") == [
+        ("x_small", "b"),
+        ("x_small", "c"),
+        ("y_not_null", "b"),
+        ("y_small", "c"),
+    ]
