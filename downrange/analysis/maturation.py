@@ -151,8 +151,13 @@ def flight_gap_quantiles(flights: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
+def flight_log(flights: DataFrame) -> DataFrame:
+    """Who flew when and how it went, stored once for the several passes of a survival analysis."""
+    return materialize(flights.select("config_id", *FLIGHT_ORDER, "outcome", "provider_id"))
+
+
 def flights_to_success(flights: DataFrame, successes: int = 1) -> DataFrame:
-    """Per flown vehicle, the `duration` in flights until it had that many successes.
+    """Per vehicle of a `flight_log`, the `duration` in flights until it had that many successes.
 
     A vehicle that is not there yet has `observed` false and its flights so far as the duration.
     `debut` and `provider_id` are those of its first flight.
@@ -161,7 +166,6 @@ def flights_to_success(flights: DataFrame, successes: int = 1) -> DataFrame:
         raise ValueError("successes must be at least 1")
     # Finding the deciding flight and counting up to it is cheaper than numbering all flights.
     position = F.struct(*FLIGHT_ORDER)
-    flights = materialize(flights.select("config_id", *FLIGHT_ORDER, "outcome", "provider_id"))
     goals = nth_per_key(
         flights.where("outcome = 'success'"), ["config_id"], FLIGHT_ORDER, successes
     ).select("config_id", position.alias("goal"))
@@ -194,15 +198,15 @@ def survival_curve(flights: DataFrame, cohort: DataFrame, successes: int = 1) ->
 
     Vehicles that are not there yet are censored. Dropping them would flatter the curve.
     """
-    vehicles = cohort.join(flights_to_success(flights, successes), "config_id", "left")
+    vehicles = cohort.join(flights_to_success(flight_log(flights), successes), "config_id", "left")
     return kaplan_meier(vehicles.fillna({"duration": 0, "observed": False}))
 
 
 def maturation_by_era(flights: DataFrame) -> DataFrame:
     """Per debut decade, first successes against their log-rank expectation; above 1 is faster."""
-    vehicles = flights_to_success(flights).withColumn("debut_decade", utc_decade("debut"))
+    vehicles = flights_to_success(flight_log(flights))
     return (
-        log_rank(vehicles, "debut_decade")
+        log_rank(vehicles.withColumn("debut_decade", utc_decade("debut")), "debut_decade")
         .withColumnRenamed("subjects", "vehicles")
         .withColumn("speed_ratio", F.try_divide("observed_events", "expected_events"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from downrange.analysis.market import provider_years
 from downrange.analysis.maturation import (
-    FLIGHT_ORDER,
+    flight_log,
     flight_sequences,
     flights_to_success,
     number_flights,
@@ -69,7 +69,7 @@ def maturity_hazard(flights: DataFrame) -> DataFrame:
 
     Experience is ln(1 + the provider's flights strictly before the vehicle's debut).
     """
-    flights = materialize(flights.select("config_id", *FLIGHT_ORDER, "outcome", "provider_id"))
+    flights = flight_log(flights)
     instants = flights.where("provider_id is not null").groupBy("provider_id", "net").count()
     experience = running(instants, ["provider_id"], ["net"], sums={"so_far": F.col("count")})
     at_debut = experience.selectExpr("provider_id", "net as debut", "so_far - `count` as earlier")

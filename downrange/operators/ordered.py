@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from downrange.operators.joins import join_null_safe
 from downrange.operators.metrics import materialize_measured
-from downrange.session import materialize
 
 SLICE = "_slice"
+_SAMPLES_PER_SLICE = 100
 
 Values = Mapping[str, Column]
 
@@ -43,6 +43,17 @@ def running(
     return slices.scan(number=number, sums=sums, previous=previous, following=following).result()
 
 
+def count_at_most(ascending: Column, size: int, value: Column) -> Column:
+    """How many of an array's `size` elements are at most `value`, by binary search; 0 for null."""
+    strides = F.lit([1 << power for power in reversed(range(max(size, 1).bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        reached = F.try_element_at(ascending, passed + stride) <= value
+        return F.when(reached, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 @dataclass(frozen=True)
 class Slices:
     """Rows that are labelled with their slice, for more than one scan in the same order."""
@@ -54,16 +65,23 @@ class Slices:
 
     @classmethod
     def cut(cls, df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Slices":
-        """Cut `df` into slices.
+        """Store `df` once, and label it with one slice for each shuffle partition.
 
-        The input is materialized because sampling for the cuts would compute it a second time,
-        and the result because another sample would give other cuts.
+        The cuts come from a sample and are fixed in the plan, so labelling needs no shuffle and a
+        repeated task gives the same labels. They decide the balance and never a result.
         """
-        ranged = materialize(df).repartitionByRange(*keys, *order)
-        rows, found = materialize_measured(
-            ranged.withColumn(SLICE, F.spark_partition_id()), last=F.max(SLICE)
-        )
-        return cls(rows, keys, order, (found["last"] or 0) + 1)
+        rows, found = materialize_measured(df, rows=F.count("*"))
+        count = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        parts = (F.col(part) if isinstance(part, str) else part for part in (*keys, *order))
+        position = F.struct(*(part.alias(f"part{at}") for at, part in enumerate(parts)))
+        sample = rows.sample(min(1.0, _SAMPLES_PER_SLICE * count / max(found["rows"], 1)), seed=0)
+        drawn = sample.agg(F.sort_array(F.collect_list(position)).alias("drawn"))
+        nth_cut = f"get(drawn, int(n * size(drawn) / {count}))"
+        cuts = drawn.selectExpr(f"transform(sequence(1L, {count - 1}), n -> {nth_cut}) as cuts")
+        as_text = cuts.select(F.to_json("cuts")).first()[0]
+        fixed = F.sort_array(F.from_json(F.lit(as_text), cuts.schema["cuts"].dataType))
+        label = count_at_most(fixed, count - 1, position)
+        return cls(rows.withColumn(SLICE, label), keys, order, count)
 
     def where(self, condition: Column) -> "Slices":
         """Only the rows that meet a condition."""
@@ -86,8 +104,7 @@ class Slices:
         previous, following = previous or {}, following or {}
         # Only a slice's first and last key can go on in another: at most two rows per slice.
         carried = F.broadcast(self._carried_over(sums, previous, following))
-        tasks = max(self.count, self.rows.sparkSession.sparkContext.defaultParallelism)
-        one_per_task = self.rows.repartitionById(tasks, SLICE)
+        one_per_task = self.rows.repartitionById(self.count, SLICE)
         rows = join_null_safe(one_per_task, carried, [SLICE, *self.keys], "left")
 
         within = Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
@@ -120,8 +137,7 @@ class Slices:
             *(F.lag(name).over(across).alias(name) for name in previous),
             *(F.lead(name).over(across).alias(name) for name in following),
         )
-        # With a single slice the filter is constant, and Spark drops all of this from the plan.
-        is_cut = F.count("*").over(all_slices) > 1 if self.count > 1 else F.lit(False)
+        is_cut = F.count("*").over(all_slices) > 1
         return (
             ends.select(SLICE, *self.keys, carried.alias("_carried"), is_cut.alias("_is_cut"))
             .where("_is_cut")

@@ -10,6 +10,7 @@ from downrange.layers.pages import parse_sound_pages
 from downrange.layers.scope import market_launches
 from downrange.layers.staging import flatten_pages
 from downrange.operators.joins import join_lookup
+from downrange.operators.ordered import running
 from downrange.plans import market, source
 from downrange.plans.dataset import Dataset
 from downrange.session import session_settings
@@ -42,6 +43,17 @@ def test_launches_that_are_stored_once_are_pruned_and_filtered_in_the_scan(spark
     assert re.search(rf"PushedFilters: .*orbit_name,Suborbital.* ReadSchema: {narrow}", plan)
 
 
+def test_beyond_the_broadcast_limit_bronze_is_read_once(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("downrange.operators.dedupe.MAX_BROADCAST_KEYS", 0)
+    plan = plan_of(Dataset(spark, sample_dir).launches)
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
+
+
+def test_a_sequence_moves_its_rows_once(spark):
+    plan = plan_of(running(spark.range(1000), [], ["id"], number="place"))
+    assert plan.partition("BroadcastExchange")[0].count("Exchange") == 1
+
+
 @pytest.fixture
 def skewed_launches(spark):
     """A third of the launches on one vehicle, with Spark's size limits scaled down to match."""
