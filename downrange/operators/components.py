@@ -11,15 +11,22 @@ def linked_groups(labels: DataFrame) -> DataFrame:
     """Map each `id` to `group_id`, the smallest id it reaches through equal values of `label`.
 
     The smallest id of a group gets no row. Items that share a label are tied to the smallest
-    among them, so the edges grow with the rows and never with the pairs. The alternating
-    large-star and small-star steps (Kiveris et al., SoCC 2014) then shorten chains
-    geometrically, and run until every group is a star. `labels` is read twice.
+    among them, so the edges grow with the rows and never with the pairs. `labels` is read twice.
     """
     hubs = labels.groupBy("label").agg(F.min("id").alias("low"))
-    edges = _tidy(join_lookup(labels, hubs, ["label"]).select(F.col("id").alias("high"), "low"))
+    return connected_groups(join_lookup(labels, hubs, ["label"]).select("id", "low"))
+
+
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """Like `linked_groups`, for edges in two columns of which the first holds the larger id.
+
+    The alternating large-star and small-star steps (Kiveris et al., SoCC 2014) shorten chains
+    geometrically, and run until every group is a star. The result is such a table of edges itself.
+    """
+    edges = _tidy(edges.toDF("high", "low"))
     while not _are_stars(edges):
         edges = _small_star(_large_star(edges))
-    return edges.select(F.col("high").alias("id"), F.col("low").alias("group_id"))
+    return edges.toDF("id", "group_id")
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
