@@ -192,39 +192,45 @@ def trace_lineage(bronze: DataFrame, landings: DataFrame) -> DataFrame:
 
     A match puts a wrong value down to the source; a difference arose after the download.
     """
+    traced = with_raw_records(current_rows(bronze), landings)
+    return traced.select("launch_id", "source_file", "verdict", "differing_columns")
+
+
+def with_raw_records(rows: DataFrame, landings: DataFrame) -> DataFrame:
+    """Add the closest `raw` record in each row's page, its `differing_columns` and a `verdict`."""
     compared = [name for name in RECORD_PATHS if name != "launch_id"]
-    values = F.struct(
+    comparable = F.struct(
         *(id_as_text(F.col(name)).alias(name) if name in ID_COLUMNS else name for name in compared)
     )
     pages = first_sound_landings(narrow_results(parse_pages(landings), RECORD_PATHS))
     pages = materialize(pages.select("source_file", "results"))
-    raw = flatten_records(explode_results(pages), RECORD_PATHS)
+    records = flatten_records(explode_results(pages), RECORD_PATHS)
     # A page holds at most a hundred records, which bounds the list.
-    candidates = raw.groupBy("launch_id", "source_file").agg(
-        F.collect_list(F.struct("pos", values.alias("raw"))).alias("candidates")
+    candidates = records.groupBy("launch_id", "source_file").agg(
+        F.collect_list(F.struct("pos", *compared)).alias("candidates")
     )
 
-    def compare(candidate: Column) -> Column:
-        differing = names_where(
-            {name: ~candidate["raw"][name].eqNullSafe(F.col("stored")[name]) for name in compared}
-        )
-        return F.struct(F.size(differing), candidate["pos"], differing.alias("differing"))
+    def compare(raw: Column) -> Column:
+        def differs(name: str) -> Column:
+            value = id_as_text(raw[name]) if name in ID_COLUMNS else raw[name]
+            return ~value.eqNullSafe(F.col("stored")[name])
+
+        differing = names_where({name: differs(name) for name in compared})
+        return F.struct(F.size(differing), raw.alias("raw"), differing.alias("differing_columns"))
 
     archived = pages.select("source_file", F.lit(True).alias("archived"))
-    closest = F.array_min(F.transform("candidates", compare))["differing"]
     verdict = (
         F.when(F.col("archived").isNull(), "page_not_archived")
-        .when(F.col("differing_columns").isNull(), "record_not_found")
-        .when(F.size("differing_columns") == 0, "match")
+        .when(F.col("closest.differing_columns").isNull(), "record_not_found")
+        .when(F.size("closest.differing_columns") == 0, "match")
         .otherwise("differs")
     )
     return (
-        current_rows(bronze)
-        .select("launch_id", "source_file", values.alias("stored"))
-        .join(candidates, ["launch_id", "source_file"], "left")
-        .select("launch_id", "source_file", closest.alias("differing_columns"))
+        rows.join(candidates, ["launch_id", "source_file"], "left")
+        .withColumn("stored", F.when(F.col("candidates").isNotNull(), comparable))
+        .select(*rows.columns, F.array_min(F.transform("candidates", compare)).alias("closest"))
         .transform(join_lookup, archived, ["source_file"], "left")
-        .select("launch_id", "source_file", verdict.alias("verdict"), "differing_columns")
+        .select(*rows.columns, verdict.alias("verdict"), "closest.differing_columns", "closest.raw")
     )
 
 

@@ -1,10 +1,11 @@
 """Market measures: cadence, reliability, share, mass to orbit, reuse and schedule keeping.
 
 `market` stands for the launches in scope and `flights` for those of them that have flown.
-Launches without a provider form a group of their own.
+Launches without a provider form a group of their own. A measure over time takes the columns to
+group `by`, a `grain`, and whether to include dates that are too coarse for that grain.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,15 @@ from downrange.functions.outcomes import (
     outcome_of,
     outcome_rates,
 )
-from downrange.functions.times import days_between, period_start, utc_date, utc_decade, utc_year
+from downrange.functions.times import (
+    days_between,
+    is_coarse,
+    period_length,
+    period_start,
+    utc_date,
+    utc_decade,
+    utc_year,
+)
 from downrange.layers.scope import market_launches
 from downrange.layers.silver import classify_outcome, precision_gate, type_silver
 from downrange.layers.staging import archived_records, paths_of
@@ -51,10 +60,7 @@ def launch_cadence(
 
     `trailing_flights` sums the `trailing` periods that end with the row's.
     """
-    counted = precision_gate(flights, grain, include_coarse=include_coarse)
-    busy = counted.groupBy(*by, period_start("net", grain).alias("period_start")).agg(
-        F.count("*").alias("flights")
-    )
+    busy = _per_period(flights, by, grain, include_coarse, F.count("*").alias("flights"))
     recent = Window.partitionBy(*by).orderBy("period_start").rowsBetween(1 - trailing, 0)
     return fill_idle_periods(busy, by, "period_start", "flights", grain).withColumn(
         "trailing_flights", F.sum("flights").over(recent)
@@ -71,22 +77,26 @@ def reliability(market: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def market_share(flights: DataFrame) -> DataFrame:
-    """Each provider's share of a year's flights, and its share of the year before."""
-    providers = materialize(provider_years(flights, F.count("*").alias("flights")))
-    years = providers.groupBy("launch_year").agg(F.sum("flights").alias("market_flights"))
-
-    def year_before(value: str, *group: str) -> Column:
-        window = Window.partitionBy(*group).orderBy("launch_year").rangeBetween(-1, -1)
-        return F.sum(value).over(window)
-
-    # One row per calendar year.
-    totals = F.broadcast(years.withColumn("market_before", year_before("market_flights")))
+def market_share(
+    flights: DataFrame, by: Sequence[str], grain: str, *, include_coarse: bool
+) -> DataFrame:
+    """Each group's share of a period's flights, and its share of the period before."""
+    counts = _per_period(flights, by, grain, include_coarse, F.count("*").alias("flights"))
+    counts = materialize(counts)
+    periods = counts.groupBy("period_start").agg(F.sum("flights").alias("market_flights"))
+
+    def period_before(value: str, *group: str) -> Column:
+        window = Window.partitionBy(*group).orderBy("period_start")
+        follows = F.lag("period_start").over(window) + period_length(grain) == F.col("period_start")
+        return F.when(follows, F.lag(value).over(window))
+
+    # One row per calendar period.
+    totals = F.broadcast(periods.withColumn("market_before", period_before("market_flights")))
     return (
-        providers.withColumn("flights_before", year_before("flights", "provider_id"))
-        .join(totals, "launch_year")
+        counts.withColumn("flights_before", period_before("flights", *by))
+        .join(totals, "period_start")
         .selectExpr(
-            *providers.columns,
+            *counts.columns,
             "market_flights",
             "flights / market_flights as share",
             "coalesce(flights_before, 0) / market_before as previous_share",
@@ -149,33 +159,69 @@ def with_details(flights: DataFrame, details: DataFrame) -> DataFrame:
     return flights.join(facts, "launch_id", "left").withColumn("mass_kg", delivered)
 
 
-def mass_share(flights: DataFrame, details: DataFrame) -> DataFrame:
-    """Each provider's share of the mass delivered in a year. Unknown mass is never zero."""
-    providers = provider_years(
-        with_details(flights.where("outcome = 'success'"), details),
-        F.count("*").alias("successes"),
-        F.count("mass_kg").alias("with_mass"),
-        (F.count("mass_kg") / F.count("*")).alias("coverage"),
-        F.sum("mass_kg").alias("mass_kg"),
-    )
-    return with_period_totals(providers, "launch_year", market=F.sum("mass_kg")).select(
-        *providers.columns, F.try_divide("mass_kg", "market").alias("mass_share")
+def mass_share(
+    flights: DataFrame, details: DataFrame, by: Sequence[str], grain: str, *, include_coarse: bool
+) -> DataFrame:
+    """Each group's share of the mass delivered in a period. Unknown mass is never zero."""
+    delivered = with_details(flights.where("outcome = 'success'"), details)
+    groups = _per_period(delivered, by, grain, include_coarse, *_mass_measures("coverage"))
+    return with_period_totals(groups, "period_start", market=F.sum("mass_kg")).select(
+        *groups.columns, F.try_divide("mass_kg", "market").alias("mass_share")
     )
 
 
-def reuse_rate(flights: DataFrame, details: DataFrame) -> DataFrame:
-    """Per year and provider, the fraction of flights with a reused booster, of those that say."""
-    providers = provider_years(
-        with_details(flights, details),
-        F.count("*").alias("flights"),
-        F.count("reused").alias("known_flights"),
-        F.count_if("reused").alias("reused_flights"),
+def reuse_rate(
+    flights: DataFrame, details: DataFrame, by: Sequence[str], grain: str, *, include_coarse: bool
+) -> DataFrame:
+    """Per period and group, the fraction of flights with a reused booster, of those that say."""
+    described = with_details(flights, details)
+    return _per_period(described, by, grain, include_coarse, *_reuse_measures("coverage"))
+
+
+def period_kpis(
+    flights: DataFrame,
+    details: DataFrame,
+    units: Mapping[str, str],
+    grains: Sequence[str],
+    *,
+    include_coarse: bool,
+) -> DataFrame:
+    """Share by count, share by mass and reuse for several grains and units, in one aggregation.
+
+    `units` maps the name of each unit, such as `provider`, to the column with its id.
+    """
+    periods = (
+        F.struct(
+            F.lit(grain).alias("grain"),
+            period_start("net", grain).alias("period_start"),
+            is_coarse(F.col("net_precision_name"), grain).alias("is_coarse"),
+        )
+        for grain in grains
+    )
+    members = (
+        F.struct(F.lit(unit).alias("unit"), F.col(column).cast("string").alias("unit_id"))
+        for unit, column in units.items()
+    )
+    market = ["grain", "period_start", "unit"]
+    groups = (
+        with_details(flights, details)
+        .select("*", F.inline(F.array(*periods)))
+        .where(F.lit(include_coarse) | ~F.col("is_coarse"))
+        .select("*", F.inline(F.array(*members)))
+        .groupBy(*market, "unit_id")
+        .agg(*_mass_measures("mass_coverage"), *_reuse_measures("reuse_coverage"))
     )
-    return providers.withColumns(
-        {
-            "reuse_rate": F.try_divide("reused_flights", "known_flights"),
-            "coverage": F.col("known_flights") / F.col("flights"),
-        }
+    totals = {"market_flights": F.sum("flights"), "market_mass": F.sum("mass_kg")}
+    return with_period_totals(groups, *market, **totals).selectExpr(
+        *market,
+        "unit_id",
+        "flights",
+        "flights / market_flights as share",
+        "mass_kg",
+        "try_divide(mass_kg, market_mass) as mass_share",
+        "mass_coverage",
+        "reuse_rate",
+        "reuse_coverage",
     )
 
 
@@ -310,3 +356,31 @@ def dashboard_totals(flights: DataFrame, details: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in ("reused_flights", "mass_kg")),
     )
     return totals.select("grouped_by", *totals.drop("grouped_by").columns)
+
+
+def _per_period(
+    flights: DataFrame, by: Sequence[str], grain: str, include_coarse: bool, *measures: Column
+) -> DataFrame:
+    counted = precision_gate(flights, grain, include_coarse=include_coarse)
+    return counted.groupBy(period_start("net", grain).alias("period_start"), *by).agg(*measures)
+
+
+def _mass_measures(coverage: str) -> list[Column]:
+    successes = F.count_if(F.col("outcome") == "success")
+    return [
+        successes.alias("successes"),
+        F.count("mass_kg").alias("with_mass"),
+        F.try_divide(F.count("mass_kg"), successes).alias(coverage),
+        F.sum("mass_kg").alias("mass_kg"),
+    ]
+
+
+def _reuse_measures(coverage: str) -> list[Column]:
+    known, reused = F.count("reused"), F.count_if("reused")
+    return [
+        F.count("*").alias("flights"),
+        known.alias("known_flights"),
+        reused.alias("reused_flights"),
+        F.try_divide(reused, known).alias("reuse_rate"),
+        (known / F.count("*")).alias(coverage),
+    ]

@@ -13,11 +13,12 @@ from downrange.jobs import build as build_jobs
 from downrange.jobs import curation, ingest
 from downrange.jobs import load as load_jobs
 from downrange.jobs.refresh import refresh_warehouse
+from downrange.jobs.repair import repair_bronze
 from downrange.layers import classification
 from downrange.plans import named_queries
 from downrange.plans.dataset import Dataset
 from downrange.session import set_defaults
-from downrange.sources import inputs
+from downrange.sources import inputs, views
 from downrange.sources.archive import Archive
 from downrange.sources.page_files import write_page_files
 from downrange.sources.sheets import write_worksheet
@@ -98,6 +99,12 @@ def reflatten(spark: SparkSession, archive: str, output: str) -> dict:
     return ingest.reflatten_earth_only(spark, archive, Table(spark, output))
 
 
+def details(spark: SparkSession, archive: str, output: str) -> dict:
+    """Replace the table of programs, boosters and payloads from the archive."""
+    ingest.check_locations(spark, archive, output)
+    return ingest.load_details(spark, archive, Table(spark, output))
+
+
 def adopt(spark: SparkSession, source: str, warehouse: str) -> dict:
     """Start a warehouse from an existing bronze table."""
     return load_jobs.adopt_bronze(read_table(spark, source), Warehouse(spark, warehouse))
@@ -122,6 +129,14 @@ def backfill(spark: SparkSession, landings: str, warehouse: str, with_body: bool
     return ingest.backfill(landings, Warehouse(spark, warehouse), with_body=with_body)
 
 
+def repair(spark: SparkSession, archive: str, warehouse: str) -> dict:
+    """Restore damaged bronze values from their raw records, and leave one row per launch."""
+    tables = Warehouse(spark, warehouse)
+    ingest.check_locations(spark, archive, tables.bronze.path)
+    verdicts = repair_bronze(inputs.open_landings(spark, archive), tables)
+    return dict(verdicts.groupBy("verdict").count().collect())
+
+
 def lookups(spark: SparkSession, pages: str, warehouse: str) -> dict:
     """Replace the status and orbit lookups from downloaded pages."""
     lookup_pages = inputs.open_lookup_pages(spark, pages)
@@ -204,6 +219,22 @@ def cadence(
     )
 
 
+def shares(
+    spark: SparkSession,
+    data: str,
+    coarse_dates: Literal["include", "exclude"],
+    of: Literal["flights", "mass", "reuse"] = "flights",
+    grain: Literal[GRAINS] = "year",
+    by: Literal["provider_id", "config_id", "pad_id"] = "provider_id",
+) -> DataFrame:
+    """Give shares of flights or of mass, or the reuse rate, per period."""
+    tables, include_coarse = Dataset(spark, data), coarse_dates == "include"
+    if of == "flights":
+        return market.market_share(tables.flights, [by], grain, include_coarse=include_coarse)
+    measure = market.mass_share if of == "mass" else market.reuse_rate
+    return measure(tables.flights, tables.details, [by], grain, include_coarse=include_coarse)
+
+
 def survival(spark: SparkSession, data: str, successes: int = 1) -> DataFrame:
     """Estimate how many flights vehicles need for that many successes."""
     tables = Dataset(spark, data)
@@ -222,9 +253,14 @@ def query(spark: SparkSession, name: Literal[tuple(named_queries())], data: str)
 
 
 def sql(spark: SparkSession, statement: str, data: str) -> DataFrame:
-    """Run Spark SQL on the view stg_launches, which holds the typed launches."""
-    build_jobs.staging_views(launches=Dataset(spark, data).launches)
-    return spark.sql(statement)
+    """Run a Spark SQL query over the stored tables, such as fact_launches, dim_pad or load_audit.
+
+    The view stg_launches holds the typed launches, whether or not silver has been built.
+    """
+    tables = Dataset(spark, data)
+    if views.mentions(statement, "stg_launches"):
+        build_jobs.staging_views(launches=tables.launches)
+    return views.answer(tables.tables, statement)
 
 
 def stream(

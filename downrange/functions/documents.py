@@ -1,5 +1,6 @@
 """Reading JSON documents that are held as variants or as nested structs."""
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 from secrets import token_hex
@@ -63,7 +64,16 @@ def is_missing(document: Column, path: str) -> Column:
 
 def json_integer(value: Column) -> Column:
     """A variant that was written as an integer; null for `"5"`, `5.0` and anything else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", conform(value, "bigint"))
+    return json_scalar(value, "bigint")
+
+
+def json_scalar(value: Column, data_type: str) -> Column:
+    """A variant that was written as a string, boolean, bigint or finite double; else null."""
+    written_as = F.schema_of_variant(value)
+    if data_type != "double":
+        return F.when(written_as == data_type.upper(), conform(value, data_type))
+    number = conform(value, "double")
+    return F.when(written_as.rlike("^(BIGINT|DECIMAL|DOUBLE)") & (F.abs(number) < math.inf), number)
 
 
 def member_nulls(document: Column) -> Column:

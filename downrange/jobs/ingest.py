@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.jobs.load import audited_load
+from downrange.layers.details import launch_details
 from downrange.layers.pages import parse_sound_pages
 from downrange.layers.staging import flatten_pages, newest_of_records, staged_rows
 from downrange.operators.metrics import measure
 from downrange.operators.upsert import size_up
-from downrange.schemas import FLAT_COLUMNS, RECORD_PATHS_WITH_BODY
+from downrange.schemas import DETAIL_LISTS, FLAT_COLUMNS, RECORD_PATHS_WITH_BODY
 from downrange.sources import filesystem
 from downrange.sources.archive import Archive, within_dates_of
 from downrange.sources.inputs import open_landings
@@ -62,6 +63,25 @@ def reflatten_earth_only(spark: SparkSession, folder: str, table: Table) -> dict
     return report
 
 
+def load_details(spark: SparkSession, folder: str, table: Table) -> dict:
+    """Replace the launches' programs, boosters and payloads from raw pages.
+
+    Reports for each list how many launches have it unknown, empty and filled.
+    """
+    pages, count_files = _open_pages(spark, folder)
+    states = {"unknown": "is null", "empty": "= 0", "filled": "> 0"}
+    counts = {
+        f"{name}_{state}": F.count_if(F.expr(f"array_size({name}) {condition}"))
+        for name in DETAIL_LISTS
+        for state, condition in states.items()
+    }
+    details, readings = measure(launch_details(pages), **counts)
+    _replace(table, details, count_files)
+    report = readings()
+    log.info("details in %s: %s", table.path, report)
+    return report
+
+
 def backfill(landings: DataFrame | str, warehouse: Warehouse, *, with_body: bool = False) -> dict:
     """Archive the landings, then flatten and load every archived page that is not loaded yet.
 

@@ -101,9 +101,8 @@ def _draft_fact(fresh: DataFrame, fact: Table) -> tuple[Marker, DataFrame]:
     row_hash = F.xxhash64(*fresh.columns, *map(F.isnull, fresh.columns))
     checksums = union_all(fact.read(before), fresh).groupBy("launch_year").agg(F.bit_xor(row_hash))
     years = [year for year, difference in checksums.collect() if difference]
-    in_years = F.coalesce(F.col("launch_year").isin(set(years) - {None}), F.lit(False))
-    fresh = fresh.where(in_years | (F.isnull("launch_year") & F.lit(None in years)))
-    changes = materialize(row_changes(fact.read(before.split(years)[0]), fresh, _CHANGE))
+    differing, _ = before.split(years)
+    changes = materialize(row_changes(fact.read(differing), fact.within(fresh, years), _CHANGE))
     return _rewrite_years(fact, before, changes), changes
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.layers.catalog import enrich_configs
-from downrange.layers.scope import VEHICLE_CLASSES, flew_suborbital
+from downrange.layers.scope import VEHICLE_CLASSES, eligible_launches
 from downrange.operators.dedupe import first_per_key
 from downrange.schemas import CLASSIFICATION_FIELDS
 
@@ -101,7 +101,7 @@ def apply_class_changes(classes: DataFrame, changes: DataFrame) -> DataFrame:
 
 def market_impact(changes: DataFrame, launches: DataFrame) -> DataFrame:
     """Per class change, how many launches enter the market, or leave it if negative."""
-    eligible = launches.where(~flew_suborbital()).groupBy("config_id").count()
+    eligible = eligible_launches(launches).groupBy("config_id").count()
     direction = (
         F.when(F.col("vehicle_class") == "orbital", 1)
         .when(F.col("old_class") == "orbital", -1)

@@ -2,7 +2,8 @@
 
 Scope follows the vehicle's curated class, not the recorded orbit: some providers rarely publish
 orbits, and a filter on them would erase those providers' share. A recorded orbit can only take a
-launch out of the market, by saying that it was suborbital.
+launch out of the market, by saying that it was suborbital. So can the celestial body of its pad,
+where the launches carry one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ VEHICLE_CLASSES = ("orbital", "suborbital", "non_earth_launch", "not_a_launch_ve
 SUBORBITAL = "Suborbital"
 UNKNOWN_ORBIT = "Unknown"
 
+EARTH = "Earth"
+
 
 def accepted_class() -> Column:
     """`vehicle_class` if it is spelt exactly like one of the classes, else null."""
@@ -31,6 +34,13 @@ def flew_to_orbit() -> Column:
     return F.coalesce(~F.col("orbit_name").isin(SUBORBITAL, UNKNOWN_ORBIT), F.lit(False))
 
 
+def left_another_body(launches: DataFrame) -> Column:
+    """Whether the pad is known not to be on Earth. A missing body or column is not."""
+    if "celestial_body" not in launches.columns:
+        return F.lit(False)
+    return F.col("celestial_body").isNotNull() & (F.col("celestial_body") != EARTH)
+
+
 def orbital_vehicles(classes: DataFrame) -> DataFrame:
     """The `config_id` of every vehicle that is classed as orbital."""
     return classes.where(F.col("vehicle_class") == "orbital").select("config_id")
@@ -44,7 +54,8 @@ def market_scope(launches: DataFrame, classes: DataFrame) -> DataFrame:
     """
     vehicle_class = accepted_class()
     reason = (
-        F.when(vehicle_class.isNull(), "unclassified")
+        F.when(left_another_body(launches), "non_earth_pad")
+        .when(vehicle_class.isNull(), "unclassified")
         .when((vehicle_class == "orbital") & flew_suborbital(), "suborbital_override")
         .otherwise(vehicle_class)
     )
@@ -59,7 +70,21 @@ def market_scope(launches: DataFrame, classes: DataFrame) -> DataFrame:
 
 def market_launches(launches: DataFrame, classes: DataFrame) -> DataFrame:
     """Only the launches that `market_scope` puts in scope, whatever their status."""
-    return launches.where(~flew_suborbital()).join(orbital_vehicles(classes), "config_id", "semi")
+    return eligible_launches(launches).join(orbital_vehicles(classes), "config_id", "semi")
+
+
+def eligible_launches(launches: DataFrame) -> DataFrame:
+    """The launches that are in the market if their vehicle is classed as orbital."""
+    return launches.where(~flew_suborbital() & ~left_another_body(launches))
+
+
+def with_class_conflicts(scoped: DataFrame) -> DataFrame:
+    """Add to a `market_scope` whether the pad's body contradicts the vehicle's curated class."""
+    vehicle_class = F.col("vehicle_class")
+    conflict = (left_another_body(scoped) & vehicle_class.isin("orbital", "suborbital")) | (
+        (F.col("celestial_body") == EARTH) & (vehicle_class == "non_earth_launch")
+    )
+    return scoped.withColumn("class_conflict", F.coalesce(conflict, F.lit(False)))
 
 
 def flown(launches: DataFrame) -> DataFrame:

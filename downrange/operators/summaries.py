@@ -17,14 +17,14 @@ def with_totals(df: DataFrame, **totals: Column) -> DataFrame:
     return df.withColumn("_totals", overall).select(*df.columns, "_totals.*")
 
 
-def with_period_totals(df: DataFrame, period: str, **totals: Column) -> DataFrame:
-    """Add aggregates over each year or decade to its rows, a null period being one of them.
+def with_period_totals(df: DataFrame, *period: str, **totals: Column) -> DataFrame:
+    """Add aggregates over each calendar period to its rows, a null period being one of them.
 
     The calendar bounds the totals, so they are broadcast and the period's rows stay spread out.
     """
     df = materialize(df)
-    per_period = df.groupBy(period).agg(*(total.alias(name) for name, total in totals.items()))
-    return join_null_safe(df, F.broadcast(per_period), [period])
+    per_period = df.groupBy(*period).agg(*(total.alias(name) for name, total in totals.items()))
+    return join_null_safe(df, F.broadcast(per_period), period)
 
 
 def summarize_histogram(

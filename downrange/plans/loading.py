@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from downrange.analysis import loads
 from downrange.functions.page_names import ingest_date_of, name_parts
 from downrange.functions.times import utc_date
-from downrange.jobs import ingest, load
+from downrange.jobs import ingest, load, repair
 from downrange.layers.pages import archived_pages
 from downrange.layers.staging import archived_records, newest_records, paths_of
 from downrange.operators.profiling import column_cardinality, row_counts
@@ -91,6 +91,26 @@ def widen_bronze_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.workspace.bronze.read()
 
 
+def load_launch_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each launch's programs, boosters and payloads from the archive; null is unknown."""
+    data = Dataset(spark, data_dir)
+    archive, table = data.workspace.archive, data.workspace.table("launch_details")
+    ingest.archive_pages(data.landings, archive)
+    ingest.load_details(spark, archive.path, table)
+    return table.read()
+
+
+def repair_bronze_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of bronze with one row per launch and damaged values restored from their raw records.
+
+    `verdict` is what tracing the launch showed before the repair.
+    """
+    data = Dataset(spark, data_dir)
+    load.adopt_bronze(data.bronze, data.workspace)
+    verdicts = repair.repair_bronze(data.landings, data.workspace)
+    return data.workspace.bronze.read().join(verdicts, "launch_id")
+
+
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows against distinct launch ids in the archive, in staging and in bronze."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,9 @@
 """Queries on the orbital launch market and its providers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from downrange.analysis import coverage, market, models
 from downrange.layers.bronze import newest_rows
@@ -46,19 +49,27 @@ def vehicle_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's share of a year's flights, beside its share the year before."""
-    return market.market_share(Dataset(spark, data_dir).flights)
+    return _per_provider_and_year(market.market_share, Dataset(spark, data_dir).flights)
 
 
 def mass_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's share of a year's mass to orbit, and how much of that mass is known."""
     data = Dataset(spark, data_dir)
-    return market.mass_share(data.flights, data.details)
+    return _per_provider_and_year(market.mass_share, data.flights, data.details)
 
 
 def reuse_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's yearly fraction of flights on a reused booster, and its coverage."""
     data = Dataset(spark, data_dir)
-    return market.reuse_rate(data.flights, data.details)
+    return _per_provider_and_year(market.reuse_rate, data.flights, data.details)
+
+
+def market_kpis_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares and reuse per month, quarter and year, by provider and vehicle, from precise dates."""
+    data = Dataset(spark, data_dir)
+    units = {"provider": "provider_id", "vehicle": "config_id"}
+    grains = ("month", "quarter", "year")
+    return market.period_kpis(data.flights, data.details, units, grains, include_coarse=False)
 
 
 def booster_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +116,8 @@ def program_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     programs = bridge_table(data.details, "launch_id", "program", "program")
     return market.program_summary(data.flights, programs)
+
+
+def _per_provider_and_year(measure: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+    years = measure(*tables, ["provider_id"], "year", include_coarse=True)
+    return years.select(F.year("period_start").alias("launch_year"), *years.columns[1:])

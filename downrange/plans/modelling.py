@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from downrange.analysis import coverage, quality
-from downrange.jobs import build, curation, load, refresh
+from downrange.jobs import build, curation, ingest, load, refresh
 from downrange.layers import catalog, gold, scope
 from downrange.plans.dataset import Dataset
 from downrange.plans.source import SAMPLE_SIZE
 from downrange.session import materialize, run_together
+from downrange.sources import views
 
 LAUNCHES_PER_STATUS = """
     WITH statuses AS (
@@ -20,6 +21,49 @@ LAUNCHES_PER_STATUS = """
     LEFT JOIN stg_lookups ON lookup_name = 'launch_statuses' AND id = status_id
 """
 
+# The fact is summed per vehicle and provider first, so a busy pad is small before any join.
+LAUNCHES_PER_PAD = """
+    WITH cells AS (
+        SELECT pad_id, config_id, provider_id, count(*) AS launches,
+            count_if(in_scope) AS market_launches,
+            min(launch_date) AS first_date, max(launch_date) AS last_date
+        FROM fact_launches
+        WHERE is_outcome_known
+        GROUP BY ALL
+    ),
+    classed AS (
+        SELECT cells.*, vehicle_class FROM cells LEFT JOIN vehicle_classes USING (config_id)
+    ),
+    pads AS (
+        SELECT pad_id, vehicle_class, sum(launches) AS launches,
+            sum(market_launches) AS market_launches, count(DISTINCT config_id) AS vehicles,
+            min(first_date) AS first_date, max(last_date) AS last_date
+        FROM classed
+        GROUP BY ALL
+    ),
+    providers AS (
+        SELECT pad_id, vehicle_class, provider_id, sum(launches) AS launches
+        FROM classed
+        WHERE provider_id IS NOT NULL
+        GROUP BY ALL
+    ),
+    leaders AS (
+        SELECT pad_id, vehicle_class,
+            max_by(provider_id, struct(launches, -provider_id)) AS top_provider_id
+        FROM providers
+        GROUP BY ALL
+    )
+    SELECT pads.pad_id, pads.vehicle_class, dim_pad.name AS pad_name, pads.launches,
+        market_launches, vehicles, first_date, last_date,
+        top_provider_id, dim_provider.name AS top_provider_name,
+        (SELECT max(run_timestamp) FROM load_audit WHERE status = 'success') AS loaded_at
+    FROM pads
+    LEFT JOIN leaders
+        ON leaders.pad_id <=> pads.pad_id AND leaders.vehicle_class <=> pads.vehicle_class
+    LEFT JOIN dim_pad ON dim_pad.pad_id = pads.pad_id
+    LEFT JOIN dim_provider ON dim_provider.provider_id = top_provider_id
+"""
+
 
 def load_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the statuses and orbits that the downloaded lookup pages list."""
@@ -42,6 +86,18 @@ def market_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def earth_market_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scope of launches that are loaded with their pad's body, and classes that it refutes."""
+    data = Dataset(spark, data_dir)
+    ingest.backfill(data.landings, data.workspace, with_body=True)
+    scoped = scope.market_scope(Dataset(spark, data.workspace.root).launches, data.classes)
+    return scope.with_class_conflicts(
+        scoped.select(
+            "launch_id", "config_id", "celestial_body", "vehicle_class", "in_scope", "scope_reason"
+        )
+    )
+
+
 def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, then the star schema, and return its fact table."""
     data = Dataset(spark, data_dir)
@@ -148,3 +204,17 @@ def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     build.staging_views(launches=data.launches, lookups=data.lookups)
     return spark.sql(LAUNCHES_PER_STATUS)
+
+
+def warehouse_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each pad has launched per vehicle class, in SQL over a warehouse's stored tables."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.workspace
+    launches, *_ = run_together(
+        spark,
+        lambda: build.build_silver(data.bronze, warehouse),
+        lambda: warehouse.table("vehicle_classes").replace(data.classes),
+        lambda: warehouse.audit.append(data.tables.read("load_audit")),
+    )
+    build.build_gold(launches, data.classes, data.configs, data.lookups, warehouse)
+    return views.answer(warehouse, LAUNCHES_PER_PAD)

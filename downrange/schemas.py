@@ -54,12 +54,19 @@ LOAD_AUDIT_FIELDS = {
 }
 LOAD_AUDIT = _ddl(LOAD_AUDIT_FIELDS)
 
-LAUNCH_DETAILS = """
-    launch_id string,
-    program array<struct<id: bigint, name: string>>,
-    launcher_stage array<struct<launcher_id: bigint, role: string, reused: boolean>>,
-    payloads array<struct<id: bigint, kind: string, mass: double>>
-"""
+# List of a detailed launch record -> where it sits in the record, and the fields of its entries.
+DETAIL_LISTS = {
+    "program": ("program", {"id": "bigint", "name": "string"}),
+    "launcher_stage": (
+        "rocket.launcher_stage",
+        {"launcher_id": "bigint", "role": "string", "reused": "boolean"},
+    ),
+    "payloads": ("rocket.payloads", {"id": "bigint", "kind": "string", "mass": "double"}),
+}
+LAUNCH_DETAILS = _ddl(
+    {"launch_id": "string"}
+    | {name: f"array<struct<{_ddl(fields)}>>" for name, (_, fields) in DETAIL_LISTS.items()}
+)
 
 # The fields of a vehicle record that the catalog keeps.
 CATALOG_FIELDS = {

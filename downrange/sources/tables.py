@@ -45,7 +45,7 @@ def read_wide_rows(spark: SparkSession, path: str, schema: str | None = None) ->
     opener = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     opener.conf.set("spark.sql.parquet.columnarReaderBatchSize", "512")
     rows = (opener.read.schema(schema) if schema else opener.read).parquet(path)
-    return empty_frame(spark, rows.schema).limit(0).union(rows)
+    return empty_frame(spark, rows.schema).where(F.lit(False)).union(rows)
 
 
 class Marker(NamedTuple):
@@ -108,6 +108,12 @@ class Table:
         values = rows.withColumns(self._derived).select(self.partition_by).distinct()
         return [value for (value,) in values.collect()]
 
+    def within(self, rows: DataFrame, partitions: Collection) -> DataFrame:
+        """Those of some rows that belong in the given partitions."""
+        value = self._derived.get(self.partition_by, F.col(self.partition_by))
+        is_listed = value.isin(set(partitions) - {None})
+        return rows.where(is_listed | value.isNull() if None in partitions else is_listed)
+
     def create(self, schema: str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():

@@ -86,11 +86,15 @@ class Warehouse:
         kept = self.archive.path if name == "launch_pages" else self.path(name)
         return kept if filesystem.exists(self.spark, kept) else self.path(f"{name}.parquet")
 
+    def has(self, name: str) -> bool:
+        """Whether there is anything at a table's location."""
+        return filesystem.exists(self.spark, self.locate(name))
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         path = self.locate(name)
         if path == self.archive.path:
             return self.archive.landings()
-        if name == "launch_pages" and filesystem.exists(self.spark, path):
+        if name == "launch_pages" and self.has(name):
             return read_wide_rows(self.spark, path, schemas.LANDINGS)
         return read_table(self.spark, path, schemas.INPUT_TABLES.get(name))

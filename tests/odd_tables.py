@@ -36,6 +36,7 @@ BAD_TIMES = [
 ]
 CLOCKS = ["T00:00:00Z", "T23:59:59.999999Z", "T22:00:00-05:00", "T01:00:00+09:30"]
 JSON_VALUES = [None, 5, 5.0, 1e30, "5", True, [], {}]
+ENTRY_VALUES = [None, 5, -7, 2**63, 2.5, "5", True, [], {}]
 BAD_FIELDS = ["", "NaN", " 1", "2147483648", "1d"]
 BAD_IDS = ["", "n/a", "-3", " 3", "3.00", "3\n", "1234567890123456789", "٣"]
 HERONS = ["Heron X", "heron-x", " HERON__X ", "Heron X+", "Héron X"]
@@ -125,6 +126,17 @@ def _record(dice: random.Random, row: dict) -> dict:
     return record
 
 
+def _with_lists(record: dict) -> dict:
+    """The record with programs, boosters and payloads, of which many are ill-typed."""
+    dice = random.Random(json.dumps(record))
+    for path, fields in schemas.DETAIL_LISTS.values():
+        holder = record.get("rocket") if path.startswith("rocket.") else record
+        entries = _entries(dice, **dict.fromkeys(fields, ENTRY_VALUES))
+        if holder and isinstance(holder, dict) and dice.random() < 0.9:
+            holder[path.rpartition(".")[2]] = dice.choice([*[entries] * 6, [{}, 5, []], {}, "none"])
+    return record
+
+
 def _launch_pages(dice: random.Random) -> tuple[list[dict], list[dict]]:
     """The landings, and bronze rows that were loaded from their records."""
     pages, traced = [], []
@@ -142,7 +154,7 @@ def _launch_pages(dice: random.Random) -> tuple[list[dict], list[dict]]:
                 page = {
                     "count": dice.choice([None, 40, 40, 41, "50", 60.0]),
                     "next": dice.choice([None, f"https://example.invalid/{len(pages)}"]),
-                    "results": [_record(dice, row) for row in rows],
+                    "results": [_with_lists(_record(dice, row)) for row in rows],
                 }
                 body = json.dumps(
                     page, indent=dice.choice([None, 1]), ensure_ascii=dice.random() < 0.5

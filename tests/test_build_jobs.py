@@ -6,7 +6,7 @@ from downrange import schemas
 from downrange.analysis.quality import unmatched_keys
 from downrange.jobs import build, load, refresh
 from downrange.layers import gold
-from downrange.layers.scope import market_scope
+from downrange.layers.scope import market_launches, market_scope, with_class_conflicts
 from downrange.layers.silver import precision_gate, silver_launches
 from downrange.plans.dataset import Dataset
 from downrange.sources import filesystem
@@ -50,6 +50,21 @@ def test_an_orbit_can_only_take_a_launch_out_of_scope(spark, classes):
     assert rows_of(scoped, "config_id", "orbit_name", "in_scope", "scope_reason") == cases
 
 
+def test_a_pad_can_only_take_a_launch_out_of_scope(spark, classes):
+    cases = [
+        ("1", None, "orbital", False),
+        ("1", "Earth", "orbital", False),
+        ("1", "Moon", "non_earth_pad", True),
+        ("2", "Earth", "suborbital", False),
+        ("3", "Moon", "non_earth_pad", False),
+    ]
+    rows = [case[:2] for case in cases]
+    launches = frame(spark, rows, "config_id string, celestial_body string, orbit_name string")
+    scoped = with_class_conflicts(market_scope(launches, classes))
+    assert rows_of(scoped, "config_id", "celestial_body", "scope_reason", "class_conflict") == cases
+    assert rows_of(market_launches(launches, classes), "celestial_body") == [(None,), ("Earth",)]
+
+
 def test_callers_must_decide_on_coarse_dates(spark):
     for choice in ({}, {"include_coarse": None}):
         with pytest.raises(TypeError, match="include_coarse"):

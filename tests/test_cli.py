@@ -3,13 +3,24 @@
 import json
 
 import pytest
+from pyspark.errors import ParseException
 
 from downrange import schemas
 from downrange.cli import main
+from downrange.plans import named_queries
 from downrange.plans.dataset import Dataset
 from downrange.sources.sheets import load_seed
 from tests.support import page_body, plan_of, rows_of
 
+NEED_DETAILS = (
+    "mass_share",
+    "reuse_rate",
+    "booster_turnaround",
+    "market_dashboard_totals",
+    "launch_program_bridge",
+    "program_summary",
+)
+
 
 def record(launch_id: str, year: int, status: int, version: str = "2026-01-01T00:00:00Z") -> dict:
     return {
@@ -19,8 +30,13 @@ def record(launch_id: str, year: int, status: int, version: str = "2026-01-01T00
         "last_updated": version,
         "status": {"id": status},
         "launch_service_provider": {"id": 5, "name": "Marsh Lines"},
-        "rocket": {"configuration": {"id": 7, "name": "Heron"}},
+        "rocket": {
+            "configuration": {"id": 7, "name": "Heron"},
+            "launcher_stage": [{"launcher_id": 31, "reused": year > 2020}],
+            "payloads": [{"id": year, "mass": 640}],
+        },
         "pad": {"id": 1, "celestial_body": "Earth"},
+        "program": [{"id": 2, "name": "Wader"}],
     }
 
 
@@ -61,6 +77,17 @@ def test_from_downloaded_files_to_a_maintained_warehouse(spark, tmp_path, run):
     assert "Marsh Lines" in run("overview --data @/w")
     assert "failure" in run("sql --data @/w --statement", "SELECT outcome FROM stg_launches")
     assert "bronze_launches" not in plan_of(Dataset(spark, f"{tmp_path}/w").launches)
+    statement = "SELECT name, status FROM dim_provider, load_audit ORDER BY 1;"
+    assert "Marsh Lines|success" in run("sql --data @/w --statement", statement)
+    with pytest.raises(ParseException):
+        run("sql --data @/w --statement", "INSERT INTO load_audit SELECT * FROM load_audit")
+
+    details = json.loads(run("details --archive @/w/archive --output @/w/launch_details"))
+    assert (details["payloads_filled"], details["program_unknown"]) == (2, 0)
+    assert "640.0" in run("shares --data @/w --of mass --grain month --coarse-dates exclude")
+    for name in NEED_DETAILS:
+        assert not named_queries()[name](spark, f"{tmp_path}/w").isEmpty()
+    assert json.loads(run("repair --archive @/w/archive --warehouse @/w")) == {"match": 2}
 
     egret = {"rocket": {"configuration": {"id": 8, "name": "Egret"}}}
     revision = page_body(record("b", 2022, 77, "2026-02-01T00:00:00Z") | egret)

@@ -6,6 +6,7 @@ import pytest
 
 from downrange.analysis.raw_records import rocket_subtrees
 from downrange.jobs import ingest
+from downrange.layers.details import launch_details
 from downrange.layers.pages import parse_pages
 from downrange.session import session_settings
 from downrange.sources.page_files import scan_pages, write_page_files
@@ -152,6 +153,16 @@ def test_reflatten_judges_each_launch_by_its_newest_record(spark, warehouse):
     assert rows_of(table.read(), "launch_id") == [("stays",)]
 
 
+def test_details_take_integers_as_ids_and_finite_numbers_as_masses(spark):
+    payloads = '[{"id": 5.0, "mass": 1e30}, {"id": 6, "mass": 1e400}, 7]'
+    newest = f'{{"id": "a", "last_updated": "t2", "rocket": {{"payloads": {payloads}}}}}'
+    older = page_body({"id": "a", "last_updated": "t1", "program": [{"id": 1}]})
+    pages = landings(spark, landing(1, older), landing(2, f'{{"results": [{newest}]}}'))
+    (details,) = launch_details(parse_pages(pages)).collect()
+    assert details.program is None
+    assert details.payloads == [(None, None, 1e30), (6, None, None), None]
+
+
 def test_a_backfill_can_be_resumed_and_repeated(tmp_path, warehouse, monkeypatch):
     raw = tmp_path / "raw"
     raw.mkdir()

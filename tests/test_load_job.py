@@ -8,10 +8,11 @@ from pyspark.sql.types import StructType
 from downrange import schemas
 from downrange.functions.times import parse_instant
 from downrange.jobs.load import LoadFailed, adopt_bronze, audited_load, load_by_ingest_date
+from downrange.jobs.repair import repair_bronze
 from downrange.layers.bronze import to_bronze
 from downrange.operators import upsert
 from downrange.sources import filesystem
-from tests.support import flat_rows, frame, launch, rows_of
+from tests.support import flat_rows, frame, landing, landings, launch, page_body, rows_of
 
 
 def counts(report: dict) -> tuple:
@@ -162,3 +163,26 @@ def test_an_existing_bronze_table_is_not_replaced_by_adoption(spark, warehouse):
     adopt_bronze(flat_rows(spark, launch("a")), warehouse)
     with pytest.raises(FileExistsError):
         adopt_bronze(flat_rows(spark), warehouse)
+
+
+def test_a_repair_restores_values_and_sets_the_rest_aside_once(spark, warehouse, monkeypatch):
+    raw = {"id": "a", "last_updated": "t1", "net": "2020-01-01T00:00:00Z", "pad": {"id": 17}}
+    pages = landings(spark, landing(1, page_body(raw)))
+    older, damaged = launch("a", "t0"), launch("a", "t2", name="stray", pad_id="17.0")
+    stored = flat_rows(spark, damaged, older, older, launch(None), launch("b", "t1"))
+    adopt_bronze(stored, warehouse)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(filesystem, "write_text", lambda *_: 1 / 0)
+        repair_bronze(pages, warehouse)
+    assert warehouse.bronze.read().count() == 5
+
+    assert rows_of(repair_bronze(pages, warehouse)) == [("a", "differs"), ("b", "record_not_found")]
+    assert rows_of(warehouse.bronze.read(), "last_updated", "net", "name", "pad_id") == [
+        ("t1", None, None, None),
+        ("t1", raw["net"], None, "17.0"),
+    ]
+    repaired = warehouse.bronze.marker()
+    assert rows_of(repair_bronze(pages, warehouse)) == [("a", "match"), ("b", "record_not_found")]
+    assert warehouse.bronze.marker() == repaired
+    set_aside = rows_of(warehouse.read("set_aside_rows"), "reason", "copies")
+    assert set_aside == [("no_launch_id", 1), ("repaired", 1), ("surplus", 2)]
