@@ -19,11 +19,12 @@ from downrange.llm.sharding import assign_shards
 from downrange.llm.substring_dedup import remove_repeats
 from downrange.llm.token_counts import count_tokens, read_vocabulary
 from downrange.session import configure
+from downrange.sources.tables import read_wide_rows
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `<folder>/<name>.parquet`."""
-    return configure(spark).read.parquet(f"{folder}/{name}.parquet")
+    """The table `<folder>/<name>.parquet`, read in batches that suit long texts."""
+    return read_wide_rows(configure(spark), f"{folder}/{name}.parquet")
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
