@@ -25,6 +25,8 @@ from downrange.llm.words import NOT_ALPHANUMERIC, Words
 SHARD_BYTES = 6 << 20
 PART_BYTES = 8 << 20
 
+_OCCURRENCES_AT_ONCE = 1 << 20
+
 
 def find_contamination(
     docs: DataFrame,
@@ -127,14 +129,20 @@ class _Shard:
         """The matches of each document."""
         item, item_start = expand(self.items.lengths)
         needed = np.minimum(self.items.lengths[item], window)
-        suffix, position = self._occurrences(needed, self.items.lengths[item] - item_start)
+        remaining = self.items.lengths[item] - item_start
         # Windows that follow each other in both the item and the document are one longer match.
-        order = np.lexsort((suffix, position - suffix))
-        suffix, position = suffix[order], position[order]
-        firsts = run_starts(position - suffix, suffix - np.arange(len(suffix)), item[suffix])
-        length = np.diff(firsts, append=len(suffix)) + needed[suffix[firsts]] - 1
-        order = np.argsort(position[firsts])
-        suffix, position, length = suffix[firsts][order], position[firsts][order], length[order]
+        # Only its first and last are kept, as monotonous texts have very many in between.
+        firsts, lasts = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.int64)]
+        for suffix, position in self._occurrences(needed, remaining):
+            on_diagonal, size = np.stack((suffix, position - suffix)), needed[suffix]
+            opens = (item_start[suffix] == 0) | self._differ(suffix - 1, position - 1)
+            closes = (remaining[suffix] == size) | self._differ(suffix + size, position + size)
+            firsts.append(on_diagonal[:, opens])
+            lasts.append(on_diagonal[:, closes])
+        first, last = (ends[:, np.lexsort(ends)] for ends in map(np.hstack, (firsts, lasts)))
+        order = np.argsort(first.sum(axis=0))
+        suffix, position = first[0, order], first.sum(axis=0)[order]
+        length = last[0, order] - suffix + needed[suffix]
         document, start = self._locate(position)
         matches = as_struct(
             start=start,
@@ -167,16 +175,18 @@ class _Shard:
 
     def _occurrences(
         self, needed: np.ndarray, remaining: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair of an item suffix and a position in the shard that agree on `needed` words."""
-        suffixes, positions = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In portions, each item suffix and position in the shard that agree on `needed` words."""
         starts, limits = np.arange(len(needed)), np.minimum(needed, remaining)
         for reached, alive, low, high in self.index.search(self.items.tokens, starts, limits):
             whole = np.flatnonzero(needed[alive] == reached)
-            which, nth = expand(high[whole] - low[whole])
-            suffixes.append(alive[whole][which])
-            positions.append(self.index.suffixes[low[whole][which] + nth])
-        return np.concatenate(suffixes), np.concatenate(positions)
+            portion = np.cumsum(high[whole] - low[whole]) // _OCCURRENCES_AT_ONCE
+            for some in np.split(whole, run_starts(portion)[1:]):
+                which, nth = expand(high[some] - low[some])
+                yield alive[some][which], self.index.suffixes[low[some][which] + nth]
+
+    def _differ(self, in_items: np.ndarray, in_shard: np.ndarray) -> np.ndarray:
+        return self.items.tokens.take(in_items, mode="clip") != self.index.tokens[in_shard]
 
     def _locate(self, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         document = np.searchsorted(self.origins, position, "right") - 1

@@ -1,10 +1,13 @@
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from downrange.llm import decontamination
 from downrange.llm.decontamination import drop_contaminated, find_contamination, longest_matches
 from downrange.llm.suffix_array import STOP, SuffixArray
 from tests.llm.corpus import LONG, ODD_ROWS, documents, in_order, prose, with_clashing_columns
@@ -92,7 +95,18 @@ def test_dense_repeats_match_brute_force_in_any_shards_and_parts(spark, sizes):
     for item_id, length, item_start, doc_id, start in rows_of(longest):
         item, words = words_of(dict(benchmark)[item_id]), words_of(dict(rows)[doc_id])
         assert item[item_start:][:length] == words[start:][:length]
-        assert length == max(m[1] for _, text in rows for m in maximal_matches(words_of(text), item))
+        matches = (match for _, text in rows for match in maximal_matches(words_of(text), item))
+        assert length == max(match[1] for match in matches)
+
+
+def test_a_monotonous_text_and_item_need_little_memory():
+    # Made up to have twelve million pairs of equal windows, which form far fewer matches.
+    benchmark = decontamination._Items(pa.table({"item_id": [1], "text": ["again " * 309]}))
+    tracemalloc.start()
+    (matches,) = decontamination._Shard(pa.array(["again " * 40_009]), benchmark).passages(10)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(matches) == 40_000 + 300 - 1 and peak < 200 << 20
 
 
 def test_a_match_does_not_run_on_into_the_next_text(spark):
