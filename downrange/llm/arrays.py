@@ -30,6 +30,11 @@ def blocks(batches: Iterable[Texts], max_bytes: int, row_bytes: int = 64) -> Ite
             start = stop
 
 
+def portions(count: int, size: int) -> Iterator[slice]:
+    """Slices that cover `count` elements, at most `size` in each."""
+    return (slice(first, first + size) for first in range(0, count, size))
+
+
 def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The bytes of each text; null has none."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()

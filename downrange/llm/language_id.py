@@ -15,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downrange.llm.arrays import GOLDEN, as_struct, blocks, mix, offsets_of, utf8
+from downrange.llm.arrays import GOLDEN, as_struct, blocks, mix, offsets_of, portions, utf8
 from downrange.llm.frames import with_fields
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 
 _BLOCK_BYTES, _ROW_BYTES = 192 << 10, 2 << 10
-_GRAMS_AT_ONCE = 256
+_GRAMS_BOUND_AT_ONCE, _GRAMS_ADDED_AT_ONCE = 1 << 15, 256
 _SPACE = ord(" ")
 
 
@@ -64,11 +64,11 @@ class Encoder:
 
     def bundle(self, grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For each row of weights, the weighted sum of the n-grams' vectors."""
-        bits = self.bind(grams)
         minus = np.zeros((len(weights), self.dimensions), np.float32)
-        for first in range(0, len(grams), _GRAMS_AT_ONCE):
-            part = slice(first, first + _GRAMS_AT_ONCE)
-            minus += weights[:, part] @ np.unpackbits(bits[part], axis=1).astype(np.float32)
+        for bound in portions(len(grams), _GRAMS_BOUND_AT_ONCE):
+            bits, shares = self.bind(grams[bound]), weights[:, bound]
+            for part in portions(len(bits), _GRAMS_ADDED_AT_ONCE):
+                minus += shares[:, part] @ np.unpackbits(bits[part], axis=1).astype(np.float32)
         return weights.sum(axis=1, keepdims=True) - 2 * minus
 
     def bind(self, grams: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from downrange.llm.arrays import expand, list_sums, mix, offsets_of, utf8
+from downrange.llm.arrays import expand, list_sums, mix, offsets_of, portions, utf8
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -56,8 +56,7 @@ class Words:
         """A 64-bit hash of each whole word. Different seeds give independent hashes."""
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         hashes = np.empty(len(self.starts), np.uint64)
-        for first in range(0, len(hashes), 1 << 15):
-            part = slice(first, first + (1 << 15))
+        for part in portions(len(hashes), 1 << 15):
             starts, stops = self.starts[part], self.stops[part]
             limbs = (stops - starts + 7) >> 3
             word, limb = expand(limbs)

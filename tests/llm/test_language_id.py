@@ -35,7 +35,9 @@ def vector_of(encoder: Encoder, gram: str) -> np.ndarray:
     return 1 - 2 * np.unpackbits(encoder.bind(np.array([[*map(ord, gram)]]))).astype(int)
 
 
-def test_a_profile_is_the_weighted_sum_of_rotated_and_multiplied_letter_vectors():
+def test_a_profile_is_the_weighted_sum_of_rotated_and_multiplied_letter_vectors(monkeypatch):
+    monkeypatch.setattr(language_id, "_GRAMS_BOUND_AT_ONCE", 5)
+    monkeypatch.setattr(language_id, "_GRAMS_ADDED_AT_ONCE", 2)
     encoder, spaced = Encoder(dimensions=256), " abab é "
     grams = Counter(spaced[at : at + 3] for at in range(len(spaced) - 2))
     wanted = sum(
@@ -92,12 +94,13 @@ def test_the_end_of_a_long_text_counts(spark, model):
 
 def test_a_tie_goes_to_the_first_name(spark):
     twins = learn_languages(labelled(spark, [("same words", "b"), ("same words", "a")]))
-    assert rows_of(identify_languages(documents(spark, [(1, "same")]), twins), "lang_pred") == [("a",)]
+    judged = identify_languages(documents(spark, [(1, "same")]), twins)
+    assert rows_of(judged, "lang_pred") == [("a",)]
 
 
 def test_unknown_scripts_and_unwanted_languages_are_rejected(spark, model):
-    rows = [(1, "the other weather"), (2, "nicht schlecht"), (3, "漢字だけの文章です"), (4, "?"), (5, None)]
-    docs = with_clashing_columns(documents(spark, rows))
+    texts = ["the other weather", "nicht schlecht", "漢字だけの文章です", "?", None]
+    docs = with_clashing_columns(documents(spark, list(enumerate(texts, 1))))
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns and plan_of(kept).count("ArrowEvalPython") == 1
     assert rows_of(kept, "doc_id") == [(1,), (2,)]
