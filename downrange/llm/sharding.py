@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from downrange.llm.frames import unpack
 from downrange.operators.joins import union_all
-from downrange.operators.ordered import running
+from downrange.operators.ordered import count_at_most, running
 
 
 def assign_shards(
@@ -117,13 +117,7 @@ def _cell_steps(
 
 
 def _cell(value: Column, lowest: list, cells: list[int]) -> Column:
-    """The last cell whose lowest value is not above `value`, by binary search; else cell 0."""
+    """The last cell whose lowest value is not above `value`; else cell 0."""
     if not lowest:
         return F.lit(0)
-    strides = F.lit([1 << power for power in reversed(range(len(lowest).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.try_element_at(F.lit(lowest), passed + stride) <= value
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    return F.lit([0, *cells])[F.aggregate(strides, F.lit(0), advance)]
+    return F.lit([0, *cells])[count_at_most(F.lit(lowest), len(lowest), value)]

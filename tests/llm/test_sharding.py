@@ -24,7 +24,7 @@ def shard_sizes(assigned) -> Counter:
 
 @pytest.mark.parametrize("dimensions, bits", [(1, 4), (2, 1), (2, 5), (3, 3), (4, 2)])
 def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
-    axes = {f"x{axis}": F.expr(f"id >> {bits * axis} & {2**bits - 1}") for axis in range(dimensions)}
+    axes = {f"x{nth}": F.expr(f"id >> {bits * nth} & {2**bits - 1}") for nth in range(dimensions)}
     cells = spark.range(2 ** (bits * dimensions)).withColumns(axes)
     indexed = with_hilbert_index(cells.withColumn("cell", F.array(*axes)), list(axes), bits)
     indexes, path = zip(*rows_of(indexed, "hilbert_index", "cell"))
@@ -75,7 +75,8 @@ def test_written_files_can_be_skipped_by_either_dimension(spark, tmp_path):
 
 
 def test_few_rows_no_rows_and_bad_settings(spark):
-    assert list(shard_sizes(assign_shards(documents(spark, ODD_ROWS[:2]), ["text"], 8)).values()) == [1, 1]
+    two_rows = assign_shards(documents(spark, ODD_ROWS[:2]), ["text"], 8)
+    assert list(shard_sizes(two_rows).values()) == [1, 1]
     assert assign_shards(documents(spark, []), ["text"], 8).isEmpty()
     with pytest.raises(ValueError, match="bits"):
         assign_shards(documents(spark, []), ["text"] * 8, 8)
