@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -64,3 +65,22 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def like_a_cluster(spark):
     with session_settings(spark, LIKE_A_CLUSTER):
         yield
+
+
+@pytest.fixture
+def losing_executors(spark, like_a_cluster):
+    """Make Spark forget all shuffle output again and again, so that it has to redo stages."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    done = threading.Event()
+
+    def lose_output():
+        pause = 0.3
+        while not done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.05
+
+    thread = threading.Thread(target=lose_output)
+    thread.start()
+    yield
+    done.set()
+    thread.join()

@@ -1,7 +1,5 @@
 """Results and counters stay right when shuffle output is lost, as it is with an executor."""
 
-import threading
-
 import pytest
 
 from downrange.jobs.load import adopt_bronze, audited_load
@@ -10,25 +8,6 @@ from downrange.plans.dataset import Dataset
 from tests.support import assert_same_rows, run_sql
 
 
-@pytest.fixture
-def losing_executors(spark, like_a_cluster):
-    """Make Spark forget all shuffle output again and again, so that it has to redo stages."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    done = threading.Event()
-
-    def lose_output():
-        pause = 0.3
-        while not done.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.05
-
-    thread = threading.Thread(target=lose_output)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
-
 @pytest.mark.parametrize("name", ["cadence_ramp", "launch_version_history", "archive_raw_pages"])
 def test_results_survive(spark, odd_dir, losing_executors, name):
     assert_same_rows(named_queries()[name](spark, odd_dir), run_sql(name, odd_dir))
