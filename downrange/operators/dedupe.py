@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downrange.operators.metrics import materialize_measured
+from downrange.operators.ordered import running
 
 # As 64-bit hashes, this many keys make a broadcast of roughly 150 MB.
 MAX_BROADCAST_KEYS = 4_000_000
 
+_MAX_GROUP_LIMIT = 1000
+
 
 def nth_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
@@ -17,10 +20,15 @@ def nth_per_key(
     """The n-th row of each key that has so many, taken whole.
 
     For `n` up to 1000, Spark plans the filter as a group limit ahead of the shuffle. Each task
-    then sends at most `n` rows per key, however many it holds.
+    then sends at most `n` rows per key, however many it holds. For a larger `n`, the rows are
+    numbered in even slices, and `order` must be as `running` needs it.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("_place", place).where(f"_place = {n:d}").drop("_place")
+    if n > _MAX_GROUP_LIMIT:
+        placed = running(df, keys, order, number="_place")
+    else:
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        placed = df.withColumn("_place", F.row_number().over(in_order))
+    return placed.where(f"_place = {n:d}").drop("_place")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

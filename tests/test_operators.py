@@ -175,3 +175,11 @@ def test_foreign_keys_share_their_joins(spark, like_a_cluster, monkeypatch, max_
         ("y_not_null", "b"),
         ("y_small", "c"),
     ]
+
+
+@pytest.mark.parametrize(("n", "step"), [(1000, "WindowGroupLimit"), (1001, SLICE)])
+def test_a_late_row_of_a_hot_key_is_found_without_gathering_the_key(spark, n, step):
+    rows = spark.range(4000).selectExpr("least(id % 3, 1) as key", "id")
+    found = dedupe.nth_per_key(rows, ["key"], ["id"], n)
+    assert step in plan_of(found)
+    assert rows_of(found) == [(0, 3 * (n - 1)), (1, n + (n - 1) // 2)]
