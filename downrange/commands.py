@@ -17,7 +17,7 @@ from downrange.jobs.repair import repair_bronze
 from downrange.layers import classification
 from downrange.plans import named_queries
 from downrange.plans.dataset import Dataset
-from downrange.session import set_defaults
+from downrange.session import WIDE_ROW_SETTINGS, session_settings, set_defaults
 from downrange.sources import inputs, views
 from downrange.sources.archive import Archive
 from downrange.sources.page_files import write_page_files
@@ -281,8 +281,9 @@ def stream(
         Warehouse(spark, warehouse),
         *map(Warehouse(spark, data or warehouse).read, static),
     )
-    if follow:
-        writer.start().awaitTermination()
-    else:
-        catch_up(writer)
+    with session_settings(spark, WIDE_ROW_SETTINGS if arriving == "launch_pages" else {}):
+        if follow:
+            writer.start().awaitTermination()
+        else:
+            catch_up(writer)
     return {"stream": job}

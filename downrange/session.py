@@ -21,6 +21,9 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For scans of rows with some 100 KB each, of which the usual 4096 would take 400 MB per task.
+WIDE_ROW_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "512"}
+
 
 def set_defaults(spark: SparkSession, defaults: dict) -> None:
     """Apply settings wherever the session has none of its own."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from downrange.operators.metrics import measure
+from downrange.session import WIDE_ROW_SETTINGS, set_defaults
 from downrange.sources import filesystem
 
 # Spark passes over names like these, so a plain read of a table's location finds no old rows.
@@ -40,10 +41,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
 
 
 def read_wide_rows(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Parquet data with rows of some 100 KB, of which Spark's usual 4096 at once would not fit."""
+    """Parquet data with long texts, such as page bodies, read in small batches."""
     # A scan takes its batch size from the session that opened it, so no other scan is affected.
     opener = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    opener.conf.set("spark.sql.parquet.columnarReaderBatchSize", "512")
+    set_defaults(opener, WIDE_ROW_SETTINGS)
     rows = (opener.read.schema(schema) if schema else opener.read).parquet(path)
     return empty_frame(spark, rows.schema).where(F.lit(False)).union(rows)
 

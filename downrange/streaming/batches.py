@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from downrange.session import WIDE_ROW_SETTINGS, session_settings
 from downrange.sources.warehouse import Warehouse
 
 
@@ -58,9 +59,11 @@ def replay(
     The rows that meet each condition land in `inbox` in turn. The job stops after each delivery
     and restarts from its checkpoint for the next, as it does when it runs on a schedule.
     """
+    spark = rows.sparkSession
     for delivery in deliveries:
         rows.where(delivery).write.parquet(inbox, mode="append")
-        catch_up(job(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)))
+        with session_settings(spark, WIDE_ROW_SETTINGS if "body" in rows.columns else {}):
+            catch_up(job(spark.readStream.schema(rows.schema).parquet(inbox)))
 
 
 def shuffled_deliveries(rows: DataFrame, count: int) -> list[Column]:
