@@ -5,6 +5,8 @@ but the last return some of those rows unchanged, with any extra columns. An emp
 through all stages and gives no pieces.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from downrange.llm.decontamination import drop_contaminated
@@ -13,6 +15,7 @@ from downrange.llm.frames import stored
 from downrange.llm.jaccard_join import drop_similar
 from downrange.llm.language_id import keep_identified, learn_languages
 from downrange.llm.queries import read_table, training_pieces
+from downrange.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args(argv)
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

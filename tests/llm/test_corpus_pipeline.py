@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main
 from downrange.llm.frames import stored
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
@@ -47,4 +47,6 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
 )
 def test_odd_and_empty_tables_pass_through(spark, folder, rows, packed):
     labelled(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    assert {doc_id for (doc_id,) in rows_of(run(spark, folder), "doc_id")} == packed
+    main([folder, f"{folder}/pieces"])
+    pieces = spark.read.parquet(f"{folder}/pieces")
+    assert {doc_id for (doc_id,) in rows_of(pieces, "doc_id")} == packed
