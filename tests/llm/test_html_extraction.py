@@ -15,7 +15,7 @@ from tests.llm.corpus import LONG, prose, with_clashing_columns
 from tests.support import frame, plan_of, rows_of
 
 LABELLED = "html string, main_text string"
-FRAGMENTS = "<div> </div> <p> </p> <li> <a> </a> <br> <script> </script> <![ ]> <!-- & &# < x y".split()
+FRAGMENTS = "<div> </div> <p> </p> <li> <a> </a> <br> <script> </script> <![ ]> <!-- & &# < x y"
 
 
 def page(seed: int, *more_blocks: str) -> tuple[str, str]:
@@ -66,7 +66,7 @@ def test_blocks_are_decoded_and_tidied():
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=14), st.randoms())
+@given(st.lists(st.sampled_from(FRAGMENTS.split()), max_size=14), st.randoms())
 def test_decoding_finds_the_best_choice_without_contradictions(fragments, chooser):
     forest = Forest(["".join(fragments)])
     count = len(forest.texts)
@@ -78,7 +78,8 @@ def test_decoding_finds_the_best_choice_without_contradictions(fragments, choose
         return parents == {node for node in set(forest.parent[1:]) if kept[node]}
 
     best = max(odds @ kept for kept in product((0, 1), repeat=count) if is_consistent(kept))
-    assert is_consistent(decode(forest, odds)) and odds @ decode(forest, odds) == pytest.approx(best)
+    chosen = decode(forest, odds)
+    assert is_consistent(chosen) and odds @ chosen == pytest.approx(best)
 
 
 def test_boosting_learns_an_interaction():

@@ -60,7 +60,8 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(spark, data_root):
 
 def test_a_plain_vocabulary_file_and_empty_inputs(spark, tmp_path):
     (tmp_path / "vocab.txt").write_text("un\n##able\n##a\n,\n", encoding="utf-8")
-    vocabulary, docs = read_vocabulary(str(tmp_path / "vocab.txt")), documents(spark, [(1, "unable,x")])
+    vocabulary = read_vocabulary(str(tmp_path / "vocab.txt"))
+    docs = documents(spark, [(1, "unable,x")])
     assert rows_of(count_tokens(docs, vocabulary), "n_tokens", "n_unknown") == [(4, 1)]
     assert rows_of(count_tokens(docs, []), "n_tokens", "n_unknown") == [(3, 3)]
     assert count_tokens(documents(spark, []), vocabulary).isEmpty()
