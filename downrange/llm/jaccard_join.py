@@ -4,7 +4,8 @@
    shares that they cannot have a partner, and are done.
 2. The other texts, each different one once, are indexed by their subsets and one-deletion
    neighbourhoods. With the length of every list known, each picks the cheapest lists to probe.
-3. Texts that meet in a list are compared word by word, unless they are already connected.
+3. Texts that meet in a list are compared word by word, unless they are already connected or a
+   bound on their overlap rules a link out.
 
 See `segments` for why no pair is missed, and `linking` for how large groups stay cheap.
 """
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 
 from downrange.llm.arrays import as_lists, expand, list_sums, utf8
 from downrange.llm.frames import keep_rows, row_key, stored, stored_measured, text_bytes, whole_text
-from downrange.llm.linking import link_items
+from downrange.llm.linking import link_items, with_values
 from downrange.llm.repeats import BLOCK_BYTES, Fingerprints, Repeats, find_repeats
-from downrange.llm.segments import Placements, Sets
+from downrange.llm.segments import PARITY_WORDS, Placements, Sets
 from downrange.operators.joins import join_lookup
 
 _BYTES_PER_WORD = 6
@@ -62,21 +63,21 @@ def _groups_by_key(docs: DataFrame, width: int, percent: int, block_bytes: int)
     index = stored(_index(suspects, found["shingles"] or 0, width, percent, block_bytes))
 
     def may_link(one: Column, other: Column) -> Column:
-        overlap = F.least(one["shared"], other["shared"])
-        return overlap * (100 + percent) >= (one["size"] + other["size"]) * percent
+        together = one["size"] + other["size"]
+        flipped = (one["parity"][at].bitwiseXOR(other["parity"][at]) for at in range(PARITY_WORDS))
+        by_parity = F.shiftright(together - sum(map(F.bit_count, flipped)), 1)
+        overlap = F.least(one["shared"], other["shared"], by_parity)
+        return overlap * (100 + percent) >= together * percent
 
     def verify(pairs: DataFrame) -> DataFrame:
-        summaries = index.select("id", F.struct("size", "shared").alias("value"))
-        possible = _with_values(pairs, summaries).where(may_link(F.col("one"), F.col("two")))
-        texts = suspects.select("id", F.col("text").alias("value"))
-        compared = _with_values(possible.select("id", "other"), texts)
+        compared = with_values(pairs, suspects.select("id", "text"))
         return compared.where(_are_similar(width, percent)).select("id", "other")
 
     items = index.select(
         "id",
         "probes",
         "listed",
-        F.struct("size", "shared").alias("summary"),
+        F.struct("size", "shared", "parity").alias("summary"),
         (1 - F.col("shared") / F.col("size")).alias("oddness"),
     )
     leaders = _leaders(suspects, link_items(items, may_link, verify))
@@ -159,7 +160,8 @@ def _index(
         suspects.select("id", "text"),
         describe,
         lambda found: _choose_lists(found, width, percent),
-        "id long, size long, shared long, probes array<long>, listed array<long>",
+        "id long, size long, shared long, parity array<long>, "
+        "probes array<long>, listed array<long>",
         entries=shingles * per_shingle,
         value_count=2,
         block_bytes=int(block_bytes / 2 / per_shingle),
@@ -202,14 +204,9 @@ def _choose_lists(found: Repeats, width: int, percent: int) -> pa.RecordBatch:
         (subsets, owner, is_listed & (equal + one_more > 0)),
         (~deletions, owner[segment], is_listed[segment] & (one_fewer > 0)),
     )
-    columns = {"size": sets.sizes, "shared": shared, "probes": probes, "listed": listed}
-    return pa.record_batch({"id": found.owners["id"], **columns}).filter(can_be_larger)
-
-
-def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add the values of both ends of each pair as `one` and `two`."""
-    with_one = pairs.join(values.toDF("id", "one"), "id")
-    return with_one.join(values.toDF("other", "two"), "other")
+    summary = {"size": sets.sizes, "shared": shared, "parity": sets.parities()}
+    columns = {"id": found.owners["id"], **summary, "probes": probes, "listed": listed}
+    return pa.record_batch(columns).filter(can_be_larger)
 
 
 def _are_similar(width: int, percent: int) -> Column:

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.llm.frames import stored_measured
-from downrange.operators.components import linked_groups
+from downrange.operators.components import connected_groups
 from downrange.operators.joins import join_lookup
 
 MayLink = Callable[[Column, Column], Column]
 
-_TILE = 256
+_TILE = 1024
 _PAIRS_PER_ENTRY = 64
 
 
@@ -32,9 +32,15 @@ def link_items(
     may_link: whether two summaries leave a link possible.
     verify: keeps those rows of `id` and `other` that are links.
     """
+    summaries, items = items.select("id", "summary"), items.drop("summary")
+
+    def possible(pairs: DataFrame) -> DataFrame:
+        described = with_values(_distinct(pairs), summaries)
+        return described.where(may_link(F.col("one"), F.col("two"))).select("id", "other")
+
     entries = _entries(items)
-    links, _ = _verified(_hub_pairs(entries, entries, F.col("oddness"), 0), verify)
-    groups = _groups(links)
+    links = verify(possible(_hub_pairs(entries, entries, F.col("oddness"), 0)))
+    groups = connected_groups(links)
     entries, pairs_before = _entries(_labelled(items, groups)), None
     for attempt in count(1):
         entries, found = stored_measured(
@@ -49,19 +55,24 @@ def link_items(
             pairs_before is not None and found["pairs"] > 0.75 * pairs_before
         )
         if is_last:
-            pairs = _pairs_between_groups(entries, may_link)
+            pairs = _distinct(_pairs_between_groups(entries.join(summaries, "id"), may_link))
         else:
-            pairs = _hub_pairs(entries, entries.where("is_outsider"), F.lit(0), attempt)
-        new_links, added = _verified(pairs, verify)
-        if added:
-            links = links.union(new_links)
-            groups = _groups(links)
+            pairs = possible(_hub_pairs(entries, entries.where("is_outsider"), F.lit(0), attempt))
+        links, added = stored_measured(verify(pairs), links=F.count("*"))
+        if added["links"]:
+            groups = connected_groups(groups.union(links))
         if is_last:
             return groups
         entries = _labelled(entries.drop("group", "length", "is_outsider"), groups)
         pairs_before = found["pairs"]
 
 
+def with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add the values of both ends of each pair as `one` and `two`, from rows of id and value."""
+    with_one = pairs.join(values.toDF("id", "one"), "id")
+    return with_one.join(values.toDF("other", "two"), "other")
+
+
 def _entries(items: DataFrame) -> DataFrame:
     """One row for each list that an item probes or is listed in."""
     names = F.posexplode(F.concat("probes", "listed")).alias("place", "list")
@@ -75,17 +86,10 @@ def _labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("group_id", "id")).drop("group_id")
 
 
-def _verified(pairs: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
-    ordered = pairs.where("id != other").select(
-        F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")
-    )
-    links, found = stored_measured(verify(ordered.distinct()), links=F.count("*"))
-    return links, found["links"]
-
-
-def _groups(links: DataFrame) -> DataFrame:
-    ends = F.explode(F.array("id", "other")).alias("id")
-    return linked_groups(links.select(ends, F.col("id").alias("label")))
+def _distinct(pairs: DataFrame) -> DataFrame:
+    """Each pair of two different items once, with the larger as `id`."""
+    ends = (F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other"))
+    return pairs.where("id != other").select(*ends).distinct()
 
 
 def _hub_pairs(entries: DataFrame, eligible: DataFrame, priority: Column, seed: int) -> DataFrame:

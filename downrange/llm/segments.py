@@ -15,6 +15,8 @@ import pyarrow as pa
 from downrange.llm.arrays import expand, list_sums, mix, offsets_of, run_starts, window_hashes
 from downrange.llm.words import Words
 
+PARITY_WORDS = 16
+
 _LARGEST_SET = 1 << 31
 
 
@@ -45,6 +47,17 @@ class Sets:
         """The number of elements in each set."""
         return np.diff(self.offsets)
 
+    def parities(self) -> pa.ListArray:
+        """For each set, `PARITY_WORDS` 64-bit words in which every element has flipped one bit.
+
+        Two sets differ in at least as many elements as their parities do in bits.
+        """
+        owner, _ = expand(self.sizes)
+        word, bit = np.divmod((self.hashes % np.uint64(64 * PARITY_WORDS)).astype(np.int64), 64)
+        words = np.zeros(len(self.sizes) * PARITY_WORDS, np.int64)
+        np.bitwise_xor.at(words, owner * PARITY_WORDS + word, 1 << bit)
+        return pa.ListArray.from_arrays(np.arange(0, len(words) + 1, PARITY_WORDS), words)
+
 
 class Placements:
     """Each set in its home band, and as a guest in the band below if it may have partners there.

@@ -58,6 +58,16 @@ def test_any_allocation_finds_a_pair_that_is_just_similar_enough(overlap, percen
     )
 
 
+@settings(max_examples=200)
+@given(st.lists(st.sets(st.integers(0, 3000)), min_size=2, max_size=2))
+def test_parities_never_overstate_a_difference(members):
+    elements = [np.sort(mix(np.array(list(each), np.int64))) for each in members]
+    one, other = Sets(np.concatenate(elements), offsets_of(list(map(len, members)))).parities()
+    flipped = np.bitwise_count((one.values.to_numpy() ^ other.values.to_numpy()).view(np.uint64))
+    difference = len(members[0] ^ members[1])
+    assert flipped.sum() <= difference and flipped.sum() % 2 == difference % 2
+
+
 def test_the_allocation_avoids_costly_segments():
     placements = Placements(np.array([60]), 80)
     costs = np.where(np.arange(placements.bounds[-1]) < 8, 0, 1000)
