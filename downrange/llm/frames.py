@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from downrange.operators.metrics import measure
 from downrange.session import materialize_as_table, session_settings
 
+MAX_LOOKUP_BYTES = 64 << 20
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _GROUPS_PER_TASK = 64
 
@@ -51,6 +53,16 @@ def stored_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     return stored(observed), readings()
 
 
+def stored_lookup(df: DataFrame, row_bytes: Column) -> DataFrame:
+    """`stored` for the narrow side of a join with texts, measuring it on the way.
+
+    Up to `MAX_LOOKUP_BYTES` it is broadcast, and the texts stay where they are. Beyond that, the
+    join shuffles them once.
+    """
+    rows, found = stored_measured(df, size=F.sum(row_bytes))
+    return F.broadcast(rows) if (found["size"] or 0) <= MAX_LOOKUP_BYTES else rows
+
+
 def with_fields(df: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names."""
     return unpack(df.select(F.struct("*").alias("row"), result.alias("result")))

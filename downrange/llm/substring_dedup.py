@@ -27,7 +27,7 @@ from downrange.llm.arrays import (
     utf8,
     window_hashes,
 )
-from downrange.llm.frames import row_key, stored, stored_measured, text_bytes, unpack
+from downrange.llm.frames import row_key, stored, stored_lookup, stored_measured, text_bytes, unpack
 from downrange.llm.repeats import BLOCK_BYTES, Fingerprints, Repeats, find_repeats
 from downrange.llm.words import Words
 
@@ -57,7 +57,7 @@ def remove_repeats(
         stretches, words = _survivors(stretches, spans, window)
         length *= 2
     spans = _repeated_spans(stretches, words, window, block_bytes, checked=True, later_only=True)
-    cuts = stored(_in_documents(spans).groupBy("key").agg(F.collect_set("span").alias("spans")))
+    cuts = _span_lists(_in_documents(spans), F.col("span"), "key")
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
     cut = _without_spans(F.col("row.text"), F.sort_array("spans"))
     return unpack(rows.join(cuts, "key", "left").select("row", cut.alias("result")))
@@ -164,8 +164,8 @@ def _survivors(stretches: DataFrame, spans: DataFrame, least: int) -> tuple[Data
                 }
             )
 
-    long_enough = spans.where(F.col("stop") - F.col("start") >= least).groupBy("key", "origin")
-    wanted = stored(long_enough.agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
+    long_enough = spans.where(F.col("stop") - F.col("start") >= least)
+    wanted = _span_lists(long_enough, F.struct("start", "stop"), "key", "origin")
     chosen = stretches.join(wanted, ["key", "origin"]).select("key.*", "origin", "text", "spans")
     schema = "doc_id long, text_hash long, origin long, text binary, n_words long"
     survivors, found = stored_measured(chosen.mapInArrow(cut_out, schema), words=F.sum("n_words"))
@@ -173,6 +173,12 @@ def _survivors(stretches: DataFrame, spans: DataFrame, least: int) -> tuple[Data
     return survivors.select(key, "origin", "text"), found["words"] or 0
 
 
+def _span_lists(spans: DataFrame, span: Column, *text: str) -> DataFrame:
+    """The `spans` of each text in one row, which the length of that text bounds."""
+    lists = spans.groupBy(*text).agg(F.collect_set(span).alias("spans"))
+    return stored_lookup(lists, row_bytes=96 + 32 * F.size("spans"))
+
+
 def _in_documents(spans: DataFrame) -> DataFrame:
     """Count spans from the first word of their document, not of their stretch."""
     ends = ((F.col("origin") + F.col(end)).alias(end) for end in ("start", "stop"))

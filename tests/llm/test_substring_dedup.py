@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from downrange.llm import frames
 from downrange.llm.substring_dedup import remove_repeats, repeat_levels
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, with_clashing_columns
 from tests.support import rows_of
@@ -29,7 +30,9 @@ def found_rows(result) -> list[tuple]:
     return in_order((*row[:3], (row[3] or "").encode().split()) for row in rows)
 
 
-def test_odd_rows_match_brute_force(spark, like_a_cluster):
+@pytest.mark.parametrize("lookup_bytes", [0, frames.MAX_LOOKUP_BYTES])
+def test_odd_rows_match_brute_force(spark, like_a_cluster, monkeypatch, lookup_bytes):
+    monkeypatch.setattr(frames, "MAX_LOOKUP_BYTES", lookup_bytes)
     result = remove_repeats(with_clashing_columns(documents(spark, ODD_ROWS)))
     assert found_rows(result) == brute_force(ODD_ROWS, 50)
     assert rows_of(result.where("text is null"), "doc_id", "spans") == [(None, "mine"), (1, "mine")]
