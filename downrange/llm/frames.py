@@ -1,8 +1,9 @@
 """DataFrame steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from downrange.operators.dedupe import first_per_key, split_repeats
 from downrange.operators.metrics import measure
 from downrange.session import materialize_as_table, session_settings
 
@@ -76,11 +77,15 @@ def unpack(packed: DataFrame) -> DataFrame:
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of `docs` for each `row_key` in the column `key`. The texts are shuffled once.
+    """One row of `docs` for each `row_key` in the column `key`.
 
-    Rows with the same id and text are thinned in each task first; their other columns break ties.
+    Only rows whose id repeats can share a key. They are thinned in each task before they are
+    shuffled, and their other columns break ties.
     """
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    repeats = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
-    single = rows.withColumn("nth", F.row_number().over(repeats)).where("nth = 1")
-    return single.join(keys.select("key"), "key", "left_semi").select("row.*")
+    wanted = stored_lookup(keys.select("key"), row_bytes=F.lit(48))
+    lone, repeated = (
+        rows.select(row_key().alias("key"), F.struct("*").alias("row"))
+        for rows in split_repeats(docs, "doc_id")
+    )
+    single = first_per_key(repeated, ["key"], [F.col("row").dropFields("text").cast("string")])
+    return lone.union(single).join(wanted, "key", "left_semi").select("row.*")

@@ -3,6 +3,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
+from downrange.llm import frames
 from downrange.llm.exact_dedup import cut_chunks, distinct_chunks, drop_copies, find_copies
 from tests.llm.corpus import LONG, ODD_ROWS, documents, in_order, prose, with_clashing_columns
 from tests.support import plan_of, rows_of
@@ -48,6 +49,15 @@ def test_identifiers_that_collide_are_found_out(spark):
     assert rows_of(find_copies(documents(spark, rows), id_bytes=1), *RESULT) == brute_force(rows)
 
 
+@pytest.mark.parametrize(("lookup_bytes", "shuffles"), [(0, 1), (frames.MAX_LOOKUP_BYTES, 0)])
+def test_kept_texts_move_at_most_once(spark, like_a_cluster, monkeypatch, lookup_bytes, shuffles):
+    monkeypatch.setattr(frames, "MAX_LOOKUP_BYTES", lookup_bytes)
+    kept = drop_copies(frames.stored(documents(spark, [(1, "a"), (2, "a"), (3, "b")])))
+    side_of_texts = plan_of(kept).partition("FileScan")[0]
+    assert side_of_texts.count("Exchange") == shuffles
+    assert rows_of(kept) == [(2, "a"), (3, "b")]
+
+
 def test_one_row_of_each_text_stays_unchanged(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS + [(20, "twice")] * 2))
     kept = drop_copies(docs)
