@@ -41,6 +41,8 @@ def similar_groups(
     lead to, and `kept`, which marks the row with that id. A null id counts as larger than any
     other. Rows that share an id are judged by their own texts; of those, the hash of the text
     decides which is kept, and rows that are equal in both get equal results. No rows give no rows.
+
+    block_bytes: the text that a task works on at once; see `repeats` for how to choose it.
     """
     return _groups_by_key(docs, width, percent, block_bytes).drop("key")
 
@@ -117,7 +119,8 @@ def _screen(docs: DataFrame, width: int, percent: int, block_bytes: int) -> Data
         conclude,
         "doc_id long, text_hash long, digest binary, n_shingles long, is_suspect boolean",
         entries=text_bytes(docs) / _BYTES_PER_WORD * _segments_per_shingle(percent),
-        block_bytes=int(block_bytes / (1 + _segments_per_shingle(percent))),
+        block_bytes=block_bytes,
+        weight=1 + _segments_per_shingle(percent),
     )
     key = F.struct("doc_id", "text_hash").alias("key")
     return screened.select(key, "digest", "n_shingles", "is_suspect")
@@ -164,7 +167,8 @@ def _index(
         "probes array<long>, listed array<long>",
         entries=shingles * per_shingle,
         value_count=2,
-        block_bytes=int(block_bytes / 2 / per_shingle),
+        block_bytes=block_bytes,
+        weight=2 * per_shingle,
     )
 
 

@@ -8,7 +8,9 @@ where a row for each would be several times the corpus. Fingerprints travel in p
 2. A bucket finds the fingerprints that came more than once, and answers for those alone.
 3. The answers meet again by block. What the caller needs there came along in slices.
 
-Blocks and buckets have a bounded size, and their number grows with the input.
+Blocks and buckets have a bounded size, and their number grows with the input. One setting sizes
+both: a packet holds about `block_bytes ** 2 / (3 * corpus bytes)` entries. The default suits some
+hundred gigabytes, and 256 MB with accordingly larger tasks suit a hundred terabytes.
 """
 
 import math
@@ -26,7 +28,7 @@ from downrange.llm.frames import in_groups, shuffle_partitions
 
 BLOCK_BYTES = 6 << 20
 
-_BUCKET_ENTRIES = 2_000_000
+_BLOCK_BYTES_PER_BUCKET_ENTRY = 3
 _ANSWER = "block long, bucket int, baggage binary, places binary, values binary"
 
 
@@ -68,19 +70,22 @@ def find_repeats(
     value_count: int = 0,
     combine: np.ufunc = np.add,
     block_bytes: int = BLOCK_BYTES,
+    weight: float = 1,
 ) -> DataFrame:
     """Apply `describe` to each block of `rows`, and `conclude` to its answers, giving `schema`.
 
     `rows` needs a column `text`, whose size bounds a block. `entries` is the rough number of all
-    fingerprints; `checked` and `value_count` say which optional parts they have.
+    fingerprints; `checked` and `value_count` say which optional parts they have. `weight` is the
+    memory that a byte of text takes here, compared with one plain fingerprint per word.
     """
     tasks = shuffle_partitions(rows)
-    buckets = tasks * max(1, math.ceil(entries / _BUCKET_ENTRIES / tasks))
+    needed = entries * _BLOCK_BYTES_PER_BUCKET_ENTRY / block_bytes
+    buckets = tasks * max(1, math.ceil(needed / tasks))
     packets = _Packets(buckets, checked, value_count, combine)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for number, block in enumerate(blocks(batches, block_bytes), first):
+        for number, block in enumerate(blocks(batches, int(block_bytes / weight)), first):
             yield packets.send(number, describe(block))
 
     def answer(bucket: pa.Table) -> pa.Table:

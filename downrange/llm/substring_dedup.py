@@ -47,6 +47,8 @@ def remove_repeats(
     and the `removed` spans from word `start` up to `stop`. The rest keeps its white space, and a
     null text stays null. Repeats within one id are left alone, so rows with the same id do not cut
     each other. A row with a null id neither loses words nor causes a loss. No rows give no rows.
+
+    block_bytes: the text that a task works on at once; see `repeats` for how to choose it.
     """
     if min(window, first_length) < 1:
         raise ValueError("window and first_length must be at least 1")
@@ -139,7 +141,8 @@ def _repeated_spans(
         checked=checked,
         value_count=int(later_only),
         combine=np.minimum,
-        block_bytes=max(1, block_bytes // (1 + checked)),
+        block_bytes=block_bytes,
+        weight=1 + checked,
     )
     return spans.select(F.struct("doc_id", "text_hash").alias("key"), "origin", "start", "stop")
 
