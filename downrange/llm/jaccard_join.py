@@ -80,6 +80,8 @@ def _groups_by_key(docs: DataFrame, width: int, percent: int, block_bytes: int)
         "probes",
         "listed",
         F.struct("size", "shared", "parity").alias("summary"),
+        "size",
+        F.expr(f"shared * {100 + percent} div {percent} - size").alias("reach"),
         (1 - F.col("shared") / F.col("size")).alias("oddness"),
     )
     leaders = _leaders(suspects, link_items(items, may_link, verify))

@@ -27,8 +27,9 @@ def link_items(
 ) -> DataFrame:
     """Map each `id` to `group_id`, the smallest id that links lead to. That one gets no row.
 
-    items: a unique `id`, the arrays `probes` and `listed` of list names, a struct `summary`, and
-        `oddness`, a number from 0 to 1. The least odd item of a list is its first hub.
+    items: a unique `id`, the arrays `probes` and `listed` of list names, a struct `summary`, a
+        `size`, and as `reach` the largest size that a partner can have. `oddness` is a number from
+        0 to 1, and the least odd item of a list is its first hub.
     may_link: whether two summaries leave a link possible.
     verify: keeps those rows of `id` and `other` that are links.
     """
@@ -48,7 +49,7 @@ def link_items(
             entries=F.count("*"),
             pairs=F.sum(F.when(F.col("is_outsider"), F.col("length").cast("double"))),
         )
-        if not found["entries"]:
+        if not found["pairs"]:
             return groups
         # Further hubs are worth a pass only while many pairs are left and hubs still remove some.
         is_last = found["pairs"] <= _PAIRS_PER_ENTRY * found["entries"] or (
@@ -101,19 +102,30 @@ def _hub_pairs(entries: DataFrame, eligible: DataFrame, priority: Column, seed:
 
 
 def _contested(entries: DataFrame) -> DataFrame:
-    """The entries of lists where groups meet. Outsiders are not of their list's largest group."""
+    """The entries of lists where groups meet. Outsiders are not of their list's largest group.
+
+    An entry that cannot reach even the smallest of its list is left out. Otherwise each text that
+    just misses a large group would be tried against all of it.
+    """
     members = entries.groupBy("list", "group").agg(
-        F.count("*").alias("members"), F.count_if("is_probe").alias("probes")
+        F.count("*").alias("members"),
+        F.count_if("is_probe").alias("probes"),
+        F.min("size").alias("smallest"),
     )
     lists = members.groupBy("list").agg(
         F.sum("members").alias("length"),
         F.sum("probes").alias("probes"),
+        F.min("smallest").alias("smallest"),
         F.max("members").alias("most"),
         F.max(F.struct("members", "group"))["group"].alias("largest"),
     )
     contested = lists.where("most < length and probes between 1 and length - 1")
-    joined = join_lookup(entries, contested.select("list", "length", "largest"), ["list"])
-    return joined.withColumn("is_outsider", F.col("group") != F.col("largest")).drop("largest")
+    return (
+        join_lookup(entries, contested.drop("probes", "most"), ["list"])
+        .where("reach >= smallest")
+        .withColumn("is_outsider", F.col("group") != F.col("largest"))
+        .drop("smallest", "largest")
+    )
 
 
 def _pairs_between_groups(entries: DataFrame, may_link: MayLink) -> DataFrame:

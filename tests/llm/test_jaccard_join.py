@@ -94,7 +94,8 @@ def test_families_near_the_threshold_match_brute_force(spark, width, percent):
     texts += [f"{prose(77, 44)} {prose(1000 + own, own % 14)}" for own in range(60)]
     texts += [" ".join(prose(78, 400).split()[start : start + 60]) for start in range(0, 330, 6)]
     rows = [(doc_id * 7919 % 1000, text) for doc_id, text in enumerate(texts)]
-    groups = similar_groups(documents(spark, rows), width=width, percent=percent, block_bytes=90_000)
+    docs = documents(spark, rows)
+    groups = similar_groups(docs, width=width, percent=percent, block_bytes=90_000)
     assert rows_of(groups, *RESULT) == brute_force(rows, width, percent)
 
 
@@ -114,6 +115,11 @@ def test_the_threshold_itself_links(spark):
     ]
 
 
+def in_one_list(spark, reach: str):
+    alike = ("array(7L) as probes", "probes as listed", "0 as summary", "9 as size")
+    return spark.range(3000).selectExpr("id", *alike, f"{reach} as reach", "sign(id) as oddness")
+
+
 def test_a_large_group_costs_comparisons_in_proportion_even_behind_a_bad_hub(spark):
     compared = []
 
@@ -121,14 +127,24 @@ def test_a_large_group_costs_comparisons_in_proportion_even_behind_a_bad_hub(spa
         compared.append(pairs.count())
         return pairs.where("other != 0")
 
-    items = spark.range(3000).selectExpr(
-        "id", "array(7L) as probes", "probes as listed", "0 as summary", "sign(id) as oddness"
-    )
-    groups = link_items(items, lambda *_: F.lit(True), verify)
+    groups = link_items(in_one_list(spark, reach="9"), lambda *_: F.lit(True), verify)
     assert rows_of(groups.groupBy("group_id").count()) == [(1, 2998)]
     assert sum(compared) < 4 * 3000
 
 
+def test_texts_that_just_miss_a_large_group_are_not_tried_against_all_of_it(spark):
+    compared = []
+
+    def verify(pairs):
+        compared.append(pairs.count())
+        return pairs.where("id < 1500")
+
+    items = in_one_list(spark, reach="if(id < 1500, 9, 8)")
+    groups = link_items(items, lambda *_: F.lit(True), verify)
+    assert rows_of(groups.groupBy("group_id").count()) == [(0, 1499)]
+    assert compared == [2999]
+
+
 def test_an_empty_table_and_a_bad_setting(spark):
     assert rows_of(similar_groups(documents(spark, [])), *RESULT) == []
     with pytest.raises(ValueError, match="percent"):
