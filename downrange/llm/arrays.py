@@ -21,7 +21,8 @@ def blocks(batches: Iterable[Texts], max_bytes: int, row_bytes: int = 64) -> Ite
     """
     for batch in batches:
         texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
-        bounds = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + np.int64(row_bytes))
+        sizes = pc.binary_length(texts.cast(pa.large_binary())).fill_null(0).to_numpy()
+        bounds = offsets_of(sizes + row_bytes)
         start = 0
         while start < len(batch):
             fitting = int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1

@@ -42,7 +42,8 @@ def test_odd_rows_match_brute_force(spark, like_a_cluster, monkeypatch, lookup_b
 def test_dense_repeats_match_brute_force(spark, window, first_length):
     rows = [(doc_id, prose(doc_id, doc_id % 50, vocabulary=3)) for doc_id in range(150)]
     settings = {"window": window, "first_length": first_length, "block_bytes": 2000}
-    assert found_rows(remove_repeats(documents(spark, rows), **settings)) == brute_force(rows, window)
+    result = remove_repeats(documents(spark, rows), **settings)
+    assert found_rows(result) == brute_force(rows, window)
 
 
 def test_a_passage_counts_from_fifty_words_and_the_rest_keeps_its_spacing(spark):
@@ -67,7 +68,8 @@ def test_levels_double_until_nothing_repeats(spark):
             for at, phrase in enumerate(windows_of(text, length)):
                 wanted |= {(doc_id, length, at)} if counts[phrase] > 1 else set()
     levels = rows_of(repeat_levels(documents(spark, rows), first_length=4))
-    assert {(i, n, at) for i, n, start, stop in levels for at in range(start, stop - n + 1)} == wanted
+    found = {(key, n, at) for key, n, start, stop in levels for at in range(start, stop - n + 1)}
+    assert found == wanted
     assert max(length for _, length, _, _ in levels) == 32
 
 

@@ -65,3 +65,8 @@ def test_a_plain_vocabulary_file_and_empty_inputs(spark, tmp_path):
     assert rows_of(count_tokens(docs, vocabulary), "n_tokens", "n_unknown") == [(4, 1)]
     assert rows_of(count_tokens(docs, []), "n_tokens", "n_unknown") == [(3, 3)]
     assert count_tokens(documents(spark, []), vocabulary).isEmpty()
+
+
+def test_a_text_column_without_a_type_has_no_tokens(spark):
+    counted = count_tokens(spark.range(2).selectExpr("null as text"), ["a"])
+    assert rows_of(counted.drop("text")) == [(0, 0), (0, 0)]
