@@ -129,7 +129,10 @@ def train_secret_model(
         raise ValueError("the findings must include both secrets and false alarms")
     # The forest draws its rows by partition and place, so both are fixed for a repeatable fit.
     examples = described.repartition(4, "features").sortWithinPartitions("features", "label")
-    learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
+    # Most features describe the value. With the usual root of them, few splits would see the path.
+    learner = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed
+    )
     forest = learner.fit(examples.withColumn("features", array_to_vector("features")))
     # A forest fresh from its fit refers to the session, which cannot always be sent to a task.
     folder = new_workspace(findings.sparkSession)
