@@ -25,7 +25,7 @@ def test_repeated_passages(spark):
     assert test_substring_dedup.found_rows(result) == test_substring_dedup.brute_force(ROWS, 8)
 
 
-def test_packing(spark):
+def test_packed_pieces(spark):
     tokenizer, sizes = test_packing.BY_WORD, {"capacity": 32, "group_bytes": 5000}
     pieces = pack_documents(documents(spark, ROWS), tokenizer_file(tokenizer), end_id=1, **sizes)
     pieces = pieces.toArrow()
