@@ -15,7 +15,7 @@ from downrange.operators.joins import join_null_safe
 from downrange.operators.metrics import materialize_measured
 
 SLICE = "_slice"
-_SAMPLES_PER_SLICE = 100
+_SAMPLES_PER_SLICE, _MAX_SAMPLES = 100, 1_000_000
 
 Values = Mapping[str, Column]
 
@@ -74,7 +74,8 @@ class Slices:
         count = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         parts = (F.col(part) if isinstance(part, str) else part for part in (*keys, *order))
         position = F.struct(*(part.alias(f"part{at}") for at, part in enumerate(parts)))
-        sample = rows.sample(min(1.0, _SAMPLES_PER_SLICE * count / max(found["rows"], 1)), seed=0)
+        wanted = min(_SAMPLES_PER_SLICE * count, _MAX_SAMPLES)
+        sample = rows.sample(wanted / max(found["rows"], wanted), seed=0)
         drawn = sample.agg(F.sort_array(F.collect_list(position)).alias("drawn"))
         nth_cut = f"get(drawn, int(n * size(drawn) / {count}))"
         cuts = drawn.selectExpr(f"transform(sequence(1L, {count - 1}), n -> {nth_cut}) as cuts")
