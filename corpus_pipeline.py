@@ -14,7 +14,7 @@ from downrange.llm.exact_dedup import drop_copies
 from downrange.llm.frames import stored
 from downrange.llm.jaccard_join import drop_similar
 from downrange.llm.language_id import keep_identified, learn_languages
-from downrange.llm.queries import read_table, training_pieces
+from downrange.llm.queries import for_texts, read_table, training_pieces
 from downrange.session import build_session
 
 
@@ -23,11 +23,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null, empty and letterless texts go. A row without a label or an id is judged like any other.
     """
+    for_texts(spark)
     return keep_identified(docs, learn_languages(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, keep one row with the largest id. Null is the same as the empty text."""
+    for_texts(spark)
     return drop_copies(docs)
 
 
@@ -36,6 +38,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Texts without words link to nothing and stay. Rows with the same id and text become one.
     """
+    for_texts(spark)
     return drop_similar(docs, width=5, percent=80)
 
 
@@ -44,11 +47,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words stay, and items without words match nothing.
     """
+    for_texts(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's token ids in sequences of 2048. A text without tokens is one end id."""
+    for_texts(spark)
     return training_pieces(docs)
 
 

@@ -29,6 +29,13 @@ def blocks(batches: Iterable[Texts], max_bytes: int, row_bytes: int = 64) -> Ite
             stop = max(fitting, start + 1)
             yield batch.slice(start, stop - start)
             start = stop
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A worker serves many jobs, and would keep the peak of each."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def portions(count: int, size: int) -> Iterator[slice]:

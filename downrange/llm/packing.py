@@ -19,7 +19,7 @@ from downrange.llm.frames import in_groups, text_bytes
 from downrange.llm.tokenizing import TextEncoder, WordEncoder
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_BLOCK_BYTES, _ROW_BYTES = 4 << 20, 128
+_BLOCK_BYTES, _ROW_BYTES = 5 << 20, 128
 _TASK_BYTES = 256 << 20
 
 

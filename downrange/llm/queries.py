@@ -18,13 +18,22 @@ from downrange.llm.packing import pack_documents
 from downrange.llm.sharding import assign_shards
 from downrange.llm.substring_dedup import remove_repeats
 from downrange.llm.token_counts import count_tokens, read_vocabulary
-from downrange.session import configure
+from downrange.session import configure, set_defaults
 from downrange.sources.tables import read_wide_rows
 
 
+def for_texts(spark: SparkSession) -> SparkSession:
+    """Have Spark pass texts to Python about a block at a time, unless the session says otherwise.
+
+    Both sides hold several copies of a batch, and the operators gain nothing from a larger one.
+    """
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4_000_000)})
+    return configure(spark)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<folder>/<name>.parquet`, read in batches that suit long texts."""
-    return read_wide_rows(configure(spark), f"{folder}/{name}.parquet")
+    return read_wide_rows(for_texts(spark), f"{folder}/{name}.parquet")
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:

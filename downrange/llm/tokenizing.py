@@ -12,7 +12,7 @@ from downrange.llm.arrays import blocks, offsets_of, utf8
 from downrange.llm.words import Words
 
 _ENCODE_BYTES = 256 << 10
-_MEMO_BYTES = 64 << 20
+_MEMO_BYTES = 56 << 20
 _IDS = pa.large_list(pa.uint32())
 
 
@@ -68,9 +68,9 @@ class WordEncoder:
         places[wanted_as[known]] = known
         new = np.flatnonzero(places < 0)
         places[new] = len(self.words) + np.arange(len(new))
-        self.words = pa.concat_arrays([self.words, words.take(new)])
+        self.words = pa.chunked_array([*self.words.chunks, words.take(new)])
         self.ids = pa.concat_arrays([self.ids, self.encoder.encode(words.take(new))])
         return self.ids.take(places)
 
     def _forget(self) -> None:
-        self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+        self.words, self.ids = pa.chunked_array([], pa.large_binary()), pa.array([], _IDS)
