@@ -2,6 +2,7 @@
 
 import os
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from downrange.llm.arrays import blocks, offsets_of, utf8
 from downrange.llm.words import Words
 
 _ENCODE_BYTES = 256 << 10
-_MEMO_BYTES = 56 << 20
+_JOINED_BYTES = 4 << 10
+_MEMO_BYTES = 96 << 20
 _IDS = pa.large_list(pa.uint32())
 
 
@@ -68,9 +70,18 @@ class WordEncoder:
         places[wanted_as[known]] = known
         new = np.flatnonzero(places < 0)
         places[new] = len(self.words) + np.arange(len(new))
+        batches = blocks([words.take(new)], _JOINED_BYTES, row_bytes=1)
         self.words = pa.chunked_array([*self.words.chunks, words.take(new)])
-        self.ids = pa.concat_arrays([self.ids, self.encoder.encode(words.take(new))])
+        self.ids = pa.concat_arrays([self.ids, *map(self._encode_together, batches)])
         return self.ids.take(places)
 
+    def _encode_together(self, words: pa.Array) -> pa.LargeListArray:
+        """Encode words as one text, which saves calls, and tell their ids apart by offset."""
+        spaced = [f" {word.decode(errors='replace')}" for word in utf8(words)]
+        encoding = self.encoder.tokenizer.encode("".join(spaced), add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        bounds = np.searchsorted(starts, offsets_of(list(map(len, spaced))))
+        return pa.LargeListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
+
     def _forget(self) -> None:
         self.words, self.ids = pa.chunked_array([], pa.large_binary()), pa.array([], _IDS)

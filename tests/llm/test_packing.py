@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import defaultdict
 
@@ -64,7 +65,7 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark, tokenizer):
 def test_the_sample_is_packed_whole_with_little_padding(spark, sample_dir):
     pieces = packed_pieces(spark, sample_dir).toArrow()
     docs = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
-    wanted = [(*piece[:-1], zlib.crc32(piece[-1])) for piece in expected_pieces(docs, BY_WORD, 2048)]
+    wanted = [(*place, zlib.crc32(ids)) for *place, ids in expected_pieces(docs, BY_WORD, 2048)]
     assert rows_of(pieces, "doc_id", "start", "length", "doc_tokens", "ids_crc32") == wanted
     assert 0.99 * 2048 < np.mean(filled_without_gaps(pieces)) <= 2048
 
@@ -104,5 +105,16 @@ def test_remembered_words_give_the_same_ids_even_when_memory_runs_out(monkeypatc
         tokenizing.WordEncoder(Tokenizer.from_file(tokenizer_file(BY_BYTE)).to_str())
 
 
+def test_words_that_normalising_reshapes_keep_their_own_ids():
+    # Made-up words of marks and letters that compose, split, reorder or grow when normalised.
+    letters = "aE'1.🚀\u00a0\u2003\u0301\u0323\u0344\u0f73\u0958"
+    letters += "\u1100\u1161\u11a8\u212b\u0130\u03a3\ufb2c"
+    chooser, parts = random.Random(1), [*letters, *"   ", "<|endoftext|>"]
+    texts = ["".join(chooser.choices(parts, k=30)) for _ in range(3000)]
+    definition = Tokenizer.from_file(tokenizer_file(BY_WORD)).to_str()
+    by_word, whole = tokenizing.WordEncoder(definition), tokenizing.TextEncoder(definition)
+    assert by_word.encode(pa.array(texts)) == whole.encode(pa.array(texts))
+
+
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(BY_WORD), end_id=1).isEmpty()
