@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from downrange import schemas
 from downrange.layers.bronze import KEY, VERSION, newest_rows, to_bronze
-from downrange.operators.joins import join_lookup, union_all
+from downrange.operators.joins import join_lookup, split_by_keys, union_all
 from downrange.operators.upsert import (
     ACTION,
     Sized,
@@ -101,7 +101,10 @@ def merge_into_bronze(
 
     Versions compare as text unless `version` gives another expression. Only the key and the
     version of bronze are scanned to find the changes, and only the launch years that they touch
-    are rewritten. Calling again with the `run_id` of the last merge returns that merge's counts.
+    are rewritten. Launches that the source does not name stay out of the shuffles. The source is
+    read more than once, and must give the same rows each time.
+
+    Calling again with the `run_id` of the last merge returns that merge's counts.
     """
     if lacking := {KEY, VERSION, "source_file"} - set(source.columns):
         raise ValueError(f"cannot merge a source without {', '.join(sorted(lacking))}")
@@ -112,10 +115,11 @@ def merge_into_bronze(
     if note.get("run_id") != run_id:
         stored = bronze.read(before)
         offered = newest_rows(rows.dropna(subset=list(required)), version=version)
+        _, rivals = split_by_keys(stored, rows, KEY)
         size, changes = run_together(
             warehouse.spark,
             lambda: _count_and_reject(rows, required, warehouse.rejected, run_id),
-            lambda: size_up(accepted_changes(stored, offered, KEY, version)),
+            lambda: size_up(accepted_changes(rivals, offered, KEY, version)),
         )
         note = {**dict.fromkeys(_COUNTS, 0), "rows_in_source": size, "run_id": run_id}
         merged = _write_changes(bronze, before, stored, changes, version, note)
@@ -184,12 +188,12 @@ def _write_changes(
     if changes.is_empty:
         columns = union_all(stored, changes.rows.drop(ACTION)).schema
         return Marker(columns.toNullable().jsonValue(), before.folders, note)
-    outdated = join_lookup(stored, changes.lookup.select(KEY), [KEY], "semi")
+    _, rivals = split_by_keys(stored, changes.rows, KEY)
+    outdated = join_lookup(rivals, changes.lookup.select(KEY), [KEY], "semi")
     touched, untouched = before.split(bronze.partitions_of(union_all(outdated, changes.rows)))
-    merged = apply_changes(
-        bronze.read(touched), changes.rows, KEY, version, broadcast=changes.is_small
-    )
-    return bronze.write(merged, keep=untouched, note=note, metrics=upsert_metrics())
+    steady, contested = bronze.split_rows(touched, changes.rows, KEY)
+    merged = apply_changes(contested, changes.rows, KEY, version, broadcast=changes.is_small)
+    return bronze.write(merged, in_place=steady, keep=untouched, note=note, metrics=upsert_metrics())
 
 
 def _size_if_readable(source: DataFrame | str) -> int:

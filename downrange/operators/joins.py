@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most rows, of two numbers each, that a filter of keys broadcasts.
+FILTER_WORDS = 2**20
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -29,6 +32,28 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def split_by_keys(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key is sure not to be `listed`, and the rest, without a shuffle.
+
+    Only the rest then needs an exact join. The listed keys are broadcast as a Bloom filter of
+    bounded size: the more there are, the more unlisted rows end up in the rest. Null is never
+    listed. Both frames must have the same type of key, and give the same rows on every read.
+    """
+    word, bits = _filter_position(key)
+    words = F.broadcast(listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    has_bits = F.col("_bits").bitwiseAND(bits) == bits
+    matches = F.col(key).isNotNull() & (word == F.col("_word")) & has_bits
+    return rows.join(words, matches, "anti"), rows.join(words, matches, "semi")
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Concatenate frames by column name, keeping repeats. Columns that one lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _filter_position(key: str) -> tuple[Column, Column]:
+    """The 64-bit word of a Bloom filter that a key falls in, and the four bits that it sets."""
+    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
+    places = (F.shiftright(hashed, start).bitwiseAND(63).cast("int") for start in (0, 6, 12, 18))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
+    return F.shiftrightunsigned(hashed, 24) % FILTER_WORDS, bits

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,13 @@ SESSION_DEFAULTS = {
 # For scans of rows with some 100 KB each, of which the usual 4096 would take 400 MB per task.
 WIDE_ROW_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "512"}
 
+# For rewriting partitions without a shuffle: even tasks, which seldom sort and never sort much.
+IN_PLACE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 def set_defaults(spark: SparkSession, defaults: dict) -> None:
     """Apply settings wherever the session has none of its own."""
@@ -48,6 +55,12 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> AbstractContextManager:
+    """`session_settings` wherever the session has none of its own."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that was started elsewhere for the library's jobs."""
     set_defaults(spark, SESSION_DEFAULTS)

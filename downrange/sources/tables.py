@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from downrange.operators.joins import split_by_keys, union_all
 from downrange.operators.metrics import measure
-from downrange.session import WIDE_ROW_SETTINGS, set_defaults
+from downrange.session import IN_PLACE_SETTINGS, WIDE_ROW_SETTINGS, session_defaults, set_defaults
 from downrange.sources import filesystem
 
 # Spark passes over names like these, so a plain read of a table's location finds no old rows.
@@ -24,6 +25,8 @@ _MARKER, _ROWS = "_current.json", "_rows"
 _BATCH = "_batch"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+SMALL_FILE_BYTES = 512 * 2**10
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame without rows, which the optimizer can remove from a plan."""
@@ -104,6 +107,20 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*(f"{root}/{name}" for name in marker.folders)).select(*schema.names)
 
+    def split_rows(
+        self, marker: Marker, changes: DataFrame, key: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """A marker's rows that can be written `in_place`, and the rest, with all keys of `changes`.
+
+        Small files go to the rest, so that a rewrite merges them and they do not pile up.
+        """
+        rows = self.read(marker)
+        if not marker.folders:
+            return rows, rows
+        in_small_file = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+        steady, contested = split_by_keys(rows.where(~in_small_file), changes, key)
+        return steady, contested.union(rows.where(in_small_file))
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that occur among some rows."""
         values = rows.withColumns(self._derived).select(self.partition_by).distinct()
@@ -124,23 +141,33 @@ class Table:
         self,
         rows: DataFrame,
         *,
+        in_place: DataFrame | None = None,
         keep: Collection[str] = (),
         note: Mapping | None = None,
         metrics: Mapping[str, Column] | None = None,
     ) -> Marker:
         """Write a new folder, and return the marker for it and the folders to `keep`, unpublished.
 
+        `rows` are shuffled by partition. `in_place` are further rows that need no shuffle, as they
+        come straight from the scan of a table with the same partitions.
+
         `metrics` are aggregates that are taken while writing and added to the note. They may use
         helper columns named `_...`, which are not stored.
         """
-        helpers = [name for name in rows.columns if name.startswith("_")]
-        schema = rows.drop(*helpers).schema.toNullable().jsonValue()
+        columns = rows if in_place is None else union_all(rows, in_place)
+        helpers = [name for name in columns.columns if name.startswith("_")]
+        schema = columns.drop(*helpers).schema.toNullable().jsonValue()
         if self.partition_by:
             rows = rows.withColumns(self._derived).hint("rebalance", self.partition_by)
+        if in_place is not None:
+            rows = union_all(rows, in_place.withColumns(self._derived))
         rows, readings = measure(rows, **(metrics or {}))
         root = f"{self.path}/{_ROWS}"
         folders = [f"write={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{token_hex(8)}"]
-        rows.drop(*helpers).write.parquet(f"{root}/{folders[0]}", partitionBy=self.partition_by)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        writer = rows.drop(*helpers).write.option("compression", codec)
+        with session_defaults(self.spark, {} if in_place is None else IN_PLACE_SETTINGS):
+            writer.parquet(f"{root}/{folders[0]}", partitionBy=self.partition_by)
         if self.partition_by:
             folders = filesystem.find(self.spark, root, f"{folders[0]}/{self.partition_by}=*")
         return Marker(schema, sorted([*keep, *folders]), {**(note or {}), **readings()})

@@ -1,5 +1,7 @@
+import json
 import os
 import threading
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -67,6 +69,38 @@ def like_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def shuffled_by(spark, tmp_path_factory):
+    """Run an action, and read from an event log how many `rows` and `bytes` it shuffled."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+
+    def run(action) -> Counter:
+        folder = tmp_path_factory.mktemp("events")
+        location, hadoop = jvm.java.net.URI(folder.as_uri()), context.hadoopConfiguration()
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), location, plain, hadoop
+        )
+        listener.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(listener)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(listener)
+            listener.stop()
+        total = Counter()
+        for event in map(json.loads, (folder / "log").read_text().splitlines()):
+            if sent := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
+                total["rows"] += sent["Shuffle Records Written"]
+                total["bytes"] += sent["Shuffle Bytes Written"]
+        return total
+
+    return run
+
+
 @pytest.fixture
 def losing_executors(spark, like_a_cluster):
     """Make Spark forget all shuffle output again and again, so that it has to redo stages."""

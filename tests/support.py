@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,6 +56,18 @@ def flat_rows(spark, *rows: dict) -> DataFrame:
     return frame(spark, list(rows), schemas.BRONZE)
 
 
+def many_launches(spark, count: int) -> DataFrame:
+    """Made-up launches with the ids from 0, in 2020 if even and else in 2021, that pack poorly."""
+    values = {
+        **{name: F.lit(launch(None).get(name)).cast("string") for name in schemas.FLAT_COLUMNS},
+        "launch_id": F.expr("string(id)"),
+        "name": F.expr("sha2(string(id), 512)"),
+        "slug": F.expr("sha2(string(-id), 512)"),
+        "net": F.expr("concat(2020 + id % 2, '-06-01T00:00:00Z')"),
+    }
+    return spark.range(count).withColumns(values).drop("id")
+
+
 def page_body(*records, **envelope) -> str:
     return json.dumps({"count": len(records), "next": None, "results": records, **envelope})
 

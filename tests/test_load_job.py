@@ -12,7 +12,17 @@ from downrange.jobs.repair import repair_bronze
 from downrange.layers.bronze import to_bronze
 from downrange.operators import upsert
 from downrange.sources import filesystem
-from tests.support import flat_rows, frame, landing, landings, launch, page_body, rows_of
+from tests.support import (
+    assert_same_rows,
+    flat_rows,
+    frame,
+    landing,
+    landings,
+    launch,
+    many_launches,
+    page_body,
+    rows_of,
+)
 
 
 def counts(report: dict) -> tuple:
@@ -63,6 +73,27 @@ def test_only_the_years_that_a_launch_leaves_or_enters_are_rewritten(spark, ware
     assert versions == [("old", "t1"), ("slips", "t2"), ("stays", "t1")]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, upsert.MAX_BROADCAST_BYTES])
+def test_a_load_does_not_shuffle_the_launches_that_it_leaves_alone(
+    spark, warehouse, like_a_cluster, shuffled_by, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_BYTES", broadcast_limit)
+    stored = many_launches(spark, 20_000)
+    offers = flat_rows(spark, launch("0", "t2"), launch("1", "t2"), launch("new"))
+    adopt_bronze(stored, warehouse)
+    assert 0 < shuffled_by(lambda: audited_load(offers, warehouse))["rows"] < 500
+    unchanged = stored.where("launch_id not in ('0', '1')")
+    assert_same_rows(warehouse.bronze.read(), unchanged.union(offers))
+
+
+def test_small_loads_do_not_pile_up_files(spark, warehouse):
+    adopt_bronze(many_launches(spark, 20_000), warehouse)
+    for key in "abc":
+        audited_load(flat_rows(spark, launch(key, net="2020-06-01T00:00:00Z")), warehouse)
+    bronze = warehouse.bronze.read()
+    assert (bronze.count(), len(bronze.inputFiles())) == (20_003, 3)
+
+
 def test_a_load_looks_at_no_more_paths_than_the_one_before(spark, warehouse, monkeypatch):
     locate, find, seen = filesystem._locate, filesystem.find, []
     monkeypatch.setattr(filesystem, "_locate", lambda *at: seen.append(at[1]) or locate(*at))

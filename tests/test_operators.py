@@ -10,7 +10,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from downrange.operators import dedupe
+from downrange.operators import dedupe, joins
 from downrange.operators.components import linked_groups
 from downrange.operators.ordered import SLICE, Slices, running
 from downrange.operators.profiling import column_cardinality
@@ -68,6 +68,16 @@ def test_repeats_are_resolved_alike_beyond_the_broadcast_limit(
     assert rows_of(resolved) == [("a", 2), ("b", None), ("c", 5)]
 
 
+@pytest.mark.parametrize(("words", "passing"), [(1, 1000), (joins.FILTER_WORDS, 500)])
+def test_a_full_filter_of_keys_loses_no_row(spark, monkeypatch, words, passing):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    keys = [(None,), *((n,) for n in range(1000))]
+    rows, listed = frame(spark, keys * 2, "key int"), frame(spark, keys[:501] * 2, "key int")
+    unlisted, rest = joins.split_by_keys(rows, listed, "key")
+    assert rows_of(rest) == sorted(keys[1 : passing + 1] * 2)
+    assert_same_rows(unlisted.union(rest), rows)
+
+
 versions = st.none() | st.sampled_from(["t1", "t2", "t3"])
 
 
