@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from downrange.analysis.quality import inspect_tables, rule_summary, unmatched_keys
 from downrange.layers import gold
-from downrange.layers.bronze import newest_rows
+from downrange.layers.bronze import KEY, newest_rows
 from downrange.layers.silver import to_silver
+from downrange.operators.dedupe import split_repeats
 from downrange.session import materialize, run_together
 from downrange.sources.tables import Marker
 from downrange.sources.warehouse import Warehouse
@@ -30,13 +31,18 @@ def build_silver(
     """Write `silver_launches` and return it; rows without a launch id go to `keyless_rows`.
 
     `built_from` is the revision of the warehouse's own bronze. While that is current, queries read
-    the stored silver table, with column pruning, instead of deriving it again.
+    the stored silver table, with column pruning, instead of deriving it again. That bronze is
+    stored by year already, so only its repeated launches are shuffled.
     """
-    launches = to_silver(newest_rows(bronze))
-    staging_views(launches=launches)
+    lone, repeated = split_repeats(bronze.where(F.col(KEY).isNotNull()), KEY)
+    picked = newest_rows(repeated)
+    rows, in_place = to_silver(lone.union(picked)), None
+    staging_views(launches=rows)
+    if built_from is not None:
+        rows, in_place = to_silver(picked), to_silver(lone)
     run_together(
         warehouse.spark,
-        lambda: warehouse.silver.replace(launches, note={"built_from": built_from}),
+        lambda: warehouse.silver.replace(rows, in_place=in_place, note={"built_from": built_from}),
         lambda: warehouse.table("keyless_rows").replace(bronze.where("launch_id is null")),
     )
     return warehouse.silver.read()

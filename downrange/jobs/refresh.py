@@ -15,7 +15,7 @@ from downrange.layers import gold
 from downrange.layers.bronze import KEY, newest_rows
 from downrange.layers.silver import silver_launches, to_silver
 from downrange.operators.dedupe import row_changes
-from downrange.operators.joins import join_lookup, union_all
+from downrange.operators.joins import join_lookup, split_by_keys, union_all
 from downrange.operators.profiling import sum_or_zero
 from downrange.operators.upsert import size_up
 from downrange.session import materialize, materialize_as_table, run_together
@@ -78,7 +78,8 @@ def _draft_silver(warehouse: Warehouse) -> tuple[Marker, DataFrame]:
     revised = _revised_between(warehouse, before.note.get("built_from"), revision_of(loaded))
     if revised is not None:
         ids = size_up(revised.distinct()).lookup
-        bronze, stored = (join_lookup(rows, ids, [KEY], "semi") for rows in (bronze, stored))
+        candidates = (split_by_keys(rows, revised, KEY)[1] for rows in (bronze, stored))
+        bronze, stored = (join_lookup(rows, ids, [KEY], "semi") for rows in candidates)
     fresh = to_silver(newest_rows(bronze))
     widened = union_all(empty_frame(warehouse.spark, fresh.schema), stored)
     changes = materialize(row_changes(widened, fresh, _CHANGE))
@@ -110,10 +111,12 @@ def _rewrite_years(table: Table, before: Marker, changes: DataFrame) -> Marker:
     """A draft of a table of launches after some `row_changes`."""
     years = table.partitions_of(changes)
     touched, untouched = before.split(years)
-    kept = table.read(touched).join(size_up(changes.select(KEY)).lookup, KEY, "anti")
+    ids = size_up(changes.select(KEY))
+    steady, contested = table.split_rows(touched, ids.rows, KEY)
+    kept = contested.join(ids.lookup, KEY, "anti")
     added = changes.where(F.col(_CHANGE) > 0).drop(_CHANGE)
     log.info("rewriting %d launch years of %s", len(years), table.path)
-    return table.write(union_all(added, kept), keep=untouched)
+    return table.write(union_all(added, kept), in_place=steady, keep=untouched)
 
 
 def _changed_keys(table_name: str, changes: DataFrame, key: str = KEY) -> DataFrame:

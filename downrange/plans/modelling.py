@@ -139,7 +139,8 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, curated = data.workspace, (data.classes, data.configs, data.lookups)
     load.adopt_bronze(data.bronze, warehouse)
     revision = load.revision_of(warehouse.bronze.marker())
-    build.build_gold(build.build_silver(data.bronze, warehouse, revision), *curated, warehouse)
+    launches = build.build_silver(warehouse.bronze.read(), warehouse, revision)
+    build.build_gold(launches, *curated, warehouse)
     load.audited_load(data.tables.locate("staged_launches"), warehouse)
     return refresh.refresh_warehouse(*curated, warehouse)
 

@@ -12,7 +12,16 @@ from downrange.plans.dataset import Dataset
 from downrange.sources import filesystem
 from downrange.sources.tables import Table
 from downrange.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, flat_rows, frame, launch, plan_of, rows_of, run_sql
+from tests.support import (
+    assert_same_rows,
+    flat_rows,
+    frame,
+    launch,
+    many_launches,
+    plan_of,
+    rows_of,
+    run_sql,
+)
 
 
 @pytest.fixture
@@ -166,6 +175,20 @@ def test_all_tables_are_refreshed_together_or_not_at_all(
     assert "Exchange" not in plan and "ReadSchema: struct<pad_id:bigint>" in plan
 
 
+def test_silver_is_built_and_refreshed_without_shuffling_steady_launches(
+    spark, empty_dir, classes, warehouse, shuffled_by
+):
+    data = Dataset(spark, empty_dir)
+    curated, stored = (classes, data.configs, data.lookups), many_launches(spark, 20_000)
+    whole = shuffled_by(lambda: load.adopt_bronze(stored, warehouse))["bytes"]
+    built = shuffled_by(lambda: build.build_silver(warehouse.bronze.read(), warehouse, 0))
+    build.build_gold(warehouse.silver.read(), *curated, warehouse)
+    load.audited_load(flat_rows(spark, launch("0", "t2"), launch("1", "t2")), warehouse)
+    refreshed = shuffled_by(lambda: refresh.refresh_warehouse(*curated, warehouse))
+    assert built["bytes"] < whole / 5 and refreshed["bytes"] < whole / 2
+    assert_same_rows(warehouse.silver.read(), silver_launches(warehouse.bronze.read()))
+
+
 def test_violating_rows_are_kept_for_inspection(spark, odd_dir, classes, warehouse):
     data = Dataset(spark, odd_dir)
     older = launch("a", "2025-01-01T00:00:00Z", name="older")
