@@ -12,9 +12,10 @@ from downrange.layers.scope import market_launches
 from downrange.layers.silver import to_silver, type_silver
 from downrange.layers.staging import explode_results, flatten_records, narrow_results
 from downrange.operators.dedupe import first_per_key
-from downrange.operators.joins import join_lookup
+from downrange.operators.joins import join_lookup, split_by_keys, union_all
 from downrange.operators.ordered import Slices, running
 from downrange.operators.profiling import sum_or_zero
+from downrange.operators.upsert import size_up
 from downrange.schemas import FLAT_COLUMNS, ID_COLUMNS, RECORD_PATHS
 from downrange.session import materialize
 
@@ -197,7 +198,10 @@ def trace_lineage(bronze: DataFrame, landings: DataFrame) -> DataFrame:
 
 
 def with_raw_records(rows: DataFrame, landings: DataFrame) -> DataFrame:
-    """Add the closest `raw` record in each row's page, its `differing_columns` and a `verdict`."""
+    """Add the closest `raw` record in each row's page, its `differing_columns` and a `verdict`.
+
+    Rows whose page is not archived have nothing to be compared with, and stay out of the shuffles.
+    """
     compared = [name for name in RECORD_PATHS if name != "launch_id"]
     comparable = F.struct(
         *(id_as_text(F.col(name)).alias(name) if name in ID_COLUMNS else name for name in compared)
@@ -218,20 +222,22 @@ def with_raw_records(rows: DataFrame, landings: DataFrame) -> DataFrame:
         differing = names_where({name: differs(name) for name in compared})
         return F.struct(F.size(differing), raw.alias("raw"), differing.alias("differing_columns"))
 
-    archived = pages.select("source_file", F.lit(True).alias("archived"))
+    archived = size_up(pages.select("source_file", F.lit(True).alias("archived")))
+    pageless, traceable = split_by_keys(rows, archived.rows, "source_file")
     verdict = (
         F.when(F.col("archived").isNull(), "page_not_archived")
         .when(F.col("closest.differing_columns").isNull(), "record_not_found")
         .when(F.size("closest.differing_columns") == 0, "match")
         .otherwise("differs")
     )
-    return (
-        rows.join(candidates, ["launch_id", "source_file"], "left")
+    traced = (
+        traceable.join(candidates, ["launch_id", "source_file"], "left")
         .withColumn("stored", F.when(F.col("candidates").isNotNull(), comparable))
         .select(*rows.columns, F.array_min(F.transform("candidates", compare)).alias("closest"))
-        .transform(join_lookup, archived, ["source_file"], "left")
+        .transform(join_lookup, archived.lookup, ["source_file"], "left")
         .select(*rows.columns, verdict.alias("verdict"), "closest.differing_columns", "closest.raw")
     )
+    return union_all(traced, pageless.withColumn("verdict", F.lit("page_not_archived")))
 
 
 def _download_numbers(staged: DataFrame, bronze: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from downrange.analysis.loads import with_raw_records
 from downrange.jobs.load import publish_bronze
 from downrange.layers.bronze import KEY, newest_rows
 from downrange.operators.dedupe import row_changes, split_repeats
-from downrange.operators.joins import union_all
+from downrange.operators.joins import split_by_keys, union_all
 from downrange.session import materialize_as_table
 from downrange.sources.warehouse import Warehouse
 
@@ -29,9 +29,12 @@ def repair_bronze(landings: DataFrame, warehouse: Warehouse) -> DataFrame:
     bronze, before = warehouse.bronze, warehouse.bronze.marker()
     stored = bronze.read(before)
     lone, repeated = split_repeats(stored.where(F.col(KEY).isNotNull()), KEY)
-    picked = newest_rows(repeated)
-    traced = materialize_as_table(with_raw_records(lone.union(picked), landings))
-    damaged = traced.where("verdict = 'differs'")
+    picked = materialize_as_table(newest_rows(repeated))
+    is_damaged = F.col("verdict") == "differs"
+    traced = with_raw_records(lone.union(picked), landings)
+    evidence = F.when(is_damaged, F.struct(*traced.columns)).alias("evidence")
+    traced = materialize_as_table(traced.select(KEY, "verdict", evidence))
+    damaged = traced.where(is_damaged).select("evidence.*")
 
     one_copy = F.lit(1).cast("bigint").alias("copies")
     unwanted = {
@@ -43,8 +46,18 @@ def repair_bronze(landings: DataFrame, warehouse: Warehouse) -> DataFrame:
         union_all(*(rows.withColumn("reason", F.lit(why)) for why, rows in unwanted.items()))
     )
     if years := bronze.partitions_of(union_all(set_aside, _restored(damaged))):
-        repaired = bronze.within(_restored(traced).select(*stored.columns), years)
-        draft = bronze.write(repaired, keep=before.split(years)[1], note=before.note)
+        touched, untouched = before.split(years)
+        replaced = picked.select(KEY).union(damaged.select(KEY))
+        steady, contested = bronze.split_rows(touched, replaced, KEY)
+        repaired = union_all(
+            contested.dropna(subset=KEY).join(replaced, KEY, "anti"),
+            # The row that stays of a repeated launch may lie in a year that is not rewritten.
+            bronze.within(picked, years).join(damaged.select(KEY), KEY, "anti"),
+            _restored(damaged),
+        ).select(*stored.columns)
+        draft = bronze.write(
+            repaired, in_place=steady.dropna(subset=KEY), keep=untouched, note=before.note
+        )
         # Named after the state under repair, so that a repeated attempt sets nothing aside twice.
         batch = uuid.uuid5(uuid.NAMESPACE_URL, " ".join(before.folders))
         as_json = F.to_json(F.struct(*stored.columns)).alias("row_json")
@@ -54,6 +67,18 @@ def repair_bronze(landings: DataFrame, warehouse: Warehouse) -> DataFrame:
     return traced.select(KEY, "verdict")
 
 
+def with_verdicts(repaired: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Add to the rows of a repaired table the verdicts that its repair returned.
+
+    Most launches share one verdict, so only the others are joined.
+    """
+    usual = F.lit(verdicts.agg(F.mode("verdict")).first()[0])
+    unusual = verdicts.where(F.col("verdict") != usual)
+    plain, rest = split_by_keys(repaired, unusual, KEY)
+    rows = union_all(plain, rest.join(unusual, KEY, "left"))
+    return rows.withColumn("verdict", F.coalesce("verdict", usual))
+
+
 def _restored(traced: DataFrame) -> DataFrame:
     values = {
         name: F.expr(f"if(array_contains(differing_columns, '{name}'), raw.{name}, {name})")

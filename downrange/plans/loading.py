@@ -108,7 +108,7 @@ def repair_bronze_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     load.adopt_bronze(data.bronze, data.workspace)
     verdicts = repair.repair_bronze(data.landings, data.workspace)
-    return data.workspace.bronze.read().join(verdicts, "launch_id")
+    return repair.with_verdicts(data.workspace.bronze.read(), verdicts)
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
