@@ -24,7 +24,7 @@ from downrange.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_CHANGE = "_change"
+_CHANGE, _KEY_HASH = "_change", "_key_hash"
 
 
 def refresh_warehouse(
@@ -55,7 +55,7 @@ def refresh_warehouse(
 def refresh_fact(bronze: DataFrame, classes: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Refresh a fact table that is kept without dimensions, and return its counts per year."""
     stored, change = warehouse.fact.read(), F.col(_CHANGE)
-    fresh = materialize_as_table(gold.launch_fact(silver_launches(bronze), classes))
+    fresh = gold.launch_fact(silver_launches(bronze), classes)
     draft, changes = _draft_fact(fresh, warehouse.fact)
     warehouse.fact.publish(draft)
     return (
@@ -97,13 +97,20 @@ def _revised_between(warehouse: Warehouse, old: int | None, new: int) -> DataFra
 
 
 def _draft_fact(fresh: DataFrame, fact: Table) -> tuple[Marker, DataFrame]:
-    """Compare a checksum of each year first, so that only the rows of differing years move."""
-    before = fact.marker()
+    """Compare a checksum of each year and then of each launch, so that only differing rows move."""
+    before, fresh = fact.marker(), materialize_as_table(fresh)
     row_hash = F.xxhash64(*fresh.columns, *map(F.isnull, fresh.columns))
     checksums = union_all(fact.read(before), fresh).groupBy("launch_year").agg(F.bit_xor(row_hash))
     years = [year for year, difference in checksums.collect() if difference]
     differing, _ = before.split(years)
-    changes = materialize(row_changes(fact.read(differing), fact.within(fresh, years), _CHANGE))
+    old, new = (
+        rows.withColumn(_KEY_HASH, F.xxhash64(KEY))
+        for rows in (fact.read(differing), fact.within(fresh, years))
+    )
+    launches = union_all(old, new).groupBy(_KEY_HASH).agg(F.bit_xor(row_hash).alias("difference"))
+    revised = materialize(launches.where("difference != 0").select(_KEY_HASH))
+    old, new = (split_by_keys(rows, revised, _KEY_HASH)[1].drop(_KEY_HASH) for rows in (old, new))
+    changes = materialize(row_changes(old, new, _CHANGE))
     return _rewrite_years(fact, before, changes), changes
 
 

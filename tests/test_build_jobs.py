@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from downrange import schemas
 from downrange.analysis.quality import unmatched_keys
@@ -123,6 +124,19 @@ def test_a_refresh_equals_a_rebuild_and_survives_a_stop(spark, classes, warehous
     assert refresh.refresh_fact(after, classes, warehouse).where("rewritten").isEmpty()
 
 
+def test_a_refresh_of_the_fact_shuffles_only_checksums_of_steady_launches(
+    spark, classes, warehouse, shuffled_by
+):
+    def fact_of(bronze):
+        return gold.launch_fact(silver_launches(bronze), classes)
+
+    before = many_launches(spark, 20_000).withColumn("launch_id", F.sha2("launch_id", 512))
+    after = before.union(flat_rows(spark, flown_in(2020, "a"), flown_in(2021, "b")))
+    whole = shuffled_by(lambda: warehouse.fact.replace(fact_of(before)))["bytes"]
+    assert shuffled_by(lambda: refresh.refresh_fact(after, classes, warehouse))["bytes"] < whole
+    assert_same_rows(warehouse.fact.read(), fact_of(after))
+
+
 def test_all_tables_are_refreshed_together_or_not_at_all(
     spark, odd_dir, tmp_path, classes, warehouse, monkeypatch
 ):
